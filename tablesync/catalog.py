@@ -1,4 +1,8 @@
-"""Every job that runs on a data folder, by name. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
+"""Every job that runs on a data folder, by name.
+
+Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that read or write tables of a warehouse also take
+``warehouse_dir``; without it they are trial runs on a new warehouse that starts from the data folder's tables.
+"""
 
 from tablesync.history import memberships as membership_history
 from tablesync.history import organizations as organization_history
@@ -36,6 +40,7 @@ JOBS = {
         extra_fields.flatten_extra_fields,
         extra_fields.diff_extra_fields,
         memberships.load_memberships,
+        memberships.load_memberships_by_content,
         memberships.delete_vanished_memberships,
         memberships.membership_delta,
         memberships.merge_staged_memberships,
@@ -53,6 +58,7 @@ JOBS = {
         change_feed.lookback_coverage_gaps,
         change_feed.find_stale_overwrites,
         integrity.find_orphan_rows,
+        integrity.delete_orphan_attributes,
         integrity.default_membership_conflicts,
         integrity.link_duplicate_organizations,
         organization_history.org_version_history,

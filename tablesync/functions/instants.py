@@ -20,6 +20,11 @@ def date_array(days: Sequence[date]) -> Column:
     return F.array(*map(F.lit, days)).cast("array<date>")
 
 
+def day_number(day: str, days: Sequence[date]) -> Column:
+    """The place of a day in a short list of days, counted from 1; 0 if it is not listed."""
+    return F.array_position(date_array(days), F.col(day)).cast("int")
+
+
 def utc_midnight(day: Column | str) -> Column:
     """The instant at which a day begins."""
     return F.timestamp_micros(F.unix_date(day) * MICROS_PER_DAY)

@@ -9,7 +9,7 @@ from tablesync.operators.dedupe import greatest_per_key
 from tablesync.operators.skew import lookup_join
 from tablesync.operators.snapshots import STEP, SnapshotSeries
 from tablesync.sources.inputs import distinct_dates, read_input
-from tablesync.storage.table import save_as_table
+from tablesync.storage.warehouse import Warehouse
 
 _PAIRS = ("snapshot_date", "record_no", "id", "user_id", "organization_id")
 
@@ -25,8 +25,9 @@ def intervals(listings: DataFrame) -> DataFrame:
     series = _series(listings)
     step = F.col(STEP)
     rows = series.rows(listings.select(*_PAIRS), ["record_no"])
-    marked = rows.withColumns({"opens": ~series.was_listed(), "closes": ~series.stays_listed()}).where("opens OR closes")
-    stretches = marked.withColumn("first_step", F.when(F.col("opens"), step).otherwise(F.lag(step).over(series.by_step)))
+    marked = rows.withColumns({"opens": ~series.was_listed(), "closes": ~series.stays_listed()})
+    first_step = F.when(F.col("opens"), step).otherwise(F.lag(step).over(series.by_step))
+    stretches = marked.where("opens OR closes").withColumn("first_step", first_step)
     return stretches.where("closes").select(
         "id",
         series.day(F.col("first_step")).alias("first_seen"),
@@ -68,14 +69,16 @@ def with_organization_as_of(listings: DataFrame, records: DataFrame) -> DataFram
     lookup on equal keys, so the many members of an organization never meet its many versions.
     """
     stamped = records.select("id", "record_no", "updated_at", "name", "group_id").dropna(subset=["id", "updated_at"])
-    daily = greatest_per_key(stamped.withColumn("from_day", first_day_from("updated_at")), ["id", "from_day"], ["updated_at", "record_no"])
+    dated = stamped.withColumn("from_day", first_day_from("updated_at"))
+    daily = greatest_per_key(dated, ["id", "from_day"], ["updated_at", "record_no"])
     spans = daily.withColumn("until_day", F.lead("from_day").over(Window.partitionBy("id").orderBy("from_day")))
     in_force_on = F.filter(
         date_array(distinct_dates(listings, "snapshot_date")),
         lambda day: (day >= F.col("from_day")) & (F.isnull("until_day") | (day < F.col("until_day"))),
     )
     attached = [F.col(name).alias(f"org_{name}") for name in ("record_no", "updated_at", "name", "group_id")]
-    lookup = spans.select(F.col("id").alias("organization_id"), F.explode(in_force_on).alias("snapshot_date"), *attached)
+    keys = [F.col("id").alias("organization_id"), F.explode(in_force_on).alias("snapshot_date")]
+    lookup = spans.select(*keys, *attached)
 
     members = listings.select("record_no", "snapshot_date", "id", "organization_id")
     joined = lookup_join(members, lookup, ["organization_id", "snapshot_date"], "left")
@@ -86,9 +89,10 @@ def _series(listings: DataFrame) -> SnapshotSeries:
     return SnapshotSeries(distinct_dates(listings, "snapshot_date"), "snapshot_date")
 
 
-def membership_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a feed of membership changes derived from successive listings, and return it."""
-    return save_as_table(change_feed(read_input(spark, data_dir, "membership_snapshots")), "membership-changes")
+def membership_change_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Derive inserts, updates and deletes from successive listings, and keep them as ``membership_changes``."""
+    changes = change_feed(read_input(spark, data_dir, "membership_snapshots"))
+    return Warehouse(spark, warehouse_dir).save("membership_changes", changes)
 
 
 def membership_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +107,5 @@ def membership_churn_by_org(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memberships_with_org_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every listed membership its organization as it was on that day."""
-    return with_organization_as_of(read_input(spark, data_dir, "membership_snapshots"), read_input(spark, data_dir, "org_changes"))
+    listings = read_input(spark, data_dir, "membership_snapshots")
+    return with_organization_as_of(listings, read_input(spark, data_dir, "org_changes"))

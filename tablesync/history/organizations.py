@@ -11,7 +11,7 @@ from tablesync.plans.extra_fields import NAME, VALUE, with_attributes
 from tablesync.plans.organizations import with_default_arrays
 from tablesync.schemas import ORGANIZATIONS, STRINGS
 from tablesync.sources.inputs import read_input
-from tablesync.storage.table import save_as_table
+from tablesync.storage.warehouse import Warehouse
 
 CONTENT = [name for name in ORGANIZATIONS.names if name not in ("id", "created_at", "updated_at", "url")]
 DEFAULT_MOMENT = datetime(2025, 3, 15, tzinfo=UTC)
@@ -41,7 +41,8 @@ def column_changes(records: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("column_name"), old.alias("old_value"), new.alias("new_value"))
 
     pairs = _timeline(records, CONTENT).with_previous("before", F.struct(*CONTENT)).rows().where("before IS NOT NULL")
-    return pairs.select("id", "updated_at", F.inline(F.array(*map(change, CONTENT)))).where("NOT old_value <=> new_value")
+    cells = pairs.select("id", "updated_at", F.inline(F.array(*map(change, CONTENT))))
+    return cells.where("NOT old_value <=> new_value")
 
 
 def attribute_periods(records: DataFrame) -> DataFrame:
@@ -52,9 +53,8 @@ def attribute_periods(records: DataFrame) -> DataFrame:
     """
 
     def turning_points(rows: DataFrame) -> DataFrame:
-        paired = F.expr(
-            """map_zip_with(coalesce(before, map()), attributes, (name, old, new) -> named_struct('old', old, 'new', new))"""
-        )
+        before = F.coalesce("before", F.create_map())
+        paired = F.map_zip_with(before, "attributes", lambda _, old, new: F.struct(old.alias("old"), new.alias("new")))
         exploded = rows.select("*", F.explode(paired).alias(NAME, "pair")).where("NOT pair.old <=> pair.new")
         return exploded.withColumn(VALUE, F.col("pair.new")).drop("attributes", "before", "pair")
 
@@ -64,8 +64,9 @@ def attribute_periods(records: DataFrame) -> DataFrame:
         .with_previous("before", F.col("attributes"))
         .transform(turning_points)
         .with_periods(NAME)
+        .rows()
     )
-    return periods.rows().where(F.isnotnull(VALUE)).selectExpr("id", NAME, "updated_at AS valid_from", "valid_to", VALUE)
+    return periods.where(F.isnotnull(VALUE)).selectExpr("id", NAME, "updated_at AS valid_from", "valid_to", VALUE)
 
 
 def state_at(stored: DataFrame, records: DataFrame, moment: datetime) -> DataFrame:
@@ -79,9 +80,10 @@ def _timeline(records: DataFrame, columns: list[str]) -> Timeline:
     return Timeline.of(records.select("id", "updated_at", "record_no", *columns), "id", "updated_at", "record_no")
 
 
-def org_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history of each organization, one row per period of unchanged content, and return it."""
-    return save_as_table(versions(read_input(spark, data_dir, "org_changes")), "org-versions")
+def org_version_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build each organization's periods of unchanged content, and keep them as ``organization_versions``."""
+    history = versions(read_input(spark, data_dir, "org_changes"))
+    return Warehouse(spark, warehouse_dir).save("organization_versions", history)
 
 
 def org_column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

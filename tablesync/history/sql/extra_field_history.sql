@@ -1,6 +1,7 @@
 -- uses: stamped_records, attribute_values
 WITH numbered AS (
-    SELECT id, updated_at, organization_fields, row_number() OVER in_time AS place, lead(updated_at) OVER in_time AS ends
+    SELECT id, updated_at, organization_fields, row_number() OVER in_time AS place,
+        lead(updated_at) OVER in_time AS ends
     FROM stamped_records
     WINDOW in_time AS (PARTITION BY id ORDER BY updated_at)
 ), stretches AS (

@@ -1,13 +1,11 @@
 -- uses: listed_memberships
-WITH listed AS (
-    SELECT snapshot_date, next_date, id, updated_at, struct_pack(
-        id, user_id, organization_id, is_default, created_at, updated_at, organization_name, view_tickets, url
-    ) AS membership
-    FROM listed_memberships
-)
-SELECT coalesce(later.snapshot_date, earlier.next_date) AS snapshot_date,
-    CASE WHEN earlier.id IS NULL THEN 'insert' WHEN later.id IS NULL THEN 'delete' ELSE 'update' END AS op,
-    unnest(coalesce(later.membership, earlier.membership))
-FROM (SELECT * FROM listed WHERE next_date IS NOT NULL) AS earlier
-FULL JOIN listed AS later ON earlier.id = later.id AND earlier.next_date = later.snapshot_date
+SELECT later.snapshot_date, if(earlier.id IS NULL, 'insert', 'update') AS op,
+    later.* EXCLUDE (snapshot_date, previous_date, next_date)
+FROM listed_memberships AS later
+LEFT JOIN listed_memberships AS earlier ON earlier.id = later.id AND earlier.snapshot_date = later.previous_date
 WHERE NOT coalesce(earlier.updated_at = later.updated_at, false)
+UNION ALL
+SELECT next_date, 'delete', * EXCLUDE (snapshot_date, previous_date, next_date)
+FROM listed_memberships AS earlier
+WHERE next_date IS NOT NULL AND NOT EXISTS (
+    SELECT * FROM listed_memberships AS later WHERE later.id = earlier.id AND later.snapshot_date = earlier.next_date)

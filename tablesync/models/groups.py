@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tablesync.operators.dedupe import greatest_per_key
 from tablesync.operators.skew import lookup_join
 from tablesync.plans.extra_fields import NAME, VALUE
-from tablesync.sources.inputs import read_input
 from tablesync.storage.folders import Scratch, materialize
+from tablesync.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,32 +30,42 @@ _EVERYONE = 0
 
 def suggest_groups(organizations: DataFrame, extra_fields: DataFrame, scratch: Scratch) -> DataFrame:
     """Per id its current ``group_id``, the ``suggested_group_id`` and the model's ``confidence`` in it."""
-    keyed = organizations.where("id IS NOT NULL")
-    labels = greatest_per_key(keyed.select("id", "group_id", "updated_at"), ["id"], ["updated_at"]).drop("updated_at")
-    features = (
-        keyed.select("id", F.lit(_EVERYONE).cast("bigint").alias("feature"))
-        .union(keyed.select("id", F.explode("tags").alias("tag")).select("id", F.xxhash64("tag")))
-        .union(extra_fields.select("id", F.xxhash64(NAME, VALUE)))
-        .distinct()
-    )
-    examples = scratch.keep(features.join(labels, "id").withColumn("fold", F.pmod(F.hash("id"), F.lit(FOLDS))))
-
-    evidence = lookup_join(examples.select("id", "feature", "fold"), _weights(examples), ["feature", "fold"])
-    totals = evidence.groupBy("id", "candidate").agg(F.sum("weight").alias("total"))
+    examples = scratch.keep(_examples(organizations.where("id IS NOT NULL"), extra_fields))
+    evidence = lookup_join(examples, _weights(examples), ["feature", "fold"], "left")
+    totals = evidence.groupBy("id", "group_id", "candidate").agg(F.sum("weight").alias("total"))
     odds = F.exp((F.col("total") - F.max("total").over(Window.partitionBy("id"))) * UNIT)
-    best = totals.withColumn("odds", (odds / UNIT).cast("bigint")).groupBy("id").agg(
-        F.max(F.struct("total", "candidate"))["candidate"].alias("suggested_group_id"),
-        (F.max("odds") / F.sum("odds")).alias("confidence"),
+    return (
+        totals.withColumn("odds", (odds / UNIT).cast("bigint"))
+        .groupBy("id", "group_id")
+        .agg(
+            F.max(F.struct("total", "candidate"))["candidate"].alias("suggested_group_id"),
+            (F.max("odds") / F.sum("odds")).alias("confidence"),
+        )
     )
-    return examples.where(F.col("feature") == _EVERYONE).select("id", "group_id").join(best, "id", "left")
 
 
 def accuracy(suggestions: DataFrame) -> dict[str, float | None]:
     """The share of labelled ids suggested correctly, beside the share that always naming the commonest group gets."""
-    by_group = suggestions.where("group_id IS NOT NULL").groupBy("group_id").agg(
-        F.count("*").alias("ids"), F.count_if(F.col("group_id") == F.col("suggested_group_id")).alias("hits")
+    return (
+        suggestions.where("group_id IS NOT NULL")
+        .groupBy("group_id")
+        .agg(F.count("*").alias("ids"), F.count_if(F.col("group_id") == F.col("suggested_group_id")).alias("hits"))
+        .selectExpr("sum(hits) / sum(ids) AS accuracy", "max(ids) / sum(ids) AS commonest_share")
+        .first()
+        .asDict()
+    )
+
+
+def _examples(organizations: DataFrame, extra_fields: DataFrame) -> DataFrame:
+    """``(id, feature, group_id, fold)``, where a feature is the hash of a tag or of an attribute with its value."""
+    labels = greatest_per_key(organizations.select("id", "group_id", "updated_at"), ["id"], ["updated_at"])
+    features = (
+        organizations.select("id", F.lit(_EVERYONE).cast("bigint").alias("feature"))
+        .union(organizations.select("id", F.explode("tags").alias("tag")).select("id", F.xxhash64("tag")))
+        .union(extra_fields.select("id", F.xxhash64(NAME, VALUE)))
     )
-    return by_group.selectExpr("sum(hits) / sum(ids) AS accuracy", "max(ids) / sum(ids) AS commonest_share").first().asDict()
+    examples = lookup_join(features, labels.drop("updated_at"), ["id"]).distinct()
+    return examples.withColumn("fold", F.pmod(F.hash("id"), F.lit(FOLDS)))
 
 
 def _weights(examples: DataFrame) -> DataFrame:
@@ -69,15 +79,18 @@ def _weights(examples: DataFrame) -> DataFrame:
         .where("n > 0")
     )
     is_prior = F.col("feature") == _EVERYONE
-    priors = counts.where(is_prior).select("fold", "candidate", (F.col("n") / F.sum("n").over(Window.partitionBy("fold"))).alias("prior"))
-    weight = F.when(is_prior, F.log("prior")).otherwise(F.log1p(F.col("n") / (SHRINKAGE * F.col("prior"))))
-    return counts.join(priors, ["fold", "candidate"]).select("feature", "fold", "candidate", (weight / UNIT).cast("bigint").alias("weight"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("fold"))
+    priors = counts.where(is_prior).select("fold", "candidate", share.alias("prior"))
+    log_odds = F.when(is_prior, F.log("prior")).otherwise(F.log1p(F.col("n") / (SHRINKAGE * F.col("prior"))))
+    weight = (log_odds / UNIT).cast("bigint")
+    return counts.join(priors, ["fold", "candidate"]).select("feature", "fold", "candidate", weight.alias("weight"))
 
 
-def suggest_org_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_org_group(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Suggest a support group for every stored organization, and log the accuracy on those that have one."""
-    organizations, extra_fields = read_input(spark, data_dir, "organizations"), read_input(spark, data_dir, "org_extra_fields")
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
     with Scratch(spark) as scratch:
-        suggestions = materialize(suggest_groups(organizations, extra_fields, scratch), "group-suggestions")
+        suggested = suggest_groups(warehouse.read("organizations"), warehouse.read("org_extra_fields"), scratch)
+        suggestions = materialize(suggested, "group-suggestions")
     log.info("group suggestions on labelled ids: %s", accuracy(suggestions))
     return suggestions

@@ -83,7 +83,8 @@ def _fit(cells: DataFrame) -> Column:
         F.col("removed").cast("double").alias("label"),
         "count",
     )
-    model = LogisticRegression(weightCol="count", regParam=PRIOR_PRECISION / examples, standardization=False).fit(training)
+    learner = LogisticRegression(weightCol="count", regParam=PRIOR_PRECISION / examples, standardization=False)
+    model = learner.fit(training)
     coefficients = iter(model.coefficients.toArray().tolist())
     terms = [F.get(F.lit([next(coefficients) for _ in range(levels)]), name) for name, levels in LEVELS.items()]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

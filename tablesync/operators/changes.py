@@ -12,19 +12,18 @@ copy       no                                yes, as a further row of a key that
 unchanged  no                                no; it is there to be counted
 =========  ================================  ============
 
-A set removes each key at most once. Working one out reads little more than the key column of the table.
+A set removes each key at most once. Working one out reads little more than the key column of the table. It can be
+stored as an increment, or applied to a DataFrame right away: ``apply_changes(stored, upsert(stored, source))``.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.operators.skew import lookup_join, repeat_rows
 
-OP = "op"
+OP, TURN = "op", "turn"
 INSERT, UPDATE, DELETE, COPY, UNCHANGED = OPS = ("insert", "update", "delete", "copy", "unchanged")
+REMOVING, ADDING = (UPDATE, DELETE), (INSERT, UPDATE, COPY)
 
 
 def has_op(*ops: str) -> Column:
@@ -39,7 +38,7 @@ def labelled(rows: DataFrame, op: str) -> DataFrame:
 
 def rows_per_key(stored: DataFrame, key: str = "id") -> DataFrame:
     """``stored_rows`` for each non-null key."""
-    return stored.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("stored_rows"))
+    return stored.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("stored_rows"))
 
 
 def upsert(stored: DataFrame, source: DataFrame, key: str = "id", step: str | None = None) -> DataFrame:
@@ -47,7 +46,7 @@ def upsert(stored: DataFrame, source: DataFrame, key: str = "id", step: str | No
 
     The source has one row per non-null key, or per key and ``step`` if it holds batches to be applied in turn.
     """
-    is_new = F.col("stored_rows").isNull()
+    is_new = F.isnull("stored_rows")
     if step:
         is_new &= F.col(step) == F.min(step).over(Window.partitionBy(key))
     counts = rows_per_key(stored, key)
@@ -71,20 +70,20 @@ def upsert_newer(stored: DataFrame, source: DataFrame, key: str = "id", stamp: s
     def is_beaten(old: Column, new: Column) -> Column:
         return F.coalesce(old < new, new.isNotNull())
 
-    summary = stored.groupBy(key).agg(
-        F.count("*").alias("stored_rows"), F.when(F.count(stamp) == F.count("*"), F.min(stamp)).alias("oldest")
-    )
+    oldest = F.when(F.count(stamp) == F.count("*"), F.min(stamp))
+    summary = stored.groupBy(key).agg(F.count("*").alias("stored_rows"), oldest.alias("oldest"))
     op = (
-        F.when(F.col("stored_rows").isNull(), INSERT)
+        F.when(F.isnull("stored_rows"), INSERT)
         .when(~is_beaten(F.col("oldest"), F.col(stamp)), UNCHANGED)
         .when(F.col("stored_rows") == 1, UPDATE)
         .otherwise(DELETE)
     )
-    judged = source.join(summary, key, "left").select(*source.columns, op.alias(OP))
+    judged = source.join(summary, key, "left").select(*stored.columns, op.alias(OP))
 
-    challengers = source.join(summary.where(F.col("stored_rows") > 1), key).where(op == DELETE)
-    pairs = lookup_join(stored, challengers.select(key, F.struct(*stored.columns).alias("new")), [key])
-    survivor = F.when(is_beaten(F.col(stamp), F.col("new")[stamp]), F.col("new")).otherwise(F.struct(*stored.columns))
+    whole_row = F.struct(*stored.columns)
+    challengers = source.join(summary.where("stored_rows > 1"), key).where(op == DELETE)
+    pairs = lookup_join(stored, challengers.select(key, whole_row.alias("new")), [key])
+    survivor = F.when(is_beaten(F.col(stamp), F.col("new")[stamp]), F.col("new")).otherwise(whole_row)
     return judged.unionByName(labelled(pairs.select(survivor.alias("row")).select("row.*"), COPY))
 
 
@@ -94,23 +93,25 @@ def replace_groups(groups: DataFrame, members: Column) -> DataFrame:
     ``groups`` has one row per key. Its other columns are passed on with each change.
     """
     led_by_null = F.concat(F.array(F.lit(None)), members)
-    exploded = groups.select("*", F.explode(led_by_null).alias("member"))
-    return exploded.select(*groups.columns, "member.*", F.when(F.isnull("member"), DELETE).otherwise(INSERT).alias(OP))
+    op = F.when(F.isnull("member"), DELETE).otherwise(INSERT)
+    return groups.withColumn("member", F.explode(led_by_null)).select(*groups.columns, "member.*", op.alias(OP))
 
 
-def reconcile(change_sets: Sequence[DataFrame], key: str = "id") -> DataFrame:
-    """The rows that are left after applying sets of changes in turn to an empty table.
+def delete_keys(stored: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
+    """Changes that remove every row of the given keys, however many they are. The stored rows are not read."""
+    doomed = keys.select(key).where(F.isnotnull(key)).distinct()
+    return labelled(stored.limit(0).unionByName(doomed, allowMissingColumns=True), DELETE)
 
-    This is one anti join however many sets there are. Its right side is a plain scan of keys, so Spark broadcasts
-    it if its files are small enough, and otherwise can split a skewed partition of the left side.
-    """
-    changes = reduce(DataFrame.unionByName, [rows.withColumn("turn", F.lit(n)) for n, rows in enumerate(change_sets)])
-    removals = changes.where(has_op(UPDATE, DELETE)).select(key, "turn").toDF("removed_key", "removed_in")
-    is_removed = (F.col(key) == F.col("removed_key")) & (F.col("turn") < F.col("removed_in"))
-    return changes.where(has_op(INSERT, UPDATE, COPY)).join(removals, is_removed, "left_anti").drop(OP, "turn")
 
+def apply_changes(stored: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
+    """The rows that are left after a set of changes, or after several that a ``turn`` column numbers from 1.
 
-def fold(change_sets: Sequence[DataFrame], key: str = "id") -> DataFrame:
-    """One set of changes with the effect of several in turn."""
-    removed = reduce(DataFrame.unionByName, change_sets).where(has_op(UPDATE, DELETE)).select(key).distinct()
-    return labelled(reconcile(change_sets, key), INSERT).unionByName(labelled(removed, DELETE), allowMissingColumns=True)
+    This is one anti join however many sets there are. For stored changes its right side is a plain scan of keys:
+    Spark broadcasts it if its files are small enough, and otherwise can split a skewed partition of the left side.
+    """
+    if TURN not in changes.columns:
+        changes = changes.withColumn(TURN, F.lit(1))
+    added = changes.where(has_op(*ADDING)).select(*stored.columns, TURN)
+    removals = changes.where(has_op(*REMOVING)).select(key, TURN).toDF("removed_key", "removed_in")
+    is_removed = (F.col(key) == F.col("removed_key")) & (F.col(TURN) < F.col("removed_in"))
+    return stored.withColumn(TURN, F.lit(0)).unionByName(added).join(removals, is_removed, "left_anti").drop(TURN)

@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _keep_distinct(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    return scratch.keep_and_count(proper, F.lit(True))
+    return scratch.keep_and_count(proper)
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.instants import date_array
+from tablesync.functions.instants import date_array, day_number
 from tablesync.operators.changes import DELETE, INSERT, OP, UNCHANGED, UPDATE
 from tablesync.operators.dedupe import greatest_per_key
 from tablesync.operators.skew import hot_keys
@@ -18,13 +18,16 @@ from tablesync.operators.skew import hot_keys
 STEP = "step"
 
 
-def compare(stored: DataFrame, listing: DataFrame, key: str = "id", stamp: str = "updated_at") -> DataFrame:
-    """One row per key of either side, with its ``op`` and the structs ``old`` and ``new``. Keys are unique on both."""
+def compare(stored: DataFrame, listing: DataFrame, key: str = "id", stamp: str | None = "updated_at") -> DataFrame:
+    """One row per key of either side, with its ``op`` and the structs ``old`` and ``new``. Keys are unique on both.
+
+    Without a ``stamp``, whole rows are compared instead, and two nulls are equal.
+    """
     old, new = F.col("old"), F.col("new")
     op = (
         F.when(F.isnull("is_stored"), INSERT)
         .when(F.isnull("is_listed"), DELETE)
-        .when(old[stamp] == new[stamp], UNCHANGED)
+        .when(old[stamp] == new[stamp] if stamp else old == new, UNCHANGED)
         .otherwise(UPDATE)
     )
     left = stored.select(key, F.lit(True).alias("is_stored"), F.struct("*").alias("old"))
@@ -32,10 +35,19 @@ def compare(stored: DataFrame, listing: DataFrame, key: str = "id", stamp: str =
     return left.join(right, key, "full").select(key, op.alias(OP), old, new)
 
 
-def sync(stored: DataFrame, listing: DataFrame, key: str = "id", stamp: str = "updated_at") -> DataFrame:
-    """The changes that bring a table in step with a listing. Only the key and the stamp of the table are read."""
-    compared = compare(stored.select(key, stamp), listing, key, stamp)
-    return compared.select(*[name if name == key else f"new.{name}" for name in listing.columns], OP)
+def sync(stored: DataFrame, listing: DataFrame, key: str = "id", stamp: str | None = "updated_at") -> DataFrame:
+    """The changes that bring a table in step with a listing. Given a stamp, only it and the key are read."""
+    if stamp:
+        stored = stored.select(key, stamp)
+    else:
+        listing = listing.select(*stored.columns)
+    listed_row = [name if name == key else f"new.{name}" for name in listing.columns]
+    return compare(stored, listing, key, stamp).select(*listed_row, OP)
+
+
+def vanished_rows(stored: DataFrame, listing: DataFrame, key: str = "id") -> DataFrame:
+    """The stored rows whose key is not listed. The listing may have repeated and null keys."""
+    return stored.join(listing.select(key).distinct(), key, "left_anti")
 
 
 class SnapshotSeries:
@@ -54,15 +66,14 @@ class SnapshotSeries:
         self._calendar = date_array(days)
 
     def day(self, step: Column) -> Column:
-        """The day of a step; null beyond the last."""
+        """The day of a step; null before the first and beyond the last."""
         return F.get(self._calendar, step - 1)
 
     def rows(self, records: DataFrame, order: Sequence[str], start: DataFrame | None = None) -> DataFrame:
-        """For each listing and non-null key the record that is last in ``order``. A table to ``start`` from is step 0."""
+        """Per listing and non-null key the record that is last in ``order``. A table to ``start`` from is step 0."""
         key, step = F.col(self.key), F.col(STEP)
         listed = records.where(key.isNotNull() & F.col(self.day_column).isin(self.days))
-        rows = listed.withColumn(STEP, F.array_position(self._calendar, F.col(self.day_column)).cast("int"))
-        rows = rows.drop(self.day_column)
+        rows = listed.withColumn(STEP, day_number(self.day_column, self.days)).drop(self.day_column)
         if hot := hot_keys(rows, self.key):
             reduced = greatest_per_key(rows.where(key.isin(hot)), [self.key, STEP], order)
             rows = rows.where(~key.isin(hot)).unionByName(reduced)
@@ -79,13 +90,8 @@ class SnapshotSeries:
         """Over :meth:`rows`: whether the key is also in the step after."""
         return F.lead(STEP).over(self.by_step).eqNullSafe(F.col(STEP) + 1)
 
-    def changes(self, rows: DataFrame, *, carry_forward: bool = False) -> DataFrame:
-        """What each listing of :meth:`rows` does to each key, with its day. A delete has the row that vanished.
-
-        With ``carry_forward`` an unchanged key has the row that a synced table would hold, which is the one from its
-        last insert or update, instead of the listed one.
-        """
-        step = F.col(STEP)
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """What each listing of :meth:`rows` does to each key, with its day. A delete has the row that vanished."""
         columns = [name for name in rows.columns if name != STEP]
         same_stamp = F.lag(self.stamp).over(self.by_step) == F.col(self.stamp)
         judged = rows.withColumns(
@@ -94,12 +100,8 @@ class SnapshotSeries:
                 "vanishes": ~self.stays_listed(),
             }
         )
-        if carry_forward:
-            written = F.when(F.col("arrival") != UNCHANGED, F.struct(*columns))
-            held = F.last(written, ignorenulls=True).over(self.by_step.rowsBetween(Window.unboundedPreceding, 0))
-            judged = judged.withColumn("held", held).select("held.*", STEP, "arrival", "vanishes")
-
+        # A row that the next listing lacks makes a second event, one step later.
         ops = F.when(F.col("vanishes"), F.array("arrival", F.lit(DELETE))).otherwise(F.array("arrival"))
-        events = judged.select(*columns, step, F.posexplode(ops).alias("later", OP))
-        day = self.day(step + F.col("later"))
+        events = judged.select(*columns, STEP, F.posexplode(ops).alias("steps_later", OP))
+        day = self.day(F.col(STEP) + F.col("steps_later"))
         return events.where(day.isNotNull()).select(day.alias(self.day_column), OP, *columns)

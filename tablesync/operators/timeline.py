@@ -67,7 +67,8 @@ class Timeline:
 
         def numbered(rows: DataFrame, *partition: str) -> DataFrame:
             window = Window.partitionBy(*partition).orderBy(self.time)
-            return rows.withColumns({"period_no": F.row_number().over(window), "valid_to": F.lead(self.time).over(window)})
+            period = {"period_no": F.row_number().over(window), "valid_to": F.lead(self.time).over(window)}
+            return rows.withColumns(period)
 
         ordinary = numbered(self.ordinary, *series)
         if self.hot is None:
@@ -81,10 +82,14 @@ class Timeline:
             (F.sum("periods").over(across) - F.col("periods")).cast("int").alias("periods_before"),
             F.lead("opening").over(across).alias("next_opening"),
         )
-        mended = numbered(self.hot, *segment).join(seams, segment, "left").withColumns(
-            {"period_no": F.col("period_no") + F.col("periods_before"), "valid_to": F.coalesce("valid_to", "next_opening")}
+        hot = (
+            numbered(self.hot, *segment)
+            .join(seams, segment, "left")
+            .withColumn("period_no", F.col("period_no") + F.col("periods_before"))
+            .withColumn("valid_to", F.coalesce("valid_to", "next_opening"))
+            .drop("periods_before", "next_opening")
         )
-        return replace(self, ordinary=ordinary, hot=mended.drop("periods_before", "next_opening"))
+        return replace(self, ordinary=ordinary, hot=hot)
 
     def rows(self) -> DataFrame:
         """The rows of all keys."""
@@ -95,6 +100,9 @@ def _segmented(records: DataFrame, key: str, time: str, tie_break: str) -> DataF
     """One row per key and time, with a segment number that never falls as time goes on."""
     micros = F.unix_micros(time).cast("double")
     buckets = 4 * shuffle_width(records)
-    quantiles = QuantileDiscretizer(numBuckets=buckets, relativeError=0.25 / buckets, inputCol="micros", outputCol=SEGMENT)
+    quantiles = QuantileDiscretizer(
+        numBuckets=buckets, relativeError=0.25 / buckets, inputCol="micros", outputCol=SEGMENT
+    )
     cutter = quantiles.fit(records.select(key, micros.alias("micros")).distinct())
-    return cutter.transform(greatest_per_key(records, [key, time], [tie_break]).withColumn("micros", micros)).drop("micros")
+    versions = greatest_per_key(records, [key, time], [tie_break])
+    return cutter.transform(versions.withColumn("micros", micros)).drop("micros")

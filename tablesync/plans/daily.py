@@ -3,17 +3,27 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.operators.changes import DELETE, INSERT, OP, UNCHANGED, UPDATE, has_op, replace_groups, rows_per_key, upsert
+from tablesync.operators.changes import (
+    DELETE,
+    INSERT,
+    OP,
+    UNCHANGED,
+    UPDATE,
+    has_op,
+    replace_groups,
+    rows_per_key,
+    upsert,
+)
 from tablesync.operators.dedupe import greatest_per_key, least_per_key
 from tablesync.operators.snapshots import SnapshotSeries
 from tablesync.plans.extra_fields import attribute_rows, with_attributes
-from tablesync.plans.runs import DailyJob
+from tablesync.plans.runs import DailyJob, RunSummary
 from tablesync.schemas import MEMBERSHIPS, ORGANIZATIONS
 from tablesync.sources.feeds import CHANGE_FEED, LISTING_FEED
-from tablesync.sources.records import PLACE, missing_membership_fields
+from tablesync.sources.records import PLACE, missing_fields
 
 _FEED_ORDER = ("page_no", "record_pos")
 _BAD_TIMESTAMP = "malformed: a timestamp is not ISO-8601"
@@ -25,14 +35,15 @@ class OrganizationsJob(DailyJob):
     name = "organizations"
     table_name = "organizations"
     feed = CHANGE_FEED
-    fields = tuple(ORGANIZATIONS.names)
+    columns = tuple(ORGANIZATIONS.names)
 
-    def objections(self, records: DataFrame, days: Sequence[date]) -> dict[date, str]:
-        return {day: _BAD_TIMESTAMP for (day,) in records.where("bad_timestamp").select("run_date").distinct().collect()}
+    def objection(self, run: RunSummary) -> str | None:
+        return _BAD_TIMESTAMP if run.bad_timestamp else None
 
     def changes(self, records: DataFrame, days: Sequence[date]) -> DataFrame:
-        winners = greatest_per_key(records.select(*PLACE, *self.fields), ["run_date", "id"], ["updated_at", *_FEED_ORDER])
-        return upsert(self.table.read(), winners.drop(*_FEED_ORDER), step="run_date")
+        delivered = records.select(*PLACE, *self.columns)
+        winners = greatest_per_key(delivered, ["run_date", "id"], ["updated_at", *_FEED_ORDER]).drop(*_FEED_ORDER)
+        return upsert(self.table.read(), winners, step="run_date")
 
     def tallies(self) -> dict[str, Column]:
         return {"rows_written": has_op(INSERT, UPDATE), "rows_deleted": F.lit(0), "growth": has_op(INSERT)}
@@ -47,15 +58,18 @@ class ExtraFieldsJob(DailyJob):
     name = "extra_fields"
     table_name = "org_extra_fields"
     feed = CHANGE_FEED
-    fields = ("id", "organization_fields")
+    columns = ("id", "organization_fields")
     keeps_rejects = False
 
     def changes(self, records: DataFrame, days: Sequence[date]) -> DataFrame:
-        firsts = least_per_key(records.select(*PLACE, *self.fields), ["run_date", "id"], _FEED_ORDER).drop(*_FEED_ORDER)
+        delivered = records.select(*PLACE, *self.columns)
+        firsts = least_per_key(delivered, ["run_date", "id"], _FEED_ORDER).drop(*_FEED_ORDER)
+        groups = with_attributes(firsts).join(rows_per_key(self.table.read()), "id", "left")
+
+        # A run displaces the rows that the last earlier run loaded for the id, or else the stored ones.
         loaded = F.nullif(F.size("attributes"), F.lit(0))
         earlier = Window.partitionBy("id").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
         rows_before = F.coalesce(F.last(loaded, ignorenulls=True).over(earlier), "stored_rows", F.lit(0))
-        groups = with_attributes(firsts).join(rows_per_key(self.table.read()), "id", "left")
         replaced = replace_groups(groups.withColumns({"loaded": loaded, "rows_before": rows_before}), attribute_rows())
         return replaced.withColumn(OP, F.when(F.isnull("loaded"), UNCHANGED).otherwise(F.col(OP))).drop("attributes")
 
@@ -78,28 +92,19 @@ class MembershipsJob(DailyJob):
     name = "memberships"
     table_name = "org_memberships"
     feed = LISTING_FEED
-    fields = LISTING_FEED.fields
-
-    def objections(self, records: DataFrame, days: Sequence[date]) -> dict[date, str]:
-        def objection(run: Row | None) -> str | None:
-            if run is None or not run.usable_ids:
-                return "empty: no record has a usable id"
-            if missing := missing_membership_fields(run.fields_sent):
-                return f"malformed: no record has {', '.join(missing)}"
-            return _BAD_TIMESTAMP if run.bad_timestamp else None
-
-        runs = records.groupBy("run_date").agg(
-            F.count("id").alias("usable_ids"),
-            F.bit_or("fields_sent").alias("fields_sent"),
-            F.bool_or("bad_timestamp").alias("bad_timestamp"),
-        )
-        by_day = {run.run_date: run for run in runs.collect()}
-        return {day: reason for day in days if (reason := objection(by_day.get(day)))}
+    columns = tuple(MEMBERSHIPS.names)
+
+    def objection(self, run: RunSummary) -> str | None:
+        if not run.usable_ids:
+            return "empty: no record has a usable id"
+        if missing := missing_fields(self.feed, run.fields_sent):
+            return f"malformed: no record has {', '.join(missing)}"
+        return _BAD_TIMESTAMP if run.bad_timestamp else None
 
     def changes(self, records: DataFrame, days: Sequence[date]) -> DataFrame:
         series = SnapshotSeries(days, "run_date")
         stamps = self.table.read().select("id", "updated_at")
-        return series.changes(series.rows(records.select(*PLACE, *MEMBERSHIPS.names), _FEED_ORDER, start=stamps))
+        return series.changes(series.rows(records.select(*PLACE, *self.columns), _FEED_ORDER, start=stamps))
 
     def tallies(self) -> dict[str, Column]:
         growth = F.when(has_op(INSERT), 1).when(has_op(DELETE), -1)

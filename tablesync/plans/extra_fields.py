@@ -11,8 +11,8 @@ from tablesync.operators.dedupe import least_per_key
 from tablesync.operators.skew import lookup_join, spread
 from tablesync.plans.organizations import newest_records
 from tablesync.sources.inputs import read_input
-from tablesync.storage.folders import work_folder
-from tablesync.storage.table import Progress, Table, stored_table, trial_table
+from tablesync.storage.table import Progress, Table
+from tablesync.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +47,12 @@ def newest_attributes(records: DataFrame) -> DataFrame:
 
 def store_attributes(table: Table, organizations: DataFrame, progress: Progress | None = None) -> int:
     """Give each id exactly its ``attributes``, all in one version, and return the number of rows loaded."""
-    if table.read().isEmpty():
-        log.info("%s is absent or empty and is loaded in full", table.path)
+    if not table.exists():
+        log.info("%s is absent and is created", table.path)
         return table.replace(flatten(organizations), progress)
+    if not table.current.increments and table.read().isEmpty():
+        log.info("%s is empty and is loaded in full", table.path)
+        return table.append(flatten(organizations), progress)
     return table.apply(replace_groups(organizations, attribute_rows()), progress).counts[INSERT]
 
 
@@ -79,41 +82,43 @@ def attribute_differences(records: DataFrame, stored: DataFrame) -> DataFrame:
     relevant = lookup_join(stored, records.select("id").distinct(), ["id"], "left_semi")
     delivered = flatten(newest_attributes(records))
     both = relevant.withColumn("is_new", F.lit(False)).unionByName(delivered.withColumn("is_new", F.lit(True)))
-    values = both.groupBy("id", NAME, VALUE).agg(F.max("is_new").alias("is_new"), (~F.min("is_new")).alias("is_stored"))
+    is_new = F.col("is_new")
+    values = both.groupBy("id", NAME, VALUE).agg(F.max(is_new).alias("is_new"), F.max(~is_new).alias("is_stored"))
     names = values.groupBy("id", NAME).agg(
         F.max("is_stored").alias("is_stored"),
-        F.max(F.when(~F.col("is_new"), F.col(VALUE))).alias("old_value"),
-        F.max(F.when(F.col("is_new"), F.col(VALUE))).alias("new_value"),
+        F.max(F.when(~is_new, F.col(VALUE))).alias("old_value"),
+        F.max(F.when(is_new, F.col(VALUE))).alias("new_value"),
     )
     op = F.when(~F.col("is_stored"), "added").when(F.isnull("new_value"), "removed").otherwise("changed")
-    return names.where("NOT is_stored OR old_value IS NOT NULL").select("id", NAME, op.alias("op"), "old_value", "new_value")
+    differing = names.where("NOT is_stored OR old_value IS NOT NULL")
+    return differing.select("id", NAME, op.alias("op"), "old_value", "new_value")
 
 
-def load_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_extra_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace, run by run, the stored attributes of the organizations that deliver some, and return the table."""
-    table = trial_table(spark, data_dir, "org_extra_fields")
+    table = Warehouse(spark, warehouse_dir, data_dir).table("org_extra_fields")
     load_runs(table, read_input(spark, data_dir, "org_changes"))
     return table.read()
 
 
-def load_extra_fields_initial(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_extra_fields_initial(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Create the attribute table from the whole backlog of feed records, and return it."""
-    table = stored_table(spark, work_folder(spark, "warehouse"), "org_extra_fields")
+    table = Warehouse(spark, warehouse_dir).table("org_extra_fields")
     load_backlog(table, read_input(spark, data_dir, "org_changes"))
     return table.read()
 
 
-def replace_extra_fields_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_extra_fields_clearing(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each changed organization's newest attributes, clearing those that now have none, and return the table."""
-    table = trial_table(spark, data_dir, "org_extra_fields")
+    table = Warehouse(spark, warehouse_dir, data_dir).table("org_extra_fields")
     store_attributes(table, newest_attributes(read_input(spark, data_dir, "org_changes")))
     return table.read()
 
 
 def dedupe_first_org_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each organization's first record of every run, with the number of its ``copies`` in that run."""
-    records = read_input(spark, data_dir, "org_changes")
-    return first_records(records.select("run_date", "id", "record_no", "name", "updated_at", "organization_fields"), copies=F.count("*"))
+    columns = ["run_date", "id", "record_no", "name", "updated_at", "organization_fields"]
+    return first_records(read_input(spark, data_dir, "org_changes").select(*columns), copies=F.count("*"))
 
 
 def flatten_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +127,7 @@ def flatten_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(with_attributes(spread(records)))
 
 
-def diff_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def diff_extra_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List the attribute values that really differ between the change feed and the stored table."""
-    return attribute_differences(read_input(spark, data_dir, "org_changes"), read_input(spark, data_dir, "org_extra_fields"))
+    stored = Warehouse(spark, warehouse_dir, data_dir).read("org_extra_fields")
+    return attribute_differences(read_input(spark, data_dir, "org_changes"), stored)

@@ -1,6 +1,7 @@
 """From landed responses to typed records, setting aside what cannot be read."""
 
 import logging
+import operator
 from datetime import date
 from functools import reduce
 
@@ -8,21 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.instants import lookback_start
-from tablesync.operators.skew import spread
 from tablesync.schemas import MEMBERSHIPS, ORGANIZATIONS, REJECTS
-from tablesync.sources.feeds import FEEDS, distinct_pages, page_facts
+from tablesync.sources.feeds import CHANGE_FEED, FEEDS, LISTING_FEED, Feed, distinct_pages, is_answered, page_facts
 from tablesync.sources.inputs import newest_date, read_input
 from tablesync.sources.landing import read_landing, write_landing
-from tablesync.sources.records import (
-    PLACE,
-    is_unreadable,
-    membership_records,
-    missing_membership_fields,
-    organization_records,
-    rejected_pages,
-)
+from tablesync.sources.records import PLACE, is_unreadable, missing_fields, rejected_pages, typed_records
 from tablesync.storage.folders import materialize, work_folder
 from tablesync.storage.table import Table
+from tablesync.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -56,67 +50,90 @@ def index_landing(spark: SparkSession, folder: str, unreadable: Table) -> DataFr
     return index.drop("body")
 
 
-def runs_lacking_fields(pages: DataFrame) -> dict[date, list[str]]:
-    """The runs of the listing in which some field occurs in no record, not even as null, with those fields."""
-    sent = membership_records(spread(pages)).groupBy("run_date").agg(F.bit_or("fields_sent")).collect()
-    return {day: missing for day, fields_sent in sent if (missing := missing_membership_fields(fields_sent))}
+def runs_lacking_fields(pages: DataFrame, feed: Feed) -> dict[date, list[str]]:
+    """The runs in which some field occurs in no record, not even as null, with those fields.
+
+    The start pages of a sound run nearly always show every field. Only the other runs are searched in full.
+    """
+
+    def lacking(searched: DataFrame) -> dict[date, list[str]]:
+        records = typed_records(searched.where(is_answered()), feed)
+        by_run = records.groupBy("run_date").agg(F.bit_or("fields_sent")).collect()
+        return {day: missing_fields(feed, fields_sent) for day, fields_sent in by_run}
+
+    sound = [day for day, fields in lacking(pages.where("is_start")).items() if not fields]
+    return {day: fields for day, fields in lacking(pages.where(~F.col("run_date").isin(sound))).items() if fields}
 
 
 def screen_organization_records(pages: DataFrame, folder: str) -> DataFrame:
     """Write each record of the change feed to ``outcome=accepted`` or ``outcome=quarantined`` in a new folder.
 
-    One write makes both tables, so together they hold every record. A quarantined record has its ``problems`` and its
-    fields as they were ``delivered``. Returns the folder as read back.
+    One write makes both tables, so together they hold every record. A quarantined record has its ``problems`` and
+    its fields as they were ``delivered``. Returns the folder as read back.
     """
 
     def problem(field: str, applies: Column) -> Column:
         raw_value = F.coalesce(F.to_json(F.col("record")[field]), F.lit("(absent)"))
         return F.when(applies, F.struct(F.lit(f"bad_{field}").alias("problem"), raw_value.alias("raw_value")))
 
-    checks = {"id": F.isnull("id"), **{field: is_unreadable(field) for field in ("group_id", "created_at", "updated_at")}}
-    is_faulty = reduce(lambda one, other: one | other, checks.values())
-    screened = organization_records(distinct_pages(pages)).select(
+    checks = {"id": F.isnull("id")}
+    checks |= {field: is_unreadable(CHANGE_FEED, field) for field in ("group_id", "created_at", "updated_at")}
+    is_faulty = reduce(operator.or_, checks.values())
+    problems = F.array_compact(F.array(*[problem(field, applies) for field, applies in checks.items()]))
+    screened = _landed_records(pages, CHANGE_FEED).select(
         *PLACE,
         *ORGANIZATIONS.names,
-        F.when(is_faulty, F.array_compact(F.array(*[problem(*check) for check in checks.items()]))).alias("problems"),
+        F.when(is_faulty, problems).alias("problems"),
         F.when(is_faulty, F.to_json("record")).alias("delivered"),
         F.when(is_faulty, "quarantined").otherwise("accepted").alias("outcome"),
     )
     screened.write.partitionBy("outcome").parquet(folder)
+    log.info("accepted and quarantined records are in %s", folder)
     return pages.sparkSession.read.schema(screened.schema).parquet(folder)
 
 
-def read_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the landed responses as JSON files in daily folders and read them back, flagging corrupt bodies."""
-    folder = work_folder(spark, "landing")
+def _landed_records(pages: DataFrame, feed: Feed) -> DataFrame:
+    return typed_records(distinct_pages(pages).where(is_answered()), feed)
+
+
+def read_landing_folder(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep the landed responses as JSON files in daily folders and read them back, flagging corrupt bodies.
+
+    One row per feed and page. The bodies that are not ``readable`` go to the table ``unreadable_pages``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    folder = f"{warehouse.path}/landing"
     for feed in FEEDS:
-        write_landing(read_input(spark, data_dir, feed.pages_table), feed, f"{folder}/pages")
-    return index_landing(spark, f"{folder}/pages", Table(spark, f"{folder}/unreadable", REJECTS))
+        write_landing(read_input(spark, data_dir, feed.pages_table), feed, folder)
+    return index_landing(spark, folder, warehouse.side_table("unreadable_pages", REJECTS))
 
 
 def extract_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn landed change-feed pages into typed records; page number and position give the feed order."""
-    pages = distinct_pages(read_input(spark, data_dir, "org_pages"))
-    return organization_records(pages).select(*PLACE, *ORGANIZATIONS.names)
+    """Turn landed change-feed pages into typed records; page number and position give the feed order.
+
+    Every answered page counts, whether or not its run is complete. Repeated and null ids stay.
+    """
+    return _landed_records(read_input(spark, data_dir, "org_pages"), CHANGE_FEED).select(*PLACE, *ORGANIZATIONS.names)
 
 
 def extract_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn landed listing pages into typed records, refusing and reporting runs that lack a field."""
     pages = read_input(spark, data_dir, "membership_pages")
-    refused = runs_lacking_fields(pages)
+    refused = runs_lacking_fields(pages, LISTING_FEED)
     for day, fields in sorted(refused.items()):
         log.warning("listing of %s refused: no record has %s", day, ", ".join(fields))
-    accepted = distinct_pages(pages.where(~F.col("run_date").isin(list(refused))))
-    return membership_records(accepted).select(*PLACE, *MEMBERSHIPS.names)
+    accepted = pages.where(~F.col("run_date").isin(list(refused)))
+    return _landed_records(accepted, LISTING_FEED).select(*PLACE, *MEMBERSHIPS.names)
 
 
-def quarantine_org_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_org_records(spark: SparkSession, data_dir: str, screened_dir: str | None = None) -> DataFrame:
     """Set aside feed records whose ids or timestamps cannot be typed, and list each problem with its place."""
-    screened = screen_organization_records(read_input(spark, data_dir, "org_pages"), work_folder(spark, "screened"))
+    pages = read_input(spark, data_dir, "org_pages")
+    screened = screen_organization_records(pages, screened_dir or work_folder(spark, "screened"))
     return screened.where("outcome = 'quarantined'").select(*PLACE, F.inline("problems"))
 
 
 def changed_since_yesterday(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
-    """Select the records changed since the start of yesterday. Today is the day of the last run unless given."""
+    """Select the records changed since 00:00 UTC yesterday. Today is the day of the last run unless given."""
     records = read_input(spark, data_dir, "org_changes").select("record_no", "run_date", "id", "name", "updated_at")
     return changed_since(records, today or newest_date(records, "run_date"))

@@ -4,6 +4,7 @@ What a listing lacks is deleted, so a listing without any usable id is refused:
 """
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from itertools import batched
@@ -16,46 +17,64 @@ from tablesync.operators.changes import DELETE, INSERT, OP, UNCHANGED, UPDATE, h
 from tablesync.operators.dedupe import greatest_per_key
 from tablesync.operators.skew import lookup_join
 from tablesync.plans.organizations import current_names
-from tablesync.schemas import BIGINT, BOOLEAN, DATE, INPUT_TABLES, MEMBERSHIPS, schema_of
-from tablesync.sources.inputs import input_path, newest_date, read_input, small_frame
-from tablesync.storage.folders import work_folder
-from tablesync.storage.table import MAX_DAYS_PER_WRITE, Table, Version, trial_table
+from tablesync.schemas import BIGINT, BOOLEAN, DATE, MEMBERSHIPS, schema_of
+from tablesync.sources.inputs import newest_date, read_input, small_frame
+from tablesync.storage.folders import materialize
+from tablesync.storage.table import MAX_DAYS_PER_WRITE, Draft, Table, Version
+from tablesync.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-STAGING = INPUT_TABLES["membership_staging"]
 CONTENT = [name for name in MEMBERSHIPS.names if name not in ("id", "updated_at")]
 _COUNTED_OPS = {"inserted": INSERT, "updated": UPDATE, "deleted": DELETE, "unchanged": UNCHANGED}
 
 
+@dataclass(frozen=True)
+class ReplayedListing:
+    """What a listing did to the table, and the version that was current after it."""
+
+    snapshot_date: date
+    counts: dict[str, int]
+    published: bool
+    version: Version
+
+
 def newest_listing(listings: DataFrame) -> DataFrame:
     """The records of the greatest ``snapshot_date``."""
     return listings.where(F.col("snapshot_date") == newest_date(listings, "snapshot_date")).drop("snapshot_date")
 
 
+def read_newest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`newest_listing` of a data folder."""
+    return newest_listing(read_input(spark, data_dir, "membership_snapshots"))
+
+
 def last_records(records: DataFrame) -> DataFrame:
     """Per non-null id the record that came last."""
     return greatest_per_key(records.where("id IS NOT NULL"), ["id"], ["record_no"])
 
 
-def load_listing(table: Table, listing: DataFrame) -> dict[str, int] | None:
-    """Insert, update and delete as one version. Returns the count of each op, or None if the listing is refused."""
+def load_listing(table: Table, listing: DataFrame, *, by_content: bool = False) -> dict[str, int] | None:
+    """Insert, update and delete as one version. Returns the count of each op, or None if the listing is refused.
+
+    A row is updated if its stamp differs or is null, or ``by_content`` if any of its columns differs.
+    """
     if _is_refused(table, listing):
         return None
-    return table.apply(snapshots.sync(table.read(), last_records(listing))).counts
+    stamp = None if by_content else "updated_at"
+    return table.apply(snapshots.sync(table.read(), last_records(listing), stamp=stamp)).counts
 
 
 def delete_vanished(table: Table, listing: DataFrame) -> DataFrame:
     """Delete the rows whose id is not listed, and return them."""
     if _is_refused(table, listing):
         return table.read().limit(0)
-    vanished = table.read().join(listing.select("id").distinct(), "id", "left_anti")
-    return table.read_draft(table.apply(labelled(vanished, DELETE)))
+    return table.read_draft(table.apply(labelled(snapshots.vanished_rows(table.read(), listing), DELETE)))
 
 
 def stage_delta(staging: Table, stored: DataFrame, listing: DataFrame) -> int:
     """Replace the staging table by the new and changed rows of a listing, and return their number."""
-    return staging.replace(snapshots.sync(stored, last_records(listing)).where(has_op(INSERT, UPDATE)).drop(OP))
+    return staging.replace(snapshots.sync(stored, last_records(listing)).where(has_op(INSERT, UPDATE)))
 
 
 def merge_staged(table: Table, staging: Table) -> int:
@@ -70,25 +89,25 @@ def merge_staged(table: Table, staging: Table) -> int:
 
 def refresh_names(table: Table, organizations: DataFrame) -> DataFrame:
     """Correct the organization names that were copied into memberships, and return the corrections."""
-    before = table.read()
-    names = current_names(organizations).where("name IS NOT NULL").selectExpr("id AS organization_id", "name")
-    stale = lookup_join(before, names, ["organization_id"]).where(~F.col("organization_name").eqNullSafe(F.col("name")))
-    corrected = table.read_draft(table.apply(labelled(stale.withColumn("organization_name", F.col("name")), UPDATE)))
-    return corrected.join(before.selectExpr("id", "organization_name AS old_name"), "id").selectExpr(
-        "id", "organization_id", "old_name", "organization_name AS new_name"
-    )
+    names = current_names(organizations).selectExpr("id AS organization_id", "name AS new_name")
+    named = lookup_join(table.read(), names.where("new_name IS NOT NULL"), ["organization_id"])
+    stale = named.withColumnRenamed("organization_name", "old_name").where("NOT old_name <=> new_name")
+    corrections = materialize(stale, "corrected-names")
+    table.apply(labelled(corrections.withColumnRenamed("new_name", "organization_name"), UPDATE))
+    return corrections.select("id", "organization_id", "old_name", "new_name")
 
 
 def planned_operations(stored: DataFrame, listing: DataFrame) -> DataFrame:
     """What a sync would do with every id of either side."""
     columns = ["id", "organization_id", "updated_at"]
     compared = snapshots.compare(stored.select(*columns), last_records(listing.select(*columns, "record_no")))
-    return compared.selectExpr(
+    organization = F.when(has_op(DELETE), F.col("old.organization_id")).otherwise(F.col("new.organization_id"))
+    return compared.select(
         "id",
         OP,
-        f"if({OP} = '{DELETE}', old.organization_id, new.organization_id) AS organization_id",
-        "old.updated_at AS old_updated_at",
-        "new.updated_at AS new_updated_at",
+        organization.alias("organization_id"),
+        F.col("old.updated_at").alias("old_updated_at"),
+        F.col("new.updated_at").alias("new_updated_at"),
     )
 
 
@@ -103,34 +122,50 @@ def content_differences(stored: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def replay_listings(table: Table, listings: DataFrame) -> dict[date, tuple[dict[str, int], Version]]:
-    """Sync the table to each listing in turn, publishing every result that differs as a whole, self-contained version.
+def replay_listings(table: Table, listings: DataFrame) -> list[ReplayedListing]:
+    """Sync the table to each listing after the last one it took, publishing every result that differs as a version.
 
-    Returns for each listing its counts and the version that was current after it. Many versions are worked out in
-    one shuffle and written in one job; they are then published in order.
+    After a sync the table has that listing's ids and stamps, so each listing is compared with the one before. Many
+    versions are thus worked out in one shuffle and written in one job; they are then published in order.
     """
+    if last_taken := table.current.progress.get("snapshot_date"):
+        listings = listings.where(F.col("snapshot_date") > date.fromisoformat(last_taken))
     usable_ids = dict(listings.groupBy("snapshot_date").agg(F.count("id")).collect())
-    tallies = {name: F.col("effect") == op for name, op in _COUNTED_OPS.items()}
-    outcomes = {}
+    tallies = {name: has_op(op) for name, op in _COUNTED_OPS.items()}
+    replayed = []
     for days in batched(sorted(usable_ids), MAX_DAYS_PER_WRITE):
+        table.compact_if_due()
         drafts = {}
         if usable := [day for day in days if usable_ids[day]]:
             series = snapshots.SnapshotSeries(usable, "snapshot_date")
-            states = series.changes(series.rows(listings, ["record_no"], start=table.read()), carry_forward=True)
-            states = states.withColumnRenamed(OP, "effect")
-            drafts = table.write_days(states, "snapshot_date", usable, tallies, only=F.col("effect") != DELETE)
+            rows = series.rows(listings, ["record_no"], start=table.read().select("id", "updated_at"))
+            drafts = table.draft_days(series.changes(rows), "snapshot_date", usable, tallies)
         for day in days:
-            counts = drafts[day].counts if day in drafts else dict.fromkeys(tallies, 0)
-            if day not in drafts:
+            draft = drafts.get(day, Draft(None, dict.fromkeys(tallies, 0)))
+            if not usable_ids[day]:
                 log.warning("listing of %s refused: it has no usable id", day)
-            elif _changes_anything(counts):
-                table.commit(drafts[day], replace=True, snapshot_date=day.isoformat())
-            outcomes[day] = counts, table.current
-    return outcomes
+            if draft.part:
+                table.commit(draft, {"snapshot_date": day.isoformat()})
+            replayed.append(ReplayedListing(day, draft.counts, draft.part is not None, table.current))
+    return replayed
 
 
-def _changes_anything(counts: dict[str, int]) -> bool:
-    return counts["inserted"] + counts["updated"] + counts["deleted"] > 0
+def describe_versions(table: Table, replayed: list[ReplayedListing]) -> DataFrame:
+    """Per replayed listing its counts, and the rows and default rows of its version as read back from storage."""
+    runs = small_frame(
+        table.spark,
+        [{"snapshot_date": run.snapshot_date, **run.counts, "published": run.published} for run in replayed],
+        schema_of(snapshot_date=DATE, **dict.fromkeys(_COUNTED_OPS, BIGINT), published=BOOLEAN),
+    )
+    stored = reduce(
+        DataFrame.union,
+        [table.read(run.version).select(F.lit(run.snapshot_date), "is_default") for run in replayed],
+        small_frame(table.spark, [], schema_of(snapshot_date=DATE, is_default=BOOLEAN)),
+    )
+    sizes = stored.groupBy("snapshot_date").agg(
+        F.count("*").alias("row_count"), F.count_if("is_default").alias("default_rows")
+    )
+    return runs.join(sizes, "snapshot_date", "left").fillna(0)
 
 
 def _is_refused(table: Table, listing: DataFrame) -> bool:
@@ -139,66 +174,67 @@ def _is_refused(table: Table, listing: DataFrame) -> bool:
     return refused
 
 
-def _read_newest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return newest_listing(read_input(spark, data_dir, "membership_snapshots"))
+def load_memberships(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Bring the stored memberships in step with the newest listing, and return the table.
+
+    A row whose stamp is the listed one stays as it is, even if other columns differ.
+    """
+    table = Warehouse(spark, warehouse_dir, data_dir).table("org_memberships")
+    load_listing(table, read_newest_listing(spark, data_dir))
+    return table.read()
 
 
-def load_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored memberships in step with the newest listing, and return the table."""
-    table = trial_table(spark, data_dir, "org_memberships")
-    load_listing(table, _read_newest_listing(spark, data_dir))
+def load_memberships_by_content(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Make the stored memberships equal to the newest listing, writing only rows that differ, and return the table.
+
+    This mends the changes that left the stamp alone, and does not rewrite rows merely because their stamp is null.
+    """
+    table = Warehouse(spark, warehouse_dir, data_dir).table("org_memberships")
+    load_listing(table, read_newest_listing(spark, data_dir), by_content=True)
     return table.read()
 
 
-def delete_vanished_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_vanished_memberships(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Delete the stored memberships that the newest listing no longer holds, and return the deleted rows."""
-    return delete_vanished(trial_table(spark, data_dir, "org_memberships"), _read_newest_listing(spark, data_dir))
+    table = Warehouse(spark, warehouse_dir, data_dir).table("org_memberships")
+    return delete_vanished(table, read_newest_listing(spark, data_dir))
 
 
-def membership_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the new and changed memberships of the newest listing, and return them."""
-    staging = Table(spark, work_folder(spark, "membership-staging"), STAGING)
-    stage_delta(staging, read_input(spark, data_dir, "org_memberships"), _read_newest_listing(spark, data_dir))
+def membership_delta(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Put the new and changed memberships of the newest listing in place of the staged ones, and return them."""
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
+    staging = warehouse.table("membership_staging")
+    stage_delta(staging, warehouse.read("org_memberships"), read_newest_listing(spark, data_dir))
     return staging.read().drop("record_no")
 
 
-def merge_staged_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_staged_memberships(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Finish the merges that stopped and left rows in the staging table, and return the memberships."""
-    table = trial_table(spark, data_dir, "org_memberships")
-    staging = Table(spark, f"{table.path}_staging", STAGING)
-    staging.adopt(input_path(data_dir, "membership_staging"))
-    merge_staged(table, staging)
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
+    table = warehouse.table("org_memberships")
+    merge_staged(table, warehouse.table("membership_staging"))
     return table.read()
 
 
-def refresh_membership_org_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_membership_org_names(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Correct the organization names in stored memberships, which a rename leaves stale, and list the corrections."""
-    return refresh_names(trial_table(spark, data_dir, "org_memberships"), read_input(spark, data_dir, "organizations"))
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
+    return refresh_names(warehouse.table("org_memberships"), warehouse.read("organizations"))
 
 
-def diff_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+def diff_memberships(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Tell for every membership whether a sync would insert, update, delete or keep it, without changing anything."""
-    return planned_operations(read_input(spark, data_dir, "org_memberships"), _read_newest_listing(spark, data_dir))
+    stored = Warehouse(spark, warehouse_dir, data_dir).read("org_memberships")
+    return planned_operations(stored, read_newest_listing(spark, data_dir))
 
 
-def diff_memberships_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+def diff_memberships_by_content(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find memberships whose content differs from the stored row, including changes that left the stamp alone."""
-    return content_differences(read_input(spark, data_dir, "org_memberships"), _read_newest_listing(spark, data_dir))
+    stored = Warehouse(spark, warehouse_dir, data_dir).read("org_memberships")
+    return content_differences(stored, read_newest_listing(spark, data_dir))
 
 
-def publish_membership_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all kept listings as versions of the memberships table, and describe each version as read back."""
-    table = trial_table(spark, data_dir, "org_memberships")
-    outcomes = replay_listings(table, read_input(spark, data_dir, "membership_snapshots"))
-    runs = small_frame(
-        spark,
-        [{"snapshot_date": day, **counts, "published": _changes_anything(counts)} for day, (counts, _) in outcomes.items()],
-        schema_of(snapshot_date=DATE, **dict.fromkeys(_COUNTED_OPS, BIGINT), published=BOOLEAN),
-    )
-    stored = reduce(
-        DataFrame.union,
-        [table.read(version).select(F.lit(day), "is_default") for day, (_, version) in outcomes.items()],
-        small_frame(spark, [], schema_of(snapshot_date=DATE, is_default=BOOLEAN)),
-    )
-    sizes = stored.groupBy("snapshot_date").agg(F.count("*").alias("row_count"), F.count_if("is_default").alias("default_rows"))
-    return runs.join(sizes, "snapshot_date", "left").fillna(0)
+def publish_membership_versions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Replay the kept listings as versions of the memberships table, and describe each version as read back."""
+    table = Warehouse(spark, warehouse_dir, data_dir).table("org_memberships")
+    return describe_versions(table, replay_listings(table, read_input(spark, data_dir, "membership_snapshots")))

@@ -9,13 +9,17 @@ from tablesync.functions.json_values import or_empty
 from tablesync.operators.changes import DELETE, INSERT, UNCHANGED, UPDATE, rows_per_key, upsert, upsert_newer
 from tablesync.operators.dedupe import greatest_per_key
 from tablesync.operators.skew import repeat_rows
-from tablesync.schemas import ORGANIZATIONS, TIMESTAMP
+from tablesync.schemas import INT, ORGANIZATIONS, TIMESTAMP, schema_of, types_of
 from tablesync.sources.inputs import read_input
 from tablesync.storage.folders import Scratch
-from tablesync.storage.table import Table, trial_table
+from tablesync.storage.table import Table
+from tablesync.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A row that a repair removed, with the version of the table that last held it.
+QUARANTINE = schema_of(**types_of(ORGANIZATIONS), version=INT)
+
 
 class AmbiguousMergeError(ValueError):
     """A batch holds an id more than once."""
@@ -33,18 +37,21 @@ def newest_records(records: DataFrame) -> DataFrame:
 
 def current_names(organizations: DataFrame) -> DataFrame:
     """Per stored id its greatest ``updated_at`` and the ``name`` of that row."""
-    return greatest_per_key(organizations.select("id", "name", "updated_at").where("id IS NOT NULL"), ["id"], ["updated_at"])
+    names = organizations.select("id", "name", "updated_at").where("id IS NOT NULL")
+    return greatest_per_key(names, ["id"], ["updated_at"])
 
 
 def merge_runs(table: Table, records: DataFrame) -> dict[str, int]:
     """Merge runs of the feed in date order, overwriting stored rows even if they are newer.
 
-    An id's last run decides, so any number of runs is one merge. Returns the count of each op and ``null_ids``.
+    An id's last run decides, so any number of runs is one merge. Returns the ids ``inserted`` and ``updated``, and
+    the records that were left out for ``null_ids``.
     """
     keyed = records.where("id IS NOT NULL").select(*ORGANIZATIONS.names, "run_date", "record_no")
     winners = greatest_per_key(keyed, ["id"], ["run_date", "updated_at", "record_no"]).select(*ORGANIZATIONS.names)
-    changes = upsert(table.read(), with_default_arrays(winners))
-    return table.apply(changes, null_ids=records.where("id IS NULL").count()).counts
+    null_ids = records.where("id IS NULL").count()
+    counts = table.apply(upsert(table.read(), with_default_arrays(winners)), null_ids=null_ids).counts
+    return {"inserted": counts[INSERT], "updated": counts[UPDATE], "null_ids": null_ids}
 
 
 def merge_unambiguous(table: Table, records: DataFrame) -> dict[str, int]:
@@ -73,68 +80,84 @@ def key_conflicts(records: DataFrame, stored: DataFrame) -> DataFrame:
         for column in ORGANIZATIONS
     ]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))
-    digested = with_default_arrays(records).where("id IS NOT NULL").select("run_date", "id", "record_no", digest.alias("digest"))
-    repeats = digested.groupBy("run_date", "id").agg(
-        F.count("*").alias("records"),
-        F.count_distinct("digest").alias("versions"),
-        F.min("record_no").alias("first_record_no"),
-        F.max("record_no").alias("last_record_no"),
+    repeats = (
+        with_default_arrays(records.where("id IS NOT NULL"))
+        .select("run_date", "id", "record_no", digest.alias("digest"))
+        .groupBy("run_date", "id")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("digest").alias("versions"),
+            F.min("record_no").alias("first_record_no"),
+            F.max("record_no").alias("last_record_no"),
+        )
+        .where("records > 1")
     )
-    counted = repeats.where("records > 1").join(rows_per_key(stored), "id", "left")
+    counted = repeats.join(rows_per_key(stored), "id", "left")
     return counted.select(*repeats.columns, F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"))
 
 
-def repair_keys(table: Table, quarantine: Table) -> dict[str, int]:
-    """Keep the newest row of each id and move its other rows, and rows without an id, to ``quarantine``.
+def repair_keys(table: Table, quarantine: Table) -> DataFrame:
+    """Keep the newest row of each id, move its other rows and rows without an id to ``quarantine``, and return those.
 
     The repeated ids are found from the key column alone, and only their rows are compared. The quarantine is written
     first and remembers the version that it stems from, so a repair that stops half-way can simply be run again.
     """
-    stored = table.read()
-    progress = {table.path: table.current.number}
+    stored, version = table.read(), table.current.number
+    progress = {"repaired_version": version}
     with Scratch(table.spark) as scratch:
         repeated = scratch.keep(rows_per_key(stored).where("stored_rows > 1").select("id"))
         suspects = stored.join(repeated, "id", "left_semi").unionByName(stored.where("id IS NULL"))
-        variants = scratch.keep(suspects.groupBy(*stored.columns).count())
+        variants, needs_repair = scratch.keep_and_count(suspects.groupBy(*stored.columns).count())
         kept = greatest_per_key(variants.where("id IS NOT NULL").drop("count"), ["id"], ["updated_at"])
 
-        if not quarantine.has_taken(progress):
+        if needs_repair and not quarantine.has_taken(progress):
             balance = variants.unionByName(kept.withColumn("count", F.lit(-1)))
             surplus = balance.groupBy(*stored.columns).agg(F.sum("count").alias("surplus"))
-            quarantine.append(repeat_rows(surplus, F.col("surplus")), progress)
-        sound = stored.where("id IS NOT NULL").join(repeated, "id", "left_anti")
-        return {"table_rows": table.replace(sound.unionByName(kept))}
+            quarantine.append(repeat_rows(surplus, F.col("surplus")).withColumn("version", F.lit(version)), progress)
+        if needs_repair:
+            table.replace(stored.where("id IS NOT NULL").join(repeated, "id", "left_anti").unionByName(kept))
+    return quarantine.read().where(F.col("version") == version).drop("version")
+
 
+def load_organizations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge the typed change feed into the stored organizations and return the table.
 
-def load_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the typed change feed into the stored organizations and return the table."""
-    table = trial_table(spark, data_dir, "organizations")
+    Within a run the newest record of an id wins. Nothing is deleted, and a stored id keeps its number of rows.
+    """
+    table = Warehouse(spark, warehouse_dir, data_dir).table("organizations")
     merge_runs(table, read_input(spark, data_dir, "org_changes"))
     return table.read()
 
 
-def upsert_newer_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_newer_organizations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the change feed so that a late old record never overwrites a newer row, and return the table."""
-    table = trial_table(spark, data_dir, "organizations")
+    table = Warehouse(spark, warehouse_dir, data_dir).table("organizations")
     merge_newer(table, read_input(spark, data_dir, "org_changes"))
     return table.read()
 
 
 def dedupe_latest_org_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the overlapping runs of the change feed to one newest record per organization."""
-    records = read_input(spark, data_dir, "org_changes")
-    return with_default_arrays(newest_records(records.select(*ORGANIZATIONS.names, "organization_fields", "record_no", "run_date")))
+    columns = [*ORGANIZATIONS.names, "organization_fields", "record_no", "run_date"]
+    return with_default_arrays(newest_records(read_input(spark, data_dir, "org_changes").select(*columns)))
 
 
-def find_merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids that would make the merge of a run ambiguous."""
-    return key_conflicts(read_input(spark, data_dir, "org_changes"), read_input(spark, data_dir, "organizations"))
+def find_merge_key_conflicts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Find the ids that would make the merge of a run ambiguous.
 
+    :func:`merge_unambiguous` is the same check as a guard in front of a merge.
+    """
+    stored = Warehouse(spark, warehouse_dir, data_dir).read("organizations")
+    return key_conflicts(read_input(spark, data_dir, "org_changes"), stored)
 
-def repair_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore a unique key in the stored organizations; ``copies`` tells how many rows each id had."""
-    table = trial_table(spark, data_dir, "organizations")
-    quarantine = Table(spark, f"{table.path}_quarantine", ORGANIZATIONS)
-    repair_keys(table, quarantine)
-    counted = table.read().join(rows_per_key(quarantine.read()), "id", "left")
+
+def repair_organizations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Restore a unique key in the stored organizations and return the table.
+
+    ``copies`` tells how many rows each id had. The removed rows go to the table ``organizations_quarantine``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
+    table = warehouse.table("organizations")
+    removed = repair_keys(table, warehouse.side_table("organizations_quarantine", QUARANTINE))
+    counted = table.read().join(rows_per_key(removed), "id", "left")
     return counted.select(*ORGANIZATIONS.names, (F.coalesce("stored_rows", F.lit(0)) + 1).alias("copies"))

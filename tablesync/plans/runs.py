@@ -7,30 +7,29 @@ thus its own log: a job that starts again skips every run up to the last one app
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablesync.operators.changes import UNCHANGED, has_op
+from tablesync.operators.changes import INSERT, labelled
 from tablesync.operators.skew import spread
 from tablesync.quality.completeness import run_completeness
 from tablesync.schemas import REJECTS
-from tablesync.sources.feeds import CHANGE_FEED, Feed, page_facts
-from tablesync.sources.records import PLACE, membership_records, organization_records
+from tablesync.sources.feeds import Feed, page_facts
+from tablesync.sources.inputs import distinct_dates, runs_after
+from tablesync.sources.records import PLACE, typed_records
 from tablesync.storage.folders import Scratch
-from tablesync.storage.table import MAX_DAYS_PER_WRITE, Draft, Progress, Table, stored_table
+from tablesync.storage.table import Draft, Progress, Table
+from tablesync.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 APPLIED, NO_CHANGE, FAILED, SKIPPED = "applied", "no_change", "failed", "skipped"
 
-PageReader = Callable[[Feed], DataFrame]
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -46,43 +45,61 @@ class Outcome:
     details: dict[str, int] = field(default_factory=dict)
 
 
+# Sees what a run is about to do after its rows are written, and keeps it from becoming current by raising.
+Approval = Callable[[Outcome], None]
+
+
+@dataclass(frozen=True)
+class RunSummary:
+    """What the checks found in a landed run. If it has a ``fault``, its records were not looked at."""
+
+    fault: str | None = None
+    usable_ids: int = 0
+    unusable_ids: int = 0
+    fields_sent: int = 0
+    bad_timestamp: bool = False
+
+
+@dataclass(frozen=True)
+class StagedRuns:
+    """Landed runs, checked and typed once for all the jobs that read their feed."""
+
+    summaries: dict[date, RunSummary]
+    records: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class PreparedRun:
     """A run that has been judged and, unless refused, written. Readers do not see it yet."""
 
-    job: str
     run_date: date
     refusal: str | None = None
     changes: Draft | None = None
     rejects: Draft | None = None
 
 
-class LandedFeed:
-    """The landed runs of a feed, checked and parsed once for all the jobs that read it.
-
-    Completeness is judged from the envelopes first, so the records of a broken run are never typed.
-    """
-
-    def __init__(self, feed: Feed, read_pages: PageReader, fields: Sequence[str], scratch: Scratch):
-        self._feed, self._read_pages, self._fields, self._scratch = feed, read_pages, fields, scratch
-        self._faults: dict[date, str | None] = {}
-        self._records: DataFrame | None = None
-
-    def open(self, days: Sequence[date]) -> tuple[dict[date, str | None], DataFrame | None]:
-        """Why each day's run is incomplete, if it is, and records that include those of the complete runs."""
-        if not self._faults.keys() >= set(days):
-            pages = self._read_pages(self._feed)
-            verdicts = run_completeness(page_facts(pages.where(F.col("run_date").isin(*days)), self._feed)).collect()
-            faults = dict.fromkeys(days, "no pages landed") | {run.run_date: _fault(run) for run in verdicts}
-            complete = [day for day in days if not faults[day]]
-            self._records = self._stage(pages.where(F.col("run_date").isin(complete))) if complete else None
-            self._faults = faults
-        return {day: self._faults[day] for day in days}, self._records
-
-    def _stage(self, pages: DataFrame) -> DataFrame:
-        pages = spread(pages)
-        records = organization_records(pages, self._fields) if self._feed is CHANGE_FEED else membership_records(pages)
-        return self._scratch.keep(records.withColumn("record", F.when(F.isnull("id"), F.to_json("record"))))
+def stage_runs(
+    pages: DataFrame, feed: Feed, columns: Collection[str], days: Sequence[date], scratch: Scratch
+) -> StagedRuns:
+    """Judge each day's run by the envelopes of its pages, then type the records of the complete runs only."""
+    summaries = dict.fromkeys(days, RunSummary("no pages landed"))
+    if days:
+        verdicts = run_completeness(page_facts(_of_days(pages, days), feed)).collect()
+        summaries |= {verdict.run_date: RunSummary(_fault(verdict)) for verdict in verdicts}
+    complete = [day for day in days if not summaries[day].fault]
+    if not complete:
+        return StagedRuns(summaries)
+
+    typed = typed_records(spread(_of_days(pages, complete)), feed, columns)
+    records = scratch.keep(typed.withColumn("record", F.when(F.isnull("id"), F.to_json("record"))))
+    findings = F.struct(
+        F.count("id").alias("usable_ids"),
+        F.count_if(F.isnull("id")).alias("unusable_ids"),
+        F.bit_or("fields_sent").alias("fields_sent"),
+        F.bool_or("bad_timestamp").alias("bad_timestamp"),
+    )
+    by_run = records.groupBy("run_date").agg(findings).collect()
+    return StagedRuns(summaries | {day: RunSummary(**found.asDict()) for day, found in by_run}, records)
 
 
 class DailyJob(ABC):
@@ -91,11 +108,11 @@ class DailyJob(ABC):
     name: str
     table_name: str
     feed: Feed
-    fields: Sequence[str]
+    columns: Sequence[str]
     keeps_rejects = True
 
-    def __init__(self, spark: SparkSession, warehouse: str, landed: LandedFeed):
-        self._spark, self._warehouse, self._landed = spark, warehouse, landed
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
         self._table_rows: int | None = None
 
     @abstractmethod
@@ -104,93 +121,101 @@ class DailyJob(ABC):
 
     @abstractmethod
     def tallies(self) -> dict[str, Column]:
-        """What to sum over a run's changes: ``rows_written``, ``rows_deleted``, the table's ``growth`` and any more."""
+        """What to sum over a run's changes: ``rows_written``, ``rows_deleted``, the table's ``growth`` and more."""
 
-    def objections(self, records: DataFrame, days: Sequence[date]) -> dict[date, str]:
-        """The complete runs that must be refused for their records, with the reason."""
-        return {}
+    def objection(self, run: RunSummary) -> str | None:
+        """Why a complete run must be refused for its records, if it must."""
+        return None
 
     @cached_property
     def table(self) -> Table:
-        return stored_table(self._spark, self._warehouse, self.table_name)
+        return self._warehouse.table(self.table_name)
 
     @cached_property
     def rejects(self) -> Table:
-        return Table(self._spark, f"{self.table.path}_rejects", REJECTS)
-
-    def run(self, days: Sequence[date], keep_going: bool, before_commit: Callable[[PreparedRun], None]) -> Iterator[Outcome]:
-        """Take the days in order, one for each outcome that the caller draws."""
-        for portion in batched(days, MAX_DAYS_PER_WRITE):
-            left = list(portion)
-            try:
-                for prepared in self.prepare(portion):
-                    if prepared.changes and prepared.changes.part:
-                        before_commit(prepared)
-                    yield self.publish(prepared)
-                    left.remove(prepared.run_date)
-            except Exception as error:
-                if not keep_going:
-                    raise
-                log.exception("%s failed at or after %s", self.name, left[0])
-                if len(portion) == 1:
-                    yield Outcome(left[0], self.name, FAILED, table_rows=self._table_rows, error=_first_line(error))
-                    continue
-                # Later runs were prepared on top of the one that failed. Alone, each stands or falls by itself.
-                for day in left:
-                    yield from self.run([day], keep_going, before_commit)
-
-    def prepare(self, days: Sequence[date]) -> list[PreparedRun]:
+        return self._warehouse.side_table(f"{self.table_name}_rejects", REJECTS)
+
+    def has_passed(self, day: date) -> bool:
+        """Whether the table holds the run of this day or of a later one."""
+        return self.table.has_taken(run_progress(day))
+
+    def waiting_days(self, pages: DataFrame) -> list[date]:
+        """The days that have landed since the last run applied. Older pages are not read."""
+        self._count_rows_once()
+        return distinct_dates(runs_after(pages, self.table.current.progress.get("run_date")), "run_date")
+
+    def prepare(self, staged: StagedRuns, days: Sequence[date]) -> dict[date, PreparedRun]:
         """Judge the days that the table has not passed yet, and write the changes of those that are accepted."""
-        if self._table_rows is None:
-            self._table_rows = self.table.count()
-        refusals, records = self._landed.open([day for day in days if not self.table.has_taken(_progress(day))])
-        if complete := [day for day, fault in refusals.items() if not fault]:
-            refusals |= self.objections(records.where(F.col("run_date").isin(complete)), complete)
+        self._count_rows_once()
+        waiting = {day: staged.summaries[day] for day in days if not self.has_passed(day)}
+        refusals = {day: run.fault or self.objection(run) for day, run in waiting.items()}
         changes, rejects = {}, {}
         if accepted := [day for day, refusal in refusals.items() if not refusal]:
-            records = records.where(F.col("run_date").isin(accepted))
+            records = _of_days(staged.records, accepted)
             planned = self.changes(records.where("id IS NOT NULL"), accepted)
-            changes = self.table.write_days(planned, "run_date", accepted, self.tallies(), only=~has_op(UNCHANGED))
-            if self.keeps_rejects:
-                unusable = records.where("id IS NULL").selectExpr(*PLACE, "'bad_id' AS reason", "record AS text").distinct()
-                rejects = self.rejects.write_days(unusable, "run_date", accepted, {"rejected": F.lit(1)}, only=F.lit(True))
-        return [PreparedRun(self.name, day, refusals.get(day), changes.get(day), rejects.get(day)) for day in days]
-
-    def publish(self, run: PreparedRun) -> Outcome:
+            changes = self.table.draft_days(planned, "run_date", accepted, self.tallies())
+            if self.keeps_rejects and any(waiting[day].unusable_ids for day in accepted):
+                unusable = records.where("id IS NULL").selectExpr(*PLACE, "'bad_id' AS reason", "record AS text")
+                tallies = {"rejected": F.lit(1)}
+                rejects = self.rejects.draft_days(labelled(unusable.distinct(), INSERT), "run_date", accepted, tallies)
+        return {day: PreparedRun(day, refusals.get(day), changes.get(day), rejects.get(day)) for day in days}
+
+    def publish(self, run: PreparedRun, approve: Approval | None = None) -> Outcome:
         """Make a prepared run current. The runs of one :meth:`prepare` must be published in order, without gaps."""
-        progress = _progress(run.run_date)
-        if self.table.has_taken(progress):
+        if self.has_passed(run.run_date):
             return Outcome(run.run_date, self.name, SKIPPED, table_rows=self._table_rows)
         if run.refusal:
             log.warning("%s refuses the run of %s: %s", self.name, run.run_date, run.refusal)
-            return Outcome(run.run_date, self.name, FAILED, table_rows=self._table_rows, error=run.refusal)
+            return self.failure(run.run_date, run.refusal)
 
+        counts = run.changes.counts | (run.rejects.counts if run.rejects else {})
+        outcome = Outcome(
+            run.run_date,
+            self.name,
+            APPLIED if run.changes.part else NO_CHANGE,
+            rows_written=counts.pop("rows_written"),
+            rows_deleted=counts.pop("rows_deleted"),
+            table_rows=self._table_rows + counts.pop("growth"),
+            details=counts,
+        )
+        if run.changes.part and approve:
+            approve(outcome)
+        progress = run_progress(run.run_date)
         if run.rejects and run.rejects.part and not self.rejects.has_taken(progress):
             self.rejects.commit(run.rejects, progress)
-        counts = run.changes.counts | (run.rejects.counts if run.rejects else {})
-        table_rows = self._table_rows + counts.pop("growth")
         if run.changes.part:
-            self.table.commit(run.changes, progress, run_date=run.run_date.isoformat(), table_rows=table_rows)
-        self._table_rows = table_rows
-        status = APPLIED if run.changes.part else NO_CHANGE
-        written, deleted = counts.pop("rows_written"), counts.pop("rows_deleted")
-        outcome = Outcome(run.run_date, self.name, status, written, deleted, table_rows, details=counts)
+            self.table.commit(run.changes, progress, table_rows=outcome.table_rows, **progress)
+        self._table_rows = outcome.table_rows
         log.info("%s", outcome)
         return outcome
 
+    def failure(self, day: date, error: str) -> Outcome:
+        """The outcome of a day that left the table as it was."""
+        return Outcome(day, self.name, FAILED, table_rows=self._table_rows, error=error)
+
+    def tidy(self) -> None:
+        """Compact the job's tables if that is due."""
+        self.table.compact_if_due()
+        self.rejects.compact_if_due()
 
-def _progress(day: date) -> Progress:
+    def _count_rows_once(self) -> None:
+        if self._table_rows is None:
+            self._table_rows = self.table.count()
+
+
+def run_progress(day: date) -> Progress:
+    """The mark by which a table remembers that it has taken the run of a day."""
     return {"run_date": day.isoformat()}
 
 
-def _fault(run: Row) -> str | None:
-    if run.complete:
+def _of_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    return rows.where(F.col("run_date").isin(*days))
+
+
+def _fault(verdict: Row) -> str | None:
+    if verdict.complete:
         return None
     return (
-        f"incomplete: {run.bad_pages} bad pages, {run.dangling_links} links to pages that never landed, "
-        f"{run.start_pages} slices started and {run.last_pages} ended"
+        f"incomplete: {verdict.bad_pages} bad pages, {verdict.dangling_links} links to pages that never landed, "
+        f"{verdict.start_pages} slices started and {verdict.last_pages} ended"
     )
-
-
-def _first_line(error: Exception) -> str:
-    return f"{type(error).__name__}: {error}".splitlines()[0]

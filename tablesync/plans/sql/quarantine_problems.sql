@@ -5,4 +5,5 @@ UNION ALL
 SELECT run_date, page_no, record_pos, 'bad_' || field
 FROM record_fields
 WHERE feed = 'organizations' AND kind != 'NULL' AND (
-    (field = 'group_id' AND as_lenient_integer IS NULL) OR (field IN ('created_at', 'updated_at') AND as_instant IS NULL))
+    (field = 'group_id' AND as_lenient_integer IS NULL)
+    OR (field IN ('created_at', 'updated_at') AND as_instant IS NULL))

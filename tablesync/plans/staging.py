@@ -4,29 +4,34 @@ Every value is examined. A column gets the narrowest type that all its values fi
 text otherwise. A new field adds a column that older files simply lack; the table is rewritten only if a type widens.
 """
 
-import json
 import re
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
 from tablesync.functions.json_values import parse_json, usual_instant
+from tablesync.operators.changes import OP, TURN
+from tablesync.operators.skew import spread
 from tablesync.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, STRINGS, TIMESTAMP, schema_of
-from tablesync.sources.feeds import FEEDS, Feed, distinct_pages
-from tablesync.sources.inputs import read_input
+from tablesync.session import SparkThreads
+from tablesync.sources.feeds import FEEDS, Feed, distinct_pages, is_answered
+from tablesync.sources.inputs import read_input, runs_after
 from tablesync.sources.records import PLACE, untyped_records
-from tablesync.storage.folders import Scratch, work_folder
 from tablesync.storage.table import Table
+from tablesync.storage.warehouse import Warehouse
 
+# Records with more distinct fields than this do not form a table, and staging them fails.
 MAX_COLUMNS = 2_000
 
 # From narrow to wide. A set of types is a bit mask over this list.
 _TYPES = (BOOLEAN, BIGINT, DOUBLE, TIMESTAMP, STRINGS, STRING)
 _INTEGER = r"^-?(?:0|[1-9][0-9]*)\z"
 _NUMBER = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]{1,2})?\z"
+_EXACT_IN_DOUBLE = 2**53
+_JSON_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -44,51 +49,51 @@ class StagedColumn:
 
 
 class InferredTable:
-    """The staging table of one feed. Its columns are recorded with each version."""
+    """The staging table of one feed. Its columns are recorded with each run that it takes."""
 
-    def __init__(self, spark: SparkSession, path: str, feed: Feed):
+    def __init__(self, warehouse: Warehouse, feed: Feed):
         self.feed = feed
-        recorded = Table(spark, path, _schema([])).current.report.get("columns", "[]")
-        self.columns = [StagedColumn(**column) for column in json.loads(recorded)]
-        self.table = Table(spark, path, _schema(self.columns))
+        self._warehouse = warehouse
+        reports = [version.report for version in self._open([]).history() if "columns" in version.report]
+        self.columns = [StagedColumn(**column) for column in reports[-1]["columns"]] if reports else []
+        self.table = self._open(self.columns)
 
     def stage(self, pages: DataFrame) -> None:
         """Add the records of the runs after the last one staged, as one version."""
-        if last_run := self.table.current.progress.get("run_date"):
-            pages = pages.where(F.col("run_date") > F.lit(last_run).cast("date"))
-        with Scratch(pages.sparkSession) as scratch:
-            records = scratch.keep(untyped_records(distinct_pages(pages), self.feed))
-            fields = _profile(records)
-            if not fields:
-                return
-            columns = _widen(self.columns, fields)
-            rows = records.select(*PLACE, *[_from_text(column).alias(column.name) for column in columns])
-            retyped = {new.name: _retype(old, new) for old, new in zip(self.columns, columns) if old.data_type != new.data_type}
-            if retyped:
-                rows = rows.unionByName(self.table.read().withColumns(retyped), allowMissingColumns=True)
-
-            table = Table(pages.sparkSession, self.table.path, _schema(columns))
-            table.commit(
-                table.write(rows, {"rows_written": F.lit(1)}),
-                {"run_date": max(field.last_run for field in fields).isoformat()},
-                replace=bool(retyped),
-                columns=json.dumps([asdict(column) for column in columns]),
-            )
-            self.table, self.columns = table, columns
+        pages = runs_after(pages, self.table.current.progress.get("run_date"))
+        fields = _profile(untyped_records(spread(pages).where(is_answered()), self.feed))
+        if not fields:
+            return
+
+        columns = _widen(self.columns, fields)
+        records = untyped_records(distinct_pages(pages).where(is_answered()), self.feed)
+        rows = records.select(*PLACE, *[_from_text(column).alias(column.name) for column in columns])
+        progress = {"run_date": max(field.last_run for field in fields).isoformat()}
+        recorded = [asdict(column) for column in columns]
+        table = self._open(columns)
+        if widened := [new for old, new in zip(self.columns, columns) if old.data_type != new.data_type]:
+            earlier = self.table.read().withColumns({column.name: _retype(column) for column in widened})
+            table.replace(rows.unionByName(earlier, allowMissingColumns=True), progress, columns=recorded)
+        else:
+            table.append(rows, progress, columns=recorded)
+        self.table, self.columns = table, columns
 
     def catalog(self) -> DataFrame:
         """One row per detected column: its type, when it appeared, and how many stored rows have a value in it."""
-        entries = [
-            F.struct(F.lit(column.name), F.lit(column.data_type.simpleString()), F.lit(column.first_run_date), F.count(column.name))
-            for column in self.columns
-        ]
+
+        def entry(column: StagedColumn) -> Column:
+            facts = (column.name, column.data_type.simpleString(), column.first_run_date)
+            return F.struct(*map(F.lit, facts), F.count(column.name))
+
         shape = "array<struct<column_name: string, data_type: string, first_run_date: date, filled_rows: bigint>>"
-        counted = self.table.read().agg(F.count("*").alias("staged_rows"), F.array(*entries).cast(shape).alias("entries"))
+        entries = F.array(*map(entry, self.columns)).cast(shape)
+        counted = self.table.read().agg(F.count("*").alias("staged_rows"), entries.alias("entries"))
         return counted.select(F.lit(self.feed.name).alias("feed"), F.inline("entries"), "staged_rows")
 
-
-def _schema(columns: list[StagedColumn]) -> StructType:
-    return schema_of(run_date=DATE, page_no=BIGINT, record_pos=INT, **{column.name: column.data_type for column in columns})
+    def _open(self, columns: list[StagedColumn]) -> Table:
+        detected = {column.name: column.data_type for column in columns}
+        schema = schema_of(run_date=DATE, page_no=BIGINT, record_pos=INT, **detected)
+        return self._warehouse.side_table(f"staged_{self.feed.name}", schema)
 
 
 def _fitting_types(text: Column) -> Column:
@@ -96,20 +101,26 @@ def _fitting_types(text: Column) -> Column:
         return sum(1 << place for place, kind in enumerate(_TYPES) if kind in (*types, STRING))
 
     integer = text.try_cast(BIGINT)
-    of_integer = F.when(integer.between(-(2**53), 2**53), mask(BIGINT, DOUBLE)).when(integer.isNotNull(), mask(BIGINT))
+    of_integer = (
+        F.when(integer.between(-_EXACT_IN_DOUBLE, _EXACT_IN_DOUBLE), mask(BIGINT, DOUBLE))
+        .when(integer.isNotNull(), mask(BIGINT))
+        .otherwise(mask())
+    )
     is_text_list = F.schema_of_variant(F.try_parse_json(text)).isin("ARRAY<STRING>", "ARRAY<VOID>")
     return (
         F.when(text.isNull(), mask(*_TYPES))
         .when(text.isin("true", "false"), mask(BOOLEAN))
-        .when(text.rlike(_INTEGER), of_integer.otherwise(mask()))
+        .when(text.startswith("[") & text.endswith("]") & is_text_list, mask(STRINGS))
+        # Numbers and timestamps begin with a minus or a digit, and both sort before the colon.
+        .when(text >= ":", mask())
+        .when(text.rlike(_INTEGER), of_integer)
         .when(text.rlike(_NUMBER), mask(DOUBLE))
         .when(usual_instant(text).isNotNull(), mask(TIMESTAMP))
-        .when(text.startswith("[") & is_text_list, mask(STRINGS))
         .otherwise(mask())
     )
 
 
-def _profile(records: DataFrame) -> list:
+def _profile(records: DataFrame) -> list[Row]:
     values = records.select("run_date", F.explode("record").alias("field", "text"))
     fields = values.groupBy("field").agg(
         F.bit_and(_fitting_types(F.col("text"))).alias("fits"),
@@ -119,9 +130,9 @@ def _profile(records: DataFrame) -> list:
     return fields.orderBy("first_run", "field").take(MAX_COLUMNS + 1)
 
 
-def _widen(known: list[StagedColumn], fields: list) -> list[StagedColumn]:
+def _widen(known: list[StagedColumn], fields: list[Row]) -> list[StagedColumn]:
     columns = {column.field: column for column in known}
-    taken = {*PLACE, "op", *(column.name for column in known)}
+    taken = {*PLACE, OP, TURN, *(column.name for column in known)}
     for field, fits, first_run, _ in fields:
         if field in columns:
             columns[field] = replace(columns[field], fits=columns[field].fits & fits)
@@ -141,16 +152,23 @@ def _from_text(column: StagedColumn) -> Column:
     return parse_json(text, "array<string>") if column.data_type == STRINGS else text.cast(column.data_type)
 
 
-def _retype(old: StagedColumn, new: StagedColumn) -> Column:
-    """A stored column in its wider type, by way of the JSON text of its values."""
-    wrapped = F.to_json(F.array(old.name), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"})
-    return F.get(parse_json(wrapped, f"array<{new.data_type.simpleString()}>"), 0)
+def _retype(column: StagedColumn) -> Column:
+    """A stored column in its new, wider type, by way of the JSON text of its values."""
+    as_json = F.to_json(F.array(column.name), _JSON_INSTANTS)
+    return F.get(parse_json(as_json, f"array<{column.data_type.simpleString()}>"), 0)
+
+
+def stage_with_inferred_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Stage the landed records of both feeds under detected schemas, and list the columns of the staged tables.
+
+    The tables are ``staged_organizations`` and ``staged_memberships``. Run again, the job adds the newer runs.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
 
+    def stage(feed: Feed) -> DataFrame:
+        staged = InferredTable(warehouse, feed)
+        staged.stage(read_input(spark, data_dir, feed.pages_table))
+        return staged.catalog()
 
-def stage_with_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the landed records of both feeds under detected schemas, and list the columns of the staged tables."""
-    folder = work_folder(spark, "staging")
-    tables = [InferredTable(spark, f"{folder}/{feed.name}", feed) for feed in FEEDS]
-    for table in tables:
-        table.stage(read_input(spark, data_dir, table.feed.pages_table))
-    return reduce(DataFrame.unionByName, [table.catalog() for table in tables])
+    with SparkThreads(spark) as threads:
+        return reduce(DataFrame.unionByName, threads.map(stage, FEEDS))

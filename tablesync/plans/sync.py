@@ -1,71 +1,112 @@
 """Bring a warehouse up to date with everything that has landed."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from contextlib import suppress
 from dataclasses import asdict
 from datetime import date
 from functools import reduce
-from itertools import count
+from itertools import batched, count, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.plans.daily import DAILY_JOBS, ExtraFieldsJob, MembershipsJob, OrganizationsJob
-from tablesync.plans.runs import APPLIED, DailyJob, LandedFeed, Outcome, PageReader, PreparedRun
+from tablesync.plans.runs import APPLIED, Approval, DailyJob, Outcome, PreparedRun, StagedRuns, stage_runs
 from tablesync.schemas import BIGINT, DATE, STORED_TABLES, STRING, schema_of
+from tablesync.session import SparkThreads
 from tablesync.sources.feeds import Feed
-from tablesync.sources.inputs import distinct_dates, read_input, small_frame
+from tablesync.sources.inputs import read_input, small_frame
 from tablesync.storage.folders import Scratch
-from tablesync.storage.table import stored_table, trial_warehouse
+from tablesync.storage.table import MAX_DAYS_PER_WRITE
+from tablesync.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+PageReader = Callable[[Feed], DataFrame]
+
 OUTCOMES = schema_of(
     run_date=DATE, job=STRING, status=STRING, rows_written=BIGINT, rows_deleted=BIGINT, table_rows=BIGINT, error=STRING
 )
 
 
+class MassDeleteError(RuntimeError):
+    """A listing lacks more memberships than one run may delete."""
+
+
 def sync_warehouse(
-    spark: SparkSession,
+    warehouse: Warehouse,
     read_pages: PageReader,
-    warehouse: str,
-    jobs: Sequence[type[DailyJob]] = DAILY_JOBS,
+    job_types: Sequence[type[DailyJob]] = DAILY_JOBS,
     *,
     keep_going: bool = True,
-    before_commit: Callable[[PreparedRun], None] = lambda run: None,
+    approve: Approval | None = None,
+    days_per_write: int = MAX_DAYS_PER_WRITE,
 ) -> list[Outcome]:
-    """For every landed day in order, run the jobs in order, and return all outcomes.
+    """For every newly landed day in order, apply the jobs in order, and return all outcomes.
 
     A refused run is always an outcome. Any other error is one too if ``keep_going``, and is raised if not.
-    ``before_commit`` sees each run after its rows are written and can stop it from becoming current by raising.
     """
-    with Scratch(spark) as scratch:
-        landed = {}
-        for feed in {job.feed for job in jobs}:
-            fields = [name for name in feed.fields if any(job.feed is feed and name in job.fields for job in jobs)]
-            landed[feed] = LandedFeed(feed, read_pages, fields, scratch)
-        started = [job(spark, warehouse, landed[job.feed]) for job in jobs]
-        days = _landed_days(read_pages, landed, keep_going)
-        by_day = zip(*[job.run(days, keep_going, before_commit) for job in started])
-        outcomes = [outcome for of_day in by_day for outcome in of_day]
-
-    for job in started:
-        if any(outcome.job == job.name and outcome.status == APPLIED for outcome in outcomes):
-            job.table.compact_if_due()
+    spark = warehouse.spark
+    jobs = [job_type(warehouse) for job_type in job_types]
+    with SparkThreads(spark) as threads:
+        waiting = {job: threads.submit(lambda job: job.waiting_days(read_pages(job.feed)), job) for job in jobs}
+    days = sorted({day for found in waiting.values() for day in _result_or(found, [])})
+    if not days:
+        # An error has no day to be reported under, and must not pass for "nothing to do".
+        for found in waiting.values():
+            found.result()
+
+    outcomes = []
+    for portion in batched(days, days_per_write):
+        backlog = {job: _result_or(runs, {}) for job, runs in _prepare(spark, jobs, read_pages, portion).items()}
+        for day, job in product(portion, jobs):
+            try:
+                waiting[job].result()
+                run = backlog[job].get(day) or _prepare(spark, [job], read_pages, [day])[job].result()[day]
+                outcomes.append(job.publish(run, approve))
+            except Exception as error:
+                if not keep_going:
+                    raise
+                log.exception("%s failed on the run of %s", job.name, day)
+                outcomes.append(job.failure(day, _first_line(error)))
+                # The later runs were worked out on top of this one. Each is now prepared alone.
+                backlog[job] = {}
+
+    changed = {outcome.job for outcome in outcomes if outcome.status == APPLIED}
+    with SparkThreads(spark) as threads:
+        for tidied in [threads.submit(job.tidy) for job in jobs if job.name in changed]:
+            _result_or(tidied, None)
     return outcomes
 
 
+def limit_deletes(max_share: float) -> Approval:
+    """An approval that stops a listing which would delete more than a share of all memberships, old and new."""
+
+    def approve(run: Outcome) -> None:
+        memberships = run.rows_deleted + run.table_rows
+        if run.job == MembershipsJob.name and run.rows_deleted > max_share * memberships:
+            raise MassDeleteError(f"the listing would delete {run.rows_deleted} of {memberships} memberships")
+
+    return approve
+
+
 def page_tables(spark: SparkSession, data_dir: str) -> PageReader:
     """Read landed pages from the two page tables of a data folder."""
     return lambda feed: read_input(spark, data_dir, feed.pages_table)
 
 
-def warehouse_status(spark: SparkSession, warehouse: str) -> DataFrame:
+def outcome_frame(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
+    """Outcomes as rows, without their details."""
+    return small_frame(spark, map(asdict, outcomes), OUTCOMES)
+
+
+def warehouse_status(warehouse: Warehouse) -> DataFrame:
     """Per synced table its rows and distinct ids as stored, and the runs that became its current state."""
     described = []
     for name in STORED_TABLES:
-        table = stored_table(spark, warehouse, name)
+        table = warehouse.table(name)
         runs = [version.report["run_date"] for version in table.history() if "run_date" in version.report]
         described.append(
             table.read().agg(
@@ -79,44 +120,68 @@ def warehouse_status(spark: SparkSession, warehouse: str) -> DataFrame:
     return reduce(DataFrame.unionByName, described)
 
 
-def _landed_days(read_pages: PageReader, feeds: Iterable[Feed], keep_going: bool) -> list[date]:
-    """The days of all feeds. If one cannot be read, its jobs report that for the days of the others."""
-    days, errors = set(), []
-    for feed in feeds:
-        try:
-            days.update(distinct_dates(read_pages(feed), "run_date"))
-        except Exception as error:
-            errors.append(error)
-    if errors and not (keep_going and days):
-        raise errors[0]
-    return sorted(days)
+def _prepare(
+    spark: SparkSession, jobs: Sequence[DailyJob], read_pages: PageReader, days: Sequence[date]
+) -> dict[DailyJob, Future[dict[date, PreparedRun]]]:
+    """Parse each feed once and let the jobs write their drafts. This changes no table, so they work side by side."""
+
+    def stage(feed: Feed) -> StagedRuns:
+        readers = [job for job in jobs if job.feed is feed]
+        wanted = [day for day in days if not all(job.has_passed(day) for job in readers)]
+        return stage_runs(read_pages(feed), feed, {name for job in readers for name in job.columns}, wanted, scratch)
 
+    def prepare(job: DailyJob) -> dict[date, PreparedRun]:
+        return job.prepare(staged[job.feed].result(), days)
 
-def _synced_table(spark: SparkSession, data_dir: str, job: type[DailyJob]) -> DataFrame:
-    warehouse = trial_warehouse(spark, data_dir, job.table_name)
-    sync_warehouse(spark, page_tables(spark, data_dir), warehouse, [job], keep_going=False)
-    return stored_table(spark, warehouse, job.table_name).read()
+    with Scratch(spark) as scratch, SparkThreads(spark) as threads:
+        staged = {feed: threads.submit(stage, feed) for feed in {job.feed for job in jobs}}
+        return {job: threads.submit(prepare, job) for job in jobs}
 
 
-def sync_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every sound run of the change feed into the stored organizations, and return the table."""
-    return _synced_table(spark, data_dir, OrganizationsJob)
+def _result_or[T](step: Future[T], fallback: T) -> T:
+    if error := step.exception():
+        log.warning("carrying on after an error: %s", _first_line(error))
+        return fallback
+    return step.result()
 
 
-def sync_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def _first_line(error: BaseException) -> str:
+    return f"{type(error).__name__}: {error}".splitlines()[0]
+
+
+def _synced_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None, job: type[DailyJob]) -> DataFrame:
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
+    sync_warehouse(warehouse, page_tables(spark, data_dir), [job], keep_going=False)
+    return warehouse.read(job.table_name)
+
+
+def sync_organizations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge every sound run of the change feed into the stored organizations, and return the table.
+
+    A run is refused whole if a page is missing or broken, or a timestamp is malformed. Records without a usable id
+    go to the table ``organizations_rejects``.
+    """
+    return _synced_table(spark, data_dir, warehouse_dir, OrganizationsJob)
+
+
+def sync_extra_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace stored attributes from every complete run of the change feed, and return the table."""
-    return _synced_table(spark, data_dir, ExtraFieldsJob)
+    return _synced_table(spark, data_dir, warehouse_dir, ExtraFieldsJob)
 
 
-def sync_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync the stored memberships to every sound landed listing in turn, and return the table."""
-    return _synced_table(spark, data_dir, MembershipsJob)
+def sync_memberships(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Sync the stored memberships to every sound landed listing in turn, and return the table.
 
+    A listing that is incomplete, empty or malformed is refused before it can delete anything. Records without a
+    usable id go to the table ``org_memberships_rejects``.
+    """
+    return _synced_table(spark, data_dir, warehouse_dir, MembershipsJob)
 
-def sync_all(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def sync_all(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the three daily jobs for every landed day, carrying on after failures, and report each outcome."""
-    outcomes = sync_warehouse(spark, page_tables(spark, data_dir), trial_warehouse(spark, data_dir, *STORED_TABLES))
-    return small_frame(spark, map(asdict, outcomes), OUTCOMES)
+    outcomes = sync_warehouse(Warehouse(spark, warehouse_dir, data_dir), page_tables(spark, data_dir))
+    return outcome_frame(spark, outcomes)
 
 
 class _Stopped(BaseException):
@@ -124,22 +189,23 @@ class _Stopped(BaseException):
 
 
 def sync_all_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery: stop the sync between a write and its commit, start it twice more, and describe the tables.
+    """Rehearse a recovery: stop the sync between a write and its commit, restart it, and describe the tables.
 
-    The stop falls before the second commit, when one run is current and others lie written but unpublished. Each
-    start knows only what is in storage.
+    The first start goes day by day and stops before its second commit, when one run is current and others lie
+    written but unpublished. The second start finishes the work, and a third finds nothing to apply. Each start
+    knows only what is in storage.
     """
-    warehouse = trial_warehouse(spark, data_dir, *STORED_TABLES)
+    warehouse = Warehouse(spark, seed_dir=data_dir)
     read_pages = page_tables(spark, data_dir)
     commits = count(1)
 
-    def stop_at_second(run: PreparedRun) -> None:
+    def stop_at_second(run: Outcome) -> None:
         if next(commits) == 2:
             log.info("stopping before %s commits the run of %s", run.job, run.run_date)
             raise _Stopped
 
     with suppress(_Stopped):
-        sync_warehouse(spark, read_pages, warehouse, keep_going=False, before_commit=stop_at_second)
+        sync_warehouse(warehouse, read_pages, keep_going=False, approve=stop_at_second, days_per_write=1)
     for _ in range(2):
-        sync_warehouse(spark, read_pages, warehouse, keep_going=False)
-    return warehouse_status(spark, warehouse)
+        sync_warehouse(warehouse, read_pages, keep_going=False)
+    return warehouse_status(warehouse)

@@ -12,6 +12,7 @@ from tablesync.operators.dedupe import greatest_per_key
 from tablesync.quality.completeness import run_completeness
 from tablesync.sources.feeds import CHANGE_FEED, page_facts
 from tablesync.sources.inputs import read_input
+from tablesync.storage.warehouse import Warehouse
 
 
 def merge_metrics(records: DataFrame, stored: DataFrame) -> DataFrame:
@@ -20,14 +21,19 @@ def merge_metrics(records: DataFrame, stored: DataFrame) -> DataFrame:
     The stored table takes part as a run without a date, which sorts first.
     """
     arrivals = records.select("run_date", "id").unionByName(stored.select("id"), allowMissingColumns=True)
-    is_first = F.row_number().over(Window.partitionBy("id").orderBy("run_date")) == 1
-    has_id = F.col("id").isNotNull()
-    runs = arrivals.groupBy("run_date", "id").count().withColumn("is_first", is_first).groupBy("run_date").agg(
-        F.sum("count").alias("records"),
-        F.sum(F.when(has_id, 0).otherwise(F.col("count"))).alias("null_ids"),
-        F.sum(F.when(has_id, F.col("count") - 1).otherwise(0)).alias("repeats"),
-        F.count_if(has_id & F.col("is_first")).alias("inserted"),
-        F.count_if(has_id & ~F.col("is_first")).alias("updated"),
+    has_id, copies = F.isnotnull("id"), F.col("count")
+    runs = (
+        arrivals.groupBy("run_date", "id")
+        .count()
+        .withColumn("is_first", F.row_number().over(Window.partitionBy("id").orderBy("run_date")) == 1)
+        .groupBy("run_date")
+        .agg(
+            F.sum(copies).alias("records"),
+            F.sum(F.when(has_id, 0).otherwise(copies)).alias("null_ids"),
+            F.sum(F.when(has_id, copies - 1).otherwise(0)).alias("repeats"),
+            F.count_if(has_id & F.col("is_first")).alias("inserted"),
+            F.count_if(has_id & ~F.col("is_first")).alias("updated"),
+        )
     )
     growth = F.when(F.isnull("run_date"), F.col("records")).otherwise(F.col("inserted"))
     return runs.withColumn("table_rows", F.sum(growth).over(Window.orderBy("run_date"))).where("run_date IS NOT NULL")
@@ -35,17 +41,21 @@ def merge_metrics(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 def overlap(records: DataFrame) -> DataFrame:
     """Per run, its versions (id and stamp), those seen in an earlier run, and the new ones older than its lookback."""
-    versions = records.dropna(subset=["id", "updated_at"]).groupBy("id", "updated_at").agg(
-        F.collect_set("run_date").alias("runs"), F.min("run_date").alias("first_run")
-    )
     is_new = F.col("run_date") == F.col("first_run")
-    per_run = versions.withColumn("run_date", F.explode("runs")).groupBy("run_date").agg(
-        F.count("*").alias("versions"),
-        F.count_if(~is_new).alias("seen_before"),
-        F.count_if(is_new & (F.col("updated_at") < lookback_start("run_date"))).alias("late"),
+    versions = (
+        records.dropna(subset=["id", "updated_at"])
+        .groupBy("id", "updated_at")
+        .agg(F.collect_set("run_date").alias("runs"), F.min("run_date").alias("first_run"))
+        .withColumn("run_date", F.explode("runs"))
+        .groupBy("run_date")
+        .agg(
+            F.count("*").alias("versions"),
+            F.count_if(~is_new).alias("seen_before"),
+            F.count_if(is_new & (F.col("updated_at") < lookback_start("run_date"))).alias("late"),
+        )
     )
-    totals = records.groupBy("run_date").agg(F.count("*").alias("records"))
-    return totals.join(per_run, "run_date", "left").fillna(0).withColumn("overlap_share", F.try_divide("seen_before", "versions"))
+    runs = records.groupBy("run_date").agg(F.count("*").alias("records")).join(versions, "run_date", "left").fillna(0)
+    return runs.withColumn("overlap_share", F.try_divide("seen_before", "versions"))
 
 
 def coverage_gaps(records: DataFrame, pages: DataFrame) -> DataFrame:
@@ -73,9 +83,10 @@ def stale_overwrites(records: DataFrame, stored: DataFrame) -> DataFrame:
     return known.where("known_updated_at IS NOT NULL AND (updated_at IS NULL OR updated_at < known_updated_at)")
 
 
-def org_merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every record of each organizations run."""
-    return merge_metrics(read_input(spark, data_dir, "org_changes"), read_input(spark, data_dir, "organizations"))
+def org_merge_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Account for every record of each run, as if the runs were merged into the organizations in date order."""
+    stored = Warehouse(spark, warehouse_dir, data_dir).read("organizations")
+    return merge_metrics(read_input(spark, data_dir, "org_changes"), stored)
 
 
 def feed_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +95,14 @@ def feed_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookback_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods of source changes that need a backfill because runs were missed or failed."""
+    """Find the periods of source changes that need a backfill because runs were missed or failed.
+
+    A run covers the time from 00:00 UTC of the day before it to its last fetch.
+    """
     return coverage_gaps(read_input(spark, data_dir, "org_changes"), read_input(spark, data_dir, "org_pages"))
 
 
-def find_stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_stale_overwrites(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find where the unguarded merge would replace an organization by an older version."""
-    return stale_overwrites(read_input(spark, data_dir, "org_changes"), read_input(spark, data_dir, "organizations"))
+    stored = Warehouse(spark, warehouse_dir, data_dir).read("organizations")
+    return stale_overwrites(read_input(spark, data_dir, "org_changes"), stored)

@@ -49,12 +49,13 @@ def page_chains(facts: DataFrame, scratch: Scratch) -> DataFrame:
         return F.unhex(F.sha2(F.to_json(F.struct(*RUN, F.col(url).alias("url"), *more)), 256))
 
     own_node = node("request_url", F.when(F.col("is_start"), F.col("page_no")).alias("start"))
-    next_node = F.when(F.col("link").isNotNull(), node("link"))
-    pages = scratch.keep(facts.select(*RUN, "page_no", "is_start", own_node.alias("node"), next_node.alias("head")).distinct())
+    next_node = F.when(F.isnotnull("link"), node("link"))
+    placed = facts.select(*RUN, "page_no", "is_start", own_node.alias("node"), next_node.alias("head"))
+    pages = scratch.keep(placed.distinct())
     edges = pages.where(F.col("head").isNotNull()).select(F.col("node").alias("tail"), "head")
     starts = pages.where("is_start").select("node", F.col("page_no").alias("origin"))
     reached = pages.join(shortest_paths(edges, starts, scratch), "node", "left")
-    return reached.select("feed", "page_no", "run_date", F.col("origin").alias("start_page_no"), F.col("hops").cast("int"))
+    return reached.selectExpr("feed", "page_no", "run_date", "origin AS start_page_no", "int(hops) AS hops")
 
 
 def _addresses(facts: DataFrame) -> DataFrame:

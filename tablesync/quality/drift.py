@@ -2,12 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.attributes import attribute_kinds
 from tablesync.operators.skew import spread
-from tablesync.sources.feeds import FEEDS, Feed, distinct_pages
+from tablesync.sources.feeds import FEEDS, Feed, distinct_pages, is_answered
 from tablesync.sources.inputs import read_input
 from tablesync.sources.records import untyped_records
 
@@ -24,38 +24,45 @@ _KIND_COLUMNS = {
 def field_presence(pages: DataFrame, feed: Feed) -> DataFrame:
     """Per run, how many records have each field and a value in it, and whether the field is unknown or missing.
 
-    Records are first counted by shape, their keys and which of them are null. Only the few distinct shapes are
+    Records are first counted by shape: their keys and which of them are null. Only the few distinct shapes are
     taken apart field by field.
     """
-    shapes = untyped_records(distinct_pages(pages), feed).where(F.col("record").isNotNull()).groupBy(
-        "run_date",
-        F.map_keys("record").alias("keys"),
-        F.transform(F.map_values("record"), lambda value: value.isNotNull()).alias("filled"),
-    ).count()
 
-    expected = F.lit(list(feed.fields))
+    def records_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    records = untyped_records(distinct_pages(pages).where(is_answered()), feed).where("record IS NOT NULL")
+    filled = F.transform(F.map_values("record"), lambda value: value.isNotNull())
+    shapes = records.groupBy("run_date", F.map_keys("record").alias("keys"), filled.alias("filled")).count()
+
     # Searched from the end, since a key that is written twice keeps its last value.
     from_end = F.array_position(F.reverse("keys"), F.col("field")).cast("int")
-    fields = shapes.withColumn("field", F.explode(F.array_union("keys", expected))).groupBy("run_date", "field").agg(
-        F.sum("count").alias("examined"),
-        F.sum(F.when(from_end > 0, F.col("count")).otherwise(0)).alias("present"),
-        F.sum(F.when(F.get(F.reverse("filled"), from_end - 1), F.col("count")).otherwise(0)).alias("non_null"),
+    fields = (
+        shapes.withColumn("field", F.explode(F.array_union("keys", F.lit(feed.fields))))
+        .groupBy("run_date", "field")
+        .agg(
+            F.sum("count").alias("examined"),
+            records_where(from_end > 0).alias("present"),
+            records_where(F.get(F.reverse("filled"), from_end - 1)).alias("non_null"),
+        )
     )
-    # An expected field is looked for in every record, so the greatest count of a run is its number of records.
-    records = F.max("examined").over(Window.partitionBy("run_date"))
-    status = F.when(~F.col("field").isin(*feed.fields), "unknown").when(F.col("present") == 0, "missing").otherwise("ok")
+    is_expected = F.col("field").isin(feed.fields)
     return fields.select(
-        F.lit(feed.name).alias("feed"), "run_date", "field", records.alias("records"), "present", "non_null", status.alias("status")
+        F.lit(feed.name).alias("feed"),
+        "run_date",
+        "field",
+        # An expected field is looked for in every record, so the greatest count of a run is its number of records.
+        F.max("examined").over(Window.partitionBy("run_date")).alias("records"),
+        "present",
+        "non_null",
+        F.when(~is_expected, "unknown").when(F.col("present") == 0, "missing").otherwise("ok").alias("status"),
     )
 
 
 def attribute_types(records: DataFrame) -> DataFrame:
     """Per custom attribute, its values counted by JSON kind and the narrowest column type that holds them all."""
-    values = records.select("run_date", F.explode(attribute_kinds("organization_fields")).alias("nombre_atributo", "kind"))
-    counts = values.groupBy("nombre_atributo").agg(
-        *[F.count_if(F.col("kind") == kind).alias(column) for kind, column in _KIND_COLUMNS.items()],
-        F.min("run_date").alias("first_run_date"),
-    )
+    members = F.explode(attribute_kinds("organization_fields")).alias("nombre_atributo", "kind")
+    by_kind = [F.count_if(F.col("kind") == kind).alias(column) for kind, column in _KIND_COLUMNS.items()]
     narrowest = F.expr(
         """CASE WHEN strings + nested > 0 THEN 'string'
                 WHEN booleans > 0 THEN if(integers + decimals = 0, 'boolean', 'string')
@@ -63,7 +70,12 @@ def attribute_types(records: DataFrame) -> DataFrame:
                 WHEN integers > 0 THEN 'bigint'
                 ELSE 'string' END"""
     )
-    return counts.select("nombre_atributo", *_KIND_COLUMNS.values(), narrowest.alias("inferred_type"), "first_run_date")
+    return (
+        records.select("run_date", members)
+        .groupBy("nombre_atributo")
+        .agg(*by_kind, F.min("run_date").alias("first_run_date"))
+        .select("nombre_atributo", *_KIND_COLUMNS.values(), narrowest.alias("inferred_type"), "first_run_date")
+    )
 
 
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +86,5 @@ def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_extra_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every custom attribute in the change feed and the narrowest type that holds its values."""
-    return attribute_types(spread(read_input(spark, data_dir, "org_changes")))
+    records = read_input(spark, data_dir, "org_changes").select("run_date", "organization_fields")
+    return attribute_types(spread(records))

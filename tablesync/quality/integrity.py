@@ -1,26 +1,35 @@
 """Checks of the stored tables, which three jobs fill independently of each other."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.operators.changes import DELETE, delete_keys
 from tablesync.operators.components import connected_components
 from tablesync.operators.skew import lookup_join
+from tablesync.operators.snapshots import vanished_rows
 from tablesync.sources.inputs import read_input
 from tablesync.storage.folders import Scratch, materialize
+from tablesync.storage.table import Table
+from tablesync.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
-def orphan_rows(memberships: DataFrame, extra_fields: DataFrame, organizations: DataFrame, records: DataFrame) -> DataFrame:
-    """Per table, the organizations that it points to but that are not stored, and the first run that would mend each.
+def orphan_rows(
+    memberships: DataFrame, extra_fields: DataFrame, organizations: DataFrame, records: DataFrame
+) -> DataFrame:
+    """Per table, the organizations that it points to but that are not stored, and the first run that delivers each.
 
     Every side is reduced to one row per id before it is joined.
     """
-
-    def mentions(table_name: str, rows: DataFrame, column: str) -> DataFrame:
-        return rows.select(F.lit(table_name).alias("table_name"), F.col(column).alias("id")).where("id IS NOT NULL")
-
-    mentioned = mentions("org_memberships", memberships, "organization_id").union(mentions("org_extra_fields", extra_fields, "id"))
+    mentions = memberships.selectExpr("'org_memberships' AS table_name", "organization_id AS id").union(
+        extra_fields.selectExpr("'org_extra_fields' AS table_name", "id")
+    )
     return (
-        mentioned.groupBy("table_name", "id")
+        mentions.where("id IS NOT NULL")
+        .groupBy("table_name", "id")
         .agg(F.count("*").alias("orphan_rows"))
         .join(organizations.select("id").distinct(), "id", "left_anti")
         .join(records.groupBy("id").agg(F.min("run_date").alias("first_feed_run")), "id", "left")
@@ -28,15 +37,33 @@ def orphan_rows(memberships: DataFrame, extra_fields: DataFrame, organizations:
     )
 
 
+def delete_unknown_ids(table: Table, organizations: DataFrame, records: DataFrame) -> int:
+    """Delete the rows of ids that are neither stored organizations nor in the feed, and return the number of ids.
+
+    Without any stored organization nothing is deleted: that table has more likely not been loaded yet.
+    """
+    if organizations.where("id IS NOT NULL").isEmpty():
+        log.warning("no organization is stored, so %s stays as it is", table.path)
+        return 0
+    stored = table.read()
+    unknown = vanished_rows(stored.select("id").distinct(), organizations.select("id").union(records.select("id")))
+    return table.apply(delete_keys(stored, unknown)).counts[DELETE]
+
+
 def default_conflicts(memberships: DataFrame) -> DataFrame:
     """The users who do not have exactly one default membership. Only the ids that the result lists are gathered."""
-    users = memberships.where("user_id IS NOT NULL").groupBy("user_id").agg(
-        F.count("*").alias("memberships"),
-        F.count_if("is_default").alias("defaults"),
-        F.sort_array(F.collect_list(F.when(F.col("is_default"), F.col("id")))).alias("default_ids"),
-    )
     problem = F.when(F.col("defaults") == 0, "no_default").otherwise("many_defaults")
-    return users.where("defaults != 1").select("user_id", "memberships", "defaults", problem.alias("problem"), "default_ids")
+    return (
+        memberships.where("user_id IS NOT NULL")
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("memberships"),
+            F.count_if("is_default").alias("defaults"),
+            F.sort_array(F.collect_list(F.when(F.col("is_default"), F.col("id")))).alias("default_ids"),
+        )
+        .where("defaults != 1")
+        .select("user_id", "memberships", "defaults", problem.alias("problem"), "default_ids")
+    )
 
 
 def duplicate_clusters(organizations: DataFrame, scratch: Scratch) -> DataFrame:
@@ -58,21 +85,40 @@ def duplicate_clusters(organizations: DataFrame, scratch: Scratch) -> DataFrame:
     members = connected_components(edges, scratch).toDF("id", "component")
     clusters = members.groupBy("component").agg(F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size"))
     placed = keyed.select("id").distinct().join(lookup_join(members, clusters, ["component"]), "id", "left")
-    return placed.selectExpr("id", "coalesce(cluster_id, id) AS cluster_id", "coalesce(cluster_size, 1L) AS cluster_size")
+    return placed.selectExpr("id", "coalesce(cluster_id, id) AS cluster_id", "cluster_size").fillna({"cluster_size": 1})
+
+
+def find_orphan_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Find stored memberships and attributes whose organization is not stored.
+
+    ``first_feed_run`` is the first run whose loading would mend that, or null if the feed never has the organization.
+    """
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
+    stored = [warehouse.read(name) for name in ("org_memberships", "org_extra_fields", "organizations")]
+    return orphan_rows(*stored, read_input(spark, data_dir, "org_changes"))
+
 
+def delete_orphan_attributes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Delete the attributes of organizations that no load will ever store, and return the attribute table.
 
-def find_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored memberships and attributes whose organization is not stored."""
-    names = ("org_memberships", "org_extra_fields", "organizations", "org_changes")
-    return orphan_rows(*[read_input(spark, data_dir, name) for name in names])
+    The attribute loads only replace rows, so they never remove these. Rows without an id stay.
+    """
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
+    table = warehouse.table("org_extra_fields")
+    delete_unknown_ids(table, warehouse.read("organizations"), read_input(spark, data_dir, "org_changes"))
+    return table.read()
 
 
-def default_membership_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_membership_conflicts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find users who have no default organization or more than one."""
-    return default_conflicts(read_input(spark, data_dir, "org_memberships"))
+    return default_conflicts(Warehouse(spark, warehouse_dir, data_dir).read("org_memberships"))
 
 
-def link_duplicate_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group stored organizations that share a domain or an outside id, as candidates for merging."""
+def link_duplicate_organizations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Group stored organizations that share a domain or an outside id, as candidates for merging.
+
+    Domains are compared trimmed and in lower case. ``cluster_id`` is the smallest id of a group.
+    """
+    organizations = Warehouse(spark, warehouse_dir, data_dir).read("organizations")
     with Scratch(spark) as scratch:
-        return materialize(duplicate_clusters(read_input(spark, data_dir, "organizations"), scratch), "duplicates")
+        return materialize(duplicate_clusters(organizations, scratch), "duplicates")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.instants import seconds_between
 from tablesync.sources.inputs import read_input
+from tablesync.storage.folders import materialize
 
 # A theta sketch of 2**bits entries is exact up to that many ids and beyond has a standard error of 2**(-bits / 2).
 COUNT_BITS = 14
@@ -43,7 +44,8 @@ def dominant_values(rows: DataFrame, column: str, share: float = HOT_SHARE) -> D
     """
     values = rows.select(F.col(column).alias("value")).where("value IS NOT NULL")
     (candidates,) = values.stat.freqItems(["value"], share / 2).first()
-    counts = values.groupBy(F.when(F.col("value").isin(candidates), F.col("value")).alias("value")).agg(F.count("*").alias("records"))
+    candidate = F.when(F.col("value").isin(candidates), F.col("value"))
+    counts = values.groupBy(candidate.alias("value")).agg(F.count("*").alias("records"))
     totalled = counts.withColumn("total_records", F.sum("records").over(Window.partitionBy()))
     return totalled.where(F.isnotnull("value") & (F.col("records") / F.col("total_records") >= share))
 
@@ -54,8 +56,9 @@ def turnover(listings: DataFrame) -> DataFrame:
     The standard error is at most 0.4% of their union. Pairs are formed of listings, one sketch each, not of records.
     """
     later = Window.orderBy("snapshot_date").rowsBetween(1, Window.unboundedFollowing)
-    sketches = _id_sketches(listings, "snapshot_date", TURNOVER_BITS).withColumn("later_dates", F.collect_list("snapshot_date").over(later))
-    earlier = sketches.selectExpr("snapshot_date AS from_date", "ids AS before", "explode(later_dates) AS to_date")
+    sketches = materialize(_id_sketches(listings, "snapshot_date", TURNOVER_BITS), "listing-sketches")
+    dated = sketches.withColumn("later_dates", F.collect_list("snapshot_date").over(later))
+    earlier = dated.selectExpr("snapshot_date AS from_date", "ids AS before", "explode(later_dates) AS to_date")
     pairs = earlier.join(sketches.selectExpr("snapshot_date AS to_date", "ids AS after"), "to_date")
     return pairs.select(
         "from_date",
@@ -67,7 +70,10 @@ def turnover(listings: DataFrame) -> DataFrame:
 
 
 def _id_sketches(rows: DataFrame, day: str, bits: int) -> DataFrame:
-    """Per day its ``records`` and a sketch of its ``ids``, merged in two steps so that no task takes one from every scan task."""
+    """Per day its ``records`` and a sketch of its ``ids``.
+
+    Sketches are merged in two steps, so that no task receives one from every task of the scan.
+    """
     merger = (F.spark_partition_id() % SKETCH_MERGERS).alias("merger")
     partial = rows.select(day, "id", merger).groupBy(day, "merger").agg(
         F.count("*").alias("records"), F.theta_sketch_agg("id", bits).alias("ids")

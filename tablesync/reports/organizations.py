@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.json_values import or_empty
 from tablesync.plans.extra_fields import NAME, VALUE
 from tablesync.plans.organizations import current_names
-from tablesync.sources.inputs import read_input
+from tablesync.storage.warehouse import Warehouse
 
 # The attributes that become columns, with their types.
 WIDE_COLUMNS = {
@@ -36,16 +36,21 @@ def attributes_as_columns(extra_fields: DataFrame, columns: dict[str, str] = WID
             return text
         return F.when(text.rlike(rf"^(?:{_SPELLINGS[data_type]})\z"), text.try_cast(data_type))
 
-    return extra_fields.where("id IS NOT NULL").groupBy("id").agg(
-        *[typed(name, data_type).alias(name) for name, data_type in columns.items()],
-        F.count_distinct(F.when(~F.col(NAME).isin(*columns), F.col(NAME))).alias("other_attributes"),
-    )
+    typed_columns = [typed(name, data_type).alias(name) for name, data_type in columns.items()]
+    others = F.count_distinct(F.when(~F.col(NAME).isin(*columns), F.col(NAME))).alias("other_attributes")
+    return extra_fields.where("id IS NOT NULL").groupBy("id").agg(*typed_columns, others)
 
 
 def overview(organizations: DataFrame, memberships: DataFrame, extra_fields: DataFrame) -> DataFrame:
-    """Each organization with its members, attribute names and last change. Every table is reduced per id before the join."""
+    """Each organization with its members, attribute names and last change.
+
+    Every table is reduced to one row per id before the join. Members are first counted per organization and user,
+    which spreads a large organization over all tasks.
+    """
     by_user = memberships.groupBy(F.col("organization_id").alias("id"), "user_id").agg(
-        F.count("*").alias("memberships"), F.bool_or("view_tickets").alias("views"), F.max("updated_at").alias("changed_at")
+        F.count("*").alias("memberships"),
+        F.bool_or("view_tickets").alias("views"),
+        F.max("updated_at").alias("changed_at"),
     )
     members = by_user.groupBy("id").agg(
         F.sum("memberships").alias("memberships"),
@@ -53,7 +58,8 @@ def overview(organizations: DataFrame, memberships: DataFrame, extra_fields: Dat
         F.count(F.when(F.col("views"), F.col("user_id"))).alias("ticket_viewers"),
         F.max("changed_at").alias("changed_at"),
     )
-    attributes = extra_fields.where(_known_value().isNotNull()).groupBy("id").agg(F.sort_array(F.collect_set(NAME)).alias("names"))
+    known = extra_fields.where(_known_value().isNotNull())
+    attributes = known.groupBy("id").agg(F.sort_array(F.collect_set(NAME)).alias("names"))
     return (
         current_names(organizations)
         .join(members, "id", "left")
@@ -72,11 +78,15 @@ def _known_value() -> Column:
     return F.when(F.col(VALUE) != "None", F.col(VALUE))
 
 
-def extra_fields_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the stored name and value rows into one typed row per organization."""
-    return attributes_as_columns(read_input(spark, data_dir, "org_extra_fields"))
+def extra_fields_wide(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Turn the stored name and value rows into one typed row per organization.
+
+    A value that is ``None`` or not spelled like its column's type gives null.
+    """
+    return attributes_as_columns(Warehouse(spark, warehouse_dir, data_dir).read("org_extra_fields"))
 
 
-def org_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_overview(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Combine the three synced tables into one row per organization."""
-    return overview(*[read_input(spark, data_dir, name) for name in ("organizations", "org_memberships", "org_extra_fields")])
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
+    return overview(*[warehouse.read(name) for name in ("organizations", "org_memberships", "org_extra_fields")])

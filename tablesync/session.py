@@ -1,14 +1,38 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session that the command line runs in, and threads that share a session.
 
+The jobs depend on none of the settings here and give the same results in any other session.
+"""
+
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, these timestamps have statistics by which a scan skips row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder that leaves the master, its sizing and ``spark.checkpoint.dir`` to the deployment."""
+    return SparkSession.builder.appName("tablesync").config(map=SETTINGS)
+
+
+class SparkThreads(ThreadPoolExecutor):
+    """Runs independent Spark actions side by side, so that the last tasks of one do not leave the cluster idle.
+
+    Each action keeps the caller's job group and tags. Leaving the ``with`` block waits for all of them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(thread_name_prefix="tablesync")
+        self._spark = spark
 
-def build_session() -> SparkSession:
-    """Start a session, leaving the master, its sizing and ``spark.checkpoint.dir`` to the deployment."""
-    return (
-        SparkSession.builder.appName("tablesync")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .getOrCreate()
-    )
+    def submit(self, action: Callable, /, *args, **kwargs) -> Future:
+        return super().submit(inheritable_thread_target(self._spark)(action), *args, **kwargs)

@@ -1,41 +1,65 @@
 """The two paged feeds of the service, and what a landed page says about its place in a run."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablesync import schemas
-from tablesync.functions.json_values import as_boolean, as_text, is_given, parse_json
+from tablesync.functions.json_values import as_boolean, as_integer, as_lenient_integer, as_text, is_given, parse_json
+from tablesync.schemas import MEMBERSHIPS, ORGANIZATIONS
 from tablesync.sources.inputs import read_input
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
-    """A paged endpoint. A run reads one or more slices of it, each a chain of pages."""
+    """A paged endpoint. A run reads one or more slices of it, each a chain of pages.
+
+    The records lie in the array ``records_key`` of a page and become rows of ``schema``. A slice ends with
+    ``end_of_stream`` if ``ends_by_flag``, and otherwise with a null ``next_page``. ``field_names`` has the source's
+    name for each column that is called differently, and ``attributes_field`` names a free-form object.
+    """
 
     name: str
     pages_table: str
     records_key: str
-    fields: tuple[str, ...]
     ends_by_flag: bool
+    schema: StructType
+    read_integer: Callable[[Column], Column]
+    field_names: Mapping[str, str] = field(default_factory=dict)
+    attributes_field: str | None = None
+
+    def field_of(self, column: str) -> str:
+        """The field of a record that a column is read from."""
+        return self.field_names.get(column, column)
+
+    @property
+    def fields(self) -> list[str]:
+        """All fields that a record is expected to have."""
+        typed = [self.field_of(column) for column in self.schema.names]
+        return [*typed, self.attributes_field] if self.attributes_field else typed
 
 
 CHANGE_FEED = Feed(
     name="organizations",
     pages_table="org_pages",
     records_key="organizations",
-    fields=(*schemas.ORGANIZATIONS.names, "organization_fields"),
     ends_by_flag=True,
+    schema=ORGANIZATIONS,
+    read_integer=as_lenient_integer,
+    attributes_field="organization_fields",
 )
 
 LISTING_FEED = Feed(
     name="memberships",
     pages_table="membership_pages",
     records_key="organization_memberships",
-    fields=tuple("default" if name == "is_default" else name for name in schemas.MEMBERSHIPS.names),
     ends_by_flag=False,
+    schema=MEMBERSHIPS,
+    read_integer=as_integer,
+    field_names={"is_default": "default"},
 )
 
 FEEDS = (CHANGE_FEED, LISTING_FEED)
@@ -60,7 +84,7 @@ def envelope() -> Column:
 
 
 def is_answered() -> Column:
-    """Whether a page has status 200 and a JSON object as its body. Only such pages have records."""
+    """Whether a page has status 200 and a JSON object as its body. Only the records of such pages count."""
     return F.col("http_status").eqNullSafe(200) & envelope().isNotNull()
 
 
@@ -74,10 +98,12 @@ def record_array(feed: Feed, record_type: str = "string") -> Column:
     def parsed_as(element_type: str) -> Column:
         return parse_json("body", f"{feed.records_key} array<{element_type}>")[feed.records_key]
 
+    def parse_element(text: Column) -> Column:
+        return F.when(text.startswith("{"), parse_json(text, record_type))
+
     if record_type == "string":
         return parsed_as("string")
-    one_by_one = F.transform(parsed_as("string"), lambda text: F.when(text.startswith("{"), parse_json(text, record_type)))
-    return F.coalesce(parsed_as(record_type), one_by_one)
+    return F.coalesce(parsed_as(record_type), F.transform(parsed_as("string"), parse_element))
 
 
 def page_facts(pages: DataFrame, feed: Feed) -> DataFrame:
@@ -104,14 +130,14 @@ def page_facts(pages: DataFrame, feed: Feed) -> DataFrame:
     )
     if feed.ends_by_flag:
         ends = F.col("end_of_stream").eqNullSafe(True)
-        goes_on = F.col("end_of_stream").eqNullSafe(False) & F.col("next_page").isNotNull()
+        goes_on = F.col("end_of_stream").eqNullSafe(False) & F.isnotnull("next_page")
     else:
         goes_on = is_given(paging["next_page"])
         ends = ~goes_on
     answered = F.col("answered")
-    return described.withColumns(
-        {"good": answered & (ends | goes_on), "last": answered & ends, "link": F.when(answered & goes_on, F.col("next_page"))}
-    ).drop("paging")
+    link = F.when(answered & goes_on, F.col("next_page"))
+    judged = described.withColumns({"good": answered & (ends | goes_on), "last": answered & ends, "link": link})
+    return judged.drop("paging")
 
 
 def read_page_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,19 @@
-"""Typed records from landed pages.
+"""Records from landed pages.
 
-The readers are projections without a shuffle and work on batches and streams alike. Beside the typed
-columns they return each record's place in the landing, ``record`` (its fields as delivered) and
-``bad_timestamp``. A page that landed twice gives its records twice.
+The readers are projections without a shuffle and work on batches and streams alike. They take pages that are
+:func:`~tablesync.sources.feeds.is_answered`, and a page that landed twice gives its records twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from tablesync import schemas
 from tablesync.functions import json_values
-from tablesync.sources.feeds import CHANGE_FEED, LISTING_FEED, Feed, is_answered, record_array
+from tablesync.sources.feeds import Feed, record_array
 
 PLACE = ("run_date", "page_no", "record_pos")
-ATTRIBUTES = "organization_fields"
 
 _RULES = {
     schemas.STRING: json_values.as_text,
@@ -26,35 +23,23 @@ _RULES = {
 }
 
 
-def organization_records(pages: DataFrame, fields: Sequence[str] = tuple(schemas.ORGANIZATIONS.names)) -> DataFrame:
-    """One row per record of the change feed. Only ``fields`` are parsed; ``organization_fields`` stays JSON text."""
-    types = {name: kind for name, kind in schemas.types_of(schemas.ORGANIZATIONS).items() if name in fields}
-    delivered = _delivered(CHANGE_FEED, fields)
-    if ATTRIBUTES not in fields:
-        return _typed(_explode(pages, delivered), types, json_values.as_lenient_integer)
-
-    # A variant sorts keys and drops zeros after the point, so the attribute object is also read as text.
-    as_written = record_array(CHANGE_FEED, f"struct<{ATTRIBUTES}: string>")
-    both = _explode(pages, F.arrays_zip(delivered.alias("delivered"), as_written.alias("as_written")))
-    is_string = F.schema_of_variant(f"record.delivered.{ATTRIBUTES}").eqNullSafe("STRING")
-    records = both.select(
-        *PLACE,
-        F.col("record.delivered").alias("record"),
-        F.when(~is_string, F.col(f"record.as_written.{ATTRIBUTES}")).alias(ATTRIBUTES),
-    )
-    return _typed(records, types, json_values.as_lenient_integer)
-
-
-def membership_records(pages: DataFrame) -> DataFrame:
-    """One row per record of the listing. Bit ``i`` of ``fields_sent`` is set if the record has the feed's field ``i``."""
-    types = dict(zip(LISTING_FEED.fields, schemas.types_of(schemas.MEMBERSHIPS).values()))
-    records = _explode(pages, _delivered(LISTING_FEED, LISTING_FEED.fields))
-    bits = [f"if(record.`{name}` IS NULL, 0, {1 << place})" for place, name in enumerate(LISTING_FEED.fields)]
-    return (
-        _typed(records, types, json_values.as_integer)
-        .withColumnRenamed("default", "is_default")
-        .withColumn("fields_sent", F.expr(" | ".join(bits)))
-    )
+def typed_records(pages: DataFrame, feed: Feed, columns: Collection[str] | None = None) -> DataFrame:
+    """One row per record, conformed to the feed's schema or to some ``columns`` of it. Other fields are not parsed.
+
+    An absent or mistyped field is null. If the feed's attribute object is among the columns, it stays JSON text.
+    Each row also has its place in the landing and these columns:
+
+    ``record``         the parsed fields as they were delivered
+    ``fields_sent``    a bit for each column of the schema whose field is present, even as null
+    ``bad_timestamp``  some timestamp is neither null nor ISO-8601
+    """
+    wanted = feed.schema.names if columns is None else columns
+    typed = [name for name in feed.schema.names if name in wanted]
+    members = ", ".join(f"`{feed.field_of(name)}`: variant" for name in typed)
+    delivered = record_array(feed, f"struct<{members}>")
+    if feed.attributes_field in wanted:
+        return _conform(_explode_with_attributes(pages, feed, delivered), feed, typed)
+    return _conform(_explode(pages, delivered), feed, typed)
 
 
 def untyped_records(pages: DataFrame, feed: Feed) -> DataFrame:
@@ -62,14 +47,14 @@ def untyped_records(pages: DataFrame, feed: Feed) -> DataFrame:
     return _explode(pages, record_array(feed, "map<string, string>"))
 
 
-def missing_membership_fields(fields_sent: int) -> list[str]:
-    """The fields of the listing whose bit is not set."""
-    return [name for place, name in enumerate(LISTING_FEED.fields) if not fields_sent >> place & 1]
+def missing_fields(feed: Feed, fields_sent: int) -> list[str]:
+    """The fields whose bit is not set."""
+    return [feed.field_of(name) for place, name in enumerate(feed.schema.names) if not fields_sent >> place & 1]
 
 
-def is_unreadable(name: str) -> Column:
-    """Whether a field was delivered with a value that its typing rule refused."""
-    return F.col(name).isNull() & json_values.is_given(F.col("record")[name])
+def is_unreadable(feed: Feed, column: str) -> Column:
+    """Over :func:`typed_records`: whether a field was delivered with a value that its typing rule refused."""
+    return F.isnull(column) & json_values.is_given(_delivered(feed, column))
 
 
 def rejected_pages(pages: DataFrame, reason: Column) -> DataFrame:
@@ -78,20 +63,37 @@ def rejected_pages(pages: DataFrame, reason: Column) -> DataFrame:
     return pages.select("run_date", "page_no", no_position, reason.alias("reason"), F.col("body").alias("text"))
 
 
-def _delivered(feed: Feed, fields: Sequence[str]) -> Column:
-    members = ", ".join(f"`{name}`: variant" for name in fields)
-    return record_array(feed, f"struct<{members}>")
-
-
 def _explode(pages: DataFrame, elements: Column) -> DataFrame:
-    return pages.where(is_answered()).select("run_date", "page_no", F.posexplode(elements).alias("record_pos", "record"))
-
-
-def _typed(records: DataFrame, types: dict[str, DataType], integer_rule: Callable[[Column], Column]) -> DataFrame:
-    rules = {**_RULES, schemas.BIGINT: integer_rule}
-    typed = records.withColumns({name: rules[kind](F.col(f"record.`{name}`")) for name, kind in types.items()})
-    bad_timestamp = F.lit(False)
-    for name, kind in types.items():
-        if kind == schemas.TIMESTAMP:
-            bad_timestamp |= is_unreadable(name)
-    return typed.withColumn("bad_timestamp", bad_timestamp)
+    return pages.select("run_date", "page_no", F.posexplode(elements).alias("record_pos", "record"))
+
+
+def _explode_with_attributes(pages: DataFrame, feed: Feed, delivered: Column) -> DataFrame:
+    """A variant sorts keys and drops zeros after the point, so the attribute object is read as text.
+
+    As text, a string that spells an object looks like one. Only a page with an escaped quote can hold such a
+    string, so only those pages are parsed once more to tell the two apart.
+    """
+    name = feed.attributes_field
+    has_escaped_quote = F.col("body").contains('\\"') | F.col("body").contains("\\u0022")
+    as_variant = F.coalesce(F.when(has_escaped_quote, record_array(feed, f"struct<{name}: variant>")), F.array())
+    as_text = record_array(feed, f"struct<{name}: string>")
+    views = _explode(pages, F.arrays_zip(delivered.alias("fields"), as_text.alias("text"), as_variant.alias("variant")))
+    is_string = F.schema_of_variant(f"record.variant.{name}").eqNullSafe("STRING")
+    attributes = F.when(~is_string, F.col(f"record.text.{name}"))
+    return views.select(*PLACE, F.col("record.fields").alias("record"), attributes.alias(name))
+
+
+def _conform(records: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:
+    rules = _RULES | {schemas.BIGINT: feed.read_integer}
+    types = schemas.types_of(feed.schema)
+    fields_sent, bad_timestamp = F.lit(0), F.lit(False)
+    for name in columns:
+        fields_sent += F.when(_delivered(feed, name).isNull(), 0).otherwise(1 << feed.schema.names.index(name))
+        if types[name] == schemas.TIMESTAMP:
+            bad_timestamp |= is_unreadable(feed, name)
+    typed = records.withColumns({name: rules[types[name]](_delivered(feed, name)) for name in columns})
+    return typed.withColumns({"fields_sent": fields_sent, "bad_timestamp": bad_timestamp})
+
+
+def _delivered(feed: Feed, column: str) -> Column:
+    return F.col("record")[feed.field_of(column)]

@@ -1,6 +1,7 @@
 """Plain SQL statements of what the jobs return, for checking them with DuckDB on small data.
 
-Each lies in the ``sql`` folder of its job's package. A line ``-- uses: a, b`` makes other statements available as tables.
+Each lies in the ``sql`` folder of its job's package. A line ``-- uses: a, b`` makes other statements available as
+tables.
 """
 
 import re

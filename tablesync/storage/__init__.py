@@ -1 +1 @@
-"""Where results go: versioned Parquet tables and scratch space on shared storage."""
+"""Where results go: a warehouse of Parquet tables, and scratch space on shared storage."""

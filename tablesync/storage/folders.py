@@ -12,10 +12,23 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        root = self._hadoop_path(str(path))
-        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._files.makeQualified(given)
         self._reserved: set[str] = set()
-        self.uri: str = self._files.makeQualified(root).toString()
+        self.uri: str = self._root.toString()
+
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        return self._files.exists(self._root)
+
+    def is_file(self) -> bool:
+        """Whether the path is a single file, which a small Parquet table can be."""
+        return self._files.isFile(self._root)
+
+    def resolve(self, name: str) -> str:
+        """The full path of a child. A name that is a full path already stays as it is."""
+        return self._child(name).toString()
 
     def reserve(self, label: str) -> str:
         """The name of a new child that no other writer uses."""
@@ -34,7 +47,7 @@ class Folder:
         """The sorted names of the files and folders that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._files.globStatus(self._child(pattern)) or [])
 
-    def size(self, name: str = "") -> int:
+    def size(self, name: str = ".") -> int:
         """The bytes held by a child, or by the whole folder."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
@@ -56,14 +69,14 @@ class Folder:
             stream.close()
         if self._files.exists(self._child(name)) or not self._files.rename(self._child(pending), self._child(name)):
             self.discard(pending)
-            raise FileExistsError(f"{self.uri}/{name}")
+            raise FileExistsError(self.resolve(name))
 
     def _child(self, name: str):
-        return self._hadoop_path(f"{self.uri}/{name}")
+        return self._hadoop_path(self._root, name)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach: ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder that all executors reach: ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -104,18 +117,15 @@ class Scratch:
     def __exit__(self, *error) -> None:
         self._root.discard(self._name)
 
-    def new_path(self) -> str:
-        """An unused path inside the scratch folder."""
-        return f"{self._root.uri}/{self._name}/{uuid4().hex}"
-
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and return them as read back."""
-        path = self.new_path()
+        path = self._root.resolve(f"{self._name}/{uuid4().hex}")
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def keep_and_count(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-        """:meth:`keep`, counting during the write the rows that meet a condition."""
+    def keep_and_count(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+        """:meth:`keep`, counting during the write all rows or those that meet a condition."""
         observation = Observation()
-        kept = self.keep(rows.observe(observation, F.count_if(condition).alias("matches")))
+        matches = F.count("*") if condition is None else F.count_if(condition)
+        kept = self.keep(rows.observe(observation, matches.alias("matches")))
         return kept, observation.get["matches"]

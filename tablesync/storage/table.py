@@ -1,10 +1,10 @@
 """A Parquet table that changes all or nothing, at a cost that follows the size of the change.
 
-Plain Parquet has no MERGE, so a table is kept the way data teams keep one without it: base rows, folders of
-increments, a query that reconciles them, and now and then a compaction::
+Plain Parquet has no MERGE, and rewriting a large table every day is too dear. So a table is kept the way data teams
+keep one without MERGE: base rows, folders of increments, a query that reconciles them, and now and then a rewrite::
 
-    <table>/data/<name>/                   Parquet files, written once and never altered
-    <table>/versions/0000000007.json       the folders that make up version 7
+    <table>/data/<name>/                Parquet files, written once and never altered
+    <table>/versions/0000000007.json    the folders that make up version 7
 
 Written rows are invisible until a version file names their folder. A job that stops half-way therefore leaves
 the table as it was, and earlier versions stay readable. A table has one writer at a time.
@@ -15,23 +15,24 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from itertools import batched
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesync.operators.changes import INSERT, OP, OPS, UNCHANGED, fold, has_op, labelled, reconcile
-from tablesync.schemas import STORED_TABLES, STRING, schema_of, types_of
-from tablesync.sources.inputs import input_path, small_frame
-from tablesync.storage.folders import Folder, work_folder
+from tablesync.functions.instants import day_number
+from tablesync.operators.changes import INSERT, OP, OPS, REMOVING, TURN, UNCHANGED, apply_changes, has_op, labelled
+from tablesync.schemas import INT, STRING, schema_of, types_of
+from tablesync.sources.inputs import small_frame
+from tablesync.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 
-# Readers pay for increments: the table is rewritten once they outweigh this share of its base,
-# and they are folded into one when there are more than this many.
+# Readers pay for increments. The table is rewritten once its updates and deletes outweigh this share of its base,
+# and small increments are combined when there are more than this many.
 REWRITE_SHARE = 0.5
-MAX_INCREMENTS = 16
+MAX_INCREMENTS = 32
 
 # A longer backlog is written in portions, which bounds the tallies and the open files of one job.
 MAX_DAYS_PER_WRITE = 31
@@ -41,16 +42,17 @@ Progress = Mapping[str, int | str]
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of plain rows, or of changes with an ``op`` column."""
+    """A folder of a table. Increments take effect in the order of their ``turn``, and may remove earlier rows."""
 
     folder: str
-    holds_changes: bool
     size: int
+    turn: int = 0
+    removes: bool = False
 
 
 @dataclass(frozen=True)
 class Draft:
-    """What a write left behind, not yet visible. ``part`` is None if there was nothing to write."""
+    """An increment that is written but not yet visible. ``part`` is None if it changes nothing."""
 
     part: Part | None
     counts: dict[str, int]
@@ -61,13 +63,17 @@ class Version:
     """A state of a table. ``progress`` holds the last run or batch taken from each source."""
 
     number: int = 0
-    parts: list[Part] = field(default_factory=list)
+    base: list[Part] = field(default_factory=list)
+    increments: list[Part] = field(default_factory=list)
     progress: dict[str, int | str] = field(default_factory=dict)
-    report: dict[str, int | str] = field(default_factory=dict)
+    report: dict[str, object] = field(default_factory=dict)
 
 
 class Table:
-    """A handle on a table, at the version that was newest when it was opened or that it committed since."""
+    """A handle on a table, at the version that was newest when it was opened or that it has committed since.
+
+    Increments add the columns ``op`` and ``turn``, so a table with such a column of its own can only be replaced.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str = "id"):
         self.spark = spark
@@ -76,127 +82,140 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.uri
         names = self._folder.names("versions/*.json")
-        self.current = self._load(names[-1]) if names else Version()
+        self.current = self._load(f"versions/{names[-1]}") if names else Version()
+
+    def exists(self) -> bool:
+        """Whether the table has a version, even an empty one."""
+        return self.current.number > 0
 
     def history(self) -> list[Version]:
         """All versions, oldest first."""
-        return [self._load(name) for name in self._folder.names("versions/*.json")]
+        return [self.version(number) for number in range(1, self.current.number + 1)]
 
-    def has_taken(self, progress: Progress | None) -> bool:
+    def version(self, number: int) -> Version:
+        """The version of a number, counted from 1."""
+        if not 1 <= number <= self.current.number:
+            raise LookupError(f"{self.path} has no version {number}")
+        return self._load(_version_file(number))
+
+    def has_taken(self, progress: Progress) -> bool:
         """Whether the table already holds this run or batch, or a later one."""
         done = self.current.progress
-        return any(source in done and done[source] >= position for source, position in (progress or {}).items())
+        return any(source in done and done[source] >= position for source, position in progress.items())
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the current or of an earlier version. A table that does not exist yet is empty."""
-        parts = (version or self.current).parts
-        if not any(part.holds_changes for part in parts):
-            return self._scan(parts, self.schema)
-        return reconcile(self._as_changes(parts), self.key)
+        version = version or self.current
+        base = self._scan(version.base, self.schema)
+        if not version.increments:
+            return base
+        changes = self._scan_changes(version.increments)
+        if any(part.removes for part in version.increments):
+            return apply_changes(base, changes, self.key)
+        return base.unionByName(changes.drop(OP, TURN))
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of an increment, whatever their op."""
+        return self._scan([draft.part] if draft.part else [], self.schema)
 
     def count(self) -> int:
         """The number of rows, from the current version's report if it has it."""
         recorded = self.current.report.get("table_rows")
         return self.read().count() if recorded is None else recorded
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
+    def adopt(self, parquet_path: str) -> None:
+        """Start a new table from existing Parquet files without copying them. They are only ever read."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} is already a table")
+        source = Folder(self.spark, parquet_path)
+        self._publish([Part(source.uri, source.size())], [], {"adopted": source.uri})
+
+    def replace(self, rows: DataFrame, progress: Progress | None = None, **report: object) -> int:
         """Make ``rows`` the whole table and return their number."""
-        draft = self.write(rows, {"table_rows": F.lit(1)})
-        self.commit(draft, progress, replace=True)
-        return draft.counts["table_rows"]
+        self._check_schema(rows)
+        observation = Observation()
+        name = self._write(rows.select(*self.schema.names).observe(observation, F.count("*").alias("table_rows")))
+        self._publish([Part(name, self._folder.size(name))], [], observation.get | report, progress)
+        return self.count()
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
+    def clear(self) -> None:
+        """Make the table empty."""
+        self._publish([], [], {"table_rows": 0})
+
+    def append(self, rows: DataFrame, progress: Progress | None = None, **report: object) -> int:
         """Add rows and return their number. No rows make no version."""
-        draft = self.write(rows, {"appended": F.lit(1)})
-        if draft.part:
-            self.commit(draft, progress)
-        return draft.counts["appended"]
+        return self.apply(labelled(rows, INSERT), progress, **report).counts[INSERT]
 
-    def apply(self, changes: DataFrame, progress: Progress | None = None, **report: int) -> Draft:
+    def apply(self, changes: DataFrame, progress: Progress | None = None, **report: object) -> Draft:
         """Apply a set of changes as one version, counting each op. If nothing changes, no version is made."""
-        draft = self.write(changes, {op: has_op(op) for op in OPS}, only=~has_op(UNCHANGED))
-        draft = Draft(draft.part, {**draft.counts, **report})
+        (draft,) = self._draft(changes, F.lit(1), 1, {op: has_op(op) for op in OPS})
         if draft.part:
-            self.commit(draft, progress)
+            self.commit(draft, progress, **report)
             self.compact_if_due()
         else:
-            log.info("%s needs no change: %s", self.path, draft.counts)
+            log.info("%s needs no change: %s", self.path, draft.counts | report)
         return draft
 
-    def clear(self) -> None:
-        """Make the table empty."""
-        self._publish([], None, {"table_rows": 0})
-
-    def adopt(self, parquet_path: str) -> None:
-        """Start a new table from existing Parquet files without copying them. They are only ever read."""
-        if self.current.number:
-            raise FileExistsError(f"{self.path} is already a table")
-        source = Folder(self.spark, parquet_path)
-        self._publish([Part(source.uri, False, source.size())], None, {"adopted": source.uri})
-
-    def write(self, rows: DataFrame, tallies: Mapping[str, Column], only: Column | None = None) -> Draft:
-        """Write rows or changes without making them visible.
-
-        The tallies are summed during the write, over all rows; those that fail ``only`` are counted but not stored.
-        """
-        only = F.lit(True) if only is None else only
-        name, (stored, *sums) = self._write(rows, only, [only, *tallies.values()])
-        if not stored:
-            self._folder.discard(name)
-        return Draft(self._part(name, rows) if stored else None, dict(zip(tallies, sums)))
-
-    def write_days(
-        self, rows: DataFrame, column: str, days: Sequence[date], tallies: Mapping[str, Column], only: Column
+    def draft_days(
+        self, changes: DataFrame, day_column: str, days: Sequence[date], tallies: Mapping[str, Column]
     ) -> dict[date, Draft]:
-        """:meth:`write` a separate draft for each day, all in one Spark job."""
-        measures = [only, *tallies.values()]
-        of_day = [F.col(column) == day for day in days]
-        by_day = [F.when(chosen, measure) for chosen in of_day for measure in measures]
-        name, sums = self._write(rows.withColumn("day", F.col(column)), only, by_day, "day")
-        drafts = {}
-        for day, (stored, *counts) in zip(days, batched(sums, len(measures))):
-            part = self._part(f"{name}/day={day}", rows) if stored else None
-            drafts[day] = Draft(part, dict(zip(tallies, counts)))
-        if not any(draft.part for draft in drafts.values()):
-            self._folder.discard(name)
-        return drafts
-
-    def read_draft(self, draft: Draft) -> DataFrame:
-        """The rows that a write stored, whatever their op."""
-        return self._scan([draft.part] if draft.part else [], self.schema)
+        """Write the changes of several days in one Spark job, as drafts to :meth:`commit` in the order of ``days``."""
+        return dict(zip(days, self._draft(changes, day_number(day_column, days), len(days), tallies)))
 
-    def commit(self, draft: Draft, progress: Progress | None = None, *, replace: bool = False, **report: int | str) -> None:
-        """Make a draft visible, on top of the current rows or in their place."""
-        kept = [] if replace else self.current.parts
-        self._publish(kept + ([draft.part] if draft.part else []), progress, {**draft.counts, **report})
+    def commit(self, draft: Draft, progress: Progress | None = None, **report: object) -> None:
+        """Make a draft that changes something visible."""
+        if draft.part.turn <= self._last_turn():
+            raise ValueError(f"{self.path} has moved past the state that this draft was made for")
+        self._publish(self.current.base, [*self.current.increments, draft.part], draft.counts | report, progress)
 
     def compact(self) -> None:
         """Rewrite the table as one folder of plain rows."""
         self.replace(self.read())
 
     def compact_if_due(self) -> None:
-        """Keep reading cheap. The base is rewritten only when the increments have grown to rival it."""
-        if not any(part.holds_changes for part in self.current.parts):
-            return
-        base, *increments = self.current.parts
-        if sum(part.size for part in increments) > REWRITE_SHARE * base.size:
+        """Keep reading cheap. The base is rewritten only when the changes to it have grown to rival it."""
+        base, increments = self.current.base, self.current.increments
+        if sum(part.size for part in increments if part.removes) > REWRITE_SHARE * sum(part.size for part in base):
             self.compact()
         elif len(increments) > MAX_INCREMENTS:
-            folded = self.write(fold(self._as_changes(increments), self.key), {})
-            self._publish([base, folded.part], None, {"folded": len(increments)})
+            by_size = sorted(increments, key=lambda part: part.size, reverse=True)
+            large, small = by_size[: MAX_INCREMENTS // 2], by_size[MAX_INCREMENTS // 2 :]
+            name = self._write(self._scan_changes(small))
+            turn, removes = max(part.turn for part in small), any(part.removes for part in small)
+            self._publish(base, [*large, Part(name, self._folder.size(name), turn, removes)], {"combined": len(small)})
+
+    def _draft(self, changes: DataFrame, set_no: Column, sets: int, tallies: Mapping[str, Column]) -> list[Draft]:
+        """Write sets of changes, numbered from 1. The write itself sums the tallies, also over unchanged rows."""
+        self._check_schema(changes)
+        turns = [self._last_turn() + number for number in range(1, sets + 1)]
+        measures = {"stored": ~has_op(UNCHANGED), "removing": has_op(*REMOVING), **tallies}
+        tally = F.struct(*[measure.cast("bigint").alias(name) for name, measure in measures.items()])
+        sums = [
+            F.expr(f"sum(if({TURN} = {turn}, `row tally`.{name}, 0)) AS {name}_{turn}")
+            for turn, name in product(turns, measures)
+        ]
 
-    def _write(
-        self, rows: DataFrame, only: Column, measures: Sequence[Column], *partition_by: str
-    ) -> tuple[str, list[int]]:
-        self._check_schema(rows)
         observation = Observation()
-        sums = [F.sum(measure.cast("bigint")).alias(str(place)) for place, measure in enumerate(measures)]
-        columns = [*self.schema.names, *([OP] if self._are_changes(rows) else []), *partition_by]
-        name = self._folder.reserve("data/part")
-        stored = rows.observe(observation, *sums).where(only).select(*columns)
-        stored.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
+        numbered = changes.withColumns({TURN: set_no + self._last_turn(), "row tally": tally})
+        stored = numbered.observe(observation, *sums).where(~has_op(UNCHANGED))
+        name = self._write(stored.select(*self.schema.names, OP, TURN), by_turn=sets > 1)
         observed = observation.get
-        return name, [observed[str(place)] or 0 for place in range(len(measures))]
+
+        drafts = []
+        for turn in turns:
+            counts = {measure: observed[f"{measure}_{turn}"] or 0 for measure in measures}
+            folder = f"{name}/set={turn}" if sets > 1 else name
+            rows, removes = counts.pop("stored"), counts.pop("removing") > 0
+            drafts.append(Draft(Part(folder, self._folder.size(folder), turn, removes) if rows else None, counts))
+        if not any(draft.part for draft in drafts):
+            self._folder.discard(name)
+        return drafts
+
+    def _write(self, rows: DataFrame, by_turn: bool = False) -> str:
+        name = self._folder.reserve("data/part")
+        writer = rows.withColumn("set", F.col(TURN)).write.partitionBy("set") if by_turn else rows.write
+        writer.parquet(self._folder.resolve(name))
+        return name
 
     def _check_schema(self, rows: DataFrame) -> None:
         offered = dict(rows.dtypes)
@@ -208,56 +227,31 @@ class Table:
         if wrong:
             raise TypeError(f"rows do not fit {self.path}: {'; '.join(wrong)}")
 
-    def _are_changes(self, rows: DataFrame) -> bool:
-        return OP in rows.columns and OP not in self.schema.names
-
-    def _part(self, name: str, rows: DataFrame) -> Part:
-        return Part(name, self._are_changes(rows), self._folder.size(name))
+    def _last_turn(self) -> int:
+        return max((part.turn for part in self.current.increments), default=0)
 
     def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         if not parts:
             return small_frame(self.spark, [], schema)
-        paths = [f"{self.path}/{part.folder}" if part.folder.startswith("data/") else part.folder for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _as_changes(self, parts: Sequence[Part]) -> list[DataFrame]:
-        with_op = schema_of(**types_of(self.schema), op=STRING)
-        return [
-            self._scan([part], with_op) if part.holds_changes else labelled(self._scan([part], self.schema), INSERT)
-            for part in parts
-        ]
+        return self.spark.read.schema(schema).parquet(*[self._folder.resolve(part.folder) for part in parts])
 
-    def _load(self, name: str) -> Version:
-        record = json.loads(self._folder.read_text(f"versions/{name}"))
-        return Version(**{**record, "parts": [Part(**part) for part in record["parts"]]})
+    def _scan_changes(self, increments: Sequence[Part]) -> DataFrame:
+        return self._scan(increments, schema_of(**types_of(self.schema), op=STRING, turn=INT))
 
-    def _publish(self, parts: list[Part], progress: Progress | None, report: dict[str, int | str]) -> None:
-        version = Version(self.current.number + 1, parts, {**self.current.progress, **(progress or {})}, report)
-        self._folder.create_text(f"versions/{version.number:010d}.json", json.dumps(asdict(version), indent=1))
+    def _load(self, name: str) -> Version:
+        record = json.loads(self._folder.read_text(name))
+        parts = {kind: [Part(**part) for part in record[kind]] for kind in ("base", "increments")}
+        return Version(**record | parts)
+
+    def _publish(
+        self, base: list[Part], increments: list[Part], report: dict[str, object], progress: Progress | None = None
+    ) -> None:
+        taken = {**self.current.progress, **(progress or {})}
+        version = Version(self.current.number + 1, base, increments, taken, report)
+        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
         self.current = version
         log.info("%s is at version %d: %s", self.path, version.number, report)
 
 
-def stored_table(spark: SparkSession, warehouse: str, name: str) -> Table:
-    """Open one of the three synced tables of a warehouse folder."""
-    return Table(spark, f"{warehouse}/{name}", STORED_TABLES[name])
-
-
-def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """A new warehouse whose tables start as those of a data folder, so that jobs leave that folder untouched."""
-    warehouse = work_folder(spark, "warehouse")
-    for name in names:
-        stored_table(spark, warehouse, name).adopt(input_path(data_dir, name))
-    return warehouse
-
-
-def trial_table(spark: SparkSession, data_dir: str, name: str) -> Table:
-    """One table in a :func:`trial_warehouse` of its own."""
-    return stored_table(spark, trial_warehouse(spark, data_dir, name), name)
-
-
-def save_as_table(rows: DataFrame, label: str) -> DataFrame:
-    """Publish rows as a new table in a work folder and return them as stored."""
-    table = Table(rows.sparkSession, work_folder(rows.sparkSession, label), rows.schema)
-    table.replace(rows)
-    return table.read()
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"

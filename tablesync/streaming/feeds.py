@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.instants import MICROS_PER_HOUR, micros_between, utc_hour
-from tablesync.schemas import BIGINT, DATE, ORG_CHANGES, STRING, TIMESTAMP, schema_of
+from tablesync.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
 from tablesync.sources.feeds import FEEDS, Feed, page_facts
-from tablesync.sources.inputs import read_input
-from tablesync.storage.folders import work_folder
 from tablesync.storage.table import Progress, Table
-from tablesync.streaming.runner import drain, replay
+from tablesync.storage.warehouse import Warehouse
+from tablesync.streaming.runner import BATCH_BYTES, computed_once, drain, read_stream
 from tablesync.streaming.state import announce_firsts, announced_firsts, new_rows
 
 LATE_AFTER_HOURS = 48
 
-FIRST_DELIVERIES = schema_of(
+DELIVERIES = schema_of(
     id=BIGINT, updated_at=TIMESTAMP, record_no=BIGINT, run_date=DATE, name=STRING, organization_fields=STRING
 )
 RUN_PROGRESS = schema_of(
@@ -34,11 +33,14 @@ RUN_PROGRESS = schema_of(
     slices_done=BIGINT,
     last_fetched_at=TIMESTAMP,
 )
-HOURLY_CHANGES = schema_of(hour_start=TIMESTAMP, deliveries=BIGINT, changes=BIGINT, organizations=BIGINT, late_deliveries=BIGINT)
+HOURLY_CHANGES = schema_of(
+    hour_start=TIMESTAMP, deliveries=BIGINT, changes=BIGINT, organizations=BIGINT, late_deliveries=BIGINT
+)
 
 
 def pass_first_deliveries(records: DataFrame, output: Table, rejects: Table, checkpoint: str) -> None:
-    """Append each version (id and stamp) to ``output`` when it first lands. Records that lack either go to ``rejects``."""
+    """Append each version (id and stamp) to ``output`` when it first lands, and records without one to ``rejects``."""
+    records = records.select(*DELIVERIES.names)
     is_version = F.isnotnull("id") & F.isnotnull("updated_at")
 
     def take(batch: DataFrame, progress: Progress) -> None:
@@ -47,7 +49,8 @@ def pass_first_deliveries(records: DataFrame, output: Table, rejects: Table, che
         if not output.has_taken(progress):
             output.append(announced_firsts(batch), progress)
 
-    drain(announce_firsts(records, records.where(is_version), ["id", "updated_at"]), checkpoint, take)
+    announced = announce_firsts(records, records.where(is_version), ["id", "updated_at"])
+    drain(announced, checkpoint, computed_once(output.spark, take))
 
 
 def follow_runs(pages: Mapping[Feed, DataFrame], status: Table, checkpoint: str) -> None:
@@ -71,15 +74,19 @@ def count_changes(records: DataFrame, counts: Table, checkpoint: str) -> None:
     """Keep per hour of source time its deliveries, its distinct changes and organizations, and its late deliveries."""
     stamped = records.dropna(subset=["id", "updated_at"]).withColumn("hour_start", utc_hour("updated_at"))
     is_late = micros_between("updated_at", "fetched_at") > LATE_AFTER_HOURS * MICROS_PER_HOUR
-    deliveries = stamped.select("hour_start", F.lit(1).alias("deliveries"), is_late.cast("int").alias("late_deliveries"))
+    deliveries = stamped.select(
+        "hour_start", F.lit(1).alias("deliveries"), is_late.cast("int").alias("late_deliveries")
+    )
     # One state serves both distinct counts: a key with a stamp is a change, a key without one an organization.
     keys = stamped.select("hour_start", "id", F.explode(F.array("updated_at", F.lit(None))).alias("stamp"))
-    novelties = new_rows(keys).selectExpr("hour_start", "int(stamp IS NOT NULL) AS changes", "int(stamp IS NULL) AS organizations")
+    novelties = new_rows(keys).selectExpr(
+        "hour_start", "int(stamp IS NOT NULL) AS changes", "int(stamp IS NULL) AS organizations"
+    )
     _accumulate(deliveries.unionByName(novelties, allowMissingColumns=True), counts, ["hour_start"], checkpoint)
 
 
 def _accumulate(increments: DataFrame, totals: Table, keys: Sequence[str], checkpoint: str) -> None:
-    """Add each batch to a table that has a row per day or hour: counts are summed, and of instants the latest stays."""
+    """Add each batch to a table with a row per day or hour: counts are summed, and of instants the latest stays."""
     combined = [
         (F.max if column.dataType == TIMESTAMP else F.sum)(column.name).alias(column.name)
         for column in totals.schema
@@ -87,35 +94,41 @@ def _accumulate(increments: DataFrame, totals: Table, keys: Sequence[str], check
     ]
 
     def take(batch: DataFrame, progress: Progress) -> None:
-        if not totals.has_taken(progress):
+        if totals.has_taken(progress):
+            # The state moves on only when the batch is computed, even if the table has no more use for it.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
             totals.replace(totals.read().unionByName(batch).groupBy(*keys).agg(*combined), progress)
 
     drain(increments, checkpoint, take)
 
 
-def stream_dedupe_org_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the change feed as a stream and return each organization version once, from its first delivery."""
-    folder = work_folder(spark, "first-deliveries")
-    output, rejects = Table(spark, f"{folder}/output", FIRST_DELIVERIES), Table(spark, f"{folder}/rejects", ORG_CHANGES)
-    for (records,) in replay([read_input(spark, data_dir, "org_changes")], ["record_no"]):
-        pass_first_deliveries(records, output, rejects, f"{folder}/checkpoint")
+def stream_dedupe_org_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Stream the change feed and return each organization version once, from its first delivery.
+
+    The versions are kept in the table ``first_deliveries``, and records without id or stamp beside it.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    output = warehouse.side_table("first_deliveries", DELIVERIES)
+    rejects = warehouse.side_table("first_deliveries_rejects", DELIVERIES)
+    records = read_stream(spark, data_dir, "org_changes")
+    pass_first_deliveries(records, output, rejects, warehouse.checkpoint("first_deliveries"))
     return output.read()
 
 
-def stream_feed_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the pages of both feeds as streams and return the status of every run."""
-    folder = work_folder(spark, "feed-progress")
-    status = Table(spark, f"{folder}/status", RUN_PROGRESS)
-    for streams in replay([read_input(spark, data_dir, feed.pages_table) for feed in FEEDS], ["page_no"]):
-        follow_runs(dict(zip(FEEDS, streams)), status, f"{folder}/checkpoint")
+def stream_feed_progress(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Stream the pages of both feeds and return the status of every run, kept in the table ``run_progress``."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    status = warehouse.side_table("run_progress", RUN_PROGRESS)
+    pages = {feed: read_stream(spark, data_dir, feed.pages_table, BATCH_BYTES) for feed in FEEDS}
+    follow_runs(pages, status, warehouse.checkpoint("run_progress"))
     return status.read()
 
 
-def stream_org_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the change feed as a stream and return its changes per hour of source time."""
-    folder = work_folder(spark, "change-counts")
-    counts = Table(spark, f"{folder}/counts", HOURLY_CHANGES)
-    stamps = read_input(spark, data_dir, "org_changes").select("record_no", "id", "updated_at", "fetched_at")
-    for (records,) in replay([stamps], ["record_no"]):
-        count_changes(records, counts, f"{folder}/checkpoint")
+def stream_org_change_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Stream the change feed and return its changes per hour of source time, kept in the table ``hourly_changes``."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    counts = warehouse.side_table("hourly_changes", HOURLY_CHANGES)
+    records = read_stream(spark, data_dir, "org_changes", BATCH_BYTES)
+    count_changes(records, counts, warehouse.checkpoint("hourly_changes"))
     return counts.read()

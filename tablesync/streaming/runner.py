@@ -1,42 +1,55 @@
 """Run a stream over everything that has landed so far, so that the next start carries on where this one stopped."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tablesync.storage.folders import Scratch, work_folder
+from tablesync.schemas import INPUT_TABLES
+from tablesync.sources.inputs import input_path
+from tablesync.storage.folders import Folder, Scratch
 from tablesync.storage.table import Progress
 
+# The input of one batch, for the streams whose result does not depend on the order of arrival.
+BATCH_BYTES = 64 * 2**30
+
 # Used unless the session says otherwise: state lives off the heap, and only its changes are checkpointed.
 STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Takes a batch, with the mark that it must commit together with the batch's effects.
+BatchHandler = Callable[[DataFrame, Progress], None]
+
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, oldest first."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder)
+def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """A table of a data folder, with its declared schema, as a stream of the files that land in it.
+
+    With ``batch_bytes`` a backlog is cut into batches by the age of its files. Without, all that has landed since
+    the last start is one batch, so the order of its files cannot matter.
+    """
+    path = input_path(data_dir, name)
+    # A stream takes a plain path for a folder, so a table that is a single file is named by a pattern.
+    source = input_path(data_dir, f"{{{name}}}") if Folder(spark, path).is_file() else path
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(INPUT_TABLES[name]).options(**limit).parquet(source)
 
 
-def drain(stream: DataFrame, checkpoint: str, take: Callable[[DataFrame, Progress], None]) -> None:
-    """Hand each available batch to ``take``, with the mark that it must commit together with the batch's effects.
+def drain(stream: DataFrame, checkpoint: str, take: BatchHandler) -> None:
+    """Hand each available batch to ``take`` and return when there are no more.
 
-    After a stop Spark delivers the open batch again under the same mark, and a table that has the mark skips it. A batch
-    is written out first: its stateful plan must run exactly once, and what follows gets adaptive execution back.
+    After a stop Spark delivers the open batch again under the same mark, and a table that has the mark skips it.
     """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with Scratch(spark) as scratch:
-            take(scratch.keep(batch), {f"stream {query_id}": batch_id})
+        take(batch, {f"stream {query_id}": batch_id})
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True)
     with _defaults(spark):
@@ -44,24 +57,14 @@ def drain(stream: DataFrame, checkpoint: str, take: Callable[[DataFrame, Progres
     query.awaitTermination()
 
 
-def replay(tables: Sequence[DataFrame], order: Sequence[str], deliveries: int = 2) -> Iterator[list[DataFrame]]:
-    """Land the rows of kept tables, unchanged and in ``order``, and after each delivery yield a stream of each table.
+def computed_once(spark: SparkSession, take: BatchHandler) -> BatchHandler:
+    """Write each batch out before ``take`` sees it, for handlers that read a stateful batch twice or not at all."""
 
-    This is how a streaming job is backfilled. Deliveries are cut at quantiles, wherever those fall within a run.
-    """
-    spark = tables[0].sparkSession
-    folders = [work_folder(spark, "replay") for _ in tables]
-    for portions in zip(*[_portions(table, order, deliveries) for table in tables]):
-        for portion, folder in zip(portions, folders):
-            portion.write.parquet(folder, mode="append")
-        yield [read_stream(spark, folder, table.schema) for table, folder in zip(tables, folders)]
-
-
-def _portions(rows: DataFrame, order: Sequence[str], number: int) -> list[DataFrame]:
-    shares = [place / number for place in range(1, number)]
-    quantiles = rows.agg(*[F.struct(*[F.percentile_approx(name, share, 100) for name in order]) for share in shares]).first()
-    reached = [F.struct(*order) > F.struct(*[F.lit(value).alias(name) for value, name in zip(cut, order)]) for cut in quantiles]
-    return [rows.where(since & ~until) for since, until in pairwise([F.lit(True), *reached, F.lit(False)])]
+    def keep_and_take(batch: DataFrame, progress: Progress) -> None:
+        with Scratch(spark) as scratch:
+            take(scratch.keep(batch), progress)
+
+    return keep_and_take
 
 
 @contextmanager

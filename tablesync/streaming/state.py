@@ -33,6 +33,6 @@ def announce_firsts(records: DataFrame, keyed: DataFrame, keys: Sequence[str]) -
 
 
 def announced_firsts(batch: DataFrame) -> DataFrame:
-    """The records in a batch of :func:`announce_firsts` that are the first of their key."""
+    """The records in a batch of :func:`announce_firsts` that are the first of their key. Record numbers are unique."""
     numbers = batch.where("first_record_no IS NOT NULL").selectExpr("first_record_no AS record_no")
-    return batch.drop("first_record_no").join(numbers, "record_no", "left_semi").dropDuplicates(["record_no"])
+    return batch.drop("first_record_no").join(numbers, "record_no", "left_semi")

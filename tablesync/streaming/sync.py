@@ -1,10 +1,8 @@
 """Keep the three tables current while pages and records land.
 
-Each job takes what has landed and returns. Started again with the same checkpoint, it neither loses nor repeats a batch.
+Each job takes what has landed and returns. Started again on the same warehouse, it neither loses nor repeats a batch.
 """
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +10,16 @@ from tablesync.functions.instants import utc_midnight
 from tablesync.operators.changes import UPDATE, further_copies, labelled, rows_per_key
 from tablesync.plans.daily import MembershipsJob
 from tablesync.plans.extra_fields import load_runs
-from tablesync.plans.sync import OUTCOMES, sync_warehouse
+from tablesync.plans.runs import run_progress
+from tablesync.plans.sync import OUTCOMES, outcome_frame, sync_warehouse
 from tablesync.schemas import ORGANIZATIONS, PAGES, REJECTS
-from tablesync.sources.feeds import is_answered
-from tablesync.sources.inputs import distinct_dates, read_input, small_frame
-from tablesync.sources.records import PLACE, organization_records, rejected_pages
+from tablesync.sources.feeds import CHANGE_FEED, is_answered
+from tablesync.sources.inputs import distinct_dates, runs_after
+from tablesync.sources.records import PLACE, rejected_pages, typed_records
 from tablesync.storage.folders import Scratch
-from tablesync.storage.table import Progress, Table, stored_table, trial_table, trial_warehouse
-from tablesync.streaming.runner import drain, replay
+from tablesync.storage.table import Progress, Table
+from tablesync.storage.warehouse import Warehouse
+from tablesync.streaming.runner import BATCH_BYTES, computed_once, drain, read_stream
 from tablesync.streaming.state import announce_firsts, announced_firsts, track_keys
 
 _RANK = ("run_date", "updated_at", "page_no", "record_pos")
@@ -31,21 +31,7 @@ def merge_organization_pages(pages: DataFrame, table: Table, rejects: Table, che
     The state holds each id's best record so far: that of the last run, and in it the newest. A page that comes late
     therefore cannot undo a later run. Unreadable pages and records go to ``rejects``, once however often they land.
     """
-    reason = F.when(F.isnull("id"), "bad_id").when(F.col("bad_timestamp"), "bad_timestamp")
-    content = [name for name in ORGANIZATIONS.names if name not in _RANK]
-    records = organization_records(pages).select(
-        F.when(reason.isNull(), F.col("id")).alias("id"),
-        F.when(reason.isNotNull(), F.struct("page_no", "record_pos")).alias("place"),
-        F.when(reason.isNull(), F.struct(*_RANK, *content)).alias("best"),
-        F.when(reason.isNotNull(), F.struct(*PLACE, reason.alias("reason"), F.to_json("record").alias("text"))).alias("reject"),
-    )
-    failure = F.when(F.col("http_status") == 200, "bad_body").otherwise("http_error")
-    skipped = rejected_pages(pages.where(~is_answered()), failure).select(
-        F.struct("page_no", "record_pos").alias("place"), F.struct("*").alias("reject")
-    )
-    arrivals = records.unionByName(skipped, allowMissingColumns=True)
-    tracked = track_keys(arrivals, ["id", "place"], best=F.max("best"), reject=F.max("reject"))
-
+    tracked = track_keys(_arrivals(pages), ["id", "place"], best=F.max("best"), reject=F.max("reject"))
     with Scratch(table.spark) as scratch:
         # A merge never alters how many rows an id has, so the table is read once per start and not once per batch.
         repeated = scratch.keep(rows_per_key(table.read()).where("stored_rows > 1"))
@@ -57,14 +43,32 @@ def merge_organization_pages(pages: DataFrame, table: Table, rejects: Table, che
                 winners = batch.where("id IS NOT NULL").select("best.*").select(*ORGANIZATIONS.names)
                 table.apply(labelled(winners, UPDATE).unionByName(further_copies(winners, repeated)), progress)
 
-        drain(tracked, checkpoint, take)
+        drain(tracked, checkpoint, computed_once(table.spark, take))
+
+
+def _arrivals(pages: DataFrame) -> DataFrame:
+    """A usable record as ``(id, best)``, with its rank first, and any other record or page as ``(place, reject)``."""
+    place = F.struct("page_no", "record_pos")
+    reason = F.when(F.isnull("id"), "bad_id").when(F.col("bad_timestamp"), "bad_timestamp")
+    content = [name for name in ORGANIZATIONS.names if name not in _RANK]
+    reject = F.struct(*PLACE, reason.alias("reason"), F.to_json("record").alias("text"))
+    records = typed_records(pages.where(is_answered()), CHANGE_FEED).select(
+        F.when(reason.isNull(), F.col("id")).alias("id"),
+        F.when(reason.isNull(), F.struct(*_RANK, *content)).alias("best"),
+        F.when(reason.isNotNull(), place).alias("place"),
+        F.when(reason.isNotNull(), reject).alias("reject"),
+    )
+    failure = F.when(F.col("http_status") == 200, "bad_body").otherwise("http_error")
+    skipped = rejected_pages(pages.where(~is_answered()), failure)
+    placed = skipped.select(place.alias("place"), F.struct("*").alias("reject"))
+    return records.unionByName(placed, allowMissingColumns=True)
 
 
 def replace_attributes(records: DataFrame, table: Table, checkpoint: str) -> None:
     """Load attributes from feed records that land in feed order, with the result of the daily loads.
 
-    The state tells which record is the first of its id in its run, even if the run is cut into several batches. It is
-    dropped once the stream is more than a day past that run.
+    The state tells which record is the first of its id in its run, even if the run is cut into several batches. It
+    is dropped once the stream is a day past that run.
     """
     records = records.select("record_no", "run_date", "id", "organization_fields").where("id IS NOT NULL")
     timed = records.withColumn("run_start", utc_midnight("run_date")).withWatermark("run_start", "1 day")
@@ -73,76 +77,77 @@ def replace_attributes(records: DataFrame, table: Table, checkpoint: str) -> Non
         if not table.has_taken(progress):
             load_runs(table, announced_firsts(batch), progress)
 
-    drain(announce_firsts(records, timed, ["run_start", "id"]), checkpoint, take)
+    drain(announce_firsts(records, timed, ["run_start", "id"]), checkpoint, computed_once(table.spark, take))
 
 
-def sync_listing_pages(pages: DataFrame, warehouse: str, checkpoint: str) -> None:
-    """Hold listing pages back until a page of a later run shows that theirs is over, then judge and apply that run.
+class ListingStream:
+    """Holds listing pages back until their run is over, then has the daily memberships job judge and apply it.
 
     Runs must land in date order, a run's pages in any order. The held pages are a table and not streaming state,
-    since one run is as large as the memberships table. :func:`finish_listings` judges the last run.
+    since one run is as large as the memberships table. ``outcomes`` tells what became of each run, and why.
     """
-    held = _held_pages(pages.sparkSession, warehouse)
-
-    def take(batch: DataFrame, progress: Progress) -> None:
-        if held.has_taken(progress):
-            return
-        landed = held.read().unionByName(batch)
-        days = distinct_dates(landed, "run_date")
-        if len(days) < 2:
-            held.append(batch, progress)
-            return
-        _judge_runs(landed.where(F.col("run_date") < days[-1]), warehouse)
-        held.replace(landed.where(F.col("run_date") == days[-1]), progress)
-
-    drain(pages, checkpoint, take)
-
-
-def finish_listings(spark: SparkSession, warehouse: str) -> None:
-    """Declare that no more pages of the held run will land, and judge it."""
-    held = _held_pages(spark, warehouse)
-    _judge_runs(held.read(), warehouse)
-    held.clear()
-
-
-def listing_outcomes(spark: SparkSession, warehouse: str) -> Table:
-    """What became of each run that the stream has judged, with the reason for every refusal."""
-    return Table(spark, f"{warehouse}/org_memberships_outcomes", OUTCOMES, key="run_date")
 
-
-def _held_pages(spark: SparkSession, warehouse: str) -> Table:
-    return Table(spark, f"{warehouse}/org_memberships_held_pages", PAGES, key="page_no")
-
-
-def _judge_runs(pages: DataFrame, warehouse: str) -> None:
-    spark = pages.sparkSession
-    report = listing_outcomes(spark, warehouse)
-    outcomes = sync_warehouse(spark, lambda feed: pages, warehouse, [MembershipsJob], keep_going=False)
-    if outcomes and not report.has_taken(progress := {"run_date": outcomes[-1].run_date.isoformat()}):
-        report.append(small_frame(spark, map(asdict, outcomes), OUTCOMES).coalesce(1), progress)
-
-
-def stream_sync_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the change-feed pages as a stream into the organizations table, and return the table."""
-    table = trial_table(spark, data_dir, "organizations")
-    rejects = Table(spark, f"{table.path}_rejects", REJECTS)
-    for (pages,) in replay([read_input(spark, data_dir, "org_pages")], ["page_no"]):
-        merge_organization_pages(pages, table, rejects, f"{table.path}_checkpoint")
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._held = warehouse.side_table("org_memberships_held_pages", PAGES)
+        self.outcomes = warehouse.side_table("org_memberships_outcomes", OUTCOMES)
+
+    def follow(self, pages: DataFrame) -> None:
+        """Take the pages that have landed, and judge every run that a later one has followed."""
+        drain(pages, self._warehouse.checkpoint("org_memberships"), self._take)
+
+    def finish(self) -> None:
+        """Declare that no more pages of the held run will land, and judge it."""
+        self._judge(self._held.read())
+        self._held.clear()
+
+    def _take(self, batch: DataFrame, progress: Progress) -> None:
+        if not self._held.has_taken(progress):
+            self._held.append(batch, progress)
+        pages = self._held.read()
+        days = distinct_dates(pages, "run_date")
+        if len(days) > 1:
+            self._judge(pages.where(F.col("run_date") < days[-1]))
+            self._held.replace(pages.where(F.col("run_date") == days[-1]))
+
+    def _judge(self, pages: DataFrame) -> None:
+        # A slice that lands after its run was judged could pass for a whole listing and delete all the rest.
+        unjudged = runs_after(pages, self.outcomes.current.progress.get("run_date"))
+        if outcomes := sync_warehouse(self._warehouse, lambda feed: unjudged, [MembershipsJob], keep_going=False):
+            report = outcome_frame(self._warehouse.spark, outcomes).coalesce(1)
+            self.outcomes.append(report, run_progress(outcomes[-1].run_date))
+
+
+def stream_sync_organizations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Stream the change-feed pages into the organizations table, and return the table.
+
+    Skipped pages and records go to the table ``organizations_rejects``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
+    table, rejects = warehouse.table("organizations"), warehouse.side_table("organizations_rejects", REJECTS)
+    pages = read_stream(spark, data_dir, "org_pages", BATCH_BYTES)
+    merge_organization_pages(pages, table, rejects, warehouse.checkpoint("organizations"))
     return table.read()
 
 
-def stream_sync_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the typed change feed as a stream into the attribute table, and return the table."""
-    table = trial_table(spark, data_dir, "org_extra_fields")
-    for (records,) in replay([read_input(spark, data_dir, "org_changes")], ["run_date", "record_no"]):
-        replace_attributes(records, table, f"{table.path}_checkpoint")
+def stream_sync_extra_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Stream the typed change feed into the attribute table, and return the table."""
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
+    table = warehouse.table("org_extra_fields")
+    replace_attributes(read_stream(spark, data_dir, "org_changes"), table, warehouse.checkpoint("org_extra_fields"))
     return table.read()
 
 
-def stream_sync_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the listing pages as a stream into the memberships table, and return the table."""
-    warehouse = trial_warehouse(spark, data_dir, "org_memberships")
-    for (pages,) in replay([read_input(spark, data_dir, "membership_pages")], ["run_date", "page_no"]):
-        sync_listing_pages(pages, warehouse, f"{warehouse}/org_memberships_checkpoint")
-    finish_listings(spark, warehouse)
-    return stored_table(spark, warehouse, "org_memberships").read()
+def stream_sync_memberships(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, still_landing: bool = False
+) -> DataFrame:
+    """Stream the listing pages into the memberships table, never deleting on a partial listing, and return the table.
+
+    If pages are ``still_landing``, the newest run stays held for the next start instead of being judged.
+    """
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
+    listings = ListingStream(warehouse)
+    listings.follow(read_stream(spark, data_dir, "membership_pages"))
+    if not still_landing:
+        listings.finish()
+    return warehouse.read("org_memberships")

@@ -1,9 +1,9 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tablesync.operators import components, skew
+from tablesync.session import session_builder
 from tests.rough_data import rough_tables
 from tests.support import write_data_folder
 
@@ -12,8 +12,9 @@ from tests.support import write_data_folder
 def spark():
     """A session far from UTC, since no result may depend on the session's time zone."""
     session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        session_builder()
+        .master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

@@ -13,11 +13,21 @@ HOT_ID = 7
 TEXTS = [None, "", " ", "a", "A", "a ", "é", "é", "￿", "🌱", "x,y", "line\nbreak", 'say "hi"', "123", "true"]
 FLAGS = [None, True, False]
 LISTS = [[], ["a"], ["a", "b"], ["b", "a"], ["a,b"], ["a", "a"], [""]]
-STAMPS = [None, at(-400), at(15, microseconds=1), at(90), *[at(n, hours=hours) for n in (2, 5, 8, 15) for hours in (0, 7)]]
-STAMP_TEXTS = [None, "2025-03-02T00:00:00Z", "2025-03-02T05:30:00+05:30", "2025-03-05T07:00:00.250Z", "2025-03-07T21:00:00-03:00"]
-ATTRIBUTE_NAMES = ["plan", "region", "Region", "seats", "annual_value", "is_reseller", "renewal_date", "a.b", " c", "año"]
-ATTRIBUTE_VALUES = [None, True, "true", 7, -1, 1.5, 12.0, "", "None", [], ["p", "O'Q", 'r"s'], {"z": 1, "a": [None, False]}]
-STORED_VALUES = ["None", "True", "False", "true", "7", "-1", " 7", "1.5", "1.", "", "2025-02-28", "2025-02-30", "9" * 20, "[]"]
+STAMPS = [None, at(-400), at(15, microseconds=1), at(90)]
+STAMPS += [at(number, hours=hours) for number in (2, 5, 8, 15) for hours in (0, 7)]
+STAMP_TEXTS = [
+    None,
+    "2025-03-02T00:00:00Z",
+    "2025-03-02T05:30:00+05:30",
+    "2025-03-05T07:00:00.250Z",
+    "2025-03-07T21:00:00-03:00",
+]
+ATTRIBUTE_NAMES = ["plan", "region", "Region", "seats", "annual_value", "is_reseller", "renewal_date"]
+ATTRIBUTE_NAMES += ["a.b", " c", "año"]
+ATTRIBUTE_VALUES = [None, True, "true", 7, -1, 1.5, 12.0, "", "None"]
+ATTRIBUTE_VALUES += [[], ["p", "O'Q", 'r"s'], {"z": 1, "a": [None, False]}]
+STORED_VALUES = ["None", "True", "False", "true", "7", "-1", " 7", "1.5", "1.", ""]
+STORED_VALUES += ["2025-02-28", "2025-02-30", "9" * 20, "[]"]
 
 
 def rough_tables(seed):
@@ -26,10 +36,7 @@ def rough_tables(seed):
     runs, snapshots = [2, 3, 4, 8, 9, 16], [2, 5, 8, 9, 15, 16]
     return {
         "organizations": [maker.organization(stored=True) for _ in range(60)],
-        "org_extra_fields": [
-            {"id": maker.key(), "nombre_atributo": maker.choice(ATTRIBUTE_NAMES), "valor_atributo": maker.choice(STORED_VALUES)}
-            for _ in range(300)
-        ],
+        "org_extra_fields": [maker.stored_attribute() for _ in range(300)],
         "org_memberships": [maker.membership() | {"id": key} for key in maker.sample(range(-2, 50), 35)],
         "org_changes": [maker.change(3 * number, runs[number // 70]) for number in maker.shuffled(420)],
         "membership_snapshots": [maker.listing_row(number, snapshots[number // 80]) for number in maker.shuffled(480)],
@@ -53,6 +60,13 @@ class _Maker(random.Random):
         members = {name: self.mostly(7, ATTRIBUTE_VALUES) for name in self.sample(ATTRIBUTE_NAMES, self.randrange(7))}
         return self.mostly(members, [None, [], {}, [{"plan": 1}], '{"plan": 1}', 5])
 
+    def stored_attribute(self):
+        return {
+            "id": self.key(),
+            "nombre_atributo": self.choice(ATTRIBUTE_NAMES),
+            "valor_atributo": self.choice(STORED_VALUES),
+        }
+
     def organization(self, stored=False):
         lists = LISTS if stored else [None, *LISTS]
         domains = [self.choice(["d{}", " D{} "]).format(self.randrange(60)) for _ in range(self.randrange(2))]
@@ -73,12 +87,13 @@ class _Maker(random.Random):
         }
 
     def change(self, record_no, run):
+        odd_texts = [None, "", '{"plan": ', '{ "seats" : 1.50 }']
         return self.organization() | {
             "record_no": record_no,
             "run_date": day(run),
             "fetched_at": at(run, hours=7, microseconds=self.choice([0, 1, 500_000])),
             "updated_at": self.mostly(self.choice(STAMPS), [at(3, minutes=self.randrange(300))]),
-            "organization_fields": self.mostly(json.dumps(self.attributes()), [None, "", '{"plan": ', '{ "seats" : 1.50 }']),
+            "organization_fields": self.mostly(json.dumps(self.attributes()), odd_texts),
         }
 
     def membership(self):
@@ -103,12 +118,14 @@ class _Maker(random.Random):
         record = record | {name: self.mostly(STAMP_TEXTS[1], STAMP_TEXTS) for name in ("created_at", "updated_at")}
         for name in integers:
             number = self.randrange(50)
-            spellings = [f"{number}", f" {number} ", f"+{number}", f"{number}.5", number + 0.9, -0.5, True, "", "x", 1e30, 2**63]
-            record[name] = self.mostly(record[name], spellings)
+            quoted = [f"{number}", f" {number} ", f"+{number}", f"{number}.5"]
+            record[name] = self.mostly(record[name], [*quoted, number + 0.9, -0.5, True, "", "x", 1e30, 2**63])
         mistyped = self.choice([name for name in record if not name.endswith("_at")])
         record[mistyped] = self.mostly(record[mistyped], [5, "true", False, [1], {"a": "b"}])
         record = {name: value for name, value in record.items() if self.random() < 0.95}
-        return record | self.mostly({}, [{"Name": "other"}, {"locale": None}]) if self.random() < 0.97 else self.choice([None, 3, {}, [], "x"])
+        if self.random() < 0.97:
+            return record | self.mostly({}, [{"Name": "other"}, {"locale": None}])
+        return self.choice([None, 3, {}, [], "x"])
 
     def delivered_organization(self):
         return self.delivered(self.organization() | {"organization_fields": self.attributes()}, ["id", "group_id"])
@@ -129,7 +146,9 @@ class _Maker(random.Random):
             return pages
 
         def without_flags(record):
-            return {name: value for name, value in record.items() if "tickets" not in name} if isinstance(record, dict) else record
+            if not isinstance(record, dict):
+                return record
+            return {name: value for name, value in record.items() if "tickets" not in name}
 
         loops_back = json.dumps({"next_page": "page/33000", "end_of_stream": False})
         pages = [

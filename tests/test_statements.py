@@ -29,7 +29,8 @@ def test_on_rough_data_with_a_hot_key(spark, rough_dir, as_if_large, name):
 
 def test_quarantine_lists_the_stated_problems(spark, sample_dir, rough_dir):
     for data_dir in (sample_dir, rough_dir):
-        assert_matches(JOBS["quarantine_org_records"](spark, data_dir).drop("raw_value"), data_dir, "quarantine_problems")
+        problems = JOBS["quarantine_org_records"](spark, data_dir).drop("raw_value")
+        assert_matches(problems, data_dir, "quarantine_problems")
 
 
 @pytest.mark.parametrize("name", JOBS)
