@@ -15,14 +15,15 @@ from tablesync.storage.warehouse import Warehouse
 
 CONTENT = [name for name in ORGANIZATIONS.names if name not in ("id", "created_at", "updated_at", "url")]
 DEFAULT_MOMENT = datetime(2025, 3, 15, tzinfo=UTC)
+# Records with the same id and stamp are one version, and the one delivered last counts.
+_VERSION = ("id", "updated_at", "record_no")
 
 
 def versions(records: DataFrame) -> DataFrame:
     """One row per period in which an organization's content did not change. ``valid_to`` is exclusive."""
     content = F.struct(*CONTENT)
     starts = (
-        _timeline(records, CONTENT)
-        .transform(with_default_arrays)
+        _content_timeline(records)
         .with_previous("before", content)
         .transform(lambda rows: rows.where(~content.eqNullSafe(F.col("before"))))
         .with_periods()
@@ -40,7 +41,7 @@ def column_changes(records: DataFrame) -> DataFrame:
         old, new = as_text(F.col("before")[name], name), as_text(F.col(name), name)
         return F.struct(F.lit(name).alias("column_name"), old.alias("old_value"), new.alias("new_value"))
 
-    pairs = _timeline(records, CONTENT).with_previous("before", F.struct(*CONTENT)).rows().where("before IS NOT NULL")
+    pairs = _content_timeline(records).with_previous("before", F.struct(*CONTENT)).rows().where("before IS NOT NULL")
     cells = pairs.select("id", "updated_at", F.inline(F.array(*map(change, CONTENT))))
     return cells.where("NOT old_value <=> new_value")
 
@@ -59,8 +60,7 @@ def attribute_periods(records: DataFrame) -> DataFrame:
         return exploded.withColumn(VALUE, F.col("pair.new")).drop("attributes", "before", "pair")
 
     periods = (
-        _timeline(records, ["organization_fields"])
-        .transform(with_attributes)
+        Timeline.of(records.select(*_VERSION, "organization_fields"), *_VERSION, parse=with_attributes)
         .with_previous("before", F.col("attributes"))
         .transform(turning_points)
         .with_periods(NAME)
@@ -76,8 +76,8 @@ def state_at(stored: DataFrame, records: DataFrame, moment: datetime) -> DataFra
     return with_default_arrays(greatest_per_key(known, ["id"], ["updated_at", "record_no"]))
 
 
-def _timeline(records: DataFrame, columns: list[str]) -> Timeline:
-    return Timeline.of(records.select("id", "updated_at", "record_no", *columns), "id", "updated_at", "record_no")
+def _content_timeline(records: DataFrame) -> Timeline:
+    return Timeline.of(with_default_arrays(records.select(*_VERSION, *CONTENT)), *_VERSION)
 
 
 def org_version_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

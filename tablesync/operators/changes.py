@@ -106,8 +106,8 @@ def delete_keys(stored: DataFrame, keys: DataFrame, key: str = "id") -> DataFram
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
     """The rows that are left after a set of changes, or after several that a ``turn`` column numbers from 1.
 
-    This is one anti join however many sets there are. For stored changes its right side is a plain scan of keys:
-    Spark broadcasts it if its files are small enough, and otherwise can split a skewed partition of the left side.
+    The plan is the same however many sets there are. For stored changes the anti join's right side is a plain scan
+    of keys: Spark broadcasts it if its files are small enough, and otherwise can split a skewed partition on the left.
     """
     if TURN not in changes.columns:
         changes = changes.withColumn(TURN, F.lit(1))

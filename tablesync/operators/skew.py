@@ -17,29 +17,31 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of a column, if they have about ``HOT_KEY_ROWS`` rows or more.
+    """The most frequent values of a column, null included, if they have about ``HOT_KEY_ROWS`` rows or more.
 
     The list is bounded, and any key that is not on it is small or holds under 1/``MAX_HOT_KEYS`` of the rows. It
     only chooses the route that rows take, so it is estimated from a fraction of one column.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    counts = rows.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=0).groupBy(key).count()
+    counts = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
     hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     return [row[key] for row in hottest.collect()]
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a lookup that is unique in ``on``, salting the hot values of the first key. Inner, left or semi.
+    """Join rows to a lookup with few rows per key, salting the hot values of the first key. Inner, left or semi.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the same key, which a lookup
     usually is. Only the lookup rows of hot keys are replicated. The salt depends on a row's content and partition
     but not on the order of rows, so a retried task repeats it.
     """
-    key = F.col(on[0])
-    is_hot = key.isin(hot_keys(rows, on[0]))
+    hot = hot_keys(rows, on[0])
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    is_hot = F.col(on[0]).isin(hot) | F.isnull(on[0])
     salts = 4 * shuffle_width(rows)
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    salted = rows.withColumn("salt", F.when(is_hot | key.isNull(), salt).otherwise(0))
+    salted = rows.withColumn("salt", F.when(is_hot, salt).otherwise(0))
     replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(replicated, [*on, "salt"], how).drop("salt")
 

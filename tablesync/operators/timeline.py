@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from tablesync.operators.dedupe import greatest_per_key
 from tablesync.operators.skew import hot_keys, shuffle_width
+from tablesync.storage.folders import materialize
 
 SEGMENT = "segment"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -28,18 +31,25 @@ class Timeline:
     hot: DataFrame | None
 
     @classmethod
-    def of(cls, records: DataFrame, key: str, time: str, tie_break: str) -> "Timeline":
-        """Leave out records without key or time, and keep the greatest ``tie_break`` of those that share both."""
-        records = records.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    def of(cls, records: DataFrame, key: str, time: str, tie_break: str, parse: Step = lambda rows: rows) -> "Timeline":
+        """Leave out records without key or time, and keep the greatest ``tie_break`` of those that share both.
+
+        ``parse`` is a row-wise step that runs once, ahead of the shuffle by key. Python belongs there: Spark forgets
+        how rows are partitioned when they pass through it.
+        """
+        records = records.where(F.isnotnull(key) & F.isnotnull(time))
         keys = hot_keys(records, key)
         is_hot = F.col(key).isin(keys)
 
         next_time = F.lead(time).over(Window.partitionBy(key).orderBy(time, tie_break))
-        ordinary = records.where(~is_hot).withColumn("is_last", ~next_time.eqNullSafe(F.col(time)))
-        hot = _segmented(records.where(is_hot), key, time, tie_break) if keys else None
+        ordinary = parse(records.where(~is_hot)).withColumn("is_last", ~next_time.eqNullSafe(F.col(time)))
+        hot = None
+        if keys:
+            versions = parse(greatest_per_key(records.where(is_hot), [key, time], [tie_break]))
+            hot = _segmented(materialize(versions, "hot-timelines"), time)
         return cls(key, time, ordinary.where("is_last").drop("is_last"), hot)
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
+    def transform(self, step: Step) -> "Timeline":
         """Apply a row-wise step that filters rows or adds rows and columns."""
         return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
 
@@ -96,13 +106,9 @@ class Timeline:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(SEGMENT))
 
 
-def _segmented(records: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:
-    """One row per key and time, with a segment number that never falls as time goes on."""
-    micros = F.unix_micros(time).cast("double")
-    buckets = 4 * shuffle_width(records)
-    quantiles = QuantileDiscretizer(
-        numBuckets=buckets, relativeError=0.25 / buckets, inputCol="micros", outputCol=SEGMENT
-    )
-    cutter = quantiles.fit(records.select(key, micros.alias("micros")).distinct())
-    versions = greatest_per_key(records, [key, time], [tie_break])
-    return cutter.transform(versions.withColumn("micros", micros)).drop("micros")
+def _segmented(rows: DataFrame, time: str) -> DataFrame:
+    """Add a segment number that never falls as time goes on. Segments have about equally many rows."""
+    buckets = 4 * shuffle_width(rows)
+    timed = rows.withColumn("micros", F.unix_micros(time).cast("double"))
+    cutter = QuantileDiscretizer(numBuckets=buckets, relativeError=0.25 / buckets, inputCol="micros", outputCol=SEGMENT)
+    return cutter.fit(timed).transform(timed).drop("micros")

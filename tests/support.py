@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +15,22 @@ from tablesync.schemas import INPUT_TABLES
 from tablesync.sources.inputs import small_frame
 
 
+class Killed(BaseException):
+    """Stands for the end of the process, which no job can catch."""
+
+
+@contextmanager
+def settings(spark, changed):
+    """Change settings that the session otherwise leaves at their defaults."""
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+
+
 def day(number):
     """A day of March 2025, or later."""
     return date(2025, 2, 28) + timedelta(days=number)
