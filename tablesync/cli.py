@@ -66,6 +66,13 @@ def _status(arguments: Namespace) -> int:
     return 0
 
 
+def _compact(arguments: Namespace) -> int:
+    table = Warehouse(_spark(), arguments.warehouse).table(arguments.table)
+    if table.current.increments:
+        table.compact()
+    return 0
+
+
 def _export(arguments: Namespace) -> int:
     table = Warehouse(_spark(), arguments.warehouse).table(arguments.table)
     table.read(table.version(arguments.version or table.current.number)).write.parquet(arguments.output)
@@ -126,6 +133,11 @@ def _parser() -> ArgumentParser:
     status.set_defaults(command=_status)
     status.add_argument("--warehouse", metavar="DIR", required=True)
 
+    compact = commands.add_parser("compact", help="rewrite a synced table now, so that reading it is a plain scan")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("table", choices=STORED_TABLES)
+    compact.add_argument("--warehouse", metavar="DIR", required=True)
+
     export = commands.add_parser("export", help="write a version of a synced table as plain Parquet")
     export.set_defaults(command=_export)
     export.add_argument("table", choices=STORED_TABLES)

@@ -25,6 +25,9 @@ OP, TURN = "op", "turn"
 INSERT, UPDATE, DELETE, COPY, UNCHANGED = OPS = ("insert", "update", "delete", "copy", "unchanged")
 REMOVING, ADDING = (UPDATE, DELETE), (INSERT, UPDATE, COPY)
 
+# This many 64-bit keys with their turns make a hash table of under 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def has_op(*ops: str) -> Column:
     """Whether a change is one of the given ops."""
@@ -103,15 +106,23 @@ def delete_keys(stored: DataFrame, keys: DataFrame, key: str = "id") -> DataFram
     return labelled(stored.limit(0).unionByName(doomed, allowMissingColumns=True), DELETE)
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
+def apply_changes(
+    stored: DataFrame, changes: DataFrame, key: str = "id", removals: int | None = None, salt_from: str | None = None
+) -> DataFrame:
     """The rows that are left after a set of changes, or after several that a ``turn`` column numbers from 1.
 
-    The plan is the same however many sets there are. For stored changes the anti join's right side is a plain scan
-    of keys: Spark broadcasts it if its files are small enough, and otherwise can split a skewed partition on the left.
+    The plan is the same however many sets there are. If the number of ``removals`` (updates and deletes) is known and
+    small, their keys are broadcast and no row is shuffled. Otherwise rows meet them in a :func:`lookup_join`.
     """
     if TURN not in changes.columns:
         changes = changes.withColumn(TURN, F.lit(1))
-    added = changes.where(has_op(*ADDING)).select(*stored.columns, TURN)
-    removals = changes.where(has_op(*REMOVING)).select(key, TURN).toDF("removed_key", "removed_in")
-    is_removed = (F.col(key) == F.col("removed_key")) & (F.col(TURN) < F.col("removed_in"))
-    return stored.withColumn(TURN, F.lit(0)).unionByName(added).join(removals, is_removed, "left_anti").drop(TURN)
+    rows = stored.withColumn(TURN, F.lit(0)).union(changes.where(has_op(*ADDING)).select(*stored.columns, TURN))
+    removed = changes.where(has_op(*REMOVING)).select(key, F.col(TURN).alias("removed_in"))
+    is_removed = F.col(TURN) < F.col("removed_in")
+    if removals is not None and removals <= MAX_BROADCAST_KEYS:
+        few = F.broadcast(removed.withColumnRenamed(key, "removed_key"))
+        left = rows.join(few, (F.col(key) == F.col("removed_key")) & is_removed, "left_anti")
+    else:
+        last_removed = removed.groupBy(key).agg(F.max("removed_in").alias("removed_in"))
+        left = lookup_join(rows, last_removed, [key], "left", salt_from).where(~is_removed.eqNullSafe(True))
+    return left.select(*stored.columns)

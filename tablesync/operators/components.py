@@ -2,13 +2,15 @@
 
 In each pass every node joins the neighbour that a hash ranks first, and the edges are redrawn between these
 leaders. The graph shrinks by a constant share per pass whatever its shape, and no node's neighbours are ever
-gathered. The last few edges are not worth further passes and are resolved in one task, once they have been counted.
+gathered. The last few edges are not worth further passes and are resolved in one task once they have been counted,
+as in Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
 """
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.operators.skew import lookup_join
 from tablesync.storage.folders import Scratch
 
 ONE_TASK_EDGES = 50_000
@@ -17,21 +19,19 @@ ONE_TASK_EDGES = 50_000
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """``(node, component)`` for the nodes of ``edges (a, b)`` that have a neighbour other than themselves.
 
-    Nodes are bigints, and a component is named after one of its nodes. The result reads from ``scratch``. Every
-    join is between written tables, a shape in which adaptive execution splits the partition of a hub.
+    Nodes are bigints, and a component is named after one of its nodes. The result reads from ``scratch``.
     """
     levels = []
     edges, remaining = _keep_distinct(edges, scratch)
     while remaining > ONE_TASK_EDGES:
         leaders = scratch.keep(_elect_leaders(edges, seed=len(levels)))
         levels.append(leaders)
-        for end in ("a", "b"):
-            edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-        edges, remaining = _keep_distinct(edges, scratch)
+        half_redrawn = scratch.keep(_move_end(edges, "a", leaders))
+        edges, remaining = _keep_distinct(_move_end(half_redrawn, "b", leaders), scratch)
 
     components = scratch.keep(_union_find(edges))
     for leaders in reversed(levels):
-        placed = leaders.join(components.toDF("leader", "component"), "leader", "left")
+        placed = lookup_join(leaders, components.toDF("leader", "component"), ["leader"], "left")
         components = scratch.keep(placed.select("node", F.coalesce("component", "leader").alias("component")))
     return components
 
@@ -47,6 +47,10 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("leader"))
 
 
+def _move_end(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
+    return lookup_join(edges, leaders.toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
+
+
 def _union_find(edges: DataFrame) -> DataFrame:
     def resolve(batches):
         parents = {}

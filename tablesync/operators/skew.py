@@ -28,19 +28,25 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in hottest.collect()]
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a lookup with few rows per key, salting the hot values of the first key. Inner, left or semi.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salt_from: str | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join to a lookup with few rows per key that salts hot values of the first key.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the same key, which a lookup
-    usually is. Only the lookup rows of hot keys are replicated. The salt depends on a row's content and partition
-    but not on the order of rows, so a retried task repeats it.
+    usually is, and it overlooks copies of one row because they compress so well. Only the lookup rows of hot keys
+    are replicated.
+
+    The salt comes from a row's content and partition, not from the order of rows, so a retried task repeats it. If
+    a column tells copies apart, name it as ``salt_from``: later filters and projections then still reach the scan.
     """
     hot = hot_keys(rows, on[0])
     if not hot:
         return rows.join(lookup, list(on), how)
     is_hot = F.col(on[0]).isin(hot) | F.isnull(on[0])
     salts = 4 * shuffle_width(rows)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    identity = [salt_from] if salt_from else [F.spark_partition_id(), *rows.columns]
+    salt = F.pmod(F.hash(*identity), F.lit(salts))
     salted = rows.withColumn("salt", F.when(is_hot, salt).otherwise(0))
     replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(replicated, [*on, "salt"], how).drop("salt")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.json_values import or_empty
 from tablesync.operators.changes import DELETE, INSERT, UNCHANGED, UPDATE, rows_per_key, upsert, upsert_newer
 from tablesync.operators.dedupe import greatest_per_key
-from tablesync.operators.skew import repeat_rows
+from tablesync.operators.skew import lookup_join, repeat_rows
 from tablesync.schemas import INT, ORGANIZATIONS, TIMESTAMP, schema_of, types_of
 from tablesync.sources.inputs import read_input
 from tablesync.storage.folders import Scratch
@@ -106,7 +106,7 @@ def repair_keys(table: Table, quarantine: Table) -> DataFrame:
     progress = {"repaired_version": version}
     with Scratch(table.spark) as scratch:
         repeated = scratch.keep(rows_per_key(stored).where("stored_rows > 1").select("id"))
-        suspects = stored.join(repeated, "id", "left_semi").unionByName(stored.where("id IS NULL"))
+        suspects = lookup_join(stored, repeated, ["id"], "left_semi").unionByName(stored.where("id IS NULL"))
         variants, needs_repair = scratch.keep_and_count(suspects.groupBy(*stored.columns).count())
         kept = greatest_per_key(variants.where("id IS NOT NULL").drop("count"), ["id"], ["updated_at"])
 
@@ -115,7 +115,8 @@ def repair_keys(table: Table, quarantine: Table) -> DataFrame:
             surplus = balance.groupBy(*stored.columns).agg(F.sum("count").alias("surplus"))
             quarantine.append(repeat_rows(surplus, F.col("surplus")).withColumn("version", F.lit(version)), progress)
         if needs_repair:
-            table.replace(stored.where("id IS NOT NULL").join(repeated, "id", "left_anti").unionByName(kept))
+            sound = lookup_join(stored.where("id IS NOT NULL"), repeated, ["id"], "left_anti")
+            table.replace(sound.unionByName(kept))
     return quarantine.read().where(F.col("version") == version).drop("version")
 
 

@@ -37,17 +37,20 @@ MAX_INCREMENTS = 32
 # A longer backlog is written in portions, which bounds the tallies and the open files of one job.
 MAX_DAYS_PER_WRITE = 31
 
+# Working columns, named so that they cannot clash with those of a table.
+_PLACE, _TALLY = "place in file", "row tally"
+
 Progress = Mapping[str, int | str]
 
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of a table. Increments take effect in the order of their ``turn``, and may remove earlier rows."""
+    """A folder of a table. Increments take effect in the order of their ``turn`` and count their ``removals``."""
 
     folder: str
     size: int
     turn: int = 0
-    removes: bool = False
+    removals: int = 0
 
 
 @dataclass(frozen=True)
@@ -110,9 +113,12 @@ class Table:
         if not version.increments:
             return base
         changes = self._scan_changes(version.increments)
-        if any(part.removes for part in version.increments):
-            return apply_changes(base, changes, self.key)
-        return base.unionByName(changes.drop(OP, TURN))
+        removals = sum(part.removals for part in version.increments)
+        if not removals:
+            return base.unionByName(changes.drop(OP, TURN))
+        place_in_file = F.col("_metadata.row_index")
+        base = base.withColumn(_PLACE, place_in_file if version.base else F.lit(0))
+        return apply_changes(base, changes.withColumn(_PLACE, place_in_file), self.key, removals, _PLACE).drop(_PLACE)
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows of an increment, whatever their op."""
@@ -175,28 +181,28 @@ class Table:
     def compact_if_due(self) -> None:
         """Keep reading cheap. The base is rewritten only when the changes to it have grown to rival it."""
         base, increments = self.current.base, self.current.increments
-        if sum(part.size for part in increments if part.removes) > REWRITE_SHARE * sum(part.size for part in base):
+        if sum(part.size for part in increments if part.removals) > REWRITE_SHARE * sum(part.size for part in base):
             self.compact()
         elif len(increments) > MAX_INCREMENTS:
             by_size = sorted(increments, key=lambda part: part.size, reverse=True)
             large, small = by_size[: MAX_INCREMENTS // 2], by_size[MAX_INCREMENTS // 2 :]
             name = self._write(self._scan_changes(small))
-            turn, removes = max(part.turn for part in small), any(part.removes for part in small)
-            self._publish(base, [*large, Part(name, self._folder.size(name), turn, removes)], {"combined": len(small)})
+            turn, removals = max(part.turn for part in small), sum(part.removals for part in small)
+            self._publish(base, [*large, Part(name, self._folder.size(name), turn, removals)], {"combined": len(small)})
 
     def _draft(self, changes: DataFrame, set_no: Column, sets: int, tallies: Mapping[str, Column]) -> list[Draft]:
         """Write sets of changes, numbered from 1. The write itself sums the tallies, also over unchanged rows."""
         self._check_schema(changes)
         turns = [self._last_turn() + number for number in range(1, sets + 1)]
-        measures = {"stored": ~has_op(UNCHANGED), "removing": has_op(*REMOVING), **tallies}
+        measures = {"stored": ~has_op(UNCHANGED), "removals": has_op(*REMOVING), **tallies}
         tally = F.struct(*[measure.cast("bigint").alias(name) for name, measure in measures.items()])
         sums = [
-            F.expr(f"sum(if({TURN} = {turn}, `row tally`.{name}, 0)) AS {name}_{turn}")
+            F.expr(f"sum(if({TURN} = {turn}, `{_TALLY}`.{name}, 0)) AS {name}_{turn}")
             for turn, name in product(turns, measures)
         ]
 
         observation = Observation()
-        numbered = changes.withColumns({TURN: set_no + self._last_turn(), "row tally": tally})
+        numbered = changes.withColumns({TURN: set_no + self._last_turn(), _TALLY: tally})
         stored = numbered.observe(observation, *sums).where(~has_op(UNCHANGED))
         name = self._write(stored.select(*self.schema.names, OP, TURN), by_turn=sets > 1)
         observed = observation.get
@@ -205,8 +211,8 @@ class Table:
         for turn in turns:
             counts = {measure: observed[f"{measure}_{turn}"] or 0 for measure in measures}
             folder = f"{name}/set={turn}" if sets > 1 else name
-            rows, removes = counts.pop("stored"), counts.pop("removing") > 0
-            drafts.append(Draft(Part(folder, self._folder.size(folder), turn, removes) if rows else None, counts))
+            rows, removals = counts.pop("stored"), counts.pop("removals")
+            drafts.append(Draft(Part(folder, self._folder.size(folder), turn, removals) if rows else None, counts))
         if not any(draft.part for draft in drafts):
             self._folder.discard(name)
         return drafts

@@ -28,6 +28,7 @@ def test_a_run_that_is_refetched_is_applied_by_the_next_sync(spark, tmp_path, ca
     write_landing(frame(spark, "membership_pages", [second_page]), LISTING_FEED, landing)
     assert main([*sync, "--only", "organizations", "memberships"]) == 0
     assert printed(capsys, "job", "status") == [("organizations", "skipped"), ("memberships", "applied")]
+    assert main(["compact", "organizations", *warehouse]) == 0
     assert main(["status", *warehouse]) == 0
     assert printed(capsys, "table_name", "row_count", "last_run_date") == [
         ("organizations", 1, "2025-03-01"),

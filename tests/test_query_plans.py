@@ -31,7 +31,7 @@ def operators(plan, name):
 
 def columns_read(plan, table):
     scans = [scan for scan in operators(plan, "Scan") if f"/{table}.parquet" in scan]
-    return {name for scan in scans for name in re.findall(r"(\w+):", scan.split("ReadSchema: ")[1])}
+    return {name for scan in scans for name in re.findall(r"\b([a-z]\w*):", scan.split("ReadSchema: ")[1])}
 
 
 def test_the_lookback_reaches_the_scan(spark, sample_dir, plan_of):
@@ -65,6 +65,15 @@ def test_small_increments_add_neither_joins_nor_a_shuffle_to_a_read(spark, large
         assert not operators(plan, "Exchange")
 
 
+def test_salting_a_read_keeps_it_pruned_and_filtered(spark, rough_dir, as_if_large, plan_of, monkeypatch):
+    monkeypatch.setattr("tablesync.storage.table.REWRITE_SHARE", 1e9)
+    table = Warehouse(spark, seed_dir=rough_dir).table("organizations")
+    table.apply(labelled(frame(spark, "organizations", [{"id": key} for key in range(5)]), "update"))
+    plan = plan_of(table.read().where(F.col("group_id") == 2).select("id"))
+    assert "salt#" in plan
+    assert (columns_read(plan, "organizations"), plan.count("EqualTo(group_id,2)")) == ({"id", "group_id"}, 2)
+
+
 @pytest.mark.parametrize("name", ["check_feed_completeness", "list_pages_to_refetch", "lookback_coverage_gaps"])
 def test_checks_of_the_landing_shuffle_no_body(spark, sample_dir, plan_of, name):
     shuffles = operators(plan_of(JOBS[name](spark, sample_dir)), "Exchange")

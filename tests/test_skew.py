@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tablesync.operators.changes import MAX_BROADCAST_KEYS, apply_changes, labelled
 from tablesync.operators.skew import hot_keys, lookup_join, repeat_rows
 from tablesync.operators.timeline import Timeline
 from tests.support import settings, values
@@ -38,6 +39,13 @@ def test_a_salted_join_equals_a_plain_one_and_is_even(spark, lopsided, how):
     assert largest_share(salted) < 0.25 < 1 / 3 < largest_share(plain)
 
 
+def test_copies_of_a_stored_key_are_spread_when_the_changes_cannot_be_broadcast(spark, lopsided):
+    deletes = labelled(spark.range(100).toDF("key"), "delete")
+    left = apply_changes(lopsided.select("key"), deletes, "key", removals=MAX_BROADCAST_KEYS + 1)
+    assert values(left) == values(lopsided.select("key").join(deletes, "key", "left_anti"))
+    assert largest_share(left) < 0.25
+
+
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     copies = repeat_rows(spark.range(3), F.when(F.col("id") == 2, 1_000_001).otherwise(F.col("id")))
     assert values(copies.groupBy("id").count()) == [(1, 1), (2, 1_000_001)]

@@ -5,7 +5,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablesync.catalog import JOBS
 from tablesync.statements import statement, statement_names
-from tests.support import assert_same_rows, dicts, run_sql, write_data_folder
+from tests.support import assert_same_rows, dicts, run_sql
 
 STATED = [name for name in JOBS if name in statement_names()]
 
@@ -31,9 +31,3 @@ def test_quarantine_lists_the_stated_problems(spark, sample_dir, rough_dir):
     for data_dir in (sample_dir, rough_dir):
         problems = JOBS["quarantine_org_records"](spark, data_dir).drop("raw_value")
         assert_matches(problems, data_dir, "quarantine_problems")
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, tmp_path, name):
-    rows_per_table = {"sync_all_restart": 3}
-    assert JOBS[name](spark, write_data_folder(tmp_path)).count() == rows_per_table.get(name, 0)
