@@ -31,8 +31,15 @@ _EVERYONE = 0
 def suggest_groups(organizations: DataFrame, extra_fields: DataFrame, scratch: Scratch) -> DataFrame:
     """Per id its current ``group_id``, the ``suggested_group_id`` and the model's ``confidence`` in it."""
     examples = scratch.keep(_examples(organizations.where("id IS NOT NULL"), extra_fields))
-    evidence = lookup_join(examples, _weights(examples), ["feature", "fold"], "left")
-    totals = evidence.groupBy("id", "group_id", "candidate").agg(F.sum("weight").alias("total"))
+    # A feature's weights travel as one row, and are taken apart only after the last shuffle.
+    votes = F.collect_list(F.struct("candidate", "weight")).alias("votes")
+    totals = (
+        lookup_join(examples, _weights(examples).groupBy("feature", "fold").agg(votes), ["feature", "fold"], "left")
+        .repartition("id")
+        .select("id", "group_id", F.inline_outer("votes"))
+        .groupBy("id", "group_id", "candidate")
+        .agg(F.sum("weight").alias("total"))
+    )
     odds = F.exp((F.col("total") - F.max("total").over(Window.partitionBy("id"))) * UNIT)
     return (
         totals.withColumn("odds", (odds / UNIT).cast("bigint"))

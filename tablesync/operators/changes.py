@@ -47,14 +47,24 @@ def rows_per_key(stored: DataFrame, key: str = "id") -> DataFrame:
 def upsert(stored: DataFrame, source: DataFrame, key: str = "id", step: str | None = None) -> DataFrame:
     """Changes by which each source row overwrites every stored row of its key, or is inserted once.
 
-    The source has one row per non-null key, or per key and ``step`` if it holds batches to be applied in turn.
+    The source must have one row per key, or per key and ``step`` if it holds batches to be applied in turn. A null
+    or repeated key makes the job that computes the changes fail.
     """
-    is_new = F.isnull("stored_rows")
-    if step:
-        is_new &= F.col(step) == F.min(step).over(Window.partitionBy(key))
+    batch = F.col(step or key)
+    batch_before = F.col("batch_before")
+    ambiguity = F.format_string(f"the source of a merge has a null or repeated {key}: %s", key)
+    op = (
+        F.when(F.isnull(key) | (batch_before == batch), F.raise_error(ambiguity))
+        .when(batch_before.isNull() & F.isnull("stored_rows"), INSERT)
+        .otherwise(UPDATE)
+    )
     counts = rows_per_key(stored, key)
-    once = source.join(counts, key, "left").withColumn(OP, F.when(is_new, INSERT).otherwise(UPDATE))
-    return once.drop("stored_rows").unionByName(further_copies(source, counts, key))
+    once = (
+        source.withColumn("batch_before", F.lag(batch).over(Window.partitionBy(key).orderBy(batch)))
+        .join(counts, key, "left")
+        .select(*source.columns, op.alias(OP))
+    )
+    return once.unionByName(further_copies(source, counts, key))
 
 
 def further_copies(source: DataFrame, counts: DataFrame, key: str = "id") -> DataFrame:
@@ -116,8 +126,7 @@ def apply_changes(
     """
     if TURN not in changes.columns:
         changes = changes.withColumn(TURN, F.lit(1))
-    rows = stored.withColumn(TURN, F.lit(0)).union(changes.where(has_op(*ADDING)).select(*stored.columns, TURN))
-    removed = changes.where(has_op(*REMOVING)).select(key, F.col(TURN).alias("removed_in"))
+    rows, removed = _additions_and_removals(stored, changes, key)
     is_removed = F.col(TURN) < F.col("removed_in")
     if removals is not None and removals <= MAX_BROADCAST_KEYS:
         few = F.broadcast(removed.withColumnRenamed(key, "removed_key"))
@@ -126,3 +135,18 @@ def apply_changes(
         last_removed = removed.groupBy(key).agg(F.max("removed_in").alias("removed_in"))
         left = lookup_join(rows, last_removed, [key], "left", salt_from).where(~is_removed.eqNullSafe(True))
     return left.select(*stored.columns)
+
+
+def lifetimes(stored: DataFrame, changes: DataFrame, key: str = "id", salt_from: str | None = None) -> DataFrame:
+    """Every row, with the ``turn`` that added it (0 if stored) and the one that it was ``removed_in``, if any."""
+    rows, removed = _additions_and_removals(stored, changes, key)
+    turns = removed.groupBy(key).agg(F.collect_set("removed_in").alias("removing_turns"))
+    first_later = F.array_min(F.filter("removing_turns", lambda turn: turn > F.col(TURN)))
+    return lookup_join(rows, turns, [key], "left", salt_from).select(*rows.columns, first_later.alias("removed_in"))
+
+
+def _additions_and_removals(stored: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    rows = stored.withColumn(TURN, F.lit(0)).union(changes.where(has_op(*ADDING)).select(*stored.columns, TURN))
+    # Catalyst infers "turn > 0" for the stored rows only. Stating it lets both sides of the union share a broadcast.
+    removed = changes.where(has_op(*REMOVING) & (F.col(TURN) > 0))
+    return rows, removed.select(key, F.col(TURN).alias("removed_in"))

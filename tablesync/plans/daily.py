@@ -52,7 +52,8 @@ class OrganizationsJob(DailyJob):
 class ExtraFieldsJob(DailyJob):
     """Per run and id the attributes of the first record, if it has any, replace all stored rows of that id.
 
-    Timestamps do not matter here. Records without an id are set aside by the organizations job, which reads them too.
+    An empty or absent table is thereby loaded in full. Timestamps do not matter here. Records without an id are set
+    aside by the organizations job, which reads them too.
     """
 
     name = "extra_fields"
@@ -104,7 +105,8 @@ class MembershipsJob(DailyJob):
     def changes(self, records: DataFrame, days: Sequence[date]) -> DataFrame:
         series = SnapshotSeries(days, "run_date")
         stamps = self.table.read().select("id", "updated_at")
-        return series.changes(series.rows(records.select(*PLACE, *self.columns), _FEED_ORDER, start=stamps))
+        rows = series.rows(records.select(*PLACE, *self.columns), _FEED_ORDER, start=stamps)
+        return series.changes(rows).where(~has_op(UNCHANGED))
 
     def tallies(self) -> dict[str, Column]:
         growth = F.when(has_op(INSERT), 1).when(has_op(DELETE), -1)

@@ -6,7 +6,6 @@ What a listing lacks is deleted, so a listing without any usable id is refused:
 import logging
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from tablesync.operators.changes import DELETE, INSERT, OP, UNCHANGED, UPDATE, h
 from tablesync.operators.dedupe import greatest_per_key
 from tablesync.operators.skew import lookup_join
 from tablesync.plans.organizations import current_names
-from tablesync.schemas import BIGINT, BOOLEAN, DATE, MEMBERSHIPS, schema_of
+from tablesync.schemas import BIGINT, BOOLEAN, DATE, INT, MEMBERSHIPS, schema_of
 from tablesync.sources.inputs import newest_date, read_input, small_frame
 from tablesync.storage.folders import materialize
 from tablesync.storage.table import MAX_DAYS_PER_WRITE, Draft, Table, Version
@@ -152,20 +151,17 @@ def replay_listings(table: Table, listings: DataFrame) -> list[ReplayedListing]:
 
 def describe_versions(table: Table, replayed: list[ReplayedListing]) -> DataFrame:
     """Per replayed listing its counts, and the rows and default rows of its version as read back from storage."""
-    runs = small_frame(
-        table.spark,
-        [{"snapshot_date": run.snapshot_date, **run.counts, "published": run.published} for run in replayed],
-        schema_of(snapshot_date=DATE, **dict.fromkeys(_COUNTED_OPS, BIGINT), published=BOOLEAN),
+    reports = [
+        {"snapshot_date": run.snapshot_date, **run.counts, "published": run.published, "version": run.version.number}
+        for run in replayed
+    ]
+    schema = schema_of(snapshot_date=DATE, **dict.fromkeys(_COUNTED_OPS, BIGINT), published=BOOLEAN, version=INT)
+    sizes = (
+        table.read_versions([run.version for run in replayed] or [table.current])
+        .groupBy("version")
+        .agg(F.count("*").alias("row_count"), F.count_if("is_default").alias("default_rows"))
     )
-    stored = reduce(
-        DataFrame.union,
-        [table.read(run.version).select(F.lit(run.snapshot_date), "is_default") for run in replayed],
-        small_frame(table.spark, [], schema_of(snapshot_date=DATE, is_default=BOOLEAN)),
-    )
-    sizes = stored.groupBy("snapshot_date").agg(
-        F.count("*").alias("row_count"), F.count_if("is_default").alias("default_rows")
-    )
-    return runs.join(sizes, "snapshot_date", "left").fillna(0)
+    return small_frame(table.spark, reports, schema).join(sizes, "version", "left").drop("version").fillna(0)
 
 
 def _is_refused(table: Table, listing: DataFrame) -> bool:

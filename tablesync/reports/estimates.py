@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.instants import seconds_between
+from tablesync.operators.skew import shuffle_width
 from tablesync.sources.inputs import read_input
 from tablesync.storage.folders import materialize
 
@@ -43,7 +44,8 @@ def dominant_values(rows: DataFrame, column: str, share: float = HOT_SHARE) -> D
     the candidates, and everything else as one group.
     """
     values = rows.select(F.col(column).alias("value")).where("value IS NOT NULL")
-    (candidates,) = values.stat.freqItems(["value"], share / 2).first()
+    # One task merges the sketches of all partitions, so their number must not grow with the input.
+    (candidates,) = values.coalesce(shuffle_width(rows)).stat.freqItems(["value"], share / 2).first()
     candidate = F.when(F.col("value").isin(candidates), F.col("value"))
     counts = values.groupBy(candidate.alias("value")).agg(F.count("*").alias("records"))
     totalled = counts.withColumn("total_records", F.sum("records").over(Window.partitionBy()))

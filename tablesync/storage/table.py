@@ -22,7 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.functions.instants import day_number
-from tablesync.operators.changes import INSERT, OP, OPS, REMOVING, TURN, UNCHANGED, apply_changes, has_op, labelled
+from tablesync.operators.changes import (
+    INSERT,
+    OP,
+    OPS,
+    REMOVING,
+    TURN,
+    UNCHANGED,
+    apply_changes,
+    has_op,
+    labelled,
+    lifetimes,
+)
 from tablesync.schemas import INT, STRING, schema_of, types_of
 from tablesync.sources.inputs import small_frame
 from tablesync.storage.folders import Folder
@@ -37,8 +48,8 @@ MAX_INCREMENTS = 32
 # A longer backlog is written in portions, which bounds the tallies and the open files of one job.
 MAX_DAYS_PER_WRITE = 31
 
-# Working columns, named so that they cannot clash with those of a table.
-_PLACE, _TALLY = "place in file", "row tally"
+# Working columns have spaces in their names, so that they cannot clash with those of a table.
+_PLACE = "place in file"
 
 Progress = Mapping[str, int | str]
 
@@ -71,6 +82,14 @@ class Version:
     progress: dict[str, int | str] = field(default_factory=dict)
     report: dict[str, object] = field(default_factory=dict)
 
+    @property
+    def last_turn(self) -> int:
+        return max((part.turn for part in self.increments), default=0)
+
+    def extends(self, earlier: "Version") -> bool:
+        """Whether this version only adds increments to an earlier one."""
+        return (self.base, self.increments[: len(earlier.increments)]) == (earlier.base, earlier.increments)
+
 
 class Table:
     """A handle on a table, at the version that was newest when it was opened or that it has committed since.
@@ -109,16 +128,26 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the current or of an earlier version. A table that does not exist yet is empty."""
         version = version or self.current
+        if removals := sum(part.removals for part in version.increments):
+            return apply_changes(*self._scan_for_join(version), self.key, removals, _PLACE).drop(_PLACE)
         base = self._scan(version.base, self.schema)
-        if not version.increments:
-            return base
-        changes = self._scan_changes(version.increments)
-        removals = sum(part.removals for part in version.increments)
-        if not removals:
-            return base.unionByName(changes.drop(OP, TURN))
-        place_in_file = F.col("_metadata.row_index")
-        base = base.withColumn(_PLACE, place_in_file if version.base else F.lit(0))
-        return apply_changes(base, changes.withColumn(_PLACE, place_in_file), self.key, removals, _PLACE).drop(_PLACE)
+        return base.unionByName(self._scan(version.increments, self.schema)) if version.increments else base
+
+    def read_versions(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows of one or more versions, with their ``version`` number. Files that they share are read once."""
+        newest = max(versions, key=lambda version: version.number)
+        last_turns = {version.number: version.last_turn for version in versions if newest.extends(version)}
+        holders = [
+            F.when((F.col(TURN) <= turn) & (F.isnull("removed_in") | (F.col("removed_in") > turn)), number)
+            for number, turn in last_turns.items()
+        ]
+        rows = (
+            lifetimes(*self._scan_for_join(newest), self.key, _PLACE)
+            .select(*self.schema.names, F.explode(F.array(*holders)).alias("version"))
+            .where("version IS NOT NULL")
+        )
+        others = [version for version in versions if version.number not in last_turns]
+        return rows.union(self.read_versions(others)) if others else rows
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows of an increment, whatever their op."""
@@ -170,7 +199,7 @@ class Table:
 
     def commit(self, draft: Draft, progress: Progress | None = None, **report: object) -> None:
         """Make a draft that changes something visible."""
-        if draft.part.turn <= self._last_turn():
+        if draft.part.turn <= self.current.last_turn:
             raise ValueError(f"{self.path} has moved past the state that this draft was made for")
         self._publish(self.current.base, [*self.current.increments, draft.part], draft.counts | report, progress)
 
@@ -193,16 +222,16 @@ class Table:
     def _draft(self, changes: DataFrame, set_no: Column, sets: int, tallies: Mapping[str, Column]) -> list[Draft]:
         """Write sets of changes, numbered from 1. The write itself sums the tallies, also over unchanged rows."""
         self._check_schema(changes)
-        turns = [self._last_turn() + number for number in range(1, sets + 1)]
+        turns = [self.current.last_turn + number for number in range(1, sets + 1)]
         measures = {"stored": ~has_op(UNCHANGED), "removals": has_op(*REMOVING), **tallies}
-        tally = F.struct(*[measure.cast("bigint").alias(name) for name, measure in measures.items()])
+        shares = {f"share of {name}": measure.cast("bigint") for name, measure in measures.items()}
         sums = [
-            F.expr(f"sum(if({TURN} = {turn}, `{_TALLY}`.{name}, 0)) AS {name}_{turn}")
+            F.expr(f"sum(if({TURN} = {turn}, `share of {name}`, 0)) AS {name}_{turn}")
             for turn, name in product(turns, measures)
         ]
 
         observation = Observation()
-        numbered = changes.withColumns({TURN: set_no + self._last_turn(), _TALLY: tally})
+        numbered = changes.withColumns({TURN: set_no + self.current.last_turn, **shares})
         stored = numbered.observe(observation, *sums).where(~has_op(UNCHANGED))
         name = self._write(stored.select(*self.schema.names, OP, TURN), by_turn=sets > 1)
         observed = observation.get
@@ -233,9 +262,6 @@ class Table:
         if wrong:
             raise TypeError(f"rows do not fit {self.path}: {'; '.join(wrong)}")
 
-    def _last_turn(self) -> int:
-        return max((part.turn for part in self.current.increments), default=0)
-
     def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         if not parts:
             return small_frame(self.spark, [], schema)
@@ -244,6 +270,15 @@ class Table:
     def _scan_changes(self, increments: Sequence[Part]) -> DataFrame:
         return self._scan(increments, schema_of(**types_of(self.schema), op=STRING, turn=INT))
 
+    def _scan_for_join(self, version: Version) -> tuple[DataFrame, DataFrame]:
+        """The base and the changes, with each row's place in its file as the salt that tells copies apart."""
+
+        def placed(rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
+            return rows.withColumn(_PLACE, F.col("_metadata.row_index") if parts else F.lit(0))
+
+        base, changes = self._scan(version.base, self.schema), self._scan_changes(version.increments)
+        return placed(base, version.base), placed(changes, version.increments)
+
     def _load(self, name: str) -> Version:
         record = json.loads(self._folder.read_text(name))
         parts = {kind: [Part(**part) for part in record[kind]] for kind in ("base", "increments")}

@@ -1,6 +1,7 @@
 """Upserts, replacements, deletes and syncs as plain DataFrame operators."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tablesync.operators import snapshots
@@ -27,6 +28,12 @@ def test_upsert_overwrites_every_row_of_a_key_and_inserts_new_keys_once(table):
     assert values(apply_changes(stored, upsert(stored, table([])))) == STORED
 
 
+@pytest.mark.parametrize("keys", [[4, 1, 4], [1, None]])
+def test_upsert_refuses_an_ambiguous_source(table, keys):
+    with pytest.raises(SparkRuntimeException, match=f"null or repeated id: {keys[-1] or 'null'}"):
+        upsert(table(STORED), table([(key,) for key in keys])).select("op").collect()
+
+
 def test_the_guarded_upsert_judges_each_stored_row_alone(table):
     stored = table(STORED)
     source = table([(1, 5, "same stamp"), (2, 7, "new"), (3, None, "unstamped"), (4, None, "new")])

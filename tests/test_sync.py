@@ -77,15 +77,15 @@ def test_a_stopped_sync_resumes_to_the_tables_of_the_brute_force(spark, rough_di
         assert applied_runs(warehouse.table(name)) == [run[0].isoformat() for run in applied if run[1] == job]
 
 
-def test_the_recovery_rehearsal_ends_like_one_uninterrupted_pass(spark, sample_dir, caplog):
-    outcomes, tables = sync_by_hand(sample_dir)
+def test_the_recovery_rehearsal_ends_like_one_uninterrupted_pass(spark, rough_dir, caplog):
+    outcomes, tables = sync_by_hand(rough_dir)
     expected = []
     for job, name in TABLE_OF_JOB.items():
         runs = [run_date for run_date, of_job, status, *_ in outcomes if (of_job, status) == (job, "applied")]
         ids = {row["id"] for row in tables[name]} - {None}
         expected.append((name, len(tables[name]), len(ids), len(runs), max(runs)))
     with caplog.at_level("INFO", "tablesync"):
-        assert values(sync_all_restart(spark, sample_dir)) == sorted(expected)
+        assert values(sync_all_restart(spark, rough_dir)) == sorted(expected)
     assert caplog.text.count("stopping before") == 1
 
 

@@ -1,6 +1,7 @@
 """Tables change all or nothing, keep their versions, and never touch files that they did not make."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -56,7 +57,9 @@ def test_every_version_stays_readable_through_combining_and_rewriting(reopen, ro
     table = reopen()
     assert not table.current.increments
     for number, expected in states.items():
-        assert sorted(values(table.read(table.version(number))), key=str) == sorted(expected, key=str)
+        assert Counter(values(table.read(table.version(number)))) == Counter(expected)
+    together = table.read_versions([table.version(number) for number in states])
+    assert Counter(values(together)) == Counter((*row, number) for number, state in states.items() for row in state)
 
 
 def test_a_small_change_does_not_rewrite_a_large_table(spark, reopen, rows):
