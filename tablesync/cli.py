@@ -26,6 +26,7 @@ _JOB_OPTIONS = {
     "screened_dir": "--screened",
     "today": "--today",
     "moment": "--moment",
+    "batch_bytes": "--batch-bytes",
     "still_landing": "--still-landing",
 }
 
@@ -154,6 +155,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--screened", dest="screened_dir", metavar="DIR", help="where quarantine_org_records writes")
     run.add_argument("--today", type=date.fromisoformat, help="the day from which changed_since_yesterday looks back")
     run.add_argument("--moment", type=_instant, help="the instant of organizations_as_of; UTC unless it has an offset")
+    run.add_argument("--batch-bytes", metavar="N", type=int, help="the input of one batch of a stream")
     run.add_argument("--still-landing", action="store_true", help="let stream_sync_memberships hold the newest run")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)

@@ -63,6 +63,7 @@ def sync_warehouse(
         backlog = {job: _result_or(runs, {}) for job, runs in _prepare(spark, jobs, read_pages, portion).items()}
         for day, job in product(portion, jobs):
             try:
+                # A job that could not list its own days must not take another's: it might pass over a run.
                 waiting[job].result()
                 run = backlog[job].get(day) or _prepare(spark, [job], read_pages, [day])[job].result()[day]
                 outcomes.append(job.publish(run, approve))

@@ -103,32 +103,39 @@ def _accumulate(increments: DataFrame, totals: Table, keys: Sequence[str], check
     drain(increments, checkpoint, take)
 
 
-def stream_dedupe_org_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_dedupe_org_records(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Stream the change feed and return each organization version once, from its first delivery.
 
-    The versions are kept in the table ``first_deliveries``, and records without id or stamp beside it.
+    The versions are kept in the table ``first_deliveries``, and records without id or stamp beside it. Give
+    ``batch_bytes`` only if the feed's files were written in feed order.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     output = warehouse.side_table("first_deliveries", DELIVERIES)
     rejects = warehouse.side_table("first_deliveries_rejects", DELIVERIES)
-    records = read_stream(spark, data_dir, "org_changes")
+    records = read_stream(spark, data_dir, "org_changes", batch_bytes)
     pass_first_deliveries(records, output, rejects, warehouse.checkpoint("first_deliveries"))
     return output.read()
 
 
-def stream_feed_progress(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_feed_progress(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the pages of both feeds and return the status of every run, kept in the table ``run_progress``."""
     warehouse = Warehouse(spark, warehouse_dir)
     status = warehouse.side_table("run_progress", RUN_PROGRESS)
-    pages = {feed: read_stream(spark, data_dir, feed.pages_table, BATCH_BYTES) for feed in FEEDS}
+    pages = {feed: read_stream(spark, data_dir, feed.pages_table, batch_bytes) for feed in FEEDS}
     follow_runs(pages, status, warehouse.checkpoint("run_progress"))
     return status.read()
 
 
-def stream_org_change_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_org_change_counts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the change feed and return its changes per hour of source time, kept in the table ``hourly_changes``."""
     warehouse = Warehouse(spark, warehouse_dir)
     counts = warehouse.side_table("hourly_changes", HOURLY_CHANGES)
-    records = read_stream(spark, data_dir, "org_changes", BATCH_BYTES)
+    records = read_stream(spark, data_dir, "org_changes", batch_bytes)
     count_changes(records, counts, warehouse.checkpoint("hourly_changes"))
     return counts.read()

@@ -118,36 +118,49 @@ class ListingStream:
             self.outcomes.append(report, run_progress(outcomes[-1].run_date))
 
 
-def stream_sync_organizations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_sync_organizations(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the change-feed pages into the organizations table, and return the table.
 
     Skipped pages and records go to the table ``organizations_rejects``.
     """
     warehouse = Warehouse(spark, warehouse_dir, data_dir)
     table, rejects = warehouse.table("organizations"), warehouse.side_table("organizations_rejects", REJECTS)
-    pages = read_stream(spark, data_dir, "org_pages", BATCH_BYTES)
+    pages = read_stream(spark, data_dir, "org_pages", batch_bytes)
     merge_organization_pages(pages, table, rejects, warehouse.checkpoint("organizations"))
     return table.read()
 
 
-def stream_sync_extra_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the typed change feed into the attribute table, and return the table."""
+def stream_sync_extra_fields(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
+    """Stream the typed change feed into the attribute table, and return the table.
+
+    Give ``batch_bytes`` only if the feed's files were written in feed order.
+    """
     warehouse = Warehouse(spark, warehouse_dir, data_dir)
     table = warehouse.table("org_extra_fields")
-    replace_attributes(read_stream(spark, data_dir, "org_changes"), table, warehouse.checkpoint("org_extra_fields"))
+    records = read_stream(spark, data_dir, "org_changes", batch_bytes)
+    replace_attributes(records, table, warehouse.checkpoint("org_extra_fields"))
     return table.read()
 
 
 def stream_sync_memberships(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, still_landing: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    batch_bytes: int | None = None,
+    still_landing: bool = False,
 ) -> DataFrame:
     """Stream the listing pages into the memberships table, never deleting on a partial listing, and return the table.
 
-    If pages are ``still_landing``, the newest run stays held for the next start instead of being judged.
+    If pages are ``still_landing``, the newest run stays held for the next start instead of being judged. Give
+    ``batch_bytes`` only if the files of each run were written before those of the next.
     """
     warehouse = Warehouse(spark, warehouse_dir, data_dir)
     listings = ListingStream(warehouse)
-    listings.follow(read_stream(spark, data_dir, "membership_pages"))
+    listings.follow(read_stream(spark, data_dir, "membership_pages", batch_bytes))
     if not still_landing:
         listings.finish()
     return warehouse.read("org_memberships")

@@ -79,15 +79,15 @@ def test_cuts_and_a_crash_do_not_change_the_result(spark, rough_dir, tmp_path, m
     assert_same_rows(dicts(deliver_and_start(1)), run_sql(rough_dir, statement(name)).to_pylist())
 
 
-def test_a_late_page_cannot_undo_a_later_run_and_rejects_are_kept_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sync, "BATCH_BYTES", 1)
+def test_a_late_page_cannot_undo_a_later_run_and_rejects_are_kept_once(spark, tmp_path):
     later = change_run(2, [{"id": 1, "name": "later"}, {"id": None}, {"id": 2, "updated_at": "soon"}])
     failed = page(5, "busy", status=503)
     land(tmp_path, "org_pages", [*later, failed])
     land(tmp_path, "org_pages", [*later, failed])
     land(tmp_path, "org_pages", change_run(1, [{"id": 1, "name": "earlier", "updated_at": "2030-01-01T00:00:00Z"}]))
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    assert values(sync.stream_sync_organizations(spark, str(tmp_path), warehouse.path), "id", "name") == [(1, "later")]
+    table = sync.stream_sync_organizations(spark, str(tmp_path), warehouse.path, batch_bytes=1)
+    assert values(table, "id", "name") == [(1, "later")]
     assert len(list(Path(warehouse.checkpoint("organizations"), "commits").glob("[0-9]"))) == 3
     assert values(warehouse.side_table("organizations_rejects", REJECTS).read(), "page_no", "record_pos", "reason") == [
         (5, None, "http_error"),

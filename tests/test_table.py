@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +146,7 @@ def test_a_folder_discards_only_what_it_named_itself(spark, tmp_path):
 def test_scratch_data_lies_in_the_shared_folder_until_the_block_ends(spark):
     assert shared_root(spark) == spark.conf.get("spark.checkpoint.dir")
     with Scratch(spark) as scratch:
-        (file,) = scratch.keep(spark.range(3).coalesce(1)).inputFiles()
-        assert Path.from_uri(file).is_relative_to(shared_root(spark))
-    assert not Path.from_uri(file).exists()
+        (uri,) = scratch.keep(spark.range(3).coalesce(1)).inputFiles()
+        file = Path(urlparse(uri).path)
+        assert file.exists() and file.is_relative_to(shared_root(spark))
+    assert not file.exists()
