@@ -1 +1 @@
-"""Column expressions: typing of JSON values, custom attributes and UTC time."""
+"""Column expressions: parsing and typing of JSON, custom attributes and UTC time."""

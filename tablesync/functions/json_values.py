@@ -7,7 +7,6 @@ Fields are parsed as ``variant``, which remembers how a value was written. That
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _GREATEST_BIGINT = 2**63 - 1
 
 # ISO-8601 date and time: the usual spelling, which Spark casts as it is, and all accepted spellings.
@@ -18,11 +17,6 @@ _ANY_INSTANT = (
 )
 
 
-def parse_json(text: Column | str, schema: str) -> Column:
-    """``from_json`` without Spark's extensions to the JSON grammar."""
-    return F.from_json(text, schema, _STRICT_JSON)
-
-
 def is_given(value: Column) -> Column:
     """Whether the field is present and not null."""
     return value.isNotNull() & ~F.is_variant_null(value)

@@ -13,7 +13,14 @@ from tablesync.schemas import MEMBERSHIPS, ORGANIZATIONS, REJECTS
 from tablesync.sources.feeds import CHANGE_FEED, FEEDS, LISTING_FEED, Feed, distinct_pages, is_answered, page_facts
 from tablesync.sources.inputs import newest_date, read_input
 from tablesync.sources.landing import read_landing, write_landing
-from tablesync.sources.records import PLACE, is_unreadable, missing_fields, rejected_pages, typed_records
+from tablesync.sources.records import (
+    PLACE,
+    delivered_records,
+    is_unreadable,
+    missing_fields,
+    rejected_pages,
+    typed_records,
+)
 from tablesync.storage.folders import materialize, work_folder
 from tablesync.storage.table import Table
 from tablesync.storage.warehouse import Warehouse
@@ -57,7 +64,7 @@ def runs_lacking_fields(pages: DataFrame, feed: Feed) -> dict[date, list[str]]:
     """
 
     def lacking(searched: DataFrame) -> dict[date, list[str]]:
-        records = typed_records(searched.where(is_answered()), feed)
+        records = delivered_records(searched.where(is_answered()), feed)
         by_run = records.groupBy("run_date").agg(F.bit_or("fields_sent")).collect()
         return {day: missing_fields(feed, fields_sent) for day, fields_sent in by_run}
 

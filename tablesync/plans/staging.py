@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tablesync.functions.json_values import parse_json, usual_instant
+from tablesync.functions.json_parsing import parse_json
+from tablesync.functions.json_values import usual_instant
 from tablesync.operators.changes import OP, TURN
 from tablesync.operators.skew import spread
 from tablesync.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, STRINGS, TIMESTAMP, schema_of

@@ -1,6 +1,6 @@
 """The two paged feeds of the service, and what a landed page says about its place in a run."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesync.functions.json_values import as_boolean, as_integer, as_lenient_integer, as_text, is_given, parse_json
+from tablesync.functions.json_parsing import (
+    is_whole_object,
+    object_fields,
+    parse_json,
+    parse_member,
+    salvage_fields,
+    struct_of,
+)
+from tablesync.functions.json_values import as_boolean, as_integer, as_lenient_integer, as_text, is_given
 from tablesync.schemas import MEMBERSHIPS, ORGANIZATIONS
 from tablesync.sources.inputs import read_input
 
@@ -70,40 +78,33 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["page_no"])
 
 
-def envelope() -> Column:
-    """The paging fields of ``body``, or null unless the body is exactly one whole JSON object.
-
-    Spark's parser ignores whatever follows the first value, so the body is parsed as the first of two array
-    elements: the second is reached only if the first is whole. Records are skipped, which is cheap.
-    """
-    wrapped = F.concat(F.lit("["), F.col("body"), F.lit(',{"sentinel":true}]'))
-    parsed = parse_json(wrapped, "array<struct<next_page: variant, end_of_stream: variant, sentinel: string>>")
-    # The one-element array gives the parse a name, so that it runs once however often it is looked at.
-    whole = F.filter(F.array(parsed), lambda pair: (F.size(pair) == 2) & F.get(pair, 1)["sentinel"].isNotNull())
-    return F.get(F.get(whole, 0), 0)
-
-
 def is_answered() -> Column:
     """Whether a page has status 200 and a JSON object as its body. Only the records of such pages count."""
-    return F.col("http_status").eqNullSafe(200) & envelope().isNotNull()
+    return F.col("http_status").eqNullSafe(200) & is_whole_object(F.col("body"))
+
 
+def record_texts(feed: Feed) -> Column:
+    """The elements of a page's record array as JSON text; null without an array."""
+    return parse_member("body", feed.records_key, "array<string>")
 
-def record_array(feed: Feed, record_type: str = "string") -> Column:
-    """The elements of a page's record array as ``record_type``, by default as JSON text; null without an array.
 
-    One element that is no object makes Spark give up on the whole array. Such a page is parsed again
-    element by element, which leaves a null in that position.
+def record_array(feed: Feed, record_type: str, parse_one: Callable[[Column], Column] | None = None) -> Column:
+    """The elements of a page's record array as ``record_type``, with a null for each that is no object.
+
+    One odd element makes Spark give up on the whole array. Only such a page is parsed again, element by element.
     """
 
-    def parsed_as(element_type: str) -> Column:
-        return parse_json("body", f"{feed.records_key} array<{element_type}>")[feed.records_key]
+    def element(text: Column) -> Column:
+        parsed = parse_one(text) if parse_one else parse_json(text, record_type)
+        return F.when(F.json_object_keys(text).isNotNull(), parsed)
+
+    at_once = parse_member("body", feed.records_key, f"array<{record_type}>")
+    return F.coalesce(at_once, F.transform(record_texts(feed), element))
 
-    def parse_element(text: Column) -> Column:
-        return F.when(text.startswith("{"), parse_json(text, record_type))
 
-    if record_type == "string":
-        return parsed_as("string")
-    return F.coalesce(parsed_as(record_type), F.transform(parsed_as("string"), parse_element))
+def record_fields(feed: Feed, names: Sequence[str]) -> Column:
+    """:func:`record_array` with the named fields of each record as variants."""
+    return record_array(feed, struct_of(names, "variant"), lambda text: salvage_fields(text, names))
 
 
 def page_facts(pages: DataFrame, feed: Feed) -> DataFrame:
@@ -119,14 +120,14 @@ def page_facts(pages: DataFrame, feed: Feed) -> DataFrame:
     select the few columns they need before dropping copies, so that no body is shuffled.
     """
     paging = F.col("paging")
-    described = pages.withColumn("paging", envelope()).select(
+    described = pages.withColumn("paging", object_fields(F.col("body"), ["next_page", "end_of_stream"])).select(
         "*",
         F.lit(feed.name).alias("feed"),
         paging.isNotNull().alias("readable"),
         (F.col("http_status").eqNullSafe(200) & paging.isNotNull()).alias("answered"),
         as_text(paging["next_page"]).alias("next_page"),
         as_boolean(paging["end_of_stream"]).alias("end_of_stream"),
-        F.when(paging.isNotNull(), F.coalesce(F.array_size(record_array(feed)), F.lit(0))).alias("record_count"),
+        F.when(paging.isNotNull(), F.coalesce(F.array_size(record_texts(feed)), F.lit(0))).alias("record_count"),
     )
     if feed.ends_by_flag:
         ends = F.col("end_of_stream").eqNullSafe(True)

@@ -4,14 +4,14 @@ The readers are projections without a shuffle and work on batches and streams al
 :func:`~tablesync.sources.feeds.is_answered`, and a page that landed twice gives its records twice.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync import schemas
 from tablesync.functions import json_values
-from tablesync.sources.feeds import Feed, record_array
+from tablesync.sources.feeds import Feed, record_array, record_fields
 
 PLACE = ("run_date", "page_no", "record_pos")
 
@@ -23,23 +23,35 @@ _RULES = {
 }
 
 
-def typed_records(pages: DataFrame, feed: Feed, columns: Collection[str] | None = None) -> DataFrame:
-    """One row per record, conformed to the feed's schema or to some ``columns`` of it. Other fields are not parsed.
+def delivered_records(pages: DataFrame, feed: Feed, columns: Collection[str] | None = None) -> DataFrame:
+    """One row per record, with its place in the landing. Only the fields of the feed's ``columns`` are parsed.
+
+    ``record`` holds them as they were delivered, and ``fields_sent`` has a bit for each column of the schema whose
+    field is present, even as null. The feed's attribute object, if it is among the columns, is a column of JSON text.
+    """
+    names = _schema_columns(feed, columns)
+    fields = record_fields(feed, [feed.field_of(name) for name in names])
+    if columns and feed.attributes_field in columns:
+        records = _explode_with_attributes(pages, feed, fields)
+    else:
+        records = _explode(pages, fields)
+    bits = [f"if(record.`{feed.field_of(name)}` IS NULL, 0, {1 << feed.schema.names.index(name)})" for name in names]
+    return records.withColumn("fields_sent", F.expr(" | ".join(bits)))
 
-    An absent or mistyped field is null. If the feed's attribute object is among the columns, it stays JSON text.
-    Each row also has its place in the landing and these columns:
 
-    ``record``         the parsed fields as they were delivered
-    ``fields_sent``    a bit for each column of the schema whose field is present, even as null
-    ``bad_timestamp``  some timestamp is neither null nor ISO-8601
+def typed_records(pages: DataFrame, feed: Feed, columns: Collection[str] | None = None) -> DataFrame:
+    """:func:`delivered_records` conformed to the feed's schema. An absent or mistyped field gives null.
+
+    ``bad_timestamp`` tells whether some timestamp of the record is neither null nor ISO-8601.
     """
-    wanted = feed.schema.names if columns is None else columns
-    typed = [name for name in feed.schema.names if name in wanted]
-    members = ", ".join(f"`{feed.field_of(name)}`: variant" for name in typed)
-    delivered = record_array(feed, f"struct<{members}>")
-    if feed.attributes_field in wanted:
-        return _conform(_explode_with_attributes(pages, feed, delivered), feed, typed)
-    return _conform(_explode(pages, delivered), feed, typed)
+    rules = _RULES | {schemas.BIGINT: feed.read_integer}
+    typed, bad_timestamp = {}, F.lit(False)
+    for name in _schema_columns(feed, columns):
+        data_type = feed.schema[name].dataType
+        typed[name] = rules[data_type](_delivered(feed, name))
+        if data_type == schemas.TIMESTAMP:
+            bad_timestamp |= is_unreadable(feed, name)
+    return delivered_records(pages, feed, columns).withColumns(typed).withColumn("bad_timestamp", bad_timestamp)
 
 
 def untyped_records(pages: DataFrame, feed: Feed) -> DataFrame:
@@ -75,7 +87,7 @@ def _explode_with_attributes(pages: DataFrame, feed: Feed, delivered: Column) ->
     """
     name = feed.attributes_field
     has_escaped_quote = F.col("body").contains('\\"') | F.col("body").contains("\\u0022")
-    as_variant = F.coalesce(F.when(has_escaped_quote, record_array(feed, f"struct<{name}: variant>")), F.array())
+    as_variant = F.coalesce(F.when(has_escaped_quote, record_fields(feed, [name])), F.array())
     as_text = record_array(feed, f"struct<{name}: string>")
     views = _explode(pages, F.arrays_zip(delivered.alias("fields"), as_text.alias("text"), as_variant.alias("variant")))
     is_string = F.schema_of_variant(f"record.variant.{name}").eqNullSafe("STRING")
@@ -83,16 +95,8 @@ def _explode_with_attributes(pages: DataFrame, feed: Feed, delivered: Column) ->
     return views.select(*PLACE, F.col("record.fields").alias("record"), attributes.alias(name))
 
 
-def _conform(records: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:
-    rules = _RULES | {schemas.BIGINT: feed.read_integer}
-    types = schemas.types_of(feed.schema)
-    fields_sent, bad_timestamp = F.lit(0), F.lit(False)
-    for name in columns:
-        fields_sent += F.when(_delivered(feed, name).isNull(), 0).otherwise(1 << feed.schema.names.index(name))
-        if types[name] == schemas.TIMESTAMP:
-            bad_timestamp |= is_unreadable(feed, name)
-    typed = records.withColumns({name: rules[types[name]](_delivered(feed, name)) for name in columns})
-    return typed.withColumns({"fields_sent": fields_sent, "bad_timestamp": bad_timestamp})
+def _schema_columns(feed: Feed, columns: Collection[str] | None) -> list[str]:
+    return [name for name in feed.schema.names if columns is None or name in columns]
 
 
 def _delivered(feed: Feed, column: str) -> Column:

@@ -104,7 +104,7 @@ def _accumulate(increments: DataFrame, totals: Table, keys: Sequence[str], check
 
 
 def stream_dedupe_org_records(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_bytes: int | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, batch_bytes: int | None = None
 ) -> DataFrame:
     """Stream the change feed and return each organization version once, from its first delivery.
 
@@ -120,7 +120,7 @@ def stream_dedupe_org_records(
 
 
 def stream_feed_progress(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream the pages of both feeds and return the status of every run, kept in the table ``run_progress``."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -131,7 +131,7 @@ def stream_feed_progress(
 
 
 def stream_org_change_counts(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream the change feed and return its changes per hour of source time, kept in the table ``hourly_changes``."""
     warehouse = Warehouse(spark, warehouse_dir)

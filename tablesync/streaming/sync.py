@@ -119,7 +119,7 @@ class ListingStream:
 
 
 def stream_sync_organizations(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream the change-feed pages into the organizations table, and return the table.
 
@@ -133,7 +133,7 @@ def stream_sync_organizations(
 
 
 def stream_sync_extra_fields(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_bytes: int | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, batch_bytes: int | None = None
 ) -> DataFrame:
     """Stream the typed change feed into the attribute table, and return the table.
 
@@ -150,6 +150,7 @@ def stream_sync_memberships(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
+    *,
     batch_bytes: int | None = None,
     still_landing: bool = False,
 ) -> DataFrame:

@@ -34,7 +34,7 @@ def sync_by_hand(data_dir):
 
 
 def _merge_organizations(stored, pages):
-    rows = [_typed(record, ORGANIZATIONS, _lenient_integer) for record in _records(pages, "organizations")]
+    rows = [typed(record, ORGANIZATIONS, lenient_integer) for record in _records(pages, "organizations")]
     rows.sort(key=lambda row: row["updated_at"].timestamp() if row["updated_at"] else float("-inf"))
     winners = {row["id"]: row for row in rows if row["id"] is not None}
     new_ids = winners.keys() - {row["id"] for row in stored}
@@ -43,7 +43,7 @@ def _merge_organizations(stored, pages):
 
 def _replace_attributes(stored, pages):
     records = reversed(_records(pages, "organizations"))
-    firsts = {_lenient_integer(record.get("id")): record.get("organization_fields") for record in records}
+    firsts = {lenient_integer(record.get("id")): record.get("organization_fields") for record in records}
     loaded = [
         {"id": key, "nombre_atributo": name, "valor_atributo": str(value)}
         for key, attributes in firsts.items()
@@ -60,7 +60,7 @@ def _sync_memberships(stored, pages):
         {"is_default" if name == "default" else name: value for name, value in record.items()}
         for record in _records(pages, "organization_memberships")
     ]
-    listed = {row["id"]: row for row in (_typed(record, MEMBERSHIPS, _strict_integer) for record in records)}
+    listed = {row["id"]: row for row in (typed(record, MEMBERSHIPS, _strict_integer) for record in records)}
     listed.pop(None, None)
     if not listed or set(MEMBERSHIPS.names) - {name for record in records for name in record}:
         raise Refused
@@ -92,29 +92,35 @@ def _records(pages, key):
     return records
 
 
-def _typed(record, schema, integer):
+def typed(record, schema, integer):
     rules = {
         "bigint": integer,
         "timestamp": _instant,
-        "string": lambda value: value if isinstance(value, str) else None,
+        "string": _text,
         "boolean": lambda value: value if isinstance(value, bool) else None,
         "array<string>": _text_list,
     }
     return {column.name: rules[column.dataType.simpleString()](record.get(column.name)) for column in schema}
 
 
+def _text(value):
+    """A string as UTF-8 can hold it: half of a surrogate pair is a question mark."""
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None
+
+
 def _text_list(value):
-    return value if isinstance(value, list) and all(isinstance(item, str | None) for item in value) else []
+    is_text_list = isinstance(value, list) and all(isinstance(item, str | None) for item in value)
+    return [_text(item) for item in value] if is_text_list else []
 
 
-def _lenient_integer(value):
+def lenient_integer(value):
     if isinstance(value, int | float) or (isinstance(value, str) and re.fullmatch(r"\s*[+-]?[0-9]+\s*", value)):
         return int(value) if -(2**63) <= int(value) < 2**63 else None
     return None
 
 
 def _strict_integer(value):
-    return _lenient_integer(value) if type(value) is int or (isinstance(value, str) and value.isdigit()) else None
+    return lenient_integer(value) if type(value) is int or (isinstance(value, str) and value.isdigit()) else None
 
 
 def _instant(value):

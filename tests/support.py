@@ -143,4 +143,4 @@ def values(result, *columns):
 def assert_same_rows(actual, expected):
     actual, expected = bag(actual), bag(expected)
     surplus, missing = list(actual - expected), list(expected - actual)
-    assert (surplus[:3], missing[:3]) == ([], []), f"{len(surplus)} surplus and {len(missing)} missing rows"
+    assert not (surplus or missing), f"{len(surplus)} surplus rows {surplus[:3]}, {len(missing)} missing {missing[:3]}"

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tablesync.functions import json_values
+from tablesync.functions.json_parsing import parse_json
 from tablesync.schemas import STRING, schema_of
 from tablesync.sources.inputs import small_frame
 from tests.support import dicts
@@ -82,5 +83,5 @@ CASES = {
 def test_rule(spark, rule):
     rows = [{"text": text, "record": f'{{"field": {text}}}'} for text in CASES[rule]]
     records = small_frame(spark, rows, schema_of(text=STRING, record=STRING))
-    typed = records.select("text", rule(json_values.parse_json("record", "field variant")["field"]).alias("value"))
+    typed = records.select("text", rule(parse_json("record", "field variant")["field"]).alias("value"))
     assert {row["text"]: row["value"] for row in dicts(typed)} == CASES[rule]

@@ -102,7 +102,7 @@ def test_one_slice_never_passes_for_a_whole_listing(spark, tmp_path):
 
     def ids_after(pages, still_landing):
         land(tmp_path, "membership_pages", pages)
-        table = sync.stream_sync_memberships(spark, str(tmp_path), warehouse.path, still_landing)
+        table = sync.stream_sync_memberships(spark, str(tmp_path), warehouse.path, still_landing=still_landing)
         return [key for (key,) in values(table, "id")]
 
     assert ids_after(listing_run(1, [listed(1)]), still_landing=True) == [1, 2, 3]
