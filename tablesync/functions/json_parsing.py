@@ -17,7 +17,7 @@ def parse_json(text: Column | str, data_type: str) -> Column:
 
 def struct_of(names: Sequence[str], data_type: str) -> str:
     """The type of a struct whose fields all have one type."""
-    members = ", ".join(f"`{name}`: {data_type}" for name in names)
+    members = ", ".join(f"`{name.replace('`', '``')}`: {data_type}" for name in names)
     return f"struct<{members}>"
 
 

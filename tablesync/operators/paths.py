@@ -1,10 +1,14 @@
 """Shortest paths in a directed graph that consists mostly of long chains.
 
 Walking a chain takes one Spark job per link. Instead, a node with a single predecessor jumps back, ever further,
-to its anchor: the nearest node that is a source, that nothing leads to, or where paths meet. That takes a number of
-passes logarithmic in the length of the chain and keeps one row per node. Only anchors are then searched link by link.
+to its anchor: the nearest node that is a source or where paths meet. That takes a number of passes logarithmic in the
+length of the chain and keeps one row per node. The anchors form a much smaller graph, in which loops, detours and dead
+side chains have fallen away, and which is treated in the same way. Only a graph that stops shrinking is searched link
+by link.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,60 +23,71 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, scratch: Scratch) -> Da
 
     Of equally near sources the least ``origin`` counts. The result reads from ``scratch``.
     """
-    mentions = (
-        edges.select(F.col("head").alias("node"), "tail")
-        .unionByName(edges.select(F.col("tail").alias("node")), allowMissingColumns=True)
-        .unionByName(sources, allowMissingColumns=True)
-    )
-    no_source = F.count("origin") == 0
-    nodes = mentions.groupBy("node").agg(
-        F.when(no_source & (F.min("tail") == F.max("tail")), F.min("tail")).alias("parent"),
-        (no_source & (F.min("tail") != F.max("tail"))).alias("is_meeting"),
-        F.min("origin").alias("origin"),
-    )
-    nodes, meetings = scratch.keep_and_count(nodes, F.col("is_meeting"))
+    return _label(edges.withColumn("steps", F.lit(1).cast("bigint")), sources, scratch, math.inf)
+
 
-    anchored = _find_anchors(nodes, scratch)
-    labels = nodes.where(F.col("origin").isNotNull()).select("node", F.lit(0).cast("bigint").alias("hops"), "origin")
+def _label(edges: DataFrame, sources: DataFrame, scratch: Scratch, meetings_before: float) -> DataFrame:
+    edges = edges.where("tail != head")
+    nodes, meetings = scratch.keep_and_count(_classify(edges, sources), F.col("is_meeting"))
+    labels = nodes.where("origin IS NOT NULL").selectExpr("node", "0L AS hops", "origin")
+    if meetings >= meetings_before:
+        return _search(labels, edges, scratch)
+
+    chains = _find_anchors(nodes, scratch)
     if meetings:
-        inflows = edges.join(nodes.where("is_meeting").select(F.col("node").alias("head")), "head", "left_semi")
-        bridges = inflows.join(anchored, F.col("tail") == F.col("node")).select(
-            F.col("head").alias("node"), "anchor", (F.col("steps") + 1).alias("steps")
+        inflows = edges.join(nodes.where("is_meeting").selectExpr("node AS head"), "head", "left_semi")
+        bridges = inflows.join(chains.toDF("anchor", "tail", "steps_before"), "tail").selectExpr(
+            "anchor AS tail", "head", "steps_before + steps AS steps"
         )
-        labels = _label_meetings(labels, scratch.keep(bridges), scratch)
-    return _advance(labels, anchored)
+        labels = _label(scratch.keep(bridges), sources, scratch, meetings)
+    return _advance(labels, chains)
+
+
+def _classify(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each node as a source with its ``origin``, as a meeting, or with its only ``parent`` and the steps from it."""
+    arrivals = edges.withColumnRenamed("head", "node").unionByName(sources, allowMissingColumns=True)
+    no_source, one_tail = F.count("origin") == 0, F.min("tail") == F.max("tail")
+    return arrivals.groupBy("node").agg(
+        F.min("origin").alias("origin"),
+        (no_source & ~one_tail).alias("is_meeting"),
+        F.when(no_source & one_tail, F.min("tail")).alias("parent"),
+        F.min("steps").alias("steps"),
+    )
 
 
 def _find_anchors(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(node, anchor, steps)``. Nodes that hang on a closed ring have no anchor and are left out."""
+    """An edge ``(tail, head, steps)`` to each node from its anchor. Nodes behind a gap or on a ring have none."""
     pointers = nodes.selectExpr(
-        "node", "coalesce(parent, node) AS anchor", "if(parent IS NULL, 0L, 1L) AS steps", "parent IS NULL AS settled"
+        "node",
+        "coalesce(parent, node) AS anchor",
+        "if(parent IS NULL, 0L, steps) AS steps",
+        "parent IS NULL AS settled",
     )
     open_before, still_open = None, -1
     while still_open not in (0, open_before):
         targets = pointers.toDF("anchor", "next_anchor", "next_steps", "next_settled")
         moving = pointers.where("NOT settled")
         for _ in range(JUMPS_PER_PASS):
-            moving = moving.join(targets, "anchor", "left").selectExpr(
+            moving = moving.join(targets, "anchor").selectExpr(
                 "node", "next_anchor AS anchor", "steps + next_steps AS steps", "next_settled AS settled"
             )
         open_before = still_open
         pointers, still_open = scratch.keep_and_count(pointers.where("settled").union(moving), ~F.col("settled"))
-    return pointers.where("settled").drop("settled")
+    return pointers.where("settled").selectExpr("anchor AS tail", "node AS head", "steps")
 
 
-def _label_meetings(labels: DataFrame, bridges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pass improved labels on from anchor to anchor until none improves."""
+def _search(labels: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pass improved labels on along the edges until none improves."""
     labels, improved = labels.withColumn("is_new", F.lit(True)), True
     while improved:
-        offers = _advance(labels.where("is_new"), bridges).withColumn("is_new", F.lit(True))
+        offers = _advance(labels.where("is_new"), edges).withColumn("is_new", F.lit(True))
         candidates = labels.withColumn("is_new", F.lit(False)).unionByName(offers)
         best = least_per_key(candidates, ["node"], ["hops", "origin", "is_new"])
         labels, improved = scratch.keep_and_count(best, F.col("is_new"))
-    return labels
+    return labels.drop("is_new")
 
 
-def _advance(labels: DataFrame, anchored: DataFrame) -> DataFrame:
-    """Carry the label of each anchor to the nodes that lie ``steps`` behind it."""
-    of_anchor = labels.select(F.col("node").alias("anchor"), "hops", "origin")
-    return anchored.join(of_anchor, "anchor").selectExpr("node", "hops + steps AS hops", "origin")
+def _advance(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """Carry the label of each tail to its heads."""
+    labelled = edges.join(labels.withColumnRenamed("node", "tail"), "tail")
+    return labelled.selectExpr("head AS node", "hops + steps AS hops", "origin")

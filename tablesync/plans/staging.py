@@ -20,7 +20,7 @@ from tablesync.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, STRING
 from tablesync.session import SparkThreads
 from tablesync.sources.feeds import FEEDS, Feed, distinct_pages, is_answered
 from tablesync.sources.inputs import read_input, runs_after
-from tablesync.sources.records import PLACE, untyped_records
+from tablesync.sources.records import PLACE, text_records, untyped_records
 from tablesync.storage.table import Table
 from tablesync.storage.warehouse import Warehouse
 
@@ -67,7 +67,8 @@ class InferredTable:
             return
 
         columns = _widen(self.columns, fields)
-        records = untyped_records(distinct_pages(pages).where(is_answered()), self.feed)
+        sources = {column.name: column.field for column in columns}
+        records = text_records(distinct_pages(pages).where(is_answered()), self.feed, sources)
         rows = records.select(*PLACE, *[_from_text(column).alias(column.name) for column in columns])
         progress = {"run_date": max(field.last_run for field in fields).isoformat()}
         recorded = [asdict(column) for column in columns]
@@ -149,7 +150,7 @@ def _widen(known: list[StagedColumn], fields: list[Row]) -> list[StagedColumn]:
 
 
 def _from_text(column: StagedColumn) -> Column:
-    text = F.col("record")[column.field]
+    text = F.col(column.name)
     return parse_json(text, "array<string>") if column.data_type == STRINGS else text.cast(column.data_type)
 
 

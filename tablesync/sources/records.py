@@ -4,13 +4,14 @@ The readers are projections without a shuffle and work on batches and streams al
 :func:`~tablesync.sources.feeds.is_answered`, and a page that landed twice gives its records twice.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync import schemas
 from tablesync.functions import json_values
+from tablesync.functions.json_parsing import struct_of
 from tablesync.sources.feeds import Feed, record_array, record_fields
 
 PLACE = ("run_date", "page_no", "record_pos")
@@ -59,6 +60,14 @@ def untyped_records(pages: DataFrame, feed: Feed) -> DataFrame:
     return _explode(pages, record_array(feed, "map<string, string>"))
 
 
+def text_records(pages: DataFrame, feed: Feed, columns: Mapping[str, str]) -> DataFrame:
+    """One row per record, with each of the ``columns`` holding the text of the field that it maps to."""
+    records = _explode(pages, record_array(feed, struct_of(list(columns.values()), "string")))
+    # The cast renames by position, as fields that differ only in case cannot be told apart by name.
+    renamed = records.withColumn("record", F.col("record").cast(struct_of(list(columns), "string")))
+    return renamed.select(*PLACE, "record.*")
+
+
 def missing_fields(feed: Feed, fields_sent: int) -> list[str]:
     """The fields whose bit is not set."""
     return [feed.field_of(name) for place, name in enumerate(feed.schema.names) if not fields_sent >> place & 1]

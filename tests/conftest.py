@@ -10,10 +10,10 @@ from tests.support import write_data_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, since no result may depend on the session's time zone."""
+    """A session that retries a failed task once. It is far from UTC, since no result may depend on its time zone."""
     session = (
         session_builder()
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -4,8 +4,7 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
-from tablesync.operators import components
-from tablesync.operators.paths import shortest_paths
+from tablesync.operators import components, paths
 from tablesync.schemas import BIGINT, schema_of
 from tablesync.sources.inputs import small_frame
 from tablesync.storage.folders import Scratch
@@ -43,12 +42,22 @@ def test_components_of_chains_stars_and_loops(spark, monkeypatch):
     assert all(members == search(both_ways, {name: 0}).keys() for name, members in groups.items())
 
 
+def assert_paths(spark, edges, sources):
+    with Scratch(spark) as scratch:
+        graph, starts = pairs_frame(spark, edges, "tail", "head"), pairs_frame(spark, sources.items(), "node", "origin")
+        found = values(paths.shortest_paths(graph, starts, scratch))
+    assert found == sorted((node, *label) for node, label in search(edges, sources).items())
+
+
 def test_paths_along_long_chains_with_rings_shortcuts_and_meetings(spark):
     chain, ring, side_chain = range(700), [*range(1_000, 1_040), 1_000], range(2_000, 2_301)
     edges = [*pairwise(chain), *pairwise(ring), *pairwise(side_chain)]
     edges += [(699, 650), (100, 600), (2_299, 300), (1_010, 5), (1_020, 1_500), (3_000, 3_001), (40, 40)]
-    sources = {0: 8, 2_000: 7, 4_000: 9}
-    with Scratch(spark) as scratch:
-        graph, starts = pairs_frame(spark, edges, "tail", "head"), pairs_frame(spark, sources.items(), "node", "origin")
-        found = values(shortest_paths(graph, starts, scratch))
-    assert found == sorted((node, *label) for node, label in search(edges, sources).items())
+    assert_paths(spark, edges, {0: 8, 2_000: 7, 4_000: 9})
+
+
+def test_a_chain_with_a_detour_or_a_stray_link_at_every_node_is_not_searched_link_by_link(spark, monkeypatch):
+    monkeypatch.delattr(paths, "_search")
+    detours = [edge for node in range(0, 200, 2) for edge in pairwise([node, 1_000 + node, node + 1])]
+    strays = [(2_000 + node, node) for node in range(0, 200, 2)]
+    assert_paths(spark, [*pairwise(range(200)), *detours, *strays], {0: 1})

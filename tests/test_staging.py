@@ -9,7 +9,7 @@ from tablesync.plans.staging import InferredTable, stage_with_inferred_schema
 from tablesync.sources.feeds import CHANGE_FEED
 from tablesync.statements import statement
 from tablesync.storage.warehouse import Warehouse
-from tests.support import at, change_run, dicts, frame, run_sql, values
+from tests.support import at, change_run, dicts, frame, page, run_sql, values
 
 
 def staged_after(warehouse, pages):
@@ -56,6 +56,14 @@ def test_a_new_field_adds_a_column_and_only_a_wider_type_rewrites(spark):
     assert staged_after(warehouse, pages).current == table.current
 
 
+def test_any_field_name_makes_a_column_and_a_repeated_one_keeps_its_last_value(spark):
+    body = '{"organizations": [{"": 1, "a.b": 2, "a`b": 3, "7": 4, "set": 5, "record": 0, "record": 6}, 8]}'
+    table = staged_after(Warehouse(spark), [page(1, body)]).read()
+    assert dicts(table.where("record_pos = 0").drop("run_date", "page_no", "record_pos")) == [
+        {"_": 1, "a_b": 2, "a_b_": 3, "7": 4, "set": 5, "record": 6}
+    ]
+
+
 def test_too_many_fields_fail_instead_of_being_dropped(spark, monkeypatch):
     monkeypatch.setattr(staging, "MAX_COLUMNS", 2)
     with pytest.raises(ValueError, match="more than 2 distinct fields"):

@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tablesync.operators.changes import labelled
@@ -82,6 +83,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, reopen, rows):
     assert values(reopen().read()) == [(1, "kept")]
 
 
+def test_a_retried_task_neither_writes_nor_counts_a_row_twice(spark, reopen):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor went away")
+
+    source = spark.range(100_000, numPartitions=2).selectExpr("id", "md5(string(id)) AS text")
+    assert reopen().append(source.mapInArrow(lose_first_attempt, source.schema)) == 100_000
+    assert reopen().read().count() == 100_000
+
+
 def test_drafts_are_invisible_and_are_committed_in_order_only(reopen, rows):
     table = reopen()
     changes = labelled(rows((1, "first"), (2, "second")), "insert")
