@@ -30,6 +30,7 @@ JOBS = {
         staging.stage_with_inferred_schema,
         organizations.load_organizations,
         organizations.upsert_newer_organizations,
+        organizations.diff_organizations,
         organizations.dedupe_latest_org_record,
         organizations.find_merge_key_conflicts,
         organizations.repair_organizations,

@@ -96,16 +96,26 @@ def membership_change_feed(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 
 def membership_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the periods during which each membership was listed."""
+    """Give the periods during which each membership was listed.
+
+    ``removed_on`` is the first listing that lacked it again. A membership that is skipped once starts a new period.
+    """
     return intervals(read_input(spark, data_dir, "membership_snapshots"))
 
 
 def membership_churn_by_org(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per organization the users who joined and left between successive listings."""
+    """Count per organization the users who joined and left between successive listings.
+
+    This shows mass removals that a total of deletes would hide. A user with several memberships counts once.
+    """
     return churn(read_input(spark, data_dir, "membership_snapshots"))
 
 
 def memberships_with_org_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every listed membership its organization as it was on that day."""
+    """Attach to every listed membership its organization as it was on that day.
+
+    That is the feed record with the greatest stamp up to 00:00 UTC of the listing's day. Without one, the four
+    ``org_`` columns are null.
+    """
     listings = read_input(spark, data_dir, "membership_snapshots")
     return with_organization_as_of(listings, read_input(spark, data_dir, "org_changes"))

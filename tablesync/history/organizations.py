@@ -87,15 +87,26 @@ def org_version_history(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def org_column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log which organization column changed when, with the value before and after."""
+    """Log which organization column changed when, with the value before and after.
+
+    Values are shown as text, arrays joined by commas. An organization's first record changes nothing.
+    """
     return column_changes(read_input(spark, data_dir, "org_changes"))
 
 
 def extra_field_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the periods during which each custom attribute held a value."""
+    """Give the periods during which each custom attribute held a value.
+
+    A period ends with the first record that has another value or lacks the attribute. A value that returns starts a
+    new one.
+    """
     return attribute_periods(read_input(spark, data_dir, "org_changes"))
 
 
 def organizations_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
-    """Rebuild the organizations table as the source stood at a past moment."""
+    """Rebuild the organizations table as the source stood at a past moment.
+
+    It starts from the data folder's table, which predates the feed. ``record_no`` is null for a row taken from
+    there.
+    """
     return state_at(read_input(spark, data_dir, "organizations"), read_input(spark, data_dir, "org_changes"), moment)

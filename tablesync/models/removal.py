@@ -6,6 +6,7 @@ per combination of levels and outcome, and a weighted logistic regression on it
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 LEVELS = {"is_default": 3, "view_tickets": 3, "created_at": 13, "updated_at": 13}
 # The precision of a normal prior on each coefficient, which keeps rare levels near the average.
 PRIOR_PRECISION = 10.0
+# Each iteration is a Spark job, and by then the loss moves only in its sixth digit.
+MAX_ITERATIONS = 20
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ def forecast_removals(listings: DataFrame) -> Forecast:
     return Forecast(_examples(listings, days[-2:]).select("id", "removed", score.alias("score")), **quality)
 
 
-def _examples(listings: DataFrame, days: list) -> DataFrame:
+def _examples(listings: DataFrame, days: list[date]) -> DataFrame:
     """One row per id and listing before the last, with each feature as its level."""
     series = SnapshotSeries(days, "snapshot_date")
     step = F.col(STEP)
@@ -83,8 +86,9 @@ def _fit(cells: DataFrame) -> Column:
         F.col("removed").cast("double").alias("label"),
         "count",
     )
-    learner = LogisticRegression(weightCol="count", regParam=PRIOR_PRECISION / examples, standardization=False)
-    model = learner.fit(training)
+    model = LogisticRegression(
+        weightCol="count", regParam=PRIOR_PRECISION / examples, standardization=False, maxIter=MAX_ITERATIONS
+    ).fit(training)
     coefficients = iter(model.coefficients.toArray().tolist())
     terms = [F.get(F.lit([next(coefficients) for _ in range(levels)]), name) for name, levels in LEVELS.items()]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
@@ -104,7 +108,11 @@ def _quality(cells: DataFrame) -> dict[str, float | None]:
 
 
 def predict_membership_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from past listings which memberships vanish, score the last step and log how well that went."""
+    """Learn from past listings which memberships vanish, score the last step and log how well that went.
+
+    One row per id of the second-newest listing. An id that was ``removed`` in spite of a low ``score`` deserves a
+    look.
+    """
     forecast = forecast_removals(read_input(spark, data_dir, "membership_snapshots"))
     log.info(
         "removal model on the last step: area under ROC %s, mean score %s, share removed %s",

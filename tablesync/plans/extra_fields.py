@@ -95,7 +95,11 @@ def attribute_differences(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def load_extra_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace, run by run, the stored attributes of the organizations that deliver some, and return the table."""
+    """Replace, run by run, the stored attributes of the organizations that deliver some, and return the table.
+
+    Only an organization's first record of a run counts. Attributes that it no longer has disappear, unless it has
+    none at all.
+    """
     table = Warehouse(spark, warehouse_dir, data_dir).table("org_extra_fields")
     load_runs(table, read_input(spark, data_dir, "org_changes"))
     return table.read()
@@ -122,12 +126,19 @@ def dedupe_first_org_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the attribute object of every feed record into name and value rows."""
+    """Flatten the attribute object of every feed record into name and value rows.
+
+    Values are text in Python notation, as the table stores them. Repeated records and null ids stay.
+    """
     records = read_input(spark, data_dir, "org_changes").select("record_no", "id", "organization_fields")
     return flatten(with_attributes(spread(records)))
 
 
 def diff_extra_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """List the attribute values that really differ between the change feed and the stored table."""
+    """List the attribute values that really differ between the change feed and the stored table.
+
+    Each id's newest record is compared. ``op`` is ``added``, ``removed`` or ``changed``; an id without a row needs
+    no rewrite.
+    """
     stored = Warehouse(spark, warehouse_dir, data_dir).read("org_extra_fields")
     return attribute_differences(read_input(spark, data_dir, "org_changes"), stored)

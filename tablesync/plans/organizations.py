@@ -41,16 +41,20 @@ def current_names(organizations: DataFrame) -> DataFrame:
     return greatest_per_key(names, ["id"], ["updated_at"])
 
 
+def merge_source(records: DataFrame) -> DataFrame:
+    """Per non-null id the row that merging the runs in date order leaves: the newest record of its last run."""
+    keyed = records.where("id IS NOT NULL").select(*ORGANIZATIONS.names, "run_date", "record_no")
+    winners = greatest_per_key(keyed, ["id"], ["run_date", "updated_at", "record_no"])
+    return with_default_arrays(winners.select(*ORGANIZATIONS.names))
+
+
 def merge_runs(table: Table, records: DataFrame) -> dict[str, int]:
-    """Merge runs of the feed in date order, overwriting stored rows even if they are newer.
+    """Merge any number of runs as one version, overwriting stored rows even if they are newer.
 
-    An id's last run decides, so any number of runs is one merge. Returns the ids ``inserted`` and ``updated``, and
-    the records that were left out for ``null_ids``.
+    Returns the ids ``inserted`` and ``updated``, and the records that were left out for ``null_ids``.
     """
-    keyed = records.where("id IS NOT NULL").select(*ORGANIZATIONS.names, "run_date", "record_no")
-    winners = greatest_per_key(keyed, ["id"], ["run_date", "updated_at", "record_no"]).select(*ORGANIZATIONS.names)
     null_ids = records.where("id IS NULL").count()
-    counts = table.apply(upsert(table.read(), with_default_arrays(winners)), null_ids=null_ids).counts
+    counts = table.apply(upsert(table.read(), merge_source(records)), null_ids=null_ids).counts
     return {"inserted": counts[INSERT], "updated": counts[UPDATE], "null_ids": null_ids}
 
 
@@ -70,6 +74,24 @@ def merge_newer(table: Table, records: DataFrame) -> dict[str, int]:
     return report
 
 
+def planned_merge(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Per id of the feed, the columns that :func:`merge_runs` would change in any of its stored rows."""
+    columns = ORGANIZATIONS.names[1:]
+    differing = [F.when(F.bool_or(~F.col(name).eqNullSafe(F.col("new")[name])), name) for name in columns]
+    compared = (
+        lookup_join(stored, merge_source(records).select("id", F.struct(*columns).alias("new")), ["id"])
+        .groupBy("id")
+        .agg(F.array_compact(F.array(*differing)).alias("changed"), F.count("*").alias("stored_rows"))
+    )
+    ids = records.select("id").where("id IS NOT NULL").distinct()
+    return ids.join(compared, "id", "left").select(
+        "id",
+        F.when(F.isnull("changed"), INSERT).when(F.size("changed") == 0, UNCHANGED).otherwise(UPDATE).alias("op"),
+        or_empty("changed").alias("changed_columns"),
+        F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
+    )
+
+
 def key_conflicts(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The ids that a run holds more than once, with how many distinct contents they have and how many stored rows.
 
@@ -137,6 +159,15 @@ def upsert_newer_organizations(spark: SparkSession, data_dir: str, warehouse_dir
     return table.read()
 
 
+def diff_organizations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Tell for every id of the change feed whether the merge would insert it, alter it or write it back as it is.
+
+    This is the dry run of :func:`load_organizations`. After that load every id is ``unchanged``.
+    """
+    stored = Warehouse(spark, warehouse_dir, data_dir).read("organizations")
+    return planned_merge(stored, read_input(spark, data_dir, "org_changes"))
+
+
 def dedupe_latest_org_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the overlapping runs of the change feed to one newest record per organization."""
     columns = [*ORGANIZATIONS.names, "organization_fields", "record_no", "run_date"]

@@ -81,16 +81,27 @@ def _addresses(facts: DataFrame) -> DataFrame:
 
 
 def check_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each landed run of both feeds whether all its pages arrived."""
+    """Tell for each landed run of both feeds whether all its pages arrived.
+
+    Beside the verdict are the counts that it rests on. The records do not matter: a run without any can be
+    complete.
+    """
     return run_completeness(read_page_facts(spark, data_dir))
 
 
 def list_pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the addresses from which stopped extractions must resume."""
+    """List the addresses from which stopped extractions must resume.
+
+    The ``reason`` is ``not_landed`` for a link that was never requested. Otherwise it tells how the last attempt
+    failed: ``http_error``, ``bad_body`` or ``no_end_marker``.
+    """
     return missing_addresses(read_page_facts(spark, data_dir))
 
 
 def walk_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the order in which pages were read, and expose pages that no reader would reach."""
+    """Rebuild the order in which pages were read, and expose pages that no reader would reach.
+
+    One row per page, with its nearest start page and the ``hops`` from there. Both are null behind a lost page.
+    """
     with Scratch(spark) as scratch:
         return materialize(page_chains(read_page_facts(spark, data_dir), scratch), "page-chains")

@@ -79,12 +79,19 @@ def attribute_types(records: DataFrame) -> DataFrame:
 
 
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per run which record fields the source added or stopped sending."""
+    """Show per run which record fields the source added or stopped sending.
+
+    The loads drop an ``unknown`` field without notice. A ``missing`` one becomes null in organizations and voids a
+    listing.
+    """
     reports = [field_presence(read_input(spark, data_dir, feed.pages_table), feed) for feed in FEEDS]
     return reduce(DataFrame.unionByName, reports)
 
 
 def infer_extra_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every custom attribute in the change feed and the narrowest type that holds its values."""
+    """Find every custom attribute in the change feed and the narrowest type that holds its values.
+
+    Nulls fit every type, and a quoted value is a string whatever it spells.
+    """
     records = read_input(spark, data_dir, "org_changes").select("run_date", "organization_fields")
     return attribute_types(spread(records))

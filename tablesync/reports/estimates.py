@@ -88,17 +88,26 @@ def _size(sketch: Column) -> Column:
 
 
 def approx_distinct_org_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct organizations each run touches, and all runs so far."""
+    """Estimate how many distinct organizations each run touches, and all runs so far.
+
+    This sizes a merge without keeping or shuffling the keys.
+    """
     return distinct_ids_by_run(read_input(spark, data_dir, "org_changes"))
 
 
 def approx_sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per run the median and tail delay between a change in the source and its being fetched."""
+    """Estimate per run the median and tail delay between a change in the source and its being fetched.
+
+    Delays are whole seconds. Those beyond the lookback are changes that a daily run can miss.
+    """
     return lag_quantiles(read_input(spark, data_dir, "org_changes"))
 
 
 def approx_hot_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the organizations that dominate the change feed or the listings."""
+    """Find the organizations that dominate the change feed or the listings.
+
+    These are the ones with at least 0.5% of the records, which make loads lopsided.
+    """
     reports = [
         dominant_values(read_input(spark, data_dir, name), column).selectExpr(
             f"'{name}' AS table_name", "value AS organization_id", "records AS estimated_records", "total_records"
@@ -109,5 +118,8 @@ def approx_hot_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_snapshot_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for every pair of listings how many memberships a sync would insert and delete."""
+    """Estimate for every pair of listings how many memberships a sync would insert and delete.
+
+    It takes one scan of the ids and no join of listings, which makes it a cheap warning of mass deletes.
+    """
     return turnover(read_input(spark, data_dir, "membership_snapshots"))

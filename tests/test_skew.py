@@ -68,3 +68,9 @@ def test_a_cut_timeline_equals_a_window_by_key_and_is_even(lopsided):
     )
     assert values(scanned, *plain.columns) == values(plain)
     assert largest_share(timeline.with_previous("before", F.col("row_no")).hot.where("before IS NOT NULL")) < 1 / 3
+
+
+def test_a_hot_key_that_is_only_copies_has_one_period(lopsided):
+    copies = lopsided.where(F.col("key") == HOT).withColumn("time", F.timestamp_seconds(F.lit(0)))
+    periods = Timeline.of(copies, "key", "time", "row_no").with_periods().rows()
+    assert values(periods, "row_no", "period_no", "valid_to") == [(ROWS - 3, 1, None)]

@@ -17,6 +17,11 @@ def assert_matches(result, data_dir, name):
     assert_same_rows(dicts(result), expected.to_pylist())
 
 
+def test_only_jobs_with_tests_of_their_own_lack_a_statement():
+    unstated = {name for name in JOBS.keys() - STATED if not name.startswith(("approx_", "predict_", "suggest_"))}
+    assert unstated == {"sync_all", "sync_all_restart", "quarantine_org_records", "stage_with_inferred_schema"}
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_data(spark, sample_dir, name):
     assert_matches(JOBS[name](spark, sample_dir), sample_dir, name)
