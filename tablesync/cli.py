@@ -15,7 +15,7 @@ from tablesync.catalog import JOBS
 from tablesync.plans.daily import DAILY_JOBS
 from tablesync.plans.runs import FAILED
 from tablesync.plans.sync import limit_deletes, page_tables, sync_warehouse, warehouse_status
-from tablesync.schemas import STORED_TABLES
+from tablesync.schemas import STORED_TABLES, schema_of
 from tablesync.session import session_builder
 from tablesync.sources.landing import read_landing
 from tablesync.storage.warehouse import Warehouse
@@ -74,6 +74,13 @@ def _compact(arguments: Namespace) -> int:
     return 0
 
 
+def _list_unused(arguments: Namespace) -> int:
+    table = Warehouse(_spark(), arguments.warehouse).side_table(arguments.table, schema_of())
+    for folder in table.unused_folders(arguments.keep):
+        print(folder)
+    return 0
+
+
 def _export(arguments: Namespace) -> int:
     table = Warehouse(_spark(), arguments.warehouse).table(arguments.table)
     table.read(table.version(arguments.version or table.current.number)).write.parquet(arguments.output)
@@ -139,6 +146,12 @@ def _parser() -> ArgumentParser:
     compact.add_argument("table", choices=STORED_TABLES)
     compact.add_argument("--warehouse", metavar="DIR", required=True)
 
+    unused = commands.add_parser("unused", help="list the folders of a table that only old versions need")
+    unused.set_defaults(command=_list_unused)
+    unused.add_argument("table", help="any table of the warehouse")
+    unused.add_argument("--warehouse", metavar="DIR", required=True)
+    unused.add_argument("--keep", metavar="N", type=int, default=30, help="the versions that must stay readable")
+
     export = commands.add_parser("export", help="write a version of a synced table as plain Parquet")
     export.set_defaults(command=_export)
     export.add_argument("table", choices=STORED_TABLES)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.operators.skew import lookup_join, repeat_rows
+from tablesync.storage.folders import materialize
 
 OP, TURN = "op", "turn"
 INSERT, UPDATE, DELETE, COPY, UNCHANGED = OPS = ("insert", "update", "delete", "copy", "unchanged")
@@ -93,9 +94,12 @@ def upsert_newer(stored: DataFrame, source: DataFrame, key: str = "id", stamp: s
     )
     judged = source.join(summary, key, "left").select(*stored.columns, op.alias(OP))
 
+    # Written out, the repeated keys have a known size. If they are few, the other stored rows are never shuffled.
+    repeated = materialize(summary.where(F.isnotnull(key) & (F.col("stored_rows") > 1)), "repeated-keys")
+    contested = lookup_join(stored, repeated, [key], "left_semi")
     whole_row = F.struct(*stored.columns)
-    challengers = source.join(summary.where("stored_rows > 1"), key).where(op == DELETE)
-    pairs = lookup_join(stored, challengers.select(key, whole_row.alias("new")), [key])
+    challengers = source.join(repeated, key).where(op == DELETE).select(key, whole_row.alias("new"))
+    pairs = lookup_join(contested, challengers, [key])
     survivor = F.when(is_beaten(F.col(stamp), F.col("new")[stamp]), F.col("new")).otherwise(whole_row)
     return judged.unionByName(labelled(pairs.select(survivor.alias("row")).select("row.*"), COPY))
 

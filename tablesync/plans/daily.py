@@ -41,9 +41,10 @@ class OrganizationsJob(DailyJob):
         return _BAD_TIMESTAMP if run.bad_timestamp else None
 
     def changes(self, records: DataFrame, days: Sequence[date]) -> DataFrame:
-        delivered = records.select(*PLACE, *self.columns)
-        winners = greatest_per_key(delivered, ["run_date", "id"], ["updated_at", *_FEED_ORDER]).drop(*_FEED_ORDER)
-        return upsert(self.table.read(), winners, step="run_date")
+        # A single run is grouped by id alone, so that the merge reuses that shuffle.
+        keys = ["run_date", "id"] if len(days) > 1 else ["id"]
+        winners = greatest_per_key(records.select(*PLACE, *self.columns), keys, ["updated_at", *_FEED_ORDER])
+        return upsert(self.table.read(), winners.drop(*_FEED_ORDER), step="run_date")
 
     def tallies(self) -> dict[str, Column]:
         return {"rows_written": has_op(INSERT, UPDATE), "rows_deleted": F.lit(0), "growth": has_op(INSERT)}

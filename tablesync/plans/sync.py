@@ -8,6 +8,7 @@ from dataclasses import asdict
 from datetime import date
 from functools import reduce
 from itertools import batched, count, product
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tablesync.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
 PageReader = Callable[[Feed], DataFrame]
 
 OUTCOMES = schema_of(
@@ -139,7 +141,7 @@ def _prepare(
         return {job: threads.submit(prepare, job) for job in jobs}
 
 
-def _result_or[T](step: Future[T], fallback: T) -> T:
+def _result_or(step: Future[T], fallback: T) -> T:
     if error := step.exception():
         log.warning("carrying on after an error: %s", _first_line(error))
         return fallback

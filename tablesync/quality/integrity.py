@@ -22,17 +22,20 @@ def orphan_rows(
 ) -> DataFrame:
     """Per table, the organizations that it points to but that are not stored, and the first run that delivers each.
 
-    Every side is reduced to one row per id before it is joined.
+    Every side is reduced to one row per id, and the joins need no shuffle of their own.
     """
-    mentions = memberships.selectExpr("'org_memberships' AS table_name", "organization_id AS id").union(
-        extra_fields.selectExpr("'org_extra_fields' AS table_name", "id")
+    mentions = memberships.selectExpr("organization_id AS id", "true AS is_membership").union(
+        extra_fields.selectExpr("id", "false")
     )
+    by_table = {"org_memberships": F.col("is_membership"), "org_extra_fields": ~F.col("is_membership")}
     return (
         mentions.where("id IS NOT NULL")
-        .groupBy("table_name", "id")
-        .agg(F.count("*").alias("orphan_rows"))
+        .groupBy("id")
+        .agg(*[F.count_if(is_from_it).alias(table_name) for table_name, is_from_it in by_table.items()])
         .join(organizations.select("id").distinct(), "id", "left_anti")
         .join(records.groupBy("id").agg(F.min("run_date").alias("first_feed_run")), "id", "left")
+        .unpivot(["id", "first_feed_run"], list(by_table), "table_name", "orphan_rows")
+        .where("orphan_rows > 0")
         .select("table_name", F.col("id").alias("organization_id"), "orphan_rows", "first_feed_run")
     )
 

@@ -219,6 +219,15 @@ class Table:
             turn, removals = max(part.turn for part in small), sum(part.removals for part in small)
             self._publish(base, [*large, Part(name, self._folder.size(name), turn, removals)], {"combined": len(small)})
 
+    def unused_folders(self, kept_versions: int) -> list[str]:
+        """The folders that none of the newest versions needs, drafts of a running job included. None is removed."""
+        if kept_versions < 1:
+            raise ValueError("the current version must be kept")
+        kept = [self.version(number) for number in range(1, self.current.number + 1)[-kept_versions:]]
+        used = {part.folder.split("/set=")[0] for version in kept for part in version.base + version.increments}
+        written = [f"data/{name}" for name in self._folder.names("data/*")]
+        return [self._folder.resolve(name) for name in written if name not in used]
+
     def _draft(self, changes: DataFrame, set_no: Column, sets: int, tallies: Mapping[str, Column]) -> list[Draft]:
         """Write sets of changes, numbered from 1. The write itself sums the tallies, also over unchanged rows."""
         self._check_schema(changes)

@@ -29,6 +29,8 @@ def test_a_run_that_is_refetched_is_applied_by_the_next_sync(spark, tmp_path, ca
     assert main([*sync, "--only", "organizations", "memberships"]) == 0
     assert printed(capsys, "job", "status") == [("organizations", "skipped"), ("memberships", "applied")]
     assert main(["compact", "organizations", *warehouse]) == 0
+    assert main(["unused", "organizations", *warehouse, "--keep", "1"]) == 0
+    assert capsys.readouterr().out.count("/organizations/data/part-") == 1
     assert main(["status", *warehouse]) == 0
     assert printed(capsys, "table_name", "row_count", "last_run_date") == [
         ("organizations", 1, "2025-03-01"),

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tablesync.catalog import JOBS
 from tablesync.operators import snapshots
-from tablesync.operators.changes import labelled, upsert
+from tablesync.operators.changes import labelled, upsert, upsert_newer
 from tablesync.sources.feeds import CHANGE_FEED
 from tablesync.sources.inputs import read_input, runs_after
 from tablesync.sources.landing import read_landing, write_landing
 from tablesync.storage.warehouse import Warehouse
-from tests.support import frame, page
+from tests.support import frame, page, settings
 
 
 @pytest.fixture
@@ -55,6 +55,13 @@ def test_a_merge_and_a_sync_read_only_keys_and_stamps_of_the_table(spark, sample
     assert columns_read(plan_of(snapshots.sync(stored, source)), "org_memberships") == {"id", "updated_at"}
 
 
+def test_the_guarded_merge_picks_out_repeated_keys_before_it_shuffles_whole_rows(spark, sample_dir, plan_of):
+    stored = read_input(spark, sample_dir, "organizations")
+    source = read_input(spark, sample_dir, "org_changes").select(*stored.columns)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert "BroadcastHashJoin LeftSemi" in plan_of(upsert_newer(stored, source))
+
+
 def test_small_increments_add_neither_joins_nor_a_shuffle_to_a_read(spark, large_sample_dir, plan_of):
     table = Warehouse(spark, seed_dir=large_sample_dir).table("org_memberships")
     for key in range(3):

@@ -109,6 +109,16 @@ def test_drafts_are_invisible_and_are_committed_in_order_only(reopen, rows):
     assert [reopen().has_taken({"run_date": f"2025-03-0{number}"}) for number in (1, 2, 3)] == [True, True, False]
 
 
+def test_only_folders_that_no_kept_version_reads_are_unused(reopen, rows):
+    table = reopen()
+    table.replace(rows((1, "old")))
+    old_base = f"{table.path}/{table.current.base[0].folder}"
+    table.replace(rows((1, "new")))
+    dated = labelled(rows((2, "added")), "insert").withColumn("day", F.lit(day(1)))
+    table.commit(table.draft_days(dated, "day", [day(1), day(2)], {})[day(1)])
+    assert [table.unused_folders(kept) for kept in (1, 2, 3, 99)] == [[old_base], [old_base], [], []]
+
+
 def test_no_change_makes_no_version_and_leaves_no_files(reopen, rows, tmp_path):
     table = reopen()
     assert table.append(rows()) == 0
