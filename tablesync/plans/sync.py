@@ -52,21 +52,14 @@ def sync_warehouse(
     """
     spark = warehouse.spark
     jobs = [job_type(warehouse) for job_type in job_types]
-    with SparkThreads(spark) as threads:
-        waiting = {job: threads.submit(lambda job: job.waiting_days(read_pages(job.feed)), job) for job in jobs}
-    days = sorted({day for found in waiting.values() for day in _result_or(found, [])})
-    if not days:
-        # An error has no day to be reported under, and must not pass for "nothing to do".
-        for found in waiting.values():
-            found.result()
-
+    days, unable_to_start = _waiting_days(spark, jobs, read_pages)
     outcomes = []
     for portion in batched(days, days_per_write):
         backlog = {job: _result_or(runs, {}) for job, runs in _prepare(spark, jobs, read_pages, portion).items()}
         for day, job in product(portion, jobs):
             try:
-                # A job that could not list its own days must not take another's: it might pass over a run.
-                waiting[job].result()
+                if job in unable_to_start:
+                    raise unable_to_start[job]
                 run = backlog[job].get(day) or _prepare(spark, [job], read_pages, [day])[job].result()[day]
                 outcomes.append(job.publish(run, approve))
             except Exception as error:
@@ -78,9 +71,7 @@ def sync_warehouse(
                 backlog[job] = {}
 
     changed = {outcome.job for outcome in outcomes if outcome.status == APPLIED}
-    with SparkThreads(spark) as threads:
-        for tidied in [threads.submit(job.tidy) for job in jobs if job.name in changed]:
-            _result_or(tidied, None)
+    _tidy(spark, [job for job in jobs if job.name in changed])
     return outcomes
 
 
@@ -123,6 +114,23 @@ def warehouse_status(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, described)
 
 
+def _waiting_days(
+    spark: SparkSession, jobs: Sequence[DailyJob], read_pages: PageReader
+) -> tuple[list[date], dict[DailyJob, BaseException]]:
+    """The days that wait for any of the jobs, and the error of each job that could not list its own.
+
+    Such a job fails on all days, as it might otherwise pass over a run that only its feed has.
+    """
+    with SparkThreads(spark) as threads:
+        listings = {job: threads.submit(lambda job: job.waiting_days(read_pages(job.feed)), job) for job in jobs}
+    errors = {job: listing.exception() for job, listing in listings.items() if listing.exception()}
+    days = sorted({day for job in jobs if job not in errors for day in listings[job].result()})
+    if errors and not days:
+        # There is no day to report the error under, and it must not pass for "nothing to do".
+        raise next(iter(errors.values()))
+    return days, errors
+
+
 def _prepare(
     spark: SparkSession, jobs: Sequence[DailyJob], read_pages: PageReader, days: Sequence[date]
 ) -> dict[DailyJob, Future[dict[date, PreparedRun]]]:
@@ -141,6 +149,13 @@ def _prepare(
         return {job: threads.submit(prepare, job) for job in jobs}
 
 
+def _tidy(spark: SparkSession, jobs: Sequence[DailyJob]) -> None:
+    """Compact where it is due. The runs are current by now, so an error here costs only speed and is not raised."""
+    with SparkThreads(spark) as threads:
+        for compaction in [threads.submit(job.tidy) for job in jobs]:
+            _result_or(compaction, None)
+
+
 def _result_or(step: Future[T], fallback: T) -> T:
     if error := step.exception():
         log.warning("carrying on after an error: %s", _first_line(error))

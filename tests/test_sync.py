@@ -147,6 +147,19 @@ def test_a_feed_that_cannot_be_read_fails_only_its_own_job(site, tmp_path):
         sync_warehouse(warehouse, read_pages, jobs)
 
 
+def test_an_error_on_one_day_of_a_backlog_spares_the_other_days(site):
+    class Unlucky(OrganizationsJob):
+        def changes(self, records, days):
+            if day(1) in days:
+                raise OSError("disk full")
+            return super().changes(records, days)
+
+    warehouse, read_pages = site(org_pages=change_run(1, [{"id": 1}]) + change_run(2, [{"id": 2}]))
+    outcomes = sync_warehouse(warehouse, read_pages, [Unlucky])
+    assert [(run.status, run.error) for run in outcomes] == [("failed", "OSError: disk full"), ("applied", None)]
+    assert values(warehouse.read("organizations"), "id") == [(2,)]
+
+
 def test_a_mass_delete_is_stopped_and_the_next_day_builds_on_the_untouched_table(site):
     warehouse, read_pages = site(
         org_memberships=[{"id": key, "updated_at": at(1), "url": "stored"} for key in range(10)],
