@@ -1,20 +1,15 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the neighbour that a hash ranks first, and the edges are redrawn between these
-leaders. The graph shrinks by a constant share per pass whatever its shape, and no node's neighbours are ever
-gathered. The last few edges are not worth further passes and are resolved in one task once they have been counted,
-as in Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
+In each pass every node joins the neighbour that is ranked first, and the edges are redrawn between these leaders,
+until none is left. The graph shrinks by a constant share per pass whatever its shape, and no node's neighbours are
+ever gathered. Every join is between written tables, so adaptive execution can split the partition of a hub.
 """
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.operators.skew import lookup_join
 from tablesync.storage.folders import Scratch
 
-ONE_TASK_EDGES = 50_000
-
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """``(node, component)`` for the nodes of ``edges (a, b)`` that have a neighbour other than themselves.
@@ -23,17 +18,16 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     levels = []
     edges, remaining = _keep_distinct(edges, scratch)
-    while remaining > ONE_TASK_EDGES:
-        leaders = scratch.keep(_elect_leaders(edges, seed=len(levels)))
+    while remaining:
+        leaders = scratch.keep(_elect_leaders(edges, pass_no=len(levels)))
         levels.append(leaders)
-        half_redrawn = scratch.keep(_move_end(edges, "a", leaders))
-        edges, remaining = _keep_distinct(_move_end(half_redrawn, "b", leaders), scratch)
+        edges, remaining = _keep_distinct(_move_end(_move_end(edges, "a", leaders), "b", leaders), scratch)
 
-    components = scratch.keep(_union_find(edges))
+    components = (levels.pop() if levels else edges).toDF("node", "component")
     for leaders in reversed(levels):
-        placed = lookup_join(leaders, components.toDF("leader", "component"), ["leader"], "left")
-        components = scratch.keep(placed.select("node", F.coalesce("component", "leader").alias("component")))
-    return components
+        placed = leaders.join(components.toDF("leader", "component"), "leader", "left")
+        components = placed.select("node", F.coalesce("component", "leader").alias("component"))
+    return scratch.keep(components) if levels else components
 
 
 def _keep_distinct(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
@@ -41,29 +35,16 @@ def _keep_distinct(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     return scratch.keep_and_count(proper)
 
 
-def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("leader"))
-
-
-def _move_end(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
-    return lookup_join(edges, leaders.toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
-
+def _elect_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Even passes rank by id, which folds a star around its least node at once. Odd ones shorten chains by a hash."""
 
-def _union_find(edges: DataFrame) -> DataFrame:
-    def resolve(batches):
-        parents = {}
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(pass_no), node) if pass_no % 2 else F.col(node)
 
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
+    first_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
 
-        for batch in batches:
-            for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
-                parents[root(b)] = root(a)
-        yield pd.DataFrame([(node, root(node)) for node in parents], columns=["node", "component"], dtype="int64")
 
-    return edges.coalesce(1).mapInPandas(resolve, "node bigint, component bigint")
+def _move_end(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
+    return edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)

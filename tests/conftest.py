@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tablesync.operators import changes, components, skew
+from tablesync.operators import changes, skew
 from tablesync.session import session_builder
 from tests.rough_data import rough_tables
 from tests.support import write_data_folder
@@ -46,4 +46,3 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(changes, "MAX_BROADCAST_KEYS", 3)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
     monkeypatch.setattr(skew, "COPIES_PER_CHUNK", 3)
-    monkeypatch.setattr(components, "ONE_TASK_EDGES", 2)

@@ -25,8 +25,7 @@ def search(edges, sources):
     return reached
 
 
-def test_components_of_chains_stars_and_loops(spark, monkeypatch):
-    monkeypatch.setattr(components, "ONE_TASK_EDGES", 20)
+def test_components_of_chains_stars_and_loops(spark):
     chance = random.Random(3)
     chain, star = pairwise(chance.sample(range(400), 400)), [(1_000, leaf) for leaf in range(1_001, 1_200)]
     edges = [*chain, *star, (5_000, 5_000)]
