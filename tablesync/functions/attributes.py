@@ -5,38 +5,36 @@ its key order have no Spark function, so this one step runs in Python, on Arrow
 """
 
 import json
-from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
-_KINDS = {
-    type(None): "null",
-    bool: "boolean",
-    int: "integer",
-    float: "decimal",
-    str: "string",
-    list: "nested",
-    dict: "nested",
-}
+from tablesync.functions.json_parsing import describe_members
 
 
-def attribute_values(json_object: Column | str) -> Column:
-    """Map each top-level key to its value as text: ``None``, ``True``, ``1.5``, ``['p', 'q']``, a bare string."""
-    return _members(json_object, str)
+def attribute_kinds(json_object: Column) -> Column:
+    """Map each top-level key to the JSON kind of its last value: null, boolean, integer, decimal, string or nested."""
 
+    def kind(text: Column, is_string: Column) -> Column:
+        return (
+            F.when(text.isNull(), "null")
+            .when(is_string, "string")
+            .when(text.isin("true", "false"), "boolean")
+            .when(text.startswith("[") | text.startswith("{"), "nested")
+            .when(text.rlike(r"^-?[0-9]+\z"), "integer")
+            .otherwise("decimal")
+        )
 
-def attribute_kinds(json_object: Column | str) -> Column:
-    """Map each top-level key to its JSON kind: null, boolean, integer, decimal, string or nested."""
-    return _members(json_object, lambda value: _KINDS[type(value)])
+    return describe_members(json_object, kind)
 
 
-def _members(json_object: Column | str, describe: Callable[[object], str]) -> Column:
-    """Describe each member of an object. A repeated key keeps its last value; a non-object has no members.
+def attribute_values(json_object: Column | str) -> Column:
+    """Map each top-level key to its value as text: ``None``, ``True``, ``1.5``, ``['p', 'q']``, a bare string.
 
-    The helpers are nested so that they travel by value and executors need no copy of this package.
+    A repeated key keeps its last value, and a non-object has no members. The helpers are nested so that they travel
+    by value and executors need no copy of this package.
     """
 
     def refuse(constant: str) -> None:
@@ -59,7 +57,7 @@ def _members(json_object: Column | str, describe: Callable[[object], str]) -> Co
                 parsed = None
             if isinstance(parsed, dict):
                 names.extend(parsed)
-                values.extend(map(describe, parsed.values()))
+                values.extend(map(str, parsed.values()))
             offsets.append(len(names))
         return pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), strings(names), strings(values))
 

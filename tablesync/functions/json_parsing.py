@@ -9,15 +9,18 @@ _UNREAD = "_unread_text"
 _SENTINEL = "sentinel"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNREAD}
 
+Describer = Callable[[Column, Column], Column]
+
 
 def parse_json(text: Column | str, data_type: str) -> Column:
     """``from_json`` without Spark's extensions to the JSON grammar."""
     return F.from_json(text, data_type, _STRICT_JSON)
 
 
-def struct_of(names: Sequence[str], data_type: str) -> str:
-    """The type of a struct whose fields all have one type."""
-    members = ", ".join(f"`{name.replace('`', '``')}`: {data_type}" for name in names)
+def struct_of(names: Sequence[str], data_type: str, **other_fields: str) -> str:
+    """The type of a struct whose named fields all have one type, followed by any others."""
+    fields = [*((name, data_type) for name in names), *other_fields.items()]
+    members = ", ".join(f"`{name.replace('`', '``')}`: {field_type}" for name, field_type in fields)
     return f"struct<{members}>"
 
 
@@ -47,27 +50,53 @@ def salvage_fields(json_object: Column, names: Sequence[str]) -> Column:
     No variant can hold an object with a repeated key. Such a value fits no typing rule anyway, and becomes ``{}``.
     """
 
-    def as_variant(member: Column, spaced_text: Column) -> Column:
-        text = member["value"]
+    def as_variant(text: Column, is_string: Column) -> Column:
         unquoted = F.coalesce(F.try_parse_json(F.coalesce(text, F.lit("null"))), F.parse_json(F.lit("{}")))
-        return member.withField("value", F.when(spaced_text.startswith(" "), text.cast("variant")).otherwise(unquoted))
+        return F.when(is_string, text.cast("variant")).otherwise(unquoted)
 
     def last_of_each_name(members: Column) -> Column:
         places = [F.array_position(members["key"], name).cast("int") for name in names]
         return F.struct(*[F.get(members, place - 1)["value"].alias(name) for place, name in zip(places, names)])
 
+    return _using(_members_from_last(json_object, as_variant), last_of_each_name)
+
+
+def describe_members(json_object: Column, describe: Describer) -> Column:
+    """Map each key of a whole object to ``describe(text, is_string)`` of its last value; null for any other text."""
+
+    def last_of_each_key(members: Column) -> Column:
+        def first_mentions(keys: Column) -> Column:
+            return F.transform(F.array_distinct(keys), lambda key: members[F.array_position(keys, key) - 1])
+
+        return F.map_from_entries(_using(members["key"], first_mentions))
+
+    return F.when(is_whole_object(json_object), _using(_members_from_last(json_object, describe), last_of_each_key))
+
+
+def _members_from_last(json_object: Column, describe: Describer) -> Column:
+    def described(member: Column, spaced_text: Column) -> Column:
+        return member.withField("value", describe(member["value"], spaced_text.startswith(" ")))
+
     texts = F.map_entries(parse_json(json_object, "map<string, string>"))
     # As text, 7 and "7" look alike. With a space after every quote, exactly the strings begin with one.
     spaced = F.map_values(parse_json(F.replace(json_object, F.lit('"'), F.lit('" ')), "map<string, string>"))
-    return _using(F.reverse(F.zip_with(texts, spaced, as_variant)), last_of_each_name)
+    return F.reverse(F.zip_with(texts, spaced, described))
 
 
 def _whole_object(text: Column, names: Sequence[str], field_type: str) -> Column:
-    # Spark's parser ignores whatever follows the first value, so the text is parsed as the first of two array
-    # elements: the second is reached only if the first is whole.
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_SENTINEL}":true}}]}}'))
-    pair = parse_member(wrapped, "pair", f"array<{struct_of([*names, _SENTINEL], field_type)}>")
-    return _using(pair, lambda both: F.when((F.size(both) == 2) & F.get(both, 1)[_SENTINEL].isNotNull(), both[0]))
+    """Spark's parser ignores whatever follows the first value, so the text is parsed as the first of two array
+    elements: the second is reached only if the first is whole. It holds the text's digest, which the text cannot.
+    """
+
+    def marked_with(digest: Column) -> Column:
+        def first_if_whole(both: Column) -> Column:
+            return F.when((F.size(both) == 2) & (F.get(both, 1)[_SENTINEL].cast("string") == digest), both[0])
+
+        wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_SENTINEL}":"'), digest, F.lit('"}]}'))
+        pair = parse_member(wrapped, "pair", f"array<{struct_of([*names, _SENTINEL], field_type)}>")
+        return _using(pair, first_if_whole)
+
+    return _using(F.sha2(text, 256), marked_with)
 
 
 def _using(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -7,14 +7,17 @@ Fields are parsed as ``variant``, which remembers how a value was written. That
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablesync.functions.instants import MICROS_PER_DAY, MICROS_PER_SECOND
+
 _GREATEST_BIGINT = 2**63 - 1
 
-# ISO-8601 date and time: the usual spelling, which Spark casts as it is, and all accepted spellings.
+# ISO-8601 date and time: the usual spelling, which Spark casts as it is; the extended and the basic format, which
+# must not be mixed; and the parts of either.
 _USUAL_INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
-_ANY_INSTANT = (
-    r"^(?!0000)(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](?<fraction>\d+))?)?"
-    r"(?:Z|(?<offset>[+-]\d\d(?::?\d\d)?))?\z"
-)
+_EXTENDED = r"\d{4}-\d\d-\d\dT\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?"
+_BASIC = r"\d{8}T\d\d(?:\d\d(?:\d\d(?:[.,]\d+)?)?)?"
+_ANY_INSTANT = rf"^(?!0000)(?:{_EXTENDED}|{_BASIC})(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+_INSTANT_PARTS = r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)?:?(\d\d)?[.,]?(?<fraction>\d*)Z?(?<offset>.*)"
 
 
 def is_given(value: Column) -> Column:
@@ -64,12 +67,27 @@ def as_lenient_integer(value: Column) -> Column:
 
 
 def as_instant(value: Column) -> Column:
-    """An ISO-8601 date and time. An offset is honoured; without one the time is UTC."""
+    """An ISO-8601 date and time. An offset is honoured; without one the time is UTC.
+
+    ``24:00`` is the start of the next day, and a leap second counts as the second after it.
+    """
     text = value.cast("string")
-    spelled_out = F.regexp_replace(
-        F.regexp_extract(text, _ANY_INSTANT, 0), _ANY_INSTANT, "$1-$2-$3T$4:$5:$6.${fraction}0UTC${offset}"
+    parts = F.regexp_replace(
+        F.regexp_extract(text, _ANY_INSTANT, 0), _INSTANT_PARTS, "$1-$2-$3T$4:$5:$6.${fraction}0UTC${offset}"
+    )
+    spelled_out = F.regexp_replace(parts, r":(?=[:.])", ":00")
+
+    def second_after(pattern: str, second_before: str) -> Column:
+        micros = F.unix_micros(F.regexp_replace(spelled_out, pattern, second_before).try_cast("timestamp"))
+        return micros + MICROS_PER_SECOND
+
+    leap_second = second_after(r":60\.", ":59.")
+    return F.coalesce(
+        usual_instant(text),
+        spelled_out.try_cast("timestamp"),
+        F.timestamp_micros(second_after(r"T24:00:00\.0+(?=UTC)", "T23:59:59.0")),
+        F.timestamp_micros(F.when(F.pmod(leap_second, F.lit(MICROS_PER_DAY)) < MICROS_PER_SECOND, leap_second)),
     )
-    return F.coalesce(usual_instant(text), F.replace(spelled_out, F.lit(":."), F.lit(":00.")).try_cast("timestamp"))
 
 
 def usual_instant(text: Column) -> Column:

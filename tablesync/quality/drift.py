@@ -61,7 +61,7 @@ def field_presence(pages: DataFrame, feed: Feed) -> DataFrame:
 
 def attribute_types(records: DataFrame) -> DataFrame:
     """Per custom attribute, its values counted by JSON kind and the narrowest column type that holds them all."""
-    members = F.explode(attribute_kinds("organization_fields")).alias("nombre_atributo", "kind")
+    members = F.explode(attribute_kinds(F.col("organization_fields"))).alias("nombre_atributo", "kind")
     by_kind = [F.count_if(F.col("kind") == kind).alias(column) for kind, column in _KIND_COLUMNS.items()]
     narrowest = F.expr(
         """CASE WHEN strings + nested > 0 THEN 'string'

@@ -36,12 +36,16 @@ def test_values_and_kinds(spark):
 def test_keys_stay_as_written_and_a_repeated_one_keeps_its_last_value(spark):
     text = '{"a.b": 1, " A": 2, "": 3, "a\\u00f1o": 4, "a.b": 5}'
     assert members(spark, attribute_values, [text]) == {text: {"a.b": "5", " A": "2", "": "3", "año": "4"}}
+    text = '{"a": "1", "b": {"c": 1, "c": 2}, "a": 12.0, "d": 1e400, "e": "\\"x"}'
+    kinds = {"a": "decimal", "b": "nested", "d": "decimal", "e": "string"}
+    assert members(spark, attribute_kinds, [text]) == {text: kinds}
 
 
 def test_anything_but_a_whole_object_has_no_members(spark):
     # The broken texts are made up for the test.
     texts = [None, "", "null", "{}", "[]", '[{"a": 1}]', '"{}"', "5", '{"a": ', '{"a": 1} x', '{"a": NaN}', "{'a': 1}"]
     assert members(spark, attribute_values, texts) == dict.fromkeys(texts, {})
+    assert not any(members(spark, attribute_kinds, texts).values())
 
 
 def test_half_a_surrogate_pair_does_not_fail_the_batch(spark):

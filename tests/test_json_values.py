@@ -56,6 +56,16 @@ CASES = {
         '"2025-03-30T12:00:00"': NOON,
         '"2025-03-30T12:00Z"': NOON,
         '"20250330T120000Z"': NOON,
+        '"20250330T1730+0530"': NOON,
+        '"2025-03-30T12Z"': NOON,
+        '"2025-03-30T14+02"': NOON,
+        '"2025-03-30T24:00:00Z"': NOON.replace(day=31, hour=0),
+        '"2025-03-30T24:00+12:00"': NOON,
+        '"2016-12-31T23:59:60Z"': NOON.replace(2017, 1, 1, 0),
+        '"2025-03-30T24:00:01Z"': None,
+        '"2025-03-30T12:00:60Z"': None,
+        '"2025-0330T12:0000Z"': None,
+        '"20250330T12:00:00Z"': None,
         '"2025-03-30T12:00:00.25Z"': NOON.replace(microsecond=250_000),
         '"2025-03-30T12:00:00.123456789Z"': NOON.replace(microsecond=123_456),
         '"2025-02-30T12:00:00Z"': None,
