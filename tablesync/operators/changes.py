@@ -19,8 +19,8 @@ stored as an increment, or applied to a DataFrame right away: ``apply_changes(st
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.operators.skew import lookup_join, repeat_rows
-from tablesync.storage.folders import materialize
+from tablesync.operators.skew import lookup_join, repeat_rows, split_by_keys
+from tablesync.storage.folders import Scratch
 
 OP, TURN = "op", "turn"
 INSERT, UPDATE, DELETE, COPY, UNCHANGED = OPS = ("insert", "update", "delete", "copy", "unchanged")
@@ -74,11 +74,13 @@ def further_copies(source: DataFrame, counts: DataFrame, key: str = "id") -> Dat
     return labelled(copies.drop("stored_rows"), COPY)
 
 
-def upsert_newer(stored: DataFrame, source: DataFrame, key: str = "id", stamp: str = "updated_at") -> DataFrame:
+def upsert_newer(
+    stored: DataFrame, source: DataFrame, scratch: Scratch, key: str = "id", stamp: str = "updated_at"
+) -> DataFrame:
     """Like :func:`upsert`, but a stored row gives way only to a stamped row, and only if it is older or unstamped.
 
     The rows of a key that is stored several times are judged one by one. Such a key is updated as one ``delete``
-    followed by a ``copy`` for each of its rows, overwritten or not.
+    followed by a ``copy`` for each of its rows, overwritten or not. The result reads from ``scratch``.
     """
 
     def is_beaten(old: Column, new: Column) -> Column:
@@ -95,7 +97,7 @@ def upsert_newer(stored: DataFrame, source: DataFrame, key: str = "id", stamp: s
     judged = source.join(summary, key, "left").select(*stored.columns, op.alias(OP))
 
     # Written out, the repeated keys have a known size. If they are few, the other stored rows are never shuffled.
-    repeated = materialize(summary.where(F.isnotnull(key) & (F.col("stored_rows") > 1)), "repeated-keys")
+    repeated = scratch.keep(summary.where(F.isnotnull(key) & (F.col("stored_rows") > 1)))
     contested = lookup_join(stored, repeated, [key], "left_semi")
     whole_row = F.struct(*stored.columns)
     challengers = source.join(repeated, key).where(op == DELETE).select(key, whole_row.alias("new"))
@@ -120,37 +122,31 @@ def delete_keys(stored: DataFrame, keys: DataFrame, key: str = "id") -> DataFram
     return labelled(stored.limit(0).unionByName(doomed, allowMissingColumns=True), DELETE)
 
 
-def apply_changes(
-    stored: DataFrame, changes: DataFrame, key: str = "id", removals: int | None = None, salt_from: str | None = None
-) -> DataFrame:
+def apply_changes(stored: DataFrame, changes: DataFrame, key: str = "id", removals: int | None = None) -> DataFrame:
     """The rows that are left after a set of changes, or after several that a ``turn`` column numbers from 1.
 
     The plan is the same however many sets there are. If the number of ``removals`` (updates and deletes) is known and
-    small, their keys are broadcast and no row is shuffled. Otherwise rows meet them in a :func:`lookup_join`.
+    small, their keys are broadcast and no row is shuffled. Otherwise a Bloom filter picks out the rows that they may
+    concern, and only those are shuffled.
     """
     if TURN not in changes.columns:
         changes = changes.withColumn(TURN, F.lit(1))
-    rows, removed = _additions_and_removals(stored, changes, key)
+    rows = stored.withColumn(TURN, F.lit(0)).union(changes.where(has_op(*ADDING)).select(*stored.columns, TURN))
+    # Catalyst infers "turn > 0" for the stored rows only. Stating it lets both sides of the union share a broadcast.
+    removed = changes.where(has_op(*REMOVING) & (F.col(TURN) > 0)).select(key, F.col(TURN).alias("removed_in"))
     is_removed = F.col(TURN) < F.col("removed_in")
-    if removals is not None and removals <= MAX_BROADCAST_KEYS:
+    if removals is not None and fits_broadcast(removals):
         few = F.broadcast(removed.withColumnRenamed(key, "removed_key"))
-        left = rows.join(few, (F.col(key) == F.col("removed_key")) & is_removed, "left_anti")
-    else:
-        last_removed = removed.groupBy(key).agg(F.max("removed_in").alias("removed_in"))
-        left = lookup_join(rows, last_removed, [key], "left", salt_from).where(~is_removed.eqNullSafe(True))
-    return left.select(*stored.columns)
+        return rows.join(few, (F.col(key) == F.col("removed_key")) & is_removed, "left_anti").drop(TURN)
 
-
-def lifetimes(stored: DataFrame, changes: DataFrame, key: str = "id", salt_from: str | None = None) -> DataFrame:
-    """Every row, with the ``turn`` that added it (0 if stored) and the one that it was ``removed_in``, if any."""
-    rows, removed = _additions_and_removals(stored, changes, key)
-    turns = removed.groupBy(key).agg(F.collect_set("removed_in").alias("removing_turns"))
-    first_later = F.array_min(F.filter("removing_turns", lambda turn: turn > F.col(TURN)))
-    return lookup_join(rows, turns, [key], "left", salt_from).select(*rows.columns, first_later.alias("removed_in"))
+    concerned, left = split_by_keys(rows, removed, key)
+    if concerned is not None:
+        last_removed = removed.groupBy(key).agg(F.max("removed_in").alias("removed_in"))
+        spared = lookup_join(concerned, last_removed, [key], "left").where(~is_removed.eqNullSafe(True))
+        left = left.unionByName(spared.drop("removed_in"))
+    return left.drop(TURN)
 
 
-def _additions_and_removals(stored: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    rows = stored.withColumn(TURN, F.lit(0)).union(changes.where(has_op(*ADDING)).select(*stored.columns, TURN))
-    # Catalyst infers "turn > 0" for the stored rows only. Stating it lets both sides of the union share a broadcast.
-    removed = changes.where(has_op(*REMOVING) & (F.col(TURN) > 0))
-    return rows, removed.select(key, F.col(TURN).alias("removed_in"))
+def fits_broadcast(keys: int) -> bool:
+    """Whether so many keys may be sent to every executor."""
+    return keys <= MAX_BROADCAST_KEYS

@@ -6,47 +6,76 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 1_000
 COPIES_PER_CHUNK = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# A filter of keys has this many bits. Only its 64-bit words that are not zero are held, so at most four million.
+FILTER_BITS = 1 << 28
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions of a shuffle in the session."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of a column, null included, if they have about ``HOT_KEY_ROWS`` rows or more.
+def bitmap_words(rows: DataFrame, number: Column, *groups: str) -> DataFrame:
+    """The set of a bigint's values in each group as a sparse bitmap: a 64-bit ``word`` for each ``word_no``."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    return rows.groupBy(*groups, F.shiftright(number, 6).alias("word_no")).agg(F.bit_or(bit).alias("word"))
+
 
-    The list is bounded, and any key that is not on it is small or holds under 1/``MAX_HOT_KEYS`` of the rows. It
-    only chooses the route that rows take, so it is estimated from a fraction of one column.
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame | None, DataFrame]:
+    """The rows whose key may be among ``keys`` (None if there are no keys), and the others. Neither part is shuffled.
+
+    The keys may be any number. They are hashed into a Bloom filter of bounded size, which is broadcast, so some
+    further keys end up in the first part. All rows of a key are in the same part.
+    """
+    cell = F.pmod(F.xxhash64(F.col(key).cast(rows.schema[key].dataType)), F.lit(FILTER_BITS))
+    words = bitmap_words(keys, cell).toArrow()
+    if not len(words):
+        return None, rows
+    bitmap = F.broadcast(rows.sparkSession.createDataFrame(words).toDF("word no", "filter word"))
+    is_set = (F.col("word no") == F.shiftright(cell, 6)) & (F.bit_get("filter word", cell.bitwiseAND(63)) == 1)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """An anti join that shuffles hardly any of the rows that it keeps, which pays when they are large."""
+    suspects, others = split_by_keys(rows, keys, key)
+    return others if suspects is None else others.unionByName(suspects.join(keys.select(key), key, "left_anti"))
+
+
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """All values of a column, null included, that have about ``HOT_KEY_ROWS`` rows or more, with that ``count``.
+
+    This only chooses the route that rows take, so it is estimated from a fraction of one column.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    counts = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
-    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row[key] for row in hottest.collect()]
+    sampled = rows.select(key).sample(fraction=fraction, seed=0)
+    return sampled.groupBy(key).agg((F.count("*") / fraction).alias("count")).where(F.col("count") >= HOT_KEY_ROWS)
+
 
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame | None, DataFrame]:
+    """:func:`split_by_keys` for all :func:`hot_keys`, however many they are."""
+    return split_by_keys(rows, hot_keys(rows, key), key)
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salt_from: str | None = None
-) -> DataFrame:
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join to a lookup with few rows per key that salts hot values of the first key.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the same key, which a lookup
     usually is, and it overlooks copies of one row because they compress so well. Only the lookup rows of hot keys
     are replicated.
 
-    The salt comes from a row's content and partition, not from the order of rows, so a retried task repeats it. If
-    a column tells copies apart, name it as ``salt_from``: later filters and projections then still reach the scan.
+    The salt comes from a row's content and partition, not from the order of rows, so a retried task repeats it.
     """
-    hot = hot_keys(rows, on[0])
+    salts = 4 * shuffle_width(rows)
+    # A key with that many larger ones before it fills at most a quarter of an average task, and needs no salt.
+    hot = [row[0] for row in hot_keys(rows, on[0]).orderBy(F.desc("count")).take(salts)]
     if not hot:
         return rows.join(lookup, list(on), how)
     is_hot = F.col(on[0]).isin(hot) | F.isnull(on[0])
-    salts = 4 * shuffle_width(rows)
-    identity = [salt_from] if salt_from else [F.spark_partition_id(), *rows.columns]
-    salt = F.pmod(F.hash(*identity), F.lit(salts))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     salted = rows.withColumn("salt", F.when(is_hot, salt).otherwise(0))
     replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(replicated, [*on, "salt"], how).drop("salt")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.instants import date_array, day_number
 from tablesync.operators.changes import DELETE, INSERT, OP, UNCHANGED, UPDATE
 from tablesync.operators.dedupe import greatest_per_key
-from tablesync.operators.skew import hot_keys
+from tablesync.operators.skew import split_hot
 
 STEP = "step"
 
@@ -74,9 +74,9 @@ class SnapshotSeries:
         key, step = F.col(self.key), F.col(STEP)
         listed = records.where(key.isNotNull() & F.col(self.day_column).isin(self.days))
         rows = listed.withColumn(STEP, day_number(self.day_column, self.days)).drop(self.day_column)
-        if hot := hot_keys(rows, self.key):
-            reduced = greatest_per_key(rows.where(key.isin(hot)), [self.key, STEP], order)
-            rows = rows.where(~key.isin(hot)).unionByName(reduced)
+        hot, rows = split_hot(rows, self.key)
+        if hot is not None:
+            rows = rows.unionByName(greatest_per_key(hot, [self.key, STEP], order))
         if start is not None:
             rows = rows.unionByName(start.withColumn(STEP, F.lit(0)), allowMissingColumns=True)
         next_step = F.lead(step).over(Window.partitionBy(key).orderBy(step, *order))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.operators.dedupe import greatest_per_key
-from tablesync.operators.skew import hot_keys, shuffle_width
-from tablesync.storage.folders import materialize
+from tablesync.operators.skew import shuffle_width, split_hot
+from tablesync.storage.folders import checkpointed
 
 SEGMENT = "segment"
 
@@ -37,16 +37,11 @@ class Timeline:
         ``parse`` is a row-wise step that runs once, ahead of the shuffle by key. Python belongs there: Spark forgets
         how rows are partitioned when they pass through it.
         """
-        records = records.where(F.isnotnull(key) & F.isnotnull(time))
-        keys = hot_keys(records, key)
-        is_hot = F.col(key).isin(keys)
-
+        hot, ordinary = split_hot(records.where(F.isnotnull(key) & F.isnotnull(time)), key)
         next_time = F.lead(time).over(Window.partitionBy(key).orderBy(time, tie_break))
-        ordinary = parse(records.where(~is_hot)).withColumn("is_last", ~next_time.eqNullSafe(F.col(time)))
-        hot = None
-        if keys:
-            versions = parse(greatest_per_key(records.where(is_hot), [key, time], [tie_break]))
-            hot = _segmented(materialize(versions, "hot-timelines"), time)
+        ordinary = parse(ordinary).withColumn("is_last", ~next_time.eqNullSafe(F.col(time)))
+        if hot is not None:
+            hot = _segmented(checkpointed(parse(greatest_per_key(hot, [key, time], [tie_break]))), time)
         return cls(key, time, ordinary.where("is_last").drop("is_last"), hot)
 
     def transform(self, step: Step) -> "Timeline":

@@ -6,6 +6,7 @@ What a listing lacks is deleted, so a listing without any usable id is refused:
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,11 +157,10 @@ def describe_versions(table: Table, replayed: list[ReplayedListing]) -> DataFram
         for run in replayed
     ]
     schema = schema_of(snapshot_date=DATE, **dict.fromkeys(_COUNTED_OPS, BIGINT), published=BOOLEAN, version=INT)
-    sizes = (
-        table.read_versions([run.version for run in replayed] or [table.current])
-        .groupBy("version")
-        .agg(F.count("*").alias("row_count"), F.count_if("is_default").alias("default_rows"))
-    )
+    versions = {version.number: version for version in (table.current, *(run.version for run in replayed))}
+    flags = [table.read(versions[number]).selectExpr("is_default", f"{number} AS version") for number in versions]
+    counts = F.count("*").alias("row_count"), F.count_if("is_default").alias("default_rows")
+    sizes = reduce(DataFrame.union, flags).groupBy("version").agg(*counts)
     return small_frame(table.spark, reports, schema).join(sizes, "version", "left").drop("version").fillna(0)
 
 

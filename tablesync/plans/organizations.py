@@ -68,7 +68,8 @@ def merge_unambiguous(table: Table, records: DataFrame) -> dict[str, int]:
 def merge_newer(table: Table, records: DataFrame) -> dict[str, int]:
     """Merge each id's newest record without ever moving a stored stamp back. Returns what became of the ids."""
     source = newest_records(records.select(*ORGANIZATIONS.names, "record_no")).drop("record_no")
-    counts = table.apply(upsert_newer(table.read(), with_default_arrays(source))).counts
+    with Scratch(table.spark) as scratch:
+        counts = table.apply(upsert_newer(table.read(), with_default_arrays(source), scratch)).counts
     report = {"inserted": counts[INSERT], "updated": counts[UPDATE] + counts[DELETE], "not_newer": counts[UNCHANGED]}
     log.info("guarded merge into %s: %s", table.path, report)
     return report

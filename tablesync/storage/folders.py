@@ -1,5 +1,7 @@
 """Folders on whatever file system Spark is configured for, and scratch space in the shared one."""
 
+import atexit
+import re
 import tempfile
 from uuid import uuid4
 
@@ -37,11 +39,11 @@ class Folder:
         return name
 
     def discard(self, name: str) -> None:
-        """Remove a child that :meth:`reserve` named."""
-        if name not in self._reserved:
+        """Remove a child that :meth:`reserve` named, or one of its partition folders."""
+        if re.sub(r"/\w+=\w+$", "", name) not in self._reserved:
             raise ValueError(f"{name} was not made by this job and is left alone")
         self._files.delete(self._child(name), True)
-        self._reserved.remove(name)
+        self._reserved.discard(name)
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the files and folders that match a glob pattern."""
@@ -76,14 +78,19 @@ class Folder:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors reach: ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder that all executors reach: ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a temporary folder that goes when the process ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tablesync-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="tablesync-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
@@ -99,6 +106,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once for a plan that is returned to the caller. Spark's cleaner can remove them after that plan."""
+    context = rows.sparkSession.sparkContext
+    root = shared_root(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
 class Scratch:
     """Intermediate results in the shared folder, removed when the ``with`` block ends.
 

@@ -12,7 +12,7 @@ the table as it was, and earlier versions stay readable. A table has one writer
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from itertools import product
@@ -30,9 +30,9 @@ from tablesync.operators.changes import (
     TURN,
     UNCHANGED,
     apply_changes,
+    fits_broadcast,
     has_op,
     labelled,
-    lifetimes,
 )
 from tablesync.schemas import INT, STRING, schema_of, types_of
 from tablesync.sources.inputs import small_frame
@@ -40,18 +40,13 @@ from tablesync.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 
-# Readers pay for increments. The table is rewritten once its updates and deletes outweigh this share of its base,
-# and small increments are combined when there are more than this many.
+# Readers pay for increments. The table is rewritten once its updates and deletes outweigh this share of its base.
 REWRITE_SHARE = 0.5
-MAX_INCREMENTS = 32
 
 # A longer backlog is written in portions, which bounds the tallies and the open files of one job.
 MAX_DAYS_PER_WRITE = 31
 
-# Working columns have spaces in their names, so that they cannot clash with those of a table.
-_PLACE = "place in file"
-
-Progress = Mapping[str, int | str]
+Progress = Mapping[str, int | str | dict | list]
 
 
 @dataclass(frozen=True)
@@ -74,21 +69,21 @@ class Draft:
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table. ``progress`` holds the last run or batch taken from each source."""
+    """A state of a table. ``progress`` holds what has been taken from each source."""
 
     number: int = 0
     base: list[Part] = field(default_factory=list)
     increments: list[Part] = field(default_factory=list)
-    progress: dict[str, int | str] = field(default_factory=dict)
+    progress: Progress = field(default_factory=dict)
     report: dict[str, object] = field(default_factory=dict)
 
     @property
     def last_turn(self) -> int:
         return max((part.turn for part in self.increments), default=0)
 
-    def extends(self, earlier: "Version") -> bool:
-        """Whether this version only adds increments to an earlier one."""
-        return (self.base, self.increments[: len(earlier.increments)]) == (earlier.base, earlier.increments)
+    @property
+    def removals(self) -> int:
+        return sum(part.removals for part in self.increments)
 
 
 class Table:
@@ -97,7 +92,15 @@ class Table:
     Increments add the columns ``op`` and ``turn``, so a table with such a column of its own can only be replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str = "id"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str = "id",
+        on_change: Callable[["Table"], None] = lambda table: None,
+    ):
+        self._on_change = on_change
         self.spark = spark
         self.schema = schema
         self.key = key
@@ -126,29 +129,14 @@ class Table:
         return any(source in done and done[source] >= position for source, position in progress.items())
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the current or of an earlier version. A table that does not exist yet is empty."""
+        """The rows of the current or of an earlier version, without a shuffle. An absent table is empty."""
         version = version or self.current
-        if removals := sum(part.removals for part in version.increments):
-            return apply_changes(*self._scan_for_join(version), self.key, removals, _PLACE).drop(_PLACE)
         base = self._scan(version.base, self.schema)
+        if version.removals:
+            changes = self._scan(version.increments, schema_of(**types_of(self.schema), op=STRING, turn=INT))
+            return apply_changes(base, changes, self.key, version.removals)
         return base.unionByName(self._scan(version.increments, self.schema)) if version.increments else base
 
-    def read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of one or more versions, with their ``version`` number. Files that they share are read once."""
-        newest = max(versions, key=lambda version: version.number)
-        last_turns = {version.number: version.last_turn for version in versions if newest.extends(version)}
-        holders = [
-            F.when((F.col(TURN) <= turn) & (F.isnull("removed_in") | (F.col("removed_in") > turn)), number)
-            for number, turn in last_turns.items()
-        ]
-        rows = (
-            lifetimes(*self._scan_for_join(newest), self.key, _PLACE)
-            .select(*self.schema.names, F.explode(F.array(*holders)).alias("version"))
-            .where("version IS NOT NULL")
-        )
-        others = [version for version in versions if version.number not in last_turns]
-        return rows.union(self.read_versions(others)) if others else rows
-
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows of an increment, whatever their op."""
         return self._scan([draft.part] if draft.part else [], self.schema)
@@ -198,26 +186,42 @@ class Table:
         return dict(zip(days, self._draft(changes, day_number(day_column, days), len(days), tallies)))
 
     def commit(self, draft: Draft, progress: Progress | None = None, **report: object) -> None:
-        """Make a draft that changes something visible."""
+        """Make a draft that changes something visible.
+
+        If readers could no longer broadcast the removed keys, the table is rewritten as part of the same version.
+        """
         if draft.part.turn <= self.current.last_turn:
             raise ValueError(f"{self.path} has moved past the state that this draft was made for")
-        self._publish(self.current.base, [*self.current.increments, draft.part], draft.counts | report, progress)
+        extended = Version(base=self.current.base, increments=[*self.current.increments, draft.part])
+        if fits_broadcast(extended.removals):
+            self._publish(extended.base, extended.increments, draft.counts | report, progress)
+        else:
+            self.replace(self.read(extended), progress, **draft.counts | report)
+
+    def discard(self, draft: Draft) -> None:
+        """Remove a draft that this handle wrote and will not commit."""
+        if draft.part:
+            self._folder.discard(draft.part.folder)
+
+    def note(self, progress: Progress) -> None:
+        """Record progress that changed no row."""
+        self._publish(self.current.base, self.current.increments, {}, progress)
+
+    def restore(self, number: int) -> None:
+        """Publish the rows and the progress of an earlier version again, without copying a file. Version 0 is empty."""
+        earlier = self.version(number) if number else Version()
+        report = {"restored": number, "table_rows": earlier.report.get("table_rows")}
+        self._store(Version(self.current.number + 1, earlier.base, earlier.increments, earlier.progress, report))
 
     def compact(self) -> None:
         """Rewrite the table as one folder of plain rows."""
         self.replace(self.read())
 
     def compact_if_due(self) -> None:
-        """Keep reading cheap. The base is rewritten only when the changes to it have grown to rival it."""
-        base, increments = self.current.base, self.current.increments
-        if sum(part.size for part in increments if part.removals) > REWRITE_SHARE * sum(part.size for part in base):
+        """Rewrite the table if the bytes of its updates and deletes have grown to rival its base."""
+        changed = sum(part.size for part in self.current.increments if part.removals)
+        if changed > REWRITE_SHARE * sum(part.size for part in self.current.base):
             self.compact()
-        elif len(increments) > MAX_INCREMENTS:
-            by_size = sorted(increments, key=lambda part: part.size, reverse=True)
-            large, small = by_size[: MAX_INCREMENTS // 2], by_size[MAX_INCREMENTS // 2 :]
-            name = self._write(self._scan_changes(small))
-            turn, removals = max(part.turn for part in small), sum(part.removals for part in small)
-            self._publish(base, [*large, Part(name, self._folder.size(name), turn, removals)], {"combined": len(small)})
 
     def unused_folders(self, kept_versions: int) -> list[str]:
         """The folders that none of the newest versions needs, drafts of a running job included. None is removed."""
@@ -276,18 +280,6 @@ class Table:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[self._folder.resolve(part.folder) for part in parts])
 
-    def _scan_changes(self, increments: Sequence[Part]) -> DataFrame:
-        return self._scan(increments, schema_of(**types_of(self.schema), op=STRING, turn=INT))
-
-    def _scan_for_join(self, version: Version) -> tuple[DataFrame, DataFrame]:
-        """The base and the changes, with each row's place in its file as the salt that tells copies apart."""
-
-        def placed(rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
-            return rows.withColumn(_PLACE, F.col("_metadata.row_index") if parts else F.lit(0))
-
-        base, changes = self._scan(version.base, self.schema), self._scan_changes(version.increments)
-        return placed(base, version.base), placed(changes, version.increments)
-
     def _load(self, name: str) -> Version:
         record = json.loads(self._folder.read_text(name))
         parts = {kind: [Part(**part) for part in record[kind]] for kind in ("base", "increments")}
@@ -297,10 +289,13 @@ class Table:
         self, base: list[Part], increments: list[Part], report: dict[str, object], progress: Progress | None = None
     ) -> None:
         taken = {**self.current.progress, **(progress or {})}
-        version = Version(self.current.number + 1, base, increments, taken, report)
+        self._store(Version(self.current.number + 1, base, increments, taken, report))
+
+    def _store(self, version: Version) -> None:
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
         self.current = version
-        log.info("%s is at version %d: %s", self.path, version.number, report)
+        log.info("%s is at version %d: %s", self.path, version.number, version.report)
+        self._on_change(self)
 
 
 def _version_file(number: int) -> str:

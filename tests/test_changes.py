@@ -9,6 +9,7 @@ from tablesync.operators.changes import apply_changes, delete_keys, replace_grou
 from tablesync.operators.dedupe import greatest_per_key, least_per_key
 from tablesync.schemas import BIGINT, STRING, schema_of
 from tablesync.sources.inputs import small_frame
+from tablesync.storage.folders import Scratch
 from tests.support import values
 
 SCHEMA = schema_of(id=BIGINT, updated_at=BIGINT, text=STRING)
@@ -37,7 +38,9 @@ def test_upsert_refuses_an_ambiguous_source(table, keys):
 def test_the_guarded_upsert_judges_each_stored_row_alone(table):
     stored = table(STORED)
     source = table([(1, 5, "same stamp"), (2, 7, "new"), (3, None, "unstamped"), (4, None, "new")])
-    assert values(apply_changes(stored, upsert_newer(stored, source))) == [
+    with Scratch(stored.sparkSession) as scratch:
+        merged = values(apply_changes(stored, upsert_newer(stored, source, scratch)))
+    assert merged == [
         (None, 1, "no key"),
         (1, 5, "one"),
         *2 * [(2, 7, "new")],

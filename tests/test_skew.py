@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablesync.operators.changes import MAX_BROADCAST_KEYS, apply_changes, labelled
-from tablesync.operators.skew import hot_keys, lookup_join, repeat_rows
+from tablesync.operators.skew import hot_keys, lookup_join, repeat_rows, split_hot, without_keys
 from tablesync.operators.timeline import Timeline
 from tests.support import settings, values
 
@@ -19,7 +19,7 @@ def lopsided(spark):
     key = F.when(F.col("id") % 3 == 0, HOT).when(F.col("id") % 100 != 1, F.col("id") % 5_000)
     unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, unaided):
-        yield spark.range(ROWS).select(F.col("id").alias("row_no"), key.alias("key"))
+        yield spark.range(ROWS, numPartitions=8).select(F.col("id").alias("row_no"), key.alias("key"))
 
 
 def largest_share(rows):
@@ -28,7 +28,19 @@ def largest_share(rows):
 
 
 def test_only_the_frequent_key_is_hot(lopsided):
-    assert hot_keys(lopsided, "key") == [HOT]
+    assert values(hot_keys(lopsided, "key"), "key") == [(HOT,)]
+
+
+def test_any_number_of_hot_keys_is_split_off(spark, monkeypatch):
+    monkeypatch.setattr("tablesync.operators.skew.HOT_KEY_ROWS", 20)
+    hot, ordinary = split_hot(spark.range(31_000).selectExpr("if(id < 30000, id % 1500, id) AS key"), "key")
+    assert (hot.count(), ordinary.count()) == (30_000, 1_000)
+
+
+def test_a_crowded_key_filter_removes_no_other_row(spark, as_if_large):
+    rows = spark.range(-200, 200).selectExpr("nullif(id, 0) AS key")
+    doomed = spark.range(1, 60).selectExpr("int(id) AS key")
+    assert values(without_keys(rows, doomed, "key")) == values(rows.join(doomed, "key", "left_anti"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

@@ -41,8 +41,8 @@ def test_an_absent_table_is_empty_and_has_its_schema(reopen):
     assert (reopen().read().schema, reopen().count()) == (SCHEMA, 0)
 
 
-def test_every_version_stays_readable_through_combining_and_rewriting(reopen, rows, never_rewritten, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_INCREMENTS", 4)
+def test_every_version_stays_readable_through_rewriting_and_restoring(reopen, rows, never_rewritten, monkeypatch):
+    monkeypatch.setattr("tablesync.operators.changes.MAX_BROADCAST_KEYS", 6)
     chance, table = random.Random(5), reopen()
     state = [(None, "no key"), (1, "base"), (1, "base"), (2, "base")]
     table.replace(rows(*state))
@@ -52,7 +52,7 @@ def test_every_version_stays_readable_through_combining_and_rewriting(reopen, ro
         table.apply(labelled(rows(*changed), op))
         kept = [row for row in state if op == "insert" or row[0] not in dict(changed)]
         states[table.current.number] = state = kept + ([] if op == "delete" else changed)
-    assert len(table.current.increments) <= 4
+    assert 0 < max(version.removals for version in table.history()) <= 6
     table.compact()
     states[table.current.number] = state
 
@@ -60,8 +60,8 @@ def test_every_version_stays_readable_through_combining_and_rewriting(reopen, ro
     assert not table.current.increments
     for number, expected in states.items():
         assert Counter(values(table.read(table.version(number)))) == Counter(expected)
-    together = table.read_versions([table.version(number) for number in states])
-    assert Counter(values(together)) == Counter((*row, number) for number, state in states.items() for row in state)
+    table.restore(3)
+    assert Counter(values(reopen().read())) == Counter(states[3])
 
 
 def test_a_small_change_does_not_rewrite_a_large_table(spark, reopen, rows):
