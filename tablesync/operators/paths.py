@@ -3,8 +3,11 @@
 Walking a chain takes one Spark job per link. Instead, a node with a single predecessor jumps back, ever further,
 to its anchor: the nearest node that is a source or where paths meet. That takes a number of passes logarithmic in the
 length of the chain and keeps one row per node. The anchors form a much smaller graph, in which loops, detours and dead
-side chains have fallen away, and which is treated in the same way. Only a graph that stops shrinking is searched link
-by link.
+side chains have fallen away, and which is treated in the same way.
+
+A graph in which paths meet everywhere does not halve that way. It is contracted instead: each pass removes a share of
+the nodes with few edges and bridges them by weighted shortcuts, as in contraction hierarchies (Geisberger, Sanders,
+Schultes and Delling, 2008). For a sparse graph that too takes a logarithmic number of passes.
 """
 
 import math
@@ -13,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.operators.dedupe import least_per_key
+from tablesync.operators.skew import lookup_join
 from tablesync.storage.folders import Scratch
 
 JUMPS_PER_PASS = 4
+_LABEL_OF_HEAD = ("head AS node", "hops + steps AS hops", "origin")
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
@@ -30,8 +35,8 @@ def _label(edges: DataFrame, sources: DataFrame, scratch: Scratch, meetings_befo
     edges = edges.where("tail != head")
     nodes, meetings = scratch.keep_and_count(_classify(edges, sources), F.col("is_meeting"))
     labels = nodes.where("origin IS NOT NULL").selectExpr("node", "0L AS hops", "origin")
-    if meetings >= meetings_before:
-        return _search(labels, edges, scratch)
+    if 2 * meetings > meetings_before:
+        return _contract(labels, edges, scratch)
 
     chains = _find_anchors(nodes, scratch)
     if meetings:
@@ -65,29 +70,59 @@ def _find_anchors(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     )
     open_before, still_open = None, -1
     while still_open not in (0, open_before):
-        targets = pointers.toDF("anchor", "next_anchor", "next_steps", "next_settled")
+        targets = pointers.toDF("via", "next_anchor", "next_steps", "next_settled")
         moving = pointers.where("NOT settled")
         for _ in range(JUMPS_PER_PASS):
-            moving = moving.join(targets, "anchor").selectExpr(
-                "node", "next_anchor AS anchor", "steps + next_steps AS steps", "next_settled AS settled"
+            # All nodes of a chain end at one anchor. Those that have arrived join on themselves, so it is no hot key.
+            jumping = moving.withColumn("via", F.expr("if(settled, node, anchor)"))
+            moving = jumping.join(targets, "via").selectExpr(
+                "node",
+                "if(settled, anchor, next_anchor) AS anchor",
+                "if(settled, steps, steps + next_steps) AS steps",
+                "settled OR next_settled AS settled",
             )
         open_before = still_open
         pointers, still_open = scratch.keep_and_count(pointers.where("settled").union(moving), ~F.col("settled"))
     return pointers.where("settled").selectExpr("anchor AS tail", "node AS head", "steps")
 
 
-def _search(labels: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pass improved labels on along the edges until none improves."""
-    labels, improved = labels.withColumn("is_new", F.lit(True)), True
-    while improved:
-        offers = _advance(labels.where("is_new"), edges).withColumn("is_new", F.lit(True))
-        candidates = labels.withColumn("is_new", F.lit(False)).unionByName(offers)
-        best = least_per_key(candidates, ["node"], ["hops", "origin", "is_new"])
-        labels, improved = scratch.keep_and_count(best, F.col("is_new"))
-    return labels.drop("is_new")
+def _contract(labels: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Remove all nodes but the labelled sources, then label them in reverse order from the edges that led to them."""
+
+    def keep_shortest(candidates: DataFrame) -> tuple[DataFrame, int]:
+        distinct = candidates.where("tail != head").groupBy("tail", "head").agg(F.min("steps").alias("steps"))
+        return scratch.keep_and_count(distinct)
+
+    edges, remaining = keep_shortest(edges.join(labels.selectExpr("node AS head"), "head", "left_anti"))
+    inflows_by_pass = []
+    while remaining:
+        removed = scratch.keep(_independent_nodes(edges, labels, seed=len(inflows_by_pass)))
+        as_head, as_tail = removed.toDF("head"), removed.toDF("tail")
+        inflows = edges.join(as_head, "head", "left_semi")
+        onward = edges.selectExpr("tail AS head", "head AS beyond", "steps AS further")
+        shortcuts = inflows.join(onward, "head").selectExpr("tail", "beyond AS head", "steps + further AS steps")
+        untouched = edges.join(as_head, "head", "left_anti").join(as_tail, "tail", "left_anti")
+        edges, remaining = keep_shortest(untouched.unionByName(shortcuts))
+        inflows_by_pass.append(inflows)
+
+    for inflows in reversed(inflows_by_pass):
+        offers = inflows.join(labels.withColumnRenamed("node", "tail"), "tail").selectExpr(*_LABEL_OF_HEAD)
+        labels = labels.union(scratch.keep(least_per_key(offers, ["node"], ["hops", "origin"])))
+    return labels
+
+
+def _independent_nodes(edges: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """The nodes that rank before all their neighbours, by the rough number of their shortcuts and then by a hash."""
+    ends = edges.select(F.posexplode(F.array("tail", "head")).alias("is_inflow", "node"))
+    shortcuts = F.sum("is_inflow") * F.sum(1 - F.col("is_inflow"))
+    rank = F.struct(F.floor(F.log(8.0, shortcuts + 1)), F.xxhash64(F.lit(seed), "node"), "node").alias("rank")
+    ranks = ends.groupBy("node").agg(rank).join(sources, "node", "left_anti")
+    ranked = edges.join(ranks.toDF("tail", "tail_rank"), "tail").join(ranks.toDF("head", "head_rank"), "head")
+    outranked = ranked.selectExpr("if(tail_rank > head_rank, tail, head) AS node")
+    return ranks.join(outranked, "node", "left_anti").select("node")
 
 
 def _advance(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Carry the label of each tail to its heads."""
-    labelled = edges.join(labels.withColumnRenamed("node", "tail"), "tail")
-    return labelled.selectExpr("head AS node", "hops + steps AS hops", "origin")
+    labelled = lookup_join(edges, labels.withColumnRenamed("node", "tail"), ["tail"])
+    return labelled.selectExpr(*_LABEL_OF_HEAD)

@@ -55,8 +55,17 @@ def test_paths_along_long_chains_with_rings_shortcuts_and_meetings(spark):
     assert_paths(spark, edges, {0: 8, 2_000: 7, 4_000: 9})
 
 
-def test_a_chain_with_a_detour_or_a_stray_link_at_every_node_is_not_searched_link_by_link(spark, monkeypatch):
-    monkeypatch.delattr(paths, "_search")
+def test_a_chain_with_a_detour_or_a_stray_link_at_every_node_needs_only_jumps(spark, monkeypatch):
+    monkeypatch.delattr(paths, "_contract")
     detours = [edge for node in range(0, 200, 2) for edge in pairwise([node, 1_000 + node, node + 1])]
     strays = [(2_000 + node, node) for node in range(0, 200, 2)]
     assert_paths(spark, [*pairwise(range(200)), *detours, *strays], {0: 1})
+
+
+def test_ten_times_the_nodes_of_a_braided_chain_take_at_most_twice_the_passes(spark, monkeypatch):
+    keep, writes = Scratch.keep, []
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: writes.append(nodes) or keep(scratch, rows))
+    for nodes in (40, 400):
+        edges = [(node, node + stride) for node in range(nodes) for stride in (1, 2)]
+        assert_paths(spark, [*edges, (nodes, 5), (-1, 7)], {0: 2, 21: 1})
+    assert writes.count(400) <= 2 * writes.count(40)
