@@ -8,6 +8,7 @@ the group's odds by ``1 + n / (SHRINKAGE * prior)``. A feature that a group neve
 """
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ _EVERYONE = 0
 
 def suggest_groups(organizations: DataFrame, extra_fields: DataFrame, scratch: Scratch) -> DataFrame:
     """Per id its current ``group_id``, the ``suggested_group_id`` and the model's ``confidence`` in it."""
-    examples = scratch.keep(_examples(organizations.where("id IS NOT NULL"), extra_fields))
+    examples = _with_folds(scratch.keep(_examples(organizations.where("id IS NOT NULL"), extra_fields)))
     # A feature's weights travel as one row, and are taken apart only after the last shuffle.
     votes = F.collect_list(F.struct("candidate", "weight")).alias("votes")
     totals = (
@@ -64,15 +65,25 @@ def accuracy(suggestions: DataFrame) -> dict[str, float | None]:
 
 
 def _examples(organizations: DataFrame, extra_fields: DataFrame) -> DataFrame:
-    """``(id, feature, group_id, fold)``, where a feature is the hash of a tag or of an attribute with its value."""
+    """``(id, feature, group_id)``, where a feature is the hash of a tag or of an attribute with its value."""
     labels = greatest_per_key(organizations.select("id", "group_id", "updated_at"), ["id"], ["updated_at"])
     features = (
         organizations.select("id", F.lit(_EVERYONE).cast("bigint").alias("feature"))
         .union(organizations.select("id", F.explode("tags").alias("tag")).select("id", F.xxhash64("tag")))
         .union(extra_fields.select("id", F.xxhash64(NAME, VALUE)))
     )
-    examples = lookup_join(features, labels.drop("updated_at"), ["id"]).distinct()
-    return examples.withColumn("fold", F.pmod(F.hash("id"), F.lit(FOLDS)))
+    return lookup_join(features, labels.drop("updated_at"), ["id"]).distinct()
+
+
+def _with_folds(examples: DataFrame) -> DataFrame:
+    """Add a ``fold`` by a hash of the id. If all labelled ids share one, it would have nothing to learn from, and
+    another hash is tried.
+    """
+    labelled = examples.where("group_id IS NOT NULL")
+    for seed in count():
+        fold = F.pmod(F.hash("id", F.lit(seed or None)), F.lit(FOLDS))
+        if not labelled.agg((F.min(fold) == F.max(fold)) & (F.min("id") < F.max("id"))).first()[0]:
+            return examples.withColumn("fold", fold)
 
 
 def _weights(examples: DataFrame) -> DataFrame:

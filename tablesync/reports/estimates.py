@@ -1,12 +1,12 @@
 """Cheap estimates for sizing loads and raising alarms. Sketches of fixed size are shuffled, keys never are."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.instants import seconds_between
-from tablesync.operators.skew import shuffle_width
 from tablesync.sources.inputs import read_input
 from tablesync.storage.folders import materialize
 
@@ -44,8 +44,12 @@ def dominant_values(rows: DataFrame, column: str, share: float = HOT_SHARE) -> D
     the candidates, and everything else as one group.
     """
     values = rows.select(F.col(column).alias("value")).where("value IS NOT NULL")
-    # One task merges the sketches of all partitions, so their number must not grow with the input.
-    (candidates,) = values.coalesce(shuffle_width(rows)).stat.freqItems(["value"], share / 2).first()
+    # Merged in two steps, so that no task receives a sketch from every task of the scan.
+    tracked, wanted = math.ceil(16 / share), math.ceil(2 / share)
+    dealt = values.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+    partial = dealt.groupBy("merger").agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"))
+    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "count(*) AS parts")
+    (candidates,) = merged.selectExpr(f"if(parts > 0, approx_top_k_estimate(sketch, {wanted}).item, array())").first()
     candidate = F.when(F.col("value").isin(candidates), F.col("value"))
     counts = values.groupBy(candidate.alias("value")).agg(F.count("*").alias("records"))
     totalled = counts.withColumn("total_records", F.sum("records").over(Window.partitionBy()))

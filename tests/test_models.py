@@ -73,3 +73,11 @@ def test_without_labels_there_is_no_suggestion(spark):
     with Scratch(spark) as scratch:
         suggested = values(suggest_groups(organizations, frame(spark, "org_extra_fields", []), scratch))
     assert suggested == [(1, None, None, None)]
+
+
+def test_labelled_ids_that_hash_to_one_fold_still_get_suggestions(spark):
+    ids = [key for (key,) in spark.range(500).where(F.pmod(F.hash("id"), F.lit(5)) == 0).take(25)]
+    organizations = frame(spark, "organizations", [{"id": key, "group_id": 1, "tags": []} for key in ids])
+    with Scratch(spark) as scratch:
+        suggested = suggest_groups(organizations, frame(spark, "org_extra_fields", []), scratch)
+        assert values(suggested, "suggested_group_id") == 25 * [(1,)]
