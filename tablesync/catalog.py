@@ -9,7 +9,7 @@ from tablesync.history import organizations as organization_history
 from tablesync.models import groups, removal
 from tablesync.plans import extra_fields, extract, memberships, organizations, staging, sync
 from tablesync.quality import change_feed, completeness, drift, integrity
-from tablesync.reports import estimates
+from tablesync.reports import estimates, views
 from tablesync.reports import organizations as organization_reports
 from tablesync.streaming import feeds as feed_streams
 from tablesync.streaming import sync as sync_streams
@@ -22,6 +22,10 @@ JOBS = {
         sync.sync_organizations,
         sync.sync_extra_fields,
         sync.sync_memberships,
+        sync.sync_with_retried_pages,
+        sync.sync_memberships_guarded,
+        sync.resync_late_landings,
+        views.query_synced_tables,
         extract.read_landing_folder,
         extract.extract_organizations,
         extract.extract_memberships,

@@ -9,12 +9,15 @@ from dataclasses import asdict
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesync.catalog import JOBS
 from tablesync.plans.daily import DAILY_JOBS
-from tablesync.plans.runs import FAILED
-from tablesync.plans.sync import limit_deletes, page_tables, sync_warehouse, warehouse_status
+from tablesync.plans.ledger import EARLIER, REFUSED
+from tablesync.plans.runs import Rules
+from tablesync.plans.sync import page_tables, sync_warehouse, warehouse_status
+from tablesync.reports.views import query_warehouse
 from tablesync.schemas import STORED_TABLES, schema_of
 from tablesync.session import session_builder
 from tablesync.sources.landing import read_landing
@@ -27,12 +30,14 @@ _JOB_OPTIONS = {
     "today": "--today",
     "moment": "--moment",
     "batch_bytes": "--batch-bytes",
-    "still_landing": "--still-landing",
+    "input_ended": "--input-ended",
+    "max_delete_share": "--max-delete-share",
+    "statement": "--statement",
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return the exit status: 1 if a daily job failed, 2 for wrong usage."""
+    """Run a command and return the exit status: 1 if this start refused or failed a run, 2 for wrong usage."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command is _run:
@@ -52,13 +57,13 @@ def _sync(arguments: Namespace) -> int:
         read_pages = page_tables(spark, arguments.pages)
     outcomes = sync_warehouse(
         Warehouse(spark, arguments.warehouse, arguments.seed),
-        read_pages,
+        lambda feed: read_pages(feed).where(F.col("run_date") >= arguments.since if arguments.since else F.lit(True)),
         [job for job in DAILY_JOBS if job.name in arguments.only],
-        approve=limit_deletes(arguments.max_delete_share),
+        Rules(arguments.accept_retries, arguments.max_delete_share),
     )
     for outcome in outcomes:
         print(json.dumps(asdict(outcome), default=str))
-    return int(any(outcome.status == FAILED for outcome in outcomes))
+    return int(any(outcome.status in REFUSED and outcome.judged != EARLIER for outcome in outcomes))
 
 
 def _status(arguments: Namespace) -> int:
@@ -88,9 +93,16 @@ def _export(arguments: Namespace) -> int:
 
 
 def _run(arguments: Namespace) -> int:
-    result = JOBS[arguments.job](_spark(), arguments.data, **_job_options(arguments))
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    return _deliver(JOBS[arguments.job](_spark(), arguments.data, **_job_options(arguments)), arguments.output)
+
+
+def _sql(arguments: Namespace) -> int:
+    return _deliver(query_warehouse(Warehouse(_spark(), arguments.warehouse), arguments.statement), arguments.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> int:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
     return 0
@@ -108,7 +120,7 @@ def _spark() -> SparkSession:
 
 
 def _job_options(arguments: Namespace) -> dict[str, object]:
-    return {name: getattr(arguments, name) for name in _JOB_OPTIONS if getattr(arguments, name)}
+    return {name: getattr(arguments, name) for name in _JOB_OPTIONS if getattr(arguments, name) is not None}
 
 
 def _instant(text: str) -> datetime:
@@ -121,7 +133,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     daily_names = [job.name for job in DAILY_JOBS]
 
-    sync = commands.add_parser("sync", help="apply every newly landed run and print one JSON line per day and job")
+    sync = commands.add_parser("sync", help="apply every new or changed run and print one JSON line per day and job")
     sync.set_defaults(command=_sync)
     source = sync.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", metavar="DIR", help="landed pages as JSON lines in feed=*/run_date=* folders")
@@ -134,8 +146,16 @@ def _parser() -> ArgumentParser:
         metavar="SHARE",
         type=float,
         default=1.0,
-        help="fail a listing that would delete more than this share of the memberships",
+        help="block a listing that would delete more than this share of the stored memberships",
     )
+    sync.add_argument("--accept-retries", action="store_true", help="count only the last good answer to each request")
+    sync.add_argument("--since", metavar="DAY", type=date.fromisoformat, help="do not look for pages of earlier runs")
+
+    sql = commands.add_parser("sql", help="answer a SQL statement over the views synced_<table>")
+    sql.set_defaults(command=_sql)
+    sql.add_argument("statement")
+    sql.add_argument("--warehouse", metavar="DIR", required=True)
+    sql.add_argument("--output", metavar="DIR", help="write the result as Parquet instead of showing its first rows")
 
     status = commands.add_parser("status", help="print the rows and the applied runs of each synced table")
     status.set_defaults(command=_status)
@@ -167,9 +187,11 @@ def _parser() -> ArgumentParser:
     run.add_argument("--warehouse", dest="warehouse_dir", metavar="DIR", help="without it, the job is a trial run")
     run.add_argument("--screened", dest="screened_dir", metavar="DIR", help="where quarantine_org_records writes")
     run.add_argument("--today", type=date.fromisoformat, help="the day from which changed_since_yesterday looks back")
-    run.add_argument("--moment", type=_instant, help="the instant of organizations_as_of; UTC unless it has an offset")
+    run.add_argument("--moment", type=_instant, help="the instant that a job looks back to; UTC without an offset")
     run.add_argument("--batch-bytes", metavar="N", type=int, help="the input of one batch of a stream")
-    run.add_argument("--still-landing", action="store_true", help="let stream_sync_memberships hold the newest run")
+    run.add_argument("--input-ended", action="store_const", const=True, help="let a stream judge the newest listing")
+    run.add_argument("--max-delete-share", metavar="SHARE", type=float, help="the limit of sync_memberships_guarded")
+    run.add_argument("--statement", metavar="SQL", help="what query_synced_tables answers")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,6 +104,12 @@ class MembershipsJob(DailyJob):
             return f"malformed: no record has {', '.join(missing)}"
         return _BAD_TIMESTAMP if run.bad_timestamp else None
 
+    def veto(self, rows_deleted: int, stored_rows: int) -> str | None:
+        # As a fraction, a share such as 0.29 of 100 rows is exactly 29.
+        if rows_deleted > Fraction(str(self.rules.max_delete_share)) * stored_rows:
+            return f"the listing would delete {rows_deleted} of {stored_rows} memberships"
+        return None
+
     def changes(self, records: DataFrame, days: Sequence[date]) -> DataFrame:
         series = SnapshotSeries(days, "run_date")
         stamps = self.table.read().select("id", "updated_at")
@@ -111,7 +118,8 @@ class MembershipsJob(DailyJob):
 
     def tallies(self) -> dict[str, Column]:
         growth = F.when(has_op(INSERT), 1).when(has_op(DELETE), -1)
-        return {"rows_written": has_op(INSERT, UPDATE), "rows_deleted": has_op(DELETE), "growth": growth}
+        by_op = {"inserts": has_op(INSERT), "updates": has_op(UPDATE), "deletes": has_op(DELETE)}
+        return {"rows_written": has_op(INSERT, UPDATE), "rows_deleted": has_op(DELETE), "growth": growth, **by_op}
 
 
 DAILY_JOBS = (OrganizationsJob, ExtraFieldsJob, MembershipsJob)

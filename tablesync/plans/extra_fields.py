@@ -56,15 +56,19 @@ def store_attributes(table: Table, organizations: DataFrame, progress: Progress
     return table.apply(replace_groups(organizations, attribute_rows()), progress).counts[INSERT]
 
 
+def delivered_attributes(records: DataFrame) -> DataFrame:
+    """Per id the ``attributes`` of the last run whose first record of that id has any."""
+    firsts = first_records(records.select("run_date", "id", "record_no", "organization_fields"))
+    delivering = with_attributes(firsts.drop("record_no")).where(F.size("attributes") > 0)
+    return delivering.groupBy("id").agg(F.max_by("attributes", "run_date").alias("attributes"))
+
+
 def load_runs(table: Table, records: DataFrame, progress: Progress | None = None) -> int:
     """Apply runs of the feed in date order. A run whose first record of an id has no attributes leaves that id alone.
 
     The last run that does deliver attributes decides, so any number of runs is one replacement.
     """
-    firsts = first_records(records.select("run_date", "id", "record_no", "organization_fields"))
-    delivering = with_attributes(firsts.drop("record_no")).where(F.size("attributes") > 0)
-    latest = delivering.groupBy("id").agg(F.max_by("attributes", "run_date").alias("attributes"))
-    return store_attributes(table, latest, progress)
+    return store_attributes(table, delivered_attributes(records), progress)
 
 
 def load_backlog(table: Table, records: DataFrame) -> int:

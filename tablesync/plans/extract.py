@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.instants import lookback_start
 from tablesync.schemas import MEMBERSHIPS, ORGANIZATIONS, REJECTS
-from tablesync.sources.feeds import CHANGE_FEED, FEEDS, LISTING_FEED, Feed, distinct_pages, is_answered, page_facts
+from tablesync.sources.feeds import (
+    CHANGE_FEED,
+    FEEDS,
+    LISTING_FEED,
+    Feed,
+    distinct_pages,
+    is_answered,
+    new_pages,
+    page_facts,
+)
 from tablesync.sources.inputs import newest_date, read_input
 from tablesync.sources.landing import read_landing, write_landing
 from tablesync.sources.records import (
@@ -21,7 +30,7 @@ from tablesync.sources.records import (
     rejected_pages,
     typed_records,
 )
-from tablesync.storage.folders import materialize, work_folder
+from tablesync.storage.folders import Folder, materialize, work_folder
 from tablesync.storage.table import Table
 from tablesync.storage.warehouse import Warehouse
 
@@ -106,12 +115,16 @@ def _landed_records(pages: DataFrame, feed: Feed) -> DataFrame:
 def read_landing_folder(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the landed responses as JSON files in daily folders and read them back, flagging corrupt bodies.
 
-    One row per feed and page. The bodies that are not ``readable`` go to the table ``unreadable_pages``.
+    One row per feed and page. The bodies that are not ``readable`` go to the table ``unreadable_pages``. Run again
+    on the same warehouse, it writes only the pages that are not there yet.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     folder = f"{warehouse.path}/landing"
     for feed in FEEDS:
-        write_landing(read_input(spark, data_dir, feed.pages_table), feed, folder)
+        pages = read_input(spark, data_dir, feed.pages_table)
+        if Folder(spark, f"{folder}/feed={feed.name}").exists():
+            pages = new_pages(pages, read_landing(spark, folder, feed))
+        write_landing(pages, feed, folder)
     return index_landing(spark, folder, warehouse.side_table("unreadable_pages", REJECTS))
 
 

@@ -1,14 +1,15 @@
 """How a daily job takes landed runs: judge them, write their changes, then make them current one by one.
 
 A backlog of runs costs the same few Spark jobs as a single run, because the changes of all its runs are worked out
-together. Each run still becomes its own version of the table, and that version records the run's date. The table is
-thus its own log: a job that starts again skips every run up to the last one applied.
+together. Each run still becomes its own version of the table. When pages land late for a day that later runs have
+built on, the table is put back to the version before that day and the runs are taken again from there. So a kept
+warehouse always ends as a new one would on the same pages.
 """
 
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
@@ -16,37 +17,48 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablesync.operators.changes import INSERT, labelled
-from tablesync.operators.skew import spread
-from tablesync.quality.completeness import run_completeness
+from tablesync.operators.skew import spread, without_keys
+from tablesync.plans.ledger import (
+    AGAIN,
+    APPLIED,
+    BLOCKED,
+    EARLIER,
+    FAILED,
+    NO_CHANGE,
+    NOW,
+    REFUSED,
+    SKIPPED,
+    Outcome,
+    RunLedger,
+    commit_run,
+    page_fingerprints,
+    undo_runs,
+)
+from tablesync.quality.completeness import PAGING_FACTS, best_attempts, run_completeness
 from tablesync.schemas import REJECTS
 from tablesync.sources.feeds import Feed, page_facts
-from tablesync.sources.inputs import distinct_dates, runs_after
 from tablesync.sources.records import PLACE, typed_records
 from tablesync.storage.folders import Scratch
-from tablesync.storage.table import Draft, Progress, Table
+from tablesync.storage.table import Draft, Table
 from tablesync.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-APPLIED, NO_CHANGE, FAILED, SKIPPED = "applied", "no_change", "failed", "skipped"
+# Sees what a run is about to do after its rows are written, and keeps it from becoming current by raising.
+Approval = Callable[[Outcome], None]
 
 
 @dataclass(frozen=True)
-class Outcome:
-    """What one job did with one day. ``skipped`` means that the table already holds this run or a later one."""
+class Rules:
+    """With ``accept_retries`` only the best attempt at each address counts, so a failed request that was answered
+    later does not void its run. A listing is blocked if it lacks more than ``max_delete_share`` of the stored rows.
+    """
 
-    run_date: date
-    job: str
-    status: str
-    rows_written: int = 0
-    rows_deleted: int = 0
-    table_rows: int | None = None
-    error: str | None = None
-    details: dict[str, int] = field(default_factory=dict)
+    accept_retries: bool = False
+    max_delete_share: float = 1.0
 
 
-# Sees what a run is about to do after its rows are written, and keeps it from becoming current by raising.
-Approval = Callable[[Outcome], None]
+DEFAULT_RULES = Rules()
 
 
 @dataclass(frozen=True)
@@ -54,6 +66,7 @@ class RunSummary:
     """What the checks found in a landed run. If it has a ``fault``, its records were not looked at."""
 
     fault: str | None = None
+    retries: dict[str, int] = field(default_factory=dict)
     usable_ids: int = 0
     unusable_ids: int = 0
     fields_sent: int = 0
@@ -64,33 +77,34 @@ class RunSummary:
 class StagedRuns:
     """Landed runs, checked and typed once for all the jobs that read their feed."""
 
-    summaries: dict[date, RunSummary]
+    summaries: dict[date, RunSummary] = field(default_factory=dict)
     records: DataFrame | None = None
 
 
-@dataclass(frozen=True)
-class PreparedRun:
-    """A run that has been judged and, unless refused, written. Readers do not see it yet."""
-
-    run_date: date
-    refusal: str | None = None
-    changes: Draft | None = None
-    rejects: Draft | None = None
-
-
 def stage_runs(
-    pages: DataFrame, feed: Feed, columns: Collection[str], days: Sequence[date], scratch: Scratch
+    pages: DataFrame, feed: Feed, columns: Collection[str], days: Collection[date], rules: Rules, scratch: Scratch
 ) -> StagedRuns:
     """Judge each day's run by the envelopes of its pages, then type the records of the complete runs only."""
+    if not days:
+        return StagedRuns()
     summaries = dict.fromkeys(days, RunSummary("no pages landed"))
-    if days:
-        verdicts = run_completeness(page_facts(_of_days(pages, days), feed)).collect()
-        summaries |= {verdict.run_date: RunSummary(_fault(verdict)) for verdict in verdicts}
+    landed = counting = page_facts(_of_days(pages, days), feed).select(*PAGING_FACTS)
+    retries = {}
+    if rules.accept_retries:
+        landed = scratch.keep(landed)
+        counting = scratch.keep(best_attempts(landed))
+        totals = F.struct(*(F.sum(name).alias(name) for name in ("superseded_pages", "recovered_requests")))
+        retries = {day: found.asDict() for day, found in counting.groupBy("run_date").agg(totals).collect()}
+    for verdict in run_completeness(counting).collect():
+        summaries[verdict.run_date] = RunSummary(_fault(verdict), retries.get(verdict.run_date, {}))
     complete = [day for day in days if not summaries[day].fault]
     if not complete:
         return StagedRuns(summaries)
 
-    typed = typed_records(spread(_of_days(pages, complete)), feed, columns)
+    pages = spread(_of_days(pages, complete))
+    if rules.accept_retries:
+        pages = without_keys(pages, _of_days(landed, complete).join(counting, "page_no", "left_anti"), "page_no")
+    typed = typed_records(pages, feed, columns)
     records = scratch.keep(typed.withColumn("record", F.when(F.isnull("id"), F.to_json("record"))))
     findings = F.struct(
         F.count("id").alias("usable_ids"),
@@ -99,11 +113,14 @@ def stage_runs(
         F.bool_or("bad_timestamp").alias("bad_timestamp"),
     )
     by_run = records.groupBy("run_date").agg(findings).collect()
-    return StagedRuns(summaries | {day: RunSummary(**found.asDict()) for day, found in by_run}, records)
+    return StagedRuns(summaries | {day: replace(summaries[day], **found.asDict()) for day, found in by_run}, records)
 
 
 class DailyJob(ABC):
-    """Keeps one table of a warehouse in step with one feed. Subclasses say what a run changes."""
+    """Keeps one table of a warehouse in step with one feed. Subclasses say what a run changes.
+
+    One start calls :meth:`plan`, and then :meth:`prepare` and :meth:`publish` for the days in order.
+    """
 
     name: str
     table_name: str
@@ -111,9 +128,14 @@ class DailyJob(ABC):
     columns: Sequence[str]
     keeps_rejects = True
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
+        self.rules = rules
         self._warehouse = warehouse
         self._table_rows: int | None = None
+        self._fingerprints: dict[date, int] = {}
+        self._standing: dict[date, Outcome] = {}
+        self._staged = StagedRuns()
+        self._drafts: dict[date, dict[Table, Draft]] = {}
 
     @abstractmethod
     def changes(self, records: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -127,6 +149,10 @@ class DailyJob(ABC):
         """Why a complete run must be refused for its records, if it must."""
         return None
 
+    def veto(self, rows_deleted: int, stored_rows: int) -> str | None:
+        """Why a sound run must be blocked for what it would delete, if it must."""
+        return None
+
     @cached_property
     def table(self) -> Table:
         return self._warehouse.table(self.table_name)
@@ -135,80 +161,122 @@ class DailyJob(ABC):
     def rejects(self) -> Table:
         return self._warehouse.side_table(f"{self.table_name}_rejects", REJECTS)
 
-    def has_passed(self, day: date) -> bool:
-        """Whether the table holds the run of this day or of a later one."""
-        return self.table.has_taken(run_progress(day))
-
-    def waiting_days(self, pages: DataFrame) -> list[date]:
-        """The days that have landed since the last run applied. Older pages are not read."""
-        self._count_rows_once()
-        return distinct_dates(runs_after(pages, self.table.current.progress.get("run_date")), "run_date")
-
-    def prepare(self, staged: StagedRuns, days: Sequence[date]) -> dict[date, PreparedRun]:
-        """Judge the days that the table has not passed yet, and write the changes of those that are accepted."""
-        self._count_rows_once()
-        waiting = {day: staged.summaries[day] for day in days if not self.has_passed(day)}
-        refusals = {day: run.fault or self.objection(run) for day, run in waiting.items()}
-        changes, rejects = {}, {}
-        if accepted := [day for day, refusal in refusals.items() if not refusal]:
+    @cached_property
+    def ledger(self) -> RunLedger:
+        return RunLedger(self.table, self.rules.max_delete_share)
+
+    def plan(self, pages: DataFrame) -> set[date]:
+        """Find the days to judge, and undo the runs that must be taken again after them.
+
+        Returns the days to report: those, and the ones that stay refused.
+        """
+        self._table_rows = self.table.count()
+        self._fingerprints = page_fingerprints(pages, "best attempts" if self.rules.accept_retries else "all attempts")
+        earlier = {day: replace(outcome, judged=EARLIER) for day, outcome in self.ledger.outcomes().items()}
+        sound = {day for day, outcome in earlier.items() if outcome.status != FAILED}
+        due = self.ledger.unsettled_days(self._fingerprints)
+
+        last_gone = max(sound - self._fingerprints.keys(), default=date.min)
+        for day in [day for day in due if day < last_gone]:
+            due.remove(day)
+            earlier[day] = self.failure(day, f"too late: the run of {last_gone} follows it, and its pages are gone")
+
+        late = {day for day in due - sound if day < max(sound, default=day)}
+        if first_day := min(due - self._unsound_days(pages, late), default=None):
+            due |= {day for day in sound if day > first_day}
+            version = self.table.current
+            undo_runs(self.rejects, first_day)
+            undo_runs(self.table, first_day)
+            if self.table.current is not version:
+                self._table_rows = self.table.count()
+        self._standing = {day: outcome for day, outcome in earlier.items() if day not in due}
+        return due | {day for day, outcome in self._standing.items() if outcome.status in REFUSED}
+
+    def is_due(self, day: date) -> bool:
+        """Whether this start must judge the day. That includes a day on which only another feed has landed."""
+        return day not in self._standing
+
+    def is_ready_for(self, day: date) -> bool:
+        """Whether the day can be published without another :meth:`prepare`."""
+        return not self.is_due(day) or day in self._staged.summaries
+
+    def prepare(self, staged: StagedRuns, first_day: date = date.min) -> None:
+        """Write the changes of the staged runs that are due and sound. Readers do not see them yet."""
+        self.abandon()
+        waiting = {day: run for day, run in sorted(staged.summaries.items()) if day >= first_day and self.is_due(day)}
+        if accepted := [day for day, run in waiting.items() if not self._refusal(run)]:
             records = _of_days(staged.records, accepted)
-            planned = self.changes(records.where("id IS NOT NULL"), accepted)
-            changes = self.table.draft_days(planned, "run_date", accepted, self.tallies())
+            self._draft(self.table, self.changes(records.where("id IS NOT NULL"), accepted), accepted, self.tallies())
             if self.keeps_rejects and any(waiting[day].unusable_ids for day in accepted):
                 unusable = records.where("id IS NULL").selectExpr(*PLACE, "'bad_id' AS reason", "record AS text")
-                tallies = {"rejected": F.lit(1)}
-                rejects = self.rejects.draft_days(labelled(unusable.distinct(), INSERT), "run_date", accepted, tallies)
-        return {day: PreparedRun(day, refusals.get(day), changes.get(day), rejects.get(day)) for day in days}
-
-    def publish(self, run: PreparedRun, approve: Approval | None = None) -> Outcome:
-        """Make a prepared run current. The runs of one :meth:`prepare` must be published in order, without gaps."""
-        if self.has_passed(run.run_date):
-            return Outcome(run.run_date, self.name, SKIPPED, table_rows=self._table_rows)
-        if run.refusal:
-            log.warning("%s refuses the run of %s: %s", self.name, run.run_date, run.refusal)
-            return self.failure(run.run_date, run.refusal)
-
-        counts = run.changes.counts | (run.rejects.counts if run.rejects else {})
-        outcome = Outcome(
-            run.run_date,
-            self.name,
-            APPLIED if run.changes.part else NO_CHANGE,
-            rows_written=counts.pop("rows_written"),
-            rows_deleted=counts.pop("rows_deleted"),
-            table_rows=self._table_rows + counts.pop("growth"),
-            details=counts,
-        )
-        if run.changes.part and approve:
+                self._draft(self.rejects, labelled(unusable.distinct(), INSERT), accepted, {"rejected": F.lit(1)})
+        self._staged = staged
+
+    def publish(self, day: date, approve: Approval | None = None) -> Outcome:
+        """Record the verdict on a day, and make its run current if it is applied."""
+        if standing := self._standing.get(day):
+            skipped = Outcome(day, self.name, SKIPPED, table_rows=self._table_rows, judged=EARLIER)
+            return standing if standing.status in REFUSED else skipped
+
+        outcome = replace(self._judge(day), judged=AGAIN if self.ledger.has_judged(day) else NOW)
+        if outcome.status == APPLIED and approve:
             approve(outcome)
-        progress = run_progress(run.run_date)
-        if run.rejects and run.rejects.part and not self.rejects.has_taken(progress):
-            self.rejects.commit(run.rejects, progress)
-        if run.changes.part:
-            self.table.commit(run.changes, progress, table_rows=outcome.table_rows, **progress)
+        drafts = {} if outcome.status in REFUSED else self._drafts.pop(day)
+        written = {table: draft for table, draft in drafts.items() if draft.part}
+        if self.rejects in written:
+            commit_run(self.rejects, written[self.rejects], day, self._fingerprints[day])
+        self.ledger.record(outcome, self._fingerprints.get(day))
+        if self.table in written:
+            commit_run(self.table, written[self.table], day, self._fingerprints[day], table_rows=outcome.table_rows)
+        if outcome.status == BLOCKED:
+            # The later runs were worked out on top of this one.
+            self._discard_drafts()
         self._table_rows = outcome.table_rows
-        log.info("%s", outcome)
+        log.log(logging.WARNING if outcome.error else logging.INFO, "%s", outcome)
         return outcome
 
     def failure(self, day: date, error: str) -> Outcome:
         """The outcome of a day that left the table as it was."""
         return Outcome(day, self.name, FAILED, table_rows=self._table_rows, error=error)
 
-    def tidy(self) -> None:
-        """Compact the job's tables if that is due."""
-        self.table.compact_if_due()
-        self.rejects.compact_if_due()
-
-    def _count_rows_once(self) -> None:
-        if self._table_rows is None:
-            self._table_rows = self.table.count()
-
-
-def run_progress(day: date) -> Progress:
-    """The mark by which a table remembers that it has taken the run of a day."""
-    return {"run_date": day.isoformat()}
-
-
-def _of_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    def abandon(self) -> None:
+        """Forget the prepared runs that are not published, and remove their drafts."""
+        self._staged = StagedRuns()
+        self._discard_drafts()
+
+    def _judge(self, day: date) -> Outcome:
+        run = self._staged.summaries[day]
+        if refusal := self._refusal(run):
+            return replace(self.failure(day, refusal), details=run.retries)
+        if day not in self._drafts:
+            self.prepare(self._staged, day)
+        counts = run.retries | {name: n for draft in self._drafts[day].values() for name, n in draft.counts.items()}
+        written, deleted, growth = (counts.pop(name) for name in ("rows_written", "rows_deleted", "growth"))
+        if veto := self.veto(deleted, self._table_rows):
+            return replace(self.failure(day, veto), status=BLOCKED, details=counts)
+        status = APPLIED if self._drafts[day][self.table].part else NO_CHANGE
+        return Outcome(day, self.name, status, written, deleted, self._table_rows + growth, details=counts)
+
+    def _refusal(self, run: RunSummary) -> str | None:
+        return run.fault or self.objection(run)
+
+    def _unsound_days(self, pages: DataFrame, days: Collection[date]) -> set[date]:
+        """A late day that is refused anyway is no reason to take the later ones again."""
+        with Scratch(self.table.spark) as scratch:
+            staged = stage_runs(pages, self.feed, self.columns, days, self.rules, scratch)
+        return {day for day, run in staged.summaries.items() if self._refusal(run)}
+
+    def _draft(self, table: Table, changes: DataFrame, days: Sequence[date], tallies: dict[str, Column]) -> None:
+        for day, draft in table.draft_days(changes, "run_date", days, tallies).items():
+            self._drafts.setdefault(day, {})[table] = draft
+
+    def _discard_drafts(self) -> None:
+        while self._drafts:
+            for table, draft in self._drafts.popitem()[1].items():
+                table.discard(draft)
+
+
+def _of_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
     return rows.where(F.col("run_date").isin(*days))
 
 

@@ -2,6 +2,7 @@
 
 Every value is examined. A column gets the narrowest type that all its values fit without loss, quoted or not, and is
 text otherwise. A new field adds a column that older files simply lack; the table is rewritten only if a type widens.
+Fields for which there is no room are kept as text in the map ``surplus_fields``.
 """
 
 import re
@@ -10,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, MapType
 
 from tablesync.functions.json_parsing import parse_json
 from tablesync.functions.json_values import usual_instant
@@ -18,19 +19,20 @@ from tablesync.operators.changes import OP, TURN
 from tablesync.operators.skew import spread
 from tablesync.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, STRINGS, TIMESTAMP, schema_of
 from tablesync.session import SparkThreads
-from tablesync.sources.feeds import FEEDS, Feed, distinct_pages, is_answered
-from tablesync.sources.inputs import read_input, runs_after
+from tablesync.sources.feeds import FEEDS, Feed, distinct_pages, is_answered, new_pages
+from tablesync.sources.inputs import read_input
 from tablesync.sources.records import PLACE, text_records, untyped_records
 from tablesync.storage.table import Table
 from tablesync.storage.warehouse import Warehouse
 
-# Records with more distinct fields than this do not form a table, and staging them fails.
-MAX_COLUMNS = 2_000
+# The most frequent fields become columns until there are this many.
+MAX_COLUMNS = 500
+SURPLUS = "surplus_fields"
 
 # From narrow to wide. A set of types is a bit mask over this list.
 _TYPES = (BOOLEAN, BIGINT, DOUBLE, TIMESTAMP, STRINGS, STRING)
+_TEXT_MAP = MapType(STRING, STRING)
 _INTEGER = r"^-?(?:0|[1-9][0-9]*)\z"
-_NUMBER = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]{1,2})?\z"
 _EXACT_IN_DOUBLE = 2**53
 _JSON_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -60,24 +62,27 @@ class InferredTable:
         self.table = self._open(self.columns)
 
     def stage(self, pages: DataFrame) -> None:
-        """Add the records of the runs after the last one staged, as one version."""
-        pages = runs_after(pages, self.table.current.progress.get("run_date"))
-        fields = _profile(untyped_records(spread(pages).where(is_answered()), self.feed))
+        """Add the records of all pages that the table does not hold yet, however late they land, as one version."""
+        if self.table.exists():
+            pages = new_pages(pages, self.table.read())
+        fields = _profile(untyped_records(spread(pages).where(is_answered()), self.feed), self.columns)
         if not fields:
             return
 
         columns = _widen(self.columns, fields)
         sources = {column.name: column.field for column in columns}
-        records = text_records(distinct_pages(pages).where(is_answered()), self.feed, sources)
-        rows = records.select(*PLACE, *[_from_text(column).alias(column.name) for column in columns])
-        progress = {"run_date": max(field.last_run for field in fields).isoformat()}
+        has_surplus = bool({field.field for field in fields} - set(sources.values()))
+        answered = distinct_pages(pages).where(is_answered())
+        records = text_records(answered, self.feed, sources, SURPLUS if has_surplus else None)
+        surplus = SURPLUS if has_surplus else F.lit(None).cast(_TEXT_MAP).alias(SURPLUS)
+        rows = records.select(*PLACE, surplus, *[_from_text(column).alias(column.name) for column in columns])
         recorded = [asdict(column) for column in columns]
         table = self._open(columns)
         if widened := [new for old, new in zip(self.columns, columns) if old.data_type != new.data_type]:
             earlier = self.table.read().withColumns({column.name: _retype(column) for column in widened})
-            table.replace(rows.unionByName(earlier, allowMissingColumns=True), progress, columns=recorded)
+            table.replace(rows.unionByName(earlier, allowMissingColumns=True), columns=recorded)
         else:
-            table.append(rows, progress, columns=recorded)
+            table.append(rows, columns=recorded)
         self.table, self.columns = table, columns
 
     def catalog(self) -> DataFrame:
@@ -94,7 +99,7 @@ class InferredTable:
 
     def _open(self, columns: list[StagedColumn]) -> Table:
         detected = {column.name: column.data_type for column in columns}
-        schema = schema_of(run_date=DATE, page_no=BIGINT, record_pos=INT, **detected)
+        schema = schema_of(run_date=DATE, page_no=BIGINT, record_pos=INT, **detected, **{SURPLUS: _TEXT_MAP})
         return self._warehouse.side_table(f"staged_{self.feed.name}", schema)
 
 
@@ -116,36 +121,36 @@ def _fitting_types(text: Column) -> Column:
         # Numbers and timestamps begin with a minus or a digit, and both sort before the colon.
         .when(text >= ":", mask())
         .when(text.rlike(_INTEGER), of_integer)
-        .when(text.rlike(_NUMBER), mask(DOUBLE))
+        .when((text.try_cast(DOUBLE).cast(STRING) == text) & text.contains("."), mask(DOUBLE))
         .when(usual_instant(text).isNotNull(), mask(TIMESTAMP))
         .otherwise(mask())
     )
 
 
-def _profile(records: DataFrame) -> list[Row]:
+def _profile(records: DataFrame, known: list[StagedColumn]) -> list[Row]:
+    """The fields that have or could get a column, and one more if there are others."""
     values = records.select("run_date", F.explode("record").alias("field", "text"))
     fields = values.groupBy("field").agg(
         F.bit_and(_fitting_types(F.col("text"))).alias("fits"),
         F.min("run_date").alias("first_run"),
-        F.max("run_date").alias("last_run"),
+        F.count("*").alias("records"),
     )
-    return fields.orderBy("first_run", "field").take(MAX_COLUMNS + 1)
+    is_new = ~F.col("field").isin([column.field for column in known])
+    return fields.orderBy(is_new, F.desc("records"), "field").take(MAX_COLUMNS + 1)
 
 
 def _widen(known: list[StagedColumn], fields: list[Row]) -> list[StagedColumn]:
     columns = {column.field: column for column in known}
-    taken = {*PLACE, OP, TURN, *(column.name for column in known)}
+    taken = {*PLACE, OP, TURN, SURPLUS, *(column.name for column in known)}
     for field, fits, first_run, _ in fields:
         if field in columns:
             columns[field] = replace(columns[field], fits=columns[field].fits & fits)
-            continue
-        name = re.sub(r"[^a-z0-9]", "_", field.lower())
-        while not name or name in taken:
-            name += "_"
-        taken.add(name)
-        columns[field] = StagedColumn(field, name, fits, first_run.isoformat())
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} distinct fields and do not form a table")
+        elif len(columns) < MAX_COLUMNS:
+            name = re.sub(r"[^a-z0-9]", "_", field.lower())
+            while not name or name in taken:
+                name += "_"
+            taken.add(name)
+            columns[field] = StagedColumn(field, name, fits, first_run.isoformat())
     return list(columns.values())
 
 
@@ -163,7 +168,7 @@ def _retype(column: StagedColumn) -> Column:
 def stage_with_inferred_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the landed records of both feeds under detected schemas, and list the columns of the staged tables.
 
-    The tables are ``staged_organizations`` and ``staged_memberships``. Run again, the job adds the newer runs.
+    The tables are ``staged_organizations`` and ``staged_memberships``. Run again, the job adds the new pages.
     """
     warehouse = Warehouse(spark, warehouse_dir)
 

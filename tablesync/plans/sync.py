@@ -1,21 +1,21 @@
 """Bring a warehouse up to date with everything that has landed."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future
 from contextlib import suppress
 from dataclasses import asdict
-from datetime import date
-from functools import reduce
-from itertools import batched, count, product
-from typing import TypeVar
+from datetime import UTC, date, datetime
+from functools import partial, reduce
+from itertools import batched, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.plans.daily import DAILY_JOBS, ExtraFieldsJob, MembershipsJob, OrganizationsJob
-from tablesync.plans.runs import APPLIED, Approval, DailyJob, Outcome, PreparedRun, StagedRuns, stage_runs
-from tablesync.schemas import BIGINT, DATE, STORED_TABLES, STRING, schema_of
+from tablesync.plans.ledger import AGAIN, APPLIED, FAILED, REFUSED, Outcome, applied_runs
+from tablesync.plans.runs import DEFAULT_RULES, Approval, DailyJob, Rules, StagedRuns, stage_runs
+from tablesync.schemas import BIGINT, DATE, STORED_TABLES, STRING, schema_of, types_of
 from tablesync.session import SparkThreads
 from tablesync.sources.feeds import Feed
 from tablesync.sources.inputs import read_input, small_frame
@@ -25,75 +25,79 @@ from tablesync.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-T = TypeVar("T")
 PageReader = Callable[[Feed], DataFrame]
 
 OUTCOMES = schema_of(
     run_date=DATE, job=STRING, status=STRING, rows_written=BIGINT, rows_deleted=BIGINT, table_rows=BIGINT, error=STRING
 )
-
-
-class MassDeleteError(RuntimeError):
-    """A listing lacks more memberships than one run may delete."""
+GUARDED_RUNS = schema_of(
+    run_date=DATE, status=STRING, stored_rows=BIGINT, inserts=BIGINT, updates=BIGINT, deletes=BIGINT, table_rows=BIGINT
+)
+WITH_RETRIES = Rules(accept_retries=True)
+EARLY_START = datetime(2025, 4, 1, 12, tzinfo=UTC)
 
 
 def sync_warehouse(
     warehouse: Warehouse,
     read_pages: PageReader,
     job_types: Sequence[type[DailyJob]] = DAILY_JOBS,
+    rules: Rules = DEFAULT_RULES,
     *,
     keep_going: bool = True,
     approve: Approval | None = None,
     days_per_write: int = MAX_DAYS_PER_WRITE,
 ) -> list[Outcome]:
-    """For every newly landed day in order, apply the jobs in order, and return all outcomes.
+    """Apply the jobs in order for every day, in order, whose pages are new or have changed, and for the days that
+    build on such a one. Returns the outcomes of those days and of the days that stay refused.
 
-    A refused run is always an outcome. Any other error is one too if ``keep_going``, and is raised if not.
+    A refused run is always an outcome. Any other error is one too if ``keep_going``, and is raised if not; its day
+    is tried again by the next start.
     """
     spark = warehouse.spark
-    jobs = [job_type(warehouse) for job_type in job_types]
-    days, unable_to_start = _waiting_days(spark, jobs, read_pages)
+    jobs = [job_type(warehouse, rules) for job_type in job_types]
+    days, unable_to_start = _plan(spark, jobs, read_pages)
+    able = [job for job in jobs if job not in unable_to_start]
     outcomes = []
     for portion in batched(days, days_per_write):
-        backlog = {job: _result_or(runs, {}) for job, runs in _prepare(spark, jobs, read_pages, portion).items()}
-        for day, job in product(portion, jobs):
-            try:
-                if job in unable_to_start:
-                    raise unable_to_start[job]
-                run = backlog[job].get(day) or _prepare(spark, [job], read_pages, [day])[job].result()[day]
-                outcomes.append(job.publish(run, approve))
-            except Exception as error:
-                if not keep_going:
-                    raise
-                log.exception("%s failed on the run of %s", job.name, day)
-                outcomes.append(job.failure(day, _first_line(error)))
-                # The later runs were worked out on top of this one. Each is now prepared alone.
-                backlog[job] = {}
-
+        with Scratch(spark) as scratch:
+            _log_errors(_prepare(spark, able, read_pages, portion, scratch))
+            for day, job in product(portion, jobs):
+                try:
+                    if job in unable_to_start:
+                        raise unable_to_start[job]
+                    if not job.is_ready_for(day):
+                        _prepare(spark, [job], read_pages, [day], scratch)[0].result()
+                    outcomes.append(job.publish(day, approve))
+                except Exception as error:
+                    # The later runs were worked out on top of this one. Each is now prepared alone.
+                    job.abandon()
+                    if not keep_going:
+                        raise
+                    log.exception("%s failed on the run of %s", job.name, day)
+                    outcomes.append(job.failure(day, _first_line(error)))
+
+    # The runs are current by now, so an error in a compaction costs only speed and is not raised.
     changed = {outcome.job for outcome in outcomes if outcome.status == APPLIED}
-    _tidy(spark, [job for job in jobs if job.name in changed])
+    with SparkThreads(spark) as threads:
+        _log_errors([threads.submit(job.table.compact_if_due) for job in jobs if job.name in changed])
     return outcomes
 
 
-def limit_deletes(max_share: float) -> Approval:
-    """An approval that stops a listing which would delete more than a share of all memberships, old and new."""
-
-    def approve(run: Outcome) -> None:
-        memberships = run.rows_deleted + run.table_rows
-        if run.job == MembershipsJob.name and run.rows_deleted > max_share * memberships:
-            raise MassDeleteError(f"the listing would delete {run.rows_deleted} of {memberships} memberships")
-
-    return approve
-
-
 def page_tables(spark: SparkSession, data_dir: str) -> PageReader:
     """Read landed pages from the two page tables of a data folder."""
     return lambda feed: read_input(spark, data_dir, feed.pages_table)
 
 
-def outcome_frame(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
-    """Outcomes as rows, without their details."""
-    return small_frame(spark, map(asdict, outcomes), OUTCOMES)
+def retried_page_tables(spark: SparkSession, data_dir: str, until: datetime | None = None) -> PageReader:
+    """Read the pages of an extractor that repeats its requests, all of them or those fetched ``until`` an instant."""
+    has_landed = F.col("fetched_at") <= until if until else F.lit(True)
+    return lambda feed: read_input(spark, data_dir, f"{feed.pages_table}_retried").where(has_landed)
+
+
+def outcome_frame(spark: SparkSession, outcomes: Iterable[Outcome], details: Sequence[str] = ()) -> DataFrame:
+    """Outcomes as rows, with the named counts of their details. A count that an outcome lacks is 0."""
+    rows = (asdict(outcome) | dict.fromkeys(details, 0) | outcome.details for outcome in outcomes)
+    return small_frame(spark, rows, schema_of(**types_of(OUTCOMES), **dict.fromkeys(details, BIGINT)))
 
 
 def warehouse_status(warehouse: Warehouse) -> DataFrame:
@@ -101,28 +105,28 @@ def warehouse_status(warehouse: Warehouse) -> DataFrame:
     described = []
     for name in STORED_TABLES:
         table = warehouse.table(name)
-        runs = [version.report["run_date"] for version in table.history() if "run_date" in version.report]
+        commits = sum("run_date" in version.report for version in table.history())
         described.append(
             table.read().agg(
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("row_count"),
                 F.count_distinct("id").alias("distinct_ids"),
-                F.lit(len(runs)).cast("bigint").alias("runs_applied"),
-                F.lit(max(runs, default=None)).cast("date").alias("last_run_date"),
+                F.lit(commits).cast("bigint").alias("runs_applied"),
+                F.lit(max(applied_runs(table), default=None)).cast("date").alias("last_run_date"),
             )
         )
     return reduce(DataFrame.unionByName, described)
 
 
-def _waiting_days(
+def _plan(
     spark: SparkSession, jobs: Sequence[DailyJob], read_pages: PageReader
 ) -> tuple[list[date], dict[DailyJob, BaseException]]:
-    """The days that wait for any of the jobs, and the error of each job that could not list its own.
+    """The days that any of the jobs must report, and the error of each job that could not list its own.
 
     Such a job fails on all days, as it might otherwise pass over a run that only its feed has.
     """
     with SparkThreads(spark) as threads:
-        listings = {job: threads.submit(lambda job: job.waiting_days(read_pages(job.feed)), job) for job in jobs}
+        listings = {job: threads.submit(lambda job: job.plan(read_pages(job.feed)), job) for job in jobs}
     errors = {job: listing.exception() for job, listing in listings.items() if listing.exception()}
     days = sorted({day for job in jobs if job not in errors for day in listings[job].result()})
     if errors and not days:
@@ -132,35 +136,27 @@ def _waiting_days(
 
 
 def _prepare(
-    spark: SparkSession, jobs: Sequence[DailyJob], read_pages: PageReader, days: Sequence[date]
-) -> dict[DailyJob, Future[dict[date, PreparedRun]]]:
+    spark: SparkSession, jobs: Sequence[DailyJob], read_pages: PageReader, days: Sequence[date], scratch: Scratch
+) -> list[Future]:
     """Parse each feed once and let the jobs write their drafts. This changes no table, so they work side by side."""
 
     def stage(feed: Feed) -> StagedRuns:
         readers = [job for job in jobs if job.feed is feed]
-        wanted = [day for day in days if not all(job.has_passed(day) for job in readers)]
-        return stage_runs(read_pages(feed), feed, {name for job in readers for name in job.columns}, wanted, scratch)
+        due = [day for day in days if any(job.is_due(day) for job in readers)]
+        columns = {name for job in readers for name in job.columns}
+        return stage_runs(read_pages(feed), feed, columns, due, readers[0].rules, scratch)
 
-    def prepare(job: DailyJob) -> dict[date, PreparedRun]:
-        return job.prepare(staged[job.feed].result(), days)
+    def prepare(job: DailyJob) -> None:
+        job.prepare(staged[job.feed].result())
 
-    with Scratch(spark) as scratch, SparkThreads(spark) as threads:
-        staged = {feed: threads.submit(stage, feed) for feed in {job.feed for job in jobs}}
-        return {job: threads.submit(prepare, job) for job in jobs}
-
-
-def _tidy(spark: SparkSession, jobs: Sequence[DailyJob]) -> None:
-    """Compact where it is due. The runs are current by now, so an error here costs only speed and is not raised."""
     with SparkThreads(spark) as threads:
-        for compaction in [threads.submit(job.tidy) for job in jobs]:
-            _result_or(compaction, None)
+        staged = {feed: threads.submit(stage, feed) for feed in {job.feed for job in jobs}}
+        return [threads.submit(prepare, job) for job in jobs]
 
 
-def _result_or(step: Future[T], fallback: T) -> T:
-    if error := step.exception():
+def _log_errors(steps: Iterable[Future]) -> None:
+    for error in filter(None, map(Future.exception, steps)):
         log.warning("carrying on after an error: %s", _first_line(error))
-        return fallback
-    return step.result()
 
 
 def _first_line(error: BaseException) -> str:
@@ -202,6 +198,39 @@ def sync_all(spark: SparkSession, data_dir: str, warehouse_dir: str | None = Non
     return outcome_frame(spark, outcomes)
 
 
+def sync_with_retried_pages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the three daily jobs on a landing with repeated requests, and report each outcome.
+
+    Of the attempts at an address the last good one counts, so a run is accepted once every request has been answered.
+    The report adds the ``superseded_pages`` that were ignored and the ``recovered_requests`` that also have failures.
+    """
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
+    outcomes = sync_warehouse(warehouse, retried_page_tables(spark, data_dir), rules=WITH_RETRIES)
+    return outcome_frame(spark, outcomes, ["superseded_pages", "recovered_requests"])
+
+
+def sync_memberships_guarded(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, max_delete_share: float = 0.25
+) -> DataFrame:
+    """Sync the memberships, but block any listing that would delete more than a share of the stored rows.
+
+    It reads the landing with repeated requests strictly: any failed request makes its run ``invalid``. One row per
+    run tells what it did or, if ``blocked``, would have done.
+    """
+    warehouse, rules = Warehouse(spark, warehouse_dir, data_dir), Rules(max_delete_share=max_delete_share)
+    sync_warehouse(warehouse, retried_page_tables(spark, data_dir), [MembershipsJob], rules, keep_going=False)
+
+    # Counted back from the table, since a run that stays invalid is not judged again when an earlier one changes.
+    job, described = MembershipsJob(warehouse, rules), []
+    rows = job.table.count()
+    for run in reversed(job.ledger.outcomes().values()):
+        verdict = {"run_date": run.run_date, "status": "invalid" if run.status == FAILED else run.status}
+        growth = run.details["inserts"] - run.details["deletes"] if run.status == APPLIED else 0
+        described.append(verdict | run.details | {"stored_rows": rows - growth, "table_rows": rows})
+        rows -= growth
+    return small_frame(spark, reversed(described), GUARDED_RUNS)
+
+
 class _Stopped(BaseException):
     """Ends a sync the way a killed process would: no job can catch it and carry on."""
 
@@ -209,21 +238,36 @@ class _Stopped(BaseException):
 def sync_all_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop the sync between a write and its commit, restart it, and describe the tables.
 
-    The first start goes day by day and stops before its second commit, when one run is current and others lie
-    written but unpublished. The second start finishes the work, and a third finds nothing to apply. Each start
-    knows only what is in storage.
+    The first start stops before its first commit, when a run lies written but unpublished. The second start finishes
+    the work, and a third finds nothing to apply. Each start knows only what is in storage.
     """
     warehouse = Warehouse(spark, seed_dir=data_dir)
     read_pages = page_tables(spark, data_dir)
-    commits = count(1)
 
-    def stop_at_second(run: Outcome) -> None:
-        if next(commits) == 2:
-            log.info("stopping before %s commits the run of %s", run.job, run.run_date)
-            raise _Stopped
+    def stop(run: Outcome) -> None:
+        log.info("stopping before %s commits the run of %s", run.job, run.run_date)
+        raise _Stopped
 
     with suppress(_Stopped):
-        sync_warehouse(warehouse, read_pages, keep_going=False, approve=stop_at_second, days_per_write=1)
+        sync_warehouse(warehouse, read_pages, keep_going=False, approve=stop, days_per_write=1)
     for _ in range(2):
         sync_warehouse(warehouse, read_pages, keep_going=False)
     return warehouse_status(warehouse)
+
+
+def resync_late_landings(spark: SparkSession, data_dir: str, *, moment: datetime = EARLY_START) -> DataFrame:
+    """Rehearse late arrivals: sync what had landed by a moment, then everything, and return the tables after each.
+
+    The second start takes in late pages, slices, runs and newer answers on the same warehouse, and a third finds
+    nothing to do. Each row of the three tables comes with its ``start_no`` and ``table_name``.
+    """
+    warehouse, states = Warehouse(spark, seed_dir=data_dir), []
+    for start_no, until in enumerate([moment, None, None], 1):
+        read_pages = retried_page_tables(spark, data_dir, until)
+        for run in sync_warehouse(warehouse, read_pages, rules=WITH_RETRIES, keep_going=False):
+            if run.judged == AGAIN or run.status in REFUSED:
+                log.info("start %d: %s", start_no, run)
+        if start_no < 3:
+            label = f"{start_no} AS start_no"
+            states += [warehouse.read(name).selectExpr(label, f"'{name}' AS table_name", "*") for name in STORED_TABLES]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), states)

@@ -6,11 +6,13 @@ All three start from :func:`tablesync.sources.feeds.page_facts` and shuffle addr
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.operators.dedupe import greatest_per_key
 from tablesync.operators.paths import shortest_paths
 from tablesync.sources.feeds import read_page_facts
 from tablesync.storage.folders import Scratch, materialize
 
 RUN = ("feed", "run_date")
+PAGING_FACTS = (*RUN, "page_no", "is_start", "request_url", "http_status", "readable", "good", "last", "link")
 
 
 def run_completeness(facts: DataFrame) -> DataFrame:
@@ -26,6 +28,20 @@ def run_completeness(facts: DataFrame) -> DataFrame:
     return runs.withColumn("complete", complete)
 
 
+def best_attempts(facts: DataFrame) -> DataFrame:
+    """Per run and address the last good page, or the last page if none is good.
+
+    ``superseded_pages`` counts the other attempts, and ``recovered_requests`` is 1 if there are good and bad ones.
+    """
+    return greatest_per_key(
+        facts.select(*PAGING_FACTS).distinct(),
+        [*RUN, "request_url"],
+        ["good", "page_no"],
+        superseded_pages=F.count("*") - 1,
+        recovered_requests=(F.max("good") != F.min("good")).cast("int"),
+    )
+
+
 def missing_addresses(facts: DataFrame) -> DataFrame:
     """The addresses that a run requested or was sent to and has no good page for, with how the last attempt failed."""
     unmet = _addresses(facts).where("url IS NOT NULL AND attempts = bad_pages")
@@ -63,8 +79,7 @@ def _addresses(facts: DataFrame) -> DataFrame:
 
     Both kinds of mention meet in one aggregation, which unlike a join is not slowed by a popular address.
     """
-    columns = ["page_no", "is_start", "request_url", "http_status", "readable", "good", "last", "link"]
-    pages = facts.select(*RUN, *columns).distinct()
+    pages = facts.select(*PAGING_FACTS).distinct()
     mentioned = F.when(F.col("good") & ~F.col("last"), F.array("request_url", "link")).otherwise(F.array("request_url"))
     mentions = pages.select("*", F.posexplode(mentioned).alias("mention", "url"))
     requested = F.col("mention") == 0

@@ -91,6 +91,8 @@ INPUT_TABLES = {
     **STORED_TABLES,
     "org_pages": PAGES,
     "membership_pages": PAGES,
+    "org_pages_retried": PAGES,
+    "membership_pages_retried": PAGES,
     "org_changes": ORG_CHANGES,
     "membership_snapshots": schema_of(record_no=BIGINT, snapshot_date=DATE, **types_of(MEMBERSHIPS)),
     "membership_staging": schema_of(record_no=BIGINT, **types_of(MEMBERSHIPS)),

@@ -17,8 +17,9 @@ from tablesync.functions.json_parsing import (
     struct_of,
 )
 from tablesync.functions.json_values import as_boolean, as_integer, as_lenient_integer, as_text, is_given
+from tablesync.operators.skew import split_by_keys, without_keys
 from tablesync.schemas import MEMBERSHIPS, ORGANIZATIONS
-from tablesync.sources.inputs import read_input
+from tablesync.sources.inputs import distinct_dates, read_input
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,8 +75,16 @@ FEEDS = (CHANGE_FEED, LISTING_FEED)
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Each page once. This shuffles bodies, so jobs that reduce records per id anyway do without it."""
-    return pages.dropDuplicates(["page_no"])
+    """Each page once. The repeated ones are found from their numbers alone, and only their bodies are shuffled."""
+    repeated, single = split_by_keys(pages, pages.groupBy("page_no").count().where("count > 1"), "page_no")
+    return single if repeated is None else single.unionByName(repeated.dropDuplicates(["page_no"]))
+
+
+def new_pages(pages: DataFrame, taken: DataFrame) -> DataFrame:
+    """The pages whose number is not among those ``taken``. Bodies are read only for the days that have such pages."""
+    numbers = pages.select("run_date", "page_no").join(taken.select("page_no").distinct(), "page_no", "left_anti")
+    of_those_days = F.col("run_date").isin(distinct_dates(numbers, "run_date"))
+    return without_keys(pages.where(of_those_days), taken.where(of_those_days).select("page_no").distinct(), "page_no")
 
 
 def is_answered() -> Column:
@@ -102,9 +111,14 @@ def record_array(feed: Feed, record_type: str, parse_one: Callable[[Column], Col
     return F.coalesce(at_once, F.transform(record_texts(feed), element))
 
 
-def record_fields(feed: Feed, names: Sequence[str]) -> Column:
-    """:func:`record_array` with the named fields of each record as variants."""
-    return record_array(feed, struct_of(names, "variant"), lambda text: salvage_fields(text, names))
+def record_fields(feed: Feed, names: Sequence[str], text_field: str | None = None) -> Column:
+    """:func:`record_array` with the named fields of each record as variants, and one more as text in the same parse."""
+
+    def salvage(record: Column) -> Column:
+        fields = salvage_fields(record, names)
+        return fields.withField(text_field, parse_member(record, text_field, "string")) if text_field else fields
+
+    return record_array(feed, struct_of(names, "variant", **{text_field: "string"} if text_field else {}), salvage)
 
 
 def page_facts(pages: DataFrame, feed: Feed) -> DataFrame:

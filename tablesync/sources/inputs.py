@@ -32,11 +32,6 @@ def newest_date(rows: DataFrame, column: str) -> date | None:
     return rows.agg(F.max(column)).first()[0]
 
 
-def runs_after(rows: DataFrame, last_run: str | None) -> DataFrame:
-    """The rows whose ``run_date`` is later than a day in ISO form; all rows if there is no such day yet."""
-    return rows.where(F.col("run_date") > date.fromisoformat(last_run)) if last_run else rows
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
     """A DataFrame of a few rows, built through Arrow so that reading it starts no Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

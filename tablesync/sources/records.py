@@ -31,11 +31,11 @@ def delivered_records(pages: DataFrame, feed: Feed, columns: Collection[str] | N
     field is present, even as null. The feed's attribute object, if it is among the columns, is a column of JSON text.
     """
     names = _schema_columns(feed, columns)
-    fields = record_fields(feed, [feed.field_of(name) for name in names])
+    fields = [feed.field_of(name) for name in names]
     if columns and feed.attributes_field in columns:
         records = _explode_with_attributes(pages, feed, fields)
     else:
-        records = _explode(pages, fields)
+        records = _explode(pages, record_fields(feed, fields))
     bits = [f"if(record.`{feed.field_of(name)}` IS NULL, 0, {1 << feed.schema.names.index(name)})" for name in names]
     return records.withColumn("fields_sent", F.expr(" | ".join(bits)))
 
@@ -60,12 +60,19 @@ def untyped_records(pages: DataFrame, feed: Feed) -> DataFrame:
     return _explode(pages, record_array(feed, "map<string, string>"))
 
 
-def text_records(pages: DataFrame, feed: Feed, columns: Mapping[str, str]) -> DataFrame:
-    """One row per record, with each of the ``columns`` holding the text of the field that it maps to."""
-    records = _explode(pages, record_array(feed, struct_of(list(columns.values()), "string")))
+def text_records(pages: DataFrame, feed: Feed, columns: Mapping[str, str], rest: str | None = None) -> DataFrame:
+    """One row per record, with each of the ``columns`` holding the text of the field that it maps to.
+
+    If a column is named for the ``rest``, it is a map of all other fields.
+    """
     # The cast renames by position, as fields that differ only in case cannot be told apart by name.
-    renamed = records.withColumn("record", F.col("record").cast(struct_of(list(columns), "string")))
-    return renamed.select(*PLACE, "record.*")
+    named = record_array(feed, struct_of(list(columns.values()), "string"))
+    named = named.cast(f"array<{struct_of(list(columns), 'string')}>")
+    if not rest:
+        return _explode(pages, named).select(*PLACE, "record.*")
+    both = F.arrays_zip(named.alias("named"), record_array(feed, "map<string, string>").alias("fields"))
+    others = F.map_filter("record.fields", lambda field, _: ~field.isin(*columns.values()))
+    return _explode(pages, both).select(*PLACE, others.alias(rest), "record.named.*")
 
 
 def missing_fields(feed: Feed, fields_sent: int) -> list[str]:
@@ -88,7 +95,7 @@ def _explode(pages: DataFrame, elements: Column) -> DataFrame:
     return pages.select("run_date", "page_no", F.posexplode(elements).alias("record_pos", "record"))
 
 
-def _explode_with_attributes(pages: DataFrame, feed: Feed, delivered: Column) -> DataFrame:
+def _explode_with_attributes(pages: DataFrame, feed: Feed, fields: list[str]) -> DataFrame:
     """A variant sorts keys and drops zeros after the point, so the attribute object is read as text.
 
     As text, a string that spells an object looks like one. Only a page with an escaped quote can hold such a
@@ -97,11 +104,11 @@ def _explode_with_attributes(pages: DataFrame, feed: Feed, delivered: Column) ->
     name = feed.attributes_field
     has_escaped_quote = F.col("body").contains('\\"') | F.col("body").contains("\\u0022")
     as_variant = F.coalesce(F.when(has_escaped_quote, record_fields(feed, [name])), F.array())
-    as_text = record_array(feed, f"struct<{name}: string>")
-    views = _explode(pages, F.arrays_zip(delivered.alias("fields"), as_text.alias("text"), as_variant.alias("variant")))
+    delivered = record_fields(feed, fields, text_field=name)
+    views = _explode(pages, F.arrays_zip(delivered.alias("fields"), as_variant.alias("variant")))
     is_string = F.schema_of_variant(f"record.variant.{name}").eqNullSafe("STRING")
-    attributes = F.when(~is_string, F.col(f"record.text.{name}"))
-    return views.select(*PLACE, F.col("record.fields").alias("record"), attributes.alias(name))
+    attributes = F.when(~is_string, F.col(f"record.fields.{name}"))
+    return views.select(*PLACE, F.col("record.fields").dropFields(name).alias("record"), attributes.alias(name))
 
 
 def _schema_columns(feed: Feed, columns: Collection[str] | None) -> list[str]:

@@ -1,17 +1,21 @@
 """A folder of tables: the three synced ones, and whatever the jobs keep beside them."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablesync.schemas import INPUT_TABLES
+from tablesync.schemas import INPUT_TABLES, STORED_TABLES
 from tablesync.sources.inputs import input_path, read_input
 from tablesync.storage.folders import Folder, work_folder
 from tablesync.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+# The setting in which a session remembers the warehouse that its views show.
+_VIEWED_WAREHOUSE = "spark.tablesync.viewedWarehouse"
+
 
 class Warehouse:
     """The tables below ``path``. Without a path it is a new one in the shared folder, which makes a job a trial run.
@@ -27,7 +31,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """Open a declared table for writing."""
-        table = self.side_table(name, INPUT_TABLES[name])
+        table = Table(self.spark, f"{self.path}/{name}", INPUT_TABLES[name], on_change=partial(self._show, name))
         if self._seed_dir and not table.exists():
             seed = input_path(self._seed_dir, name)
             if Folder(self.spark, seed).exists():
@@ -53,6 +57,20 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def register_views(self) -> None:
+        """Make each synced table readable in the session's SQL as ``synced_<table>``. Nothing is copied.
+
+        A view follows every version that this session publishes. Call this again to see those of another process.
+        """
+        self.spark.conf.set(_VIEWED_WAREHOUSE, Folder(self.spark, self.path).uri)
+        for name in STORED_TABLES:
+            self.read(name).createOrReplaceTempView(f"synced_{name}")
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream into this warehouse remembers how far it has come."""
         return f"{self.path}/checkpoints/{stream}"
+
+    def _show(self, name: str, table: Table) -> None:
+        viewed = self.spark.conf.get(_VIEWED_WAREHOUSE, None)
+        if name in STORED_TABLES and table.path == f"{viewed}/{name}":
+            table.read().createOrReplaceTempView(f"synced_{name}")

@@ -3,119 +3,164 @@
 Each job takes what has landed and returns. Started again on the same warehouse, it neither loses nor repeats a batch.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+from functools import partial
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.instants import utc_midnight
-from tablesync.operators.changes import UPDATE, further_copies, labelled, rows_per_key
+from tablesync.operators.changes import INSERT, UPDATE, delete_keys, further_copies, labelled, rows_per_key
 from tablesync.plans.daily import MembershipsJob
-from tablesync.plans.extra_fields import load_runs
-from tablesync.plans.runs import run_progress
-from tablesync.plans.sync import OUTCOMES, outcome_frame, sync_warehouse
-from tablesync.schemas import ORGANIZATIONS, PAGES, REJECTS
+from tablesync.plans.extra_fields import delivered_attributes, flatten, load_runs
+from tablesync.plans.sync import outcome_frame, sync_warehouse
+from tablesync.schemas import DATE, ORGANIZATIONS, PAGES, REJECTS, STRING, schema_of
 from tablesync.sources.feeds import CHANGE_FEED, is_answered
-from tablesync.sources.inputs import distinct_dates, runs_after
+from tablesync.sources.inputs import read_input
 from tablesync.sources.records import PLACE, rejected_pages, typed_records
 from tablesync.storage.folders import Scratch
-from tablesync.storage.table import Progress, Table
+from tablesync.storage.table import Progress, Table, Version
 from tablesync.storage.warehouse import Warehouse
 from tablesync.streaming.runner import BATCH_BYTES, computed_once, drain, read_stream
 from tablesync.streaming.state import announce_firsts, announced_firsts, track_keys
 
+log = logging.getLogger(__name__)
+
 _RANK = ("run_date", "updated_at", "page_no", "record_pos")
+_ATTRIBUTE_RECORD = ("record_no", "run_date", "id", "organization_fields")
+_LANDED_FILES = schema_of(file=STRING, run_date=DATE)
 
 
 def merge_organization_pages(pages: DataFrame, table: Table, rejects: Table, checkpoint: str) -> None:
     """Merge change-feed pages in whatever order they land, without waiting for their run to be complete.
 
-    The state holds each id's best record so far: that of the last run, and in it the newest. A page that comes late
-    therefore cannot undo a later run. Unreadable pages and records go to ``rejects``, once however often they land.
+    The state holds the rank of each id's best record so far: that of the last run, and in it the newest. A record is
+    merged only if it has that rank, so a page that comes late cannot undo a later run. Unreadable pages and records
+    go to ``rejects``, once however often they land; of those the state holds only the place.
     """
-    tracked = track_keys(_arrivals(pages), ["id", "place"], best=F.max("best"), reject=F.max("reject"))
+    judged = _arrivals(pages, ["id", "created_at", "updated_at"])
+    fault_place = F.when(F.isnotnull("reject"), F.col("place")).alias("fault_place")
+    tracked = track_keys(judged, [F.col("row.id"), fault_place], best=F.max("rank"))
+    wanted = F.when(F.isnotnull("best"), _place("best.")).when(F.col("is_new"), F.col("fault_place"))
+    arrivals = _arrivals(pages, ORGANIZATIONS.names).drop("rank")
+    announced = arrivals.unionByName(tracked.select(wanted.alias("wanted")), allowMissingColumns=True)
     with Scratch(table.spark) as scratch:
         # A merge never alters how many rows an id has, so the table is read once per start and not once per batch.
         repeated = scratch.keep(rows_per_key(table.read()).where("stored_rows > 1"))
 
         def take(batch: DataFrame, progress: Progress) -> None:
+            def picked(kind: str) -> DataFrame:
+                places = batch.where("wanted IS NOT NULL").selectExpr("wanted AS place")
+                copies = batch.where(F.isnotnull(kind)).select("place", kind).join(places, "place", "left_semi")
+                return copies.dropDuplicates(["place"]).select(f"{kind}.*")
+
             if not rejects.has_taken(progress):
-                rejects.append(batch.where("id IS NULL AND is_new").select("reject.*"), progress)
+                rejects.append(picked("reject"), progress)
             if not table.has_taken(progress):
-                winners = batch.where("id IS NOT NULL").select("best.*").select(*ORGANIZATIONS.names)
+                winners = picked("row")
                 table.apply(labelled(winners, UPDATE).unionByName(further_copies(winners, repeated)), progress)
 
-        drain(tracked, checkpoint, computed_once(table.spark, take))
+        drain(announced, checkpoint, computed_once(table.spark, take))
 
 
-def _arrivals(pages: DataFrame) -> DataFrame:
-    """A usable record as ``(id, best)``, with its rank first, and any other record or page as ``(place, reject)``."""
-    place = F.struct("page_no", "record_pos")
+def _arrivals(pages: DataFrame, columns: list[str]) -> DataFrame:
+    """Each at its ``place``: a usable record as ``rank`` and ``row``, and any other record or page as ``reject``."""
     reason = F.when(F.isnull("id"), "bad_id").when(F.col("bad_timestamp"), "bad_timestamp")
-    content = [name for name in ORGANIZATIONS.names if name not in _RANK]
     reject = F.struct(*PLACE, reason.alias("reason"), F.to_json("record").alias("text"))
-    records = typed_records(pages.where(is_answered()), CHANGE_FEED).select(
-        F.when(reason.isNull(), F.col("id")).alias("id"),
-        F.when(reason.isNull(), F.struct(*_RANK, *content)).alias("best"),
-        F.when(reason.isNotNull(), place).alias("place"),
+    records = typed_records(pages.where(is_answered()), CHANGE_FEED, columns).select(
+        _place().alias("place"),
+        F.when(reason.isNull(), F.struct(*_RANK)).alias("rank"),
+        F.when(reason.isNull(), F.struct(*columns)).alias("row"),
         F.when(reason.isNotNull(), reject).alias("reject"),
     )
     failure = F.when(F.col("http_status") == 200, "bad_body").otherwise("http_error")
     skipped = rejected_pages(pages.where(~is_answered()), failure)
-    placed = skipped.select(place.alias("place"), F.struct("*").alias("reject"))
+    placed = skipped.select(_place().alias("place"), F.struct("*").alias("reject"))
     return records.unionByName(placed, allowMissingColumns=True)
 
 
-def replace_attributes(records: DataFrame, table: Table, checkpoint: str) -> None:
-    """Load attributes from feed records that land in feed order, with the result of the daily loads.
+def _place(within: str = "") -> Column:
+    return F.struct(f"{within}page_no", f"{within}record_pos")
+
+
+def replace_attributes(records: DataFrame, read_landed: Callable[[], DataFrame], table: Table, checkpoint: str) -> None:
+    """Load attributes from feed records as they land, with the result of the daily loads whatever their order.
 
-    The state tells which record is the first of its id in its run, even if the run is cut into several batches. It
-    is dropped once the stream is a day past that run.
+    For records in feed order, the state tells which is the first of its id in its run, even if the run is cut into
+    several batches. It is dropped once the stream is a day past that run. The table remembers the furthest place in
+    the feed that it has seen. The ids of records that land behind it are worked out anew from all landed records.
     """
-    records = records.select("record_no", "run_date", "id", "organization_fields").where("id IS NOT NULL")
+    records = records.select(*_ATTRIBUTE_RECORD).where("id IS NOT NULL")
     timed = records.withColumn("run_start", utc_midnight("run_date")).withWatermark("run_start", "1 day")
+    feed_place = F.array(F.unix_date("run_date").cast("bigint"), "record_no")
 
     def take(batch: DataFrame, progress: Progress) -> None:
+        if table.has_taken(progress):
+            return
+        furthest = table.current.progress.get("feed place", [])
+        first_version = table.current.progress.get("version before the stream", table.current.number)
+        arrived = batch.where("record_no IS NOT NULL")
+        earliest, latest = arrived.agg(F.min(feed_place), F.max(feed_place)).first()
+        marks = {**progress, "feed place": max(furthest, latest or []), "version before the stream": first_version}
+        if earliest and earliest <= furthest:
+            log.warning("records have landed out of feed order, so their ids are loaded anew into %s", table.path)
+            original = table.read(table.version(first_version) if first_version else Version())
+            table.apply(_reload(arrived.select("id").distinct(), read_landed(), original), marks)
+        else:
+            load_runs(table, announced_firsts(batch), marks)
         if not table.has_taken(progress):
-            load_runs(table, announced_firsts(batch), progress)
+            table.note(marks)
 
     drain(announce_firsts(records, timed, ["run_start", "id"]), checkpoint, computed_once(table.spark, take))
 
 
+def _reload(ids: DataFrame, records: DataFrame, original: DataFrame) -> DataFrame:
+    """Changes that give the ids the attributes that the records deliver, or else their ``original`` rows."""
+    delivered = delivered_attributes(records.select(*_ATTRIBUTE_RECORD).join(ids, "id", "left_semi"))
+    restored = original.join(ids.join(delivered, "id", "left_anti"), "id", "left_semi")
+    return delete_keys(original, ids).unionByName(labelled(flatten(delivered).unionByName(restored), INSERT))
+
+
 class ListingStream:
     """Holds listing pages back until their run is over, then has the daily memberships job judge and apply it.
 
-    Runs must land in date order, a run's pages in any order. The held pages are a table and not streaming state,
-    since one run is as large as the memberships table. ``outcomes`` tells what became of each run, and why.
+    A run is as large as the memberships table, so its pages stay where they landed: the stream only notes which files
+    hold which runs. Pages that land after their run was judged have it judged again, with all its pages.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._held = warehouse.side_table("org_memberships_held_pages", PAGES)
-        self.outcomes = warehouse.side_table("org_memberships_outcomes", OUTCOMES)
+        self._files = warehouse.side_table("org_memberships_landed_files", _LANDED_FILES)
 
     def follow(self, pages: DataFrame) -> None:
-        """Take the pages that have landed, and judge every run that a later one has followed."""
-        drain(pages, self._warehouse.checkpoint("org_memberships"), self._take)
+        """Take the files that have landed, and judge every run that a later one has followed."""
+        files = pages.select(F.col("_metadata.file_path").alias("file"), "run_date")
+        drain(files, self._warehouse.checkpoint("org_memberships"), self._take)
 
     def finish(self) -> None:
         """Declare that no more pages of the held run will land, and judge it."""
-        self._judge(self._held.read())
-        self._held.clear()
+        self._judge(input_ended=True)
+
+    def outcomes(self) -> DataFrame:
+        """What became of each judged run, and why."""
+        return outcome_frame(self._warehouse.spark, MembershipsJob(self._warehouse).ledger.outcomes().values())
 
     def _take(self, batch: DataFrame, progress: Progress) -> None:
-        if not self._held.has_taken(progress):
-            self._held.append(batch, progress)
-        pages = self._held.read()
-        days = distinct_dates(pages, "run_date")
-        if len(days) > 1:
-            self._judge(pages.where(F.col("run_date") < days[-1]))
-            self._held.replace(pages.where(F.col("run_date") == days[-1]))
-
-    def _judge(self, pages: DataFrame) -> None:
-        # A slice that lands after its run was judged could pass for a whole listing and delete all the rest.
-        unjudged = runs_after(pages, self.outcomes.current.progress.get("run_date"))
-        if outcomes := sync_warehouse(self._warehouse, lambda feed: unjudged, [MembershipsJob], keep_going=False):
-            report = outcome_frame(self._warehouse.spark, outcomes).coalesce(1)
-            self.outcomes.append(report, run_progress(outcomes[-1].run_date))
+        if not self._files.has_taken(progress):
+            self._files.append(batch.distinct(), progress)
+        self._judge(input_ended=False)
+
+    def _judge(self, input_ended: bool) -> None:
+        landed = self._files.read().collect()
+        days = sorted({day for _, day in landed})
+        if days and not (input_ended or MembershipsJob(self._warehouse).ledger.has_judged(days[-1])):
+            days.pop()
+        if days:
+            files = sorted({unquote(file) for file, day in landed if day <= days[-1]})
+            pages = self._warehouse.spark.read.schema(PAGES).parquet(*files).where(F.col("run_date") <= days[-1])
+            sync_warehouse(self._warehouse, lambda feed: pages, [MembershipsJob], keep_going=False)
 
 
 def stream_sync_organizations(
@@ -137,12 +182,14 @@ def stream_sync_extra_fields(
 ) -> DataFrame:
     """Stream the typed change feed into the attribute table, and return the table.
 
-    Give ``batch_bytes`` only if the feed's files were written in feed order.
+    A batch that is out of feed order costs a scan of the whole feed, so give ``batch_bytes`` only if the feed's files
+    were written in that order.
     """
     warehouse = Warehouse(spark, warehouse_dir, data_dir)
     table = warehouse.table("org_extra_fields")
     records = read_stream(spark, data_dir, "org_changes", batch_bytes)
-    replace_attributes(records, table, warehouse.checkpoint("org_extra_fields"))
+    read_landed = partial(read_input, spark, data_dir, "org_changes")
+    replace_attributes(records, read_landed, table, warehouse.checkpoint("org_extra_fields"))
     return table.read()
 
 
@@ -152,16 +199,17 @@ def stream_sync_memberships(
     warehouse_dir: str | None = None,
     *,
     batch_bytes: int | None = None,
-    still_landing: bool = False,
+    input_ended: bool = False,
 ) -> DataFrame:
     """Stream the listing pages into the memberships table, never deleting on a partial listing, and return the table.
 
-    If pages are ``still_landing``, the newest run stays held for the next start instead of being judged. Give
-    ``batch_bytes`` only if the files of each run were written before those of the next.
+    Further slices of the newest run may yet land, so it stays held for the next start unless the ``input_ended``. A
+    trial run has no next start and judges it. Give ``batch_bytes`` only if the files of each run were written
+    before those of the next.
     """
     warehouse = Warehouse(spark, warehouse_dir, data_dir)
     listings = ListingStream(warehouse)
     listings.follow(read_stream(spark, data_dir, "membership_pages", batch_bytes))
-    if not still_landing:
+    if input_ended or not warehouse_dir:
         listings.finish()
     return warehouse.read("org_memberships")

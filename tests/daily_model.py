@@ -12,10 +12,10 @@ class Refused(Exception):
     """The run must not be applied."""
 
 
-def sync_by_hand(data_dir):
-    """The outcomes without their error texts, and the final tables."""
+def sync_by_hand(data_dir, landed=None, max_delete_share=1):
+    """The outcomes without their error texts, and the final tables. ``landed`` replaces the two page tables."""
     tables = {name: read_rows(data_dir, name) for name in STORED_TABLES}
-    changes, listings = read_rows(data_dir, "org_pages"), read_rows(data_dir, "membership_pages")
+    changes, listings = landed or (read_rows(data_dir, "org_pages"), read_rows(data_dir, "membership_pages"))
     jobs = [
         ("organizations", "organizations", changes, _merge_organizations),
         ("extra_fields", "org_extra_fields", changes, _replace_attributes),
@@ -25,14 +25,34 @@ def sync_by_hand(data_dir):
     for day in sorted({page["run_date"] for page in changes + listings}):
         for job, name, pages, apply in jobs:
             try:
-                tables[name], written, deleted = apply(tables[name], [p for p in pages if p["run_date"] == day])
-                status = "applied" if written or deleted else "no_change"
+                rows, written, deleted = apply(tables[name], [p for p in pages if p["run_date"] == day])
+                if job == "memberships" and deleted > max_delete_share * len(tables[name]):
+                    status, written, deleted = "blocked", 0, 0
+                else:
+                    status, tables[name] = "applied" if written or deleted else "no_change", rows
             except Refused:
                 status, written, deleted = "failed", 0, 0
             outcomes.append((day, job, status, written, deleted, len(tables[name])))
     return outcomes, tables
 
 
+def best_attempts_by_hand(pages, is_change_feed):
+    """Per run and address the last good page, or else the last one."""
+
+    def is_good(page):
+        try:
+            body = json.loads(page["body"])
+        except (TypeError, ValueError):
+            return False
+        if page["http_status"] != 200 or not isinstance(body, dict):
+            return False
+        ends = body.get("end_of_stream")
+        return not is_change_feed or ends is True or (ends is False and isinstance(body.get("next_page"), str))
+
+    ranked = sorted(pages, key=lambda page: (is_good(page), page["page_no"]))
+    return list({(page["run_date"], page["request_url"]): page for page in ranked}.values())
+
+
 def _merge_organizations(stored, pages):
     rows = [typed(record, ORGANIZATIONS, lenient_integer) for record in _records(pages, "organizations")]
     rows.sort(key=lambda row: row["updated_at"].timestamp() if row["updated_at"] else float("-inf"))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tablesync.catalog import JOBS
 from tablesync.operators import snapshots
 from tablesync.operators.changes import labelled, upsert, upsert_newer
-from tablesync.sources.feeds import CHANGE_FEED
-from tablesync.sources.inputs import read_input, runs_after
+from tablesync.sources.feeds import CHANGE_FEED, distinct_pages
+from tablesync.sources.inputs import read_input
 from tablesync.sources.landing import read_landing, write_landing
+from tablesync.sources.records import typed_records
+from tablesync.storage.folders import Scratch
 from tablesync.storage.warehouse import Warehouse
-from tests.support import frame, page, settings
+from tests.support import day, frame, page, settings
 
 
 @pytest.fixture
@@ -42,9 +44,9 @@ def test_only_the_newest_listing_is_scanned(spark, sample_dir, plan_of):
     assert "EqualTo(snapshot_date," in plan_of(JOBS["diff_memberships"](spark, sample_dir))
 
 
-def test_folders_of_applied_runs_are_not_opened(spark, tmp_path, plan_of):
+def test_only_the_folders_of_the_wanted_days_are_opened(spark, tmp_path, plan_of):
     write_landing(frame(spark, "org_pages", [page(1, {})]), CHANGE_FEED, str(tmp_path))
-    plan = plan_of(runs_after(read_landing(spark, str(tmp_path), CHANGE_FEED), "2025-03-01"))
+    plan = plan_of(read_landing(spark, str(tmp_path), CHANGE_FEED).where(F.col("run_date") > day(1)))
     assert re.search(r"PartitionFilters: .*run_date#\d+ > 2025-03-01", plan)
 
 
@@ -58,8 +60,8 @@ def test_a_merge_and_a_sync_read_only_keys_and_stamps_of_the_table(spark, sample
 def test_the_guarded_merge_picks_out_repeated_keys_before_it_shuffles_whole_rows(spark, sample_dir, plan_of):
     stored = read_input(spark, sample_dir, "organizations")
     source = read_input(spark, sample_dir, "org_changes").select(*stored.columns)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
-        assert "BroadcastHashJoin LeftSemi" in plan_of(upsert_newer(stored, source))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), Scratch(spark) as scratch:
+        assert "BroadcastHashJoin LeftSemi" in plan_of(upsert_newer(stored, source, scratch))
 
 
 def test_small_increments_add_neither_joins_nor_a_shuffle_to_a_read(spark, large_sample_dir, plan_of):
@@ -72,13 +74,36 @@ def test_small_increments_add_neither_joins_nor_a_shuffle_to_a_read(spark, large
         assert not operators(plan, "Exchange")
 
 
-def test_salting_a_read_keeps_it_pruned_and_filtered(spark, rough_dir, as_if_large, plan_of, monkeypatch):
+def test_a_read_is_never_shuffled_however_many_rows_were_removed(spark, rough_dir, as_if_large, plan_of, monkeypatch):
     monkeypatch.setattr("tablesync.storage.table.REWRITE_SHARE", 1e9)
     table = Warehouse(spark, seed_dir=rough_dir).table("organizations")
-    table.apply(labelled(frame(spark, "organizations", [{"id": key} for key in range(5)]), "update"))
-    plan = plan_of(table.read().where(F.col("group_id") == 2).select("id"))
-    assert "salt#" in plan
-    assert (columns_read(plan, "organizations"), plan.count("EqualTo(group_id,2)")) == ({"id", "group_id"}, 2)
+    for keys in (range(2), range(2, 4), range(4, 12), range(1)):
+        table.apply(labelled(frame(spark, "organizations", [{"id": key} for key in keys]), "delete"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for version in table.history():
+            plan = plan_of(table.read(version).where(F.col("group_id") == 2).select("id"))
+            assert "EqualTo(group_id,2)" in plan and "notes" not in plan
+            assert not operators(plan, "Exchange")
+
+
+def test_only_the_bodies_of_repeated_pages_are_shuffled(spark, sample_dir, plan_of):
+    pages = read_input(spark, sample_dir, "org_pages")
+    assert distinct_pages(pages).count() == pages.select("page_no").distinct().count() < pages.count()
+    for name in ("extract_organizations", "extract_memberships", "detect_schema_drift"):
+        plan = plan_of(JOBS[name](spark, sample_dir))
+        shuffles = operators(plan, "Exchange")
+        with_bodies = [shuffle.split()[0] for shuffle in shuffles if re.search("body#|first#", shuffle)]
+        assert with_bodies
+        for number in with_bodies:
+            assert "BroadcastHashJoin LeftSemi" in plan.split(f" Exchange {number}")[1].split("Scan")[0]
+
+
+def test_fields_and_attributes_come_from_one_parse(spark, sample_dir, plan_of):
+    records = typed_records(read_input(spark, sample_dir, "org_pages"), CHANGE_FEED, ["id", "organization_fields"])
+    record_types = set(re.findall(r"StructField\(organizations,ArrayType\(StructType\((.*?)\)\),", plan_of(records)))
+    assert [kind for kind in record_types if "StringType" in kind] == [
+        "StructField(id,VariantType,true),StructField(organization_fields,StringType,true"
+    ]
 
 
 @pytest.mark.parametrize("name", ["check_feed_completeness", "list_pages_to_refetch", "lookback_coverage_gaps"])
@@ -100,6 +125,9 @@ def test_a_history_takes_one_shuffle(spark, sample_dir, plan_of, name):
     assert len(operators(plan_of(JOBS[name](spark, sample_dir)), "Exchange")) == 1
 
 
-@pytest.mark.parametrize("name", ["extract_organizations", "memberships_with_org_as_of", "approx_snapshot_turnover"])
+@pytest.mark.parametrize(
+    "name",
+    ["extract_organizations", "memberships_with_org_as_of", "approx_snapshot_turnover", "infer_extra_field_types"],
+)
 def test_neither_python_nor_a_join_without_keys_is_needed(spark, sample_dir, plan_of, name):
     assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan_of(JOBS[name](spark, sample_dir)))

@@ -26,7 +26,7 @@ from tests.support import (
 
 READABLE = ["{}", ' \n{"organizations": 5}\n ', '{"next_page": {"a": [1]}}', '{"sentinel": true}', '{"a": 1, "a": 2}']
 CORRUPT = [None, "", "null", "[]", "[{}]", "7", '"{}"', "<html>", '{"a": [1', "{'a': 1}"]
-CORRUPT += ["{} x", "{}{}", "{},{}", "{}]"]
+CORRUPT += ["{} x", "{}{}", "{},{}", "{}]", '{},{"sentinel":1}]} <html>junk', '{},{"sentinel":true}]}']
 
 
 def test_only_one_whole_object_is_readable(spark):
@@ -89,11 +89,15 @@ def test_the_landing_returns_every_page_unaltered(spark, tmp_path):
     assert read_landing(spark, str(tmp_path), LISTING_FEED).isEmpty()
 
 
-def test_unreadable_bodies_are_set_aside_with_their_text(spark, tmp_path):
+def test_unreadable_bodies_are_set_aside_and_a_rerun_lands_only_new_pages(spark, tmp_path):
     data_dir = write_data_folder(tmp_path, org_pages=[page(1, "<html>"), page(1, "<html>"), page(2, {})])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     index = read_landing_folder(spark, data_dir, warehouse.path)
     assert values(index, "page_no", "readable") == [(1, False), (2, True)]
+
+    write_data_folder(tmp_path, org_pages=[page(1, "<html>"), page(2, {}), page(3, {})])
+    read_landing_folder(spark, data_dir, warehouse.path)
+    assert values(read_landing(spark, f"{warehouse.path}/landing", CHANGE_FEED), "page_no") == [(1,), (1,), (2,), (3,)]
     assert values(warehouse.side_table("unreadable_pages", REJECTS).read(), "page_no", "text") == [(1, "<html>")]
 
 

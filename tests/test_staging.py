@@ -2,9 +2,6 @@
 
 import json
 
-import pytest
-
-from tablesync.plans import staging
 from tablesync.plans.staging import InferredTable, stage_with_inferred_schema
 from tablesync.sources.feeds import CHANGE_FEED
 from tablesync.statements import statement
@@ -22,6 +19,9 @@ def test_each_column_gets_the_narrowest_type_that_keeps_its_values(spark):
         "id": ([1, "2"], "bigint", [1, 2]),
         "price": ([1, 2.5], "double", [1.0, 2.5]),
         "precise": ([2**60 + 1, 0.5], "string", [str(2**60 + 1), "0.5"]),
+        "code": (["12e3", 1], "string", ["12e3", "1"]),
+        "release": (["1.10", "1.1"], "string", ["1.10", "1.1"]),
+        "amount": (["12345678901234567890.25", 0.5], "string", ["12345678901234567890.25", "0.5"]),
         "zip": (["007", "12"], "string", ["007", "12"]),
         "active": ([True, None], "boolean", [True, None]),
         "seen": (["2025-03-01T00:00:00Z", "2025-03-02T05:30:00+05:30"], "timestamp", [at(1), at(2)]),
@@ -59,15 +59,24 @@ def test_a_new_field_adds_a_column_and_only_a_wider_type_rewrites(spark):
 def test_any_field_name_makes_a_column_and_a_repeated_one_keeps_its_last_value(spark):
     body = '{"organizations": [{"": 1, "a.b": 2, "a`b": 3, "7": 4, "set": 5, "record": 0, "record": 6}, 8]}'
     table = staged_after(Warehouse(spark), [page(1, body)]).read()
-    assert dicts(table.where("record_pos = 0").drop("run_date", "page_no", "record_pos")) == [
+    assert dicts(table.where("record_pos = 0").drop("run_date", "page_no", "record_pos", "surplus_fields")) == [
         {"_": 1, "a_b": 2, "a_b_": 3, "7": 4, "set": 5, "record": 6}
     ]
 
 
-def test_too_many_fields_fail_instead_of_being_dropped(spark, monkeypatch):
-    monkeypatch.setattr(staging, "MAX_COLUMNS", 2)
-    with pytest.raises(ValueError, match="more than 2 distinct fields"):
-        staged_after(Warehouse(spark), change_run(1, [{"a": 1, "b": 2, "c": 3}]))
+def test_a_record_with_thousands_of_fields_is_staged_whole(spark):
+    wide = {f"f{number}": number for number in range(2_001)} | {"zone": 0}
+    table = staged_after(Warehouse(spark), change_run(1, [wide, {"zone": 1}])).read()
+    row, narrow = dicts(table.orderBy("record_pos").drop("run_date", "page_no", "record_pos"))
+    surplus = {name: int(text) for name, text in row.pop("surplus_fields")}
+    assert (row | surplus, narrow["zone"]) == (wide, 1)
+
+
+def test_the_rest_of_a_half_landed_run_is_staged_when_it_lands(spark):
+    warehouse, (first, second) = Warehouse(spark), change_run(1, [{"id": 1}], [{"id": 2}])
+    later = change_run(2, [{"id": 3}])
+    staged_after(warehouse, [first, *later])
+    assert values(staged_after(warehouse, [first, second, *later]).read(), "id") == [(1,), (2,), (3,)]
 
 
 def test_every_value_of_the_sample_data_is_staged(spark, sample_dir):

@@ -1,6 +1,8 @@
 """The streams end in the same tables wherever their input is cut into batches and whenever they are stopped."""
 
 import random
+import re
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tablesync.catalog import JOBS
 from tablesync.schemas import REJECTS, STORED_TABLES
 from tablesync.statements import statement
+from tablesync.storage.folders import Folder
 from tablesync.storage.warehouse import Warehouse
 from tablesync.streaming import feeds, runner, sync
 from tests.support import (
@@ -22,6 +25,7 @@ from tests.support import (
     page,
     read_rows,
     run_sql,
+    settings,
     values,
     write_rows,
 )
@@ -70,7 +74,8 @@ def test_cuts_and_a_crash_do_not_change_the_result(spark, rough_dir, tmp_path, m
     def deliver_and_start(portion):
         for table in streamed:
             land(tmp_path, table, arriving[table][portion])
-        return JOBS[name](spark, str(tmp_path), str(tmp_path / "warehouse"))
+        ended = {"input_ended": portion == 1} if name == "stream_sync_memberships" else {}
+        return JOBS[name](spark, str(tmp_path), str(tmp_path / "warehouse"), **ended)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
         patch.setattr(feeds, "drain", drain_and_crash)
@@ -94,23 +99,72 @@ def test_a_late_page_cannot_undo_a_later_run_and_rejects_are_kept_once(spark, tm
         (2000, 1, "bad_id"),
         (2000, 2, "bad_timestamp"),
     ]
-
-
-def test_one_slice_never_passes_for_a_whole_listing(spark, tmp_path):
-    write_rows(tmp_path / "org_memberships.parquet", "org_memberships", [{"id": 1}, {"id": 2}, {"id": 3}])
+    # The third batch has no winner, so it writes nothing.
+    assert list(warehouse.table("organizations").current.progress.values()) == [1]
+    with settings(spark, runner.STREAM_DEFAULTS):
+        state = str(spark.read.format("statestore").load(warehouse.checkpoint("organizations")).collect())
+    assert "page_no=2000" in state and not any(content in state for content in ("later", "soon", "busy"))
+
+
+def test_late_runs_and_records_end_in_the_attributes_of_the_daily_loads(spark, tmp_path):
+    stored = [{"id": 4, "nombre_atributo": "plan", "valor_atributo": "stored"}]
+    write_rows(tmp_path / "org_extra_fields.parquet", "org_extra_fields", stored)
+
+    def record(run, place, key, attributes=None):
+        fields = attributes or f'{{"plan": "{run}.{place}"}}'
+        return {"record_no": 100 * run + place, "run_date": day(run), "id": key, "organization_fields": fields}
+
+    in_order = [[record(10, 5, 1), record(10, 6, 4)], [record(11, 5, 2)], [record(14, 5, 5, "{}")]]
+    late = [[record(12, 1, 6)], [record(5, 1, 3), record(5, 2, 1), record(10, 1, 4, "{}"), record(11, 1, 2)]]
+    for records in in_order + late:
+        land(tmp_path, "org_changes", records)
+        table = sync.stream_sync_extra_fields(spark, str(tmp_path), str(tmp_path / "warehouse"))
+    assert values(table, "id", "valor_atributo") == [(1, "10.5"), (2, "11.1"), (3, "5.1"), (4, "stored"), (6, "12.1")]
+    assert values(table) == values(JOBS["load_extra_fields"](spark, str(tmp_path)))
+
+
+def test_one_slice_never_passes_for_a_whole_listing_and_late_pages_are_taken_in(spark, tmp_path):
+    data_dir = tmp_path / "landed 100% + more"
+    data_dir.mkdir()
+    write_rows(data_dir / "org_memberships.parquet", "org_memberships", [{"id": 1}, {"id": 2}, {"id": 3}])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
 
-    def ids_after(pages, still_landing):
-        land(tmp_path, "membership_pages", pages)
-        table = sync.stream_sync_memberships(spark, str(tmp_path), warehouse.path, still_landing=still_landing)
+    def ids_after(pages, **options):
+        land(data_dir, "membership_pages", pages)
+        table = sync.stream_sync_memberships(spark, str(data_dir), warehouse.path, **options)
         return [key for (key,) in values(table, "id")]
 
-    assert ids_after(listing_run(1, [listed(1)]), still_landing=True) == [1, 2, 3]
-    second_slice, broken_run = listing_run(1, [listed(2)], first_page=100), listing_run(2, [listed(1)], [])[:1]
-    assert ids_after(second_slice + broken_run, still_landing=False) == [1, 2]
-    assert ids_after(listing_run(2, [listed(9)], first_page=100), still_landing=False) == [1, 2]
-    outcomes = sync.ListingStream(warehouse).outcomes.read()
-    assert values(outcomes, "run_date", "status") == [(day(1), "applied"), (day(2), "failed")]
+    def statuses():
+        return [status for _, status in values(sync.ListingStream(warehouse).outcomes(), "run_date", "status")]
+
+    assert ids_after(listing_run(1, [listed(1)])) == [1, 2, 3]
+    start, rest = listing_run(2, [listed(1)], [listed(8)])
+    assert ids_after([*listing_run(1, [listed(2)], first_page=100), start], input_ended=True) == [1, 2]
+    assert ids_after(listing_run(2, [listed(9)], first_page=100), input_ended=True) == [1, 2]
+    assert statuses() == ["applied", "failed"]
+    assert (ids_after([rest]), statuses()) == ([1, 8, 9], ["applied", "applied"])
+    assert not any(b"next_page" in file.read_bytes() for file in Path(warehouse.path).rglob("*.parquet"))
+
+
+def test_a_stop_after_every_commit_leaves_the_same_listing_outcomes(spark, tmp_path, monkeypatch):
+    broken, sound = listing_run(1, [listed(1)], [])[:1], listing_run(2, [listed(2), listed(None)])
+    land(tmp_path, "membership_pages", [*broken, *sound, *listing_run(3, [listed(2)])])
+    warehouse, create_text, stopped_at = Warehouse(spark, str(tmp_path / "warehouse")), Folder.create_text, set()
+
+    def create_and_stop(folder, name, text):
+        create_text(folder, name, text)
+        if (point := (folder.uri, *re.findall(r"2025-03-\d\d", text)[:1])) not in stopped_at:
+            stopped_at.add(point)
+            raise OSError("the cluster went away")
+
+    monkeypatch.setattr(Folder, "create_text", create_and_stop)
+    for _ in range(8):
+        with suppress(OSError, StreamingQueryException):
+            table = sync.stream_sync_memberships(spark, str(tmp_path), warehouse.path, input_ended=True)
+    assert (len(stopped_at), values(table, "id")) == (7, [(2,)])
+    outcomes = values(sync.ListingStream(warehouse).outcomes(), "run_date", "status", "rows_written")
+    assert outcomes == [(day(1), "failed", 0), (day(2), "applied", 1), (day(3), "no_change", 0)]
+    assert warehouse.side_table("org_memberships_rejects", REJECTS).read().count() == 1
 
 
 def test_records_without_a_version_are_set_aside_and_the_session_keeps_its_settings(spark, tmp_path):

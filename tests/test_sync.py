@@ -2,11 +2,13 @@
 
 from dataclasses import astuple
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tablesync.plans.daily import ExtraFieldsJob, MembershipsJob, OrganizationsJob
-from tablesync.plans.sync import limit_deletes, page_tables, sync_all, sync_all_restart, sync_warehouse
+from tablesync.plans.runs import Rules
+from tablesync.plans.sync import page_tables, sync_all, sync_all_restart, sync_warehouse
 from tablesync.schemas import REJECTS, STORED_TABLES
 from tablesync.storage.folders import shared_root
 from tablesync.storage.warehouse import Warehouse
@@ -165,10 +167,35 @@ def test_a_mass_delete_is_stopped_and_the_next_day_builds_on_the_untouched_table
         org_memberships=[{"id": key, "updated_at": at(1), "url": "stored"} for key in range(10)],
         membership_pages=[*listing_run(1, [listed(0)]), *listing_run(2, [listed(key) for key in range(9)])],
     )
-    outcomes = sync_warehouse(warehouse, read_pages, [MembershipsJob], approve=limit_deletes(0.5))
+    outcomes = sync_warehouse(warehouse, read_pages, [MembershipsJob], Rules(max_delete_share=0.5))
     assert figures(outcomes) == [
-        (day(1), "memberships", "failed", 0, 0, 10),
+        (day(1), "memberships", "blocked", 0, 0, 10),
         (day(2), "memberships", "applied", 0, 1, 9),
     ]
     assert "would delete 9 of 10" in outcomes[0].error
     assert values(warehouse.read("org_memberships"), "id", "url") == [(key, "stored") for key in range(9)]
+    assert not [folder for folder in warehouse.table("org_memberships").unused_folders(9) if has_rows(folder)]
+
+
+def has_rows(folder):
+    return any(Path(urlparse(folder).path).rglob("*.parquet"))
+
+
+def test_the_delete_limit_counts_stored_rows_only_and_lets_equality_pass(site):
+    def listing(run, keys):
+        return listing_run(run, [listed(key) for key in keys])
+
+    warehouse, read_pages = site(
+        org_memberships=[{"id": key, "updated_at": at(1)} for key in range(100)],
+        membership_pages=[*listing(1, range(70, 1_000)), *listing(2, range(70)), *listing(3, range(71))],
+    )
+    outcomes = sync_warehouse(warehouse, read_pages, [MembershipsJob], Rules(max_delete_share=0.29))
+    verdicts = [(run.status, run.details["deletes"]) for run in outcomes]
+    assert verdicts == [("blocked", 70), ("blocked", 30), ("applied", 29)]
+
+
+def test_the_recovery_rehearsal_stops_even_if_there_is_a_single_commit(spark, tmp_path, caplog):
+    data_dir = write_data_folder(tmp_path, org_pages=change_run(1, [{"id": 1}]))
+    with caplog.at_level("INFO", "tablesync"):
+        assert ("organizations", 1, 1, 1, day(1)) in values(sync_all_restart(spark, data_dir))
+    assert caplog.text.count("stopping before") == 1
