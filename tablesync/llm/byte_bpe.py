@@ -1,37 +1,42 @@
-"""Byte-level BPE encoding and decoding in Spark's higher-order functions. No Python runs on the executors.
+"""Byte-level BPE encoding and decoding in Spark's higher-order functions.
 
 A text is split into words by a pattern, and each word's bytes are folded with ``aggregate``: the adjacent pieces whose
-concatenation has the lowest rank are merged until none has a rank. The rank of a final piece is its token id.
+concatenation has the lowest rank in a literal map are merged until none has a rank. The rank of a final piece is its
+token id. Decoding concatenates the pieces.
 
-The fold runs on distinct words. The frequent words of the corpus are folded once and kept in a table of bounded size
-that every task holds; each text then folds only those of its words that the table lacks. Texts are never shuffled.
+The fold runs on distinct words. The frequent words of the corpus are folded once and broadcast as a table of bounded
+size, and each text then has only the words folded that the table lacks. Python splits the texts and looks words up,
+but every id comes from the fold. Texts are never shuffled.
 """
 
 import base64
 import os
-import sys
-import unicodedata
 import zlib
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property
-from itertools import groupby
+from functools import cached_property
+from itertools import filterfalse, repeat
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import regex
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.literals import let, table_literal
-from tablesync.llm.texts import unused_name
-from tablesync.operators.skew import shuffle_width
-from tablesync.storage.folders import materialize
+from tablesync.llm.texts import unused_name, utf8
+from tablesync.storage.folders import Scratch
 
 # The split pattern that goes with the published byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A word is short up to this many bytes. The table holds only short words, so an entry stays below 200 bytes.
 SHORT_WORD_BYTES = 32
-FREQUENT_WORDS = 1 << 18
+FREQUENT_WORDS = 1 << 20
+_WORDS_COUNTED_AT_ONCE = 600_000
+_GAP = np.int32(-1).tobytes()
 
 # Spark searches a map from its start, so a large one is kept as an array of small ones, indexed by a hash of the key.
 _KEYS_PER_BUCKET = 2
@@ -57,10 +62,6 @@ class ByteVocabulary:
         by_rank = {int(rank): base64.b64decode(piece) for piece, rank in filter(None, lines)}
         return cls([by_rank[rank] for rank in range(len(by_rank))], pattern)
 
-    def words(self, text: Column) -> Column:
-        """The matches of the split pattern. A null text has none."""
-        return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_for_java(self.pattern)), 0)
-
     def encode_word(self, word: Column) -> Column:
         """The ids of one word that is not empty."""
 
@@ -173,18 +174,22 @@ def encode(
     Texts and words may be of any length. ``frequent_words`` bounds the table of words that are folded once for the
     whole corpus; it trades memory for time and has no effect on the ids.
     """
-    buckets = frequent_words // _KEYS_PER_BUCKET + 1
-    table = unused_name()
+    pattern = vocabulary.pattern
+    frequent = _fold_frequent_words(_word_counts(docs.select(utf8(text)), pattern), vocabulary, frequent_words)
+    table = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def ids(known: Column) -> Column:
-        def of_word(word: Column) -> Column:
-            return F.coalesce(known[F.pmod(F.hash(word), buckets)][word], vocabulary.encode_word(word))
+    @F.arrow_udf("known_runs array<array<int>>, rare_words array<string>")
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = _packed_ids_by_word(table.value)
+        for texts in batches:
+            yield _split_at_rare_words(texts, pattern, known)
 
-        return F.flatten(F.transform(vocabulary.words(F.col(text)), of_word))
+    def with_folded_word(run: Column, word: Column) -> Column:
+        return F.array(run, F.when(word.isNull(), F.array()).otherwise(vocabulary.encode_word(word)))
 
-    # A subquery cannot be written inside a lambda. As a column that is used once, the optimizer moves it there.
-    known_words = _known_words(docs.select(F.col(text).alias("text")), vocabulary, frequent_words, buckets).scalar()
-    return docs.withColumn(table, known_words).withColumn("token_ids", let(F.col(table), ids)).drop(table)
+    split = unused_name()
+    ids = F.flatten(F.flatten(F.zip_with(f"{split}.known_runs", f"{split}.rare_words", with_folded_word)))
+    return docs.withColumn(split, look_up(utf8(text))).withColumn("token_ids", ids).drop(split)
 
 
 def decode(encoded: DataFrame, vocabulary: ByteVocabulary, ids: str = "token_ids") -> DataFrame:
@@ -192,41 +197,61 @@ def decode(encoded: DataFrame, vocabulary: ByteVocabulary, ids: str = "token_ids
     return encoded.withColumn("decoded", vocabulary.decode(F.col(ids)))
 
 
-def _known_words(texts: DataFrame, vocabulary: ByteVocabulary, limit: int, buckets: int) -> DataFrame:
-    """One value: per bucket, the map from its frequent words to their ids."""
-    frequent = (
-        texts.select(F.explode(vocabulary.words(F.col("text"))).alias("word"))
-        .where(F.octet_length("word") <= SHORT_WORD_BYTES)
-        .groupBy("word")
-        .count()
-        .where("count > 1")
-        .orderBy(F.desc("count"))
-        .limit(limit)
-    )
-    entry = F.struct("word", vocabulary.encode_word(F.col("word")).alias("ids"))
-    folded = frequent.repartition(shuffle_width(texts), "word").select(entry.alias("entry"))
-    maps = (
-        materialize(folded, "frequent-words")
-        .groupBy(F.pmod(F.hash("entry.word"), buckets).cast("bigint").alias("id"))
-        .agg(F.collect_list("entry").alias("entries"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))
-    all_buckets = texts.sparkSession.range(buckets).join(maps, "id", "left")
-    return all_buckets.agg(F.transform(in_order, lambda bucket: F.map_from_entries(bucket.entries)).alias("known"))
+def _word_counts(texts: DataFrame, pattern: str) -> DataFrame:
+    """How often each short word occurs in all texts. Tasks count their own words before the shuffle."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contents = (content for batch in batches for content in batch.column(0))
+        for first in contents:
+            counts = Counter(_words(first, pattern))
+            while len(counts) < _WORDS_COUNTED_AT_ONCE and (content := next(contents, None)) is not None:
+                counts.update(_words(content, pattern))
+            yield pa.record_batch({"word": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
-def _number(content: Column) -> Column:
-    return F.conv(F.hex(content), 16, 10).cast("int")
+    counted = texts.mapInArrow(count, "word string, n bigint").where(F.octet_length("word") <= SHORT_WORD_BYTES)
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _fold_frequent_words(counts: DataFrame, vocabulary: ByteVocabulary, limit: int) -> pa.Table:
+    """``(word, ids)`` for at most ``limit`` of the most frequent words, chosen by a histogram instead of a sort."""
+    # The fraction breaks ties, so that the many words of a low count do not stand or fall together.
+    priority = (F.col("n") + F.pmod(F.hash("word"), F.lit(8)) / 8).alias("priority")
+    words_so_far = F.sum("count").over(Window.orderBy(F.desc("priority")))
+    with Scratch(counts.sparkSession) as scratch:
+        repeated = scratch.keep(counts.where("n > 1").select("word", priority))
+        histogram = repeated.groupBy("priority").count().withColumn("so_far", words_so_far)
+        (least,) = histogram.agg(F.min(F.when(F.col("so_far") <= limit, F.col("priority")))).first()
+        cores = counts.sparkSession.sparkContext.defaultParallelism
+        chosen = repeated.where(F.col("priority") >= least).repartition(cores)
+        return chosen.select("word", vocabulary.encode_word(F.col("word")).alias("ids")).toArrow()
+
+
+def _packed_ids_by_word(table: pa.Table) -> dict[str, bytes]:
+    """The ids of each word as the bytes of 32-bit integers, which are joined much faster than lists."""
+    ids = table["ids"].combine_chunks()
+    buffers = [None, pa.py_buffer(4 * ids.offsets.to_numpy()), pa.py_buffer(ids.values.to_numpy())]
+    packed = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+    return dict(zip(table["word"].to_numpy(), packed.to_numpy(zero_copy_only=False)))
 
 
-@cache
-def _for_java(pattern: str) -> str:
-    """The pattern with Unicode white space, and with the letters and numbers that are newer than the JVM."""
-    ranges = {"L": [], "N": []}
-    for kind, points in groupby(range(sys.maxunicode + 1), lambda point: unicodedata.category(chr(point))[0]):
-        if kind in ranges:
-            run = list(points)
-            ranges[kind].append(rf"\x{{{run[0]:X}}}-\x{{{run[-1]:X}}}")
-    for kind, spans in ranges.items():
-        pattern = pattern.replace(rf"\p{{{kind}}}", rf"[\p{{{kind}}}[\p{{Cn}}&&[{''.join(spans)}]]]")
-    return f"(?U){pattern}"
+def _split_at_rare_words(texts: pa.Array, pattern: str, known: dict[str, bytes]) -> pa.Array:
+    """For each text the words that are not known, and the ids of the known ones before each and after the last."""
+    packed, rare_words = bytearray(), []
+    for content in texts:
+        words = _words(content, pattern)
+        packed += b"".join(map(known.get, words, repeat(_GAP))) + _GAP
+        rare_words.append(list(filterfalse(known.__contains__, words)))
+    ids = np.frombuffer(packed, np.int32)
+    gaps = np.flatnonzero(ids < 0)
+    runs = pa.ListArray.from_arrays(np.append(0, gaps - np.arange(len(gaps))), ids[ids >= 0])
+    runs_by_text = pa.ListArray.from_arrays(np.cumsum([0, *(len(words) + 1 for words in rare_words)]), runs)
+    columns = [runs_by_text, pa.array(rare_words, pa.list_(pa.string()))]
+    return pa.StructArray.from_arrays(columns, ["known_runs", "rare_words"])
+
+
+def _words(content: pa.Scalar, pattern: str) -> list[str]:
+    return regex.findall(pattern, content.as_py().decode(errors="replace"), concurrent=False)
+
+
+def _number(content: Column) -> Column:
+    return F.conv(F.hex(content), 16, 10).cast("int")

@@ -13,5 +13,9 @@ def table_literal(value: list | dict, data_type: str) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, which Spark does not arrange inside a lambda."""
-    return F.transform(F.array(value), body)[0]
+    """``body(value)`` with the value computed once, which Spark does not arrange inside a lambda.
+
+    The value is the start of a fold over nothing. Indexing a transformed array would do too, but Spark then works out
+    the type of the whole body again for every row.
+    """
+    return F.aggregate(F.array(), value, lambda unchanged, _: unchanged, body)
