@@ -13,6 +13,7 @@ import heapq
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,12 @@ DEFAULT_SAMPLE = SampleBound(rows=3_000, text_bytes=5 << 20)
 
 SEGMENT_BYTES = 7
 MAX_SEGMENTS = 2_000
-WINDOW_STRIDE = 128
-WINDOWS_PER_PASSAGE = 16
+WINDOW_STRIDE = 32
+WINDOWS_PER_PASSAGE = 32
 CALIBRATION_FOLDS = 3
 
 # A segment must be this many times as common in its own class as in the other, and add this much log-likelihood.
-_MIN_CONTRAST, _MIN_EVIDENCE = 4, 5
+_MIN_CONTRAST, _MIN_EVIDENCE = 6, 6
 # A text counts for this much less each time that a chosen segment covers it, so copies cannot fill a dictionary.
 _COVERED_DISCOUNT = 0.7
 _RIDGE = 0.05
@@ -91,8 +92,8 @@ class ToxicityModel:
         words = plain_words(text)
         if words.isspace():
             return 0.0
-        flagged = self.dictionaries.savings(words) >= self.min_saving
-        return float(sigmoid(self.weights @ _summary(flagged) + self.prior_log_odds))
+        summary = _summary(self.dictionaries.savings(words), self.min_saving)
+        return float(sigmoid(self.weights @ summary + self.prior_log_odds))
 
 
 def fit_toxicity_model(
@@ -183,17 +184,23 @@ def _train(sample: BinarySample) -> ToxicityModel:
     folds = np.arange(len(texts)) % CALIBRATION_FOLDS
     trained_without = [trainer.train(folds != fold) for fold in range(CALIBRATION_FOLDS)]
     savings = [trained_without[fold].savings(text) for fold, text in zip(folds, texts)]
+
+    # A text with a toxic passage is toxic, however much else it says. So each is also set into an ordinary one.
+    ordinary, toxic = savings[: len(sample.negatives)], savings[len(sample.negatives) :]
+    savings += [np.concatenate(pair) for pair in zip(cycle(ordinary), toxic)]
+    labels = np.arange(len(savings)) >= len(ordinary)
     curves = {
-        threshold: _fit_logistic(np.array([_summary(saved >= threshold) for saved in savings]), is_toxic)
+        threshold: _fit_logistic(np.array([_summary(saved, threshold) for saved in savings]), labels)
         for threshold in range(1, SEGMENT_BYTES)
     }
     min_saving = min(curves, key=lambda threshold: curves[threshold][1])
     return ToxicityModel(trainer.train(folds >= 0), min_saving, curves[min_saving][0], sample.prior_log_odds)
 
 
-def _summary(flagged: np.ndarray) -> list[float]:
-    """A constant, the flags in the worst passage, the share of flagged windows and the number of windows."""
-    worst_passage = np.convolve(flagged, np.ones(WINDOWS_PER_PASSAGE)).max()
+def _summary(savings: np.ndarray, min_saving: int) -> list[float]:
+    """A constant, the flagged saving of the worst passage, the share of flagged windows and their whole number."""
+    flagged = savings >= min_saving
+    worst_passage = np.convolve(savings * flagged, np.ones(WINDOWS_PER_PASSAGE)).max() / SEGMENT_BYTES
     return [1.0, np.log1p(worst_passage), np.sqrt(flagged.mean()), np.log(len(flagged))]
 
 
