@@ -7,8 +7,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.llm.literals import table_literal
 from tablesync.llm.texts import utf8
 
+# Together with the bound per label, this bounds the whole sample.
+MAX_LABELS = 1_000
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -41,13 +45,16 @@ def sample_per_label(
     alone exceeds the bound. The ids are chosen without reading a text, and only the chosen texts are shuffled.
     """
     ids = labels.select(F.col(id_col).alias("id"), F.col(label).alias("label")).dropna().distinct()
-    populations = ids.groupBy("label").agg(F.count("*").alias("population"))
+    populations = dict(ids.groupBy(F.col("label").cast("string")).count().take(MAX_LABELS + 1))
+    if len(populations) > MAX_LABELS:
+        raise ValueError(f"{label} has more than {MAX_LABELS} values, which is too many for a label")
+    population = table_literal(populations, "map<string,bigint>")[F.col("label").cast("string")]
     in_lot_order = Window.partitionBy("label").orderBy("lot")
 
     # The filter leaves about twice the rows that are needed, so that a window never sees a whole label.
     chosen = (
         ids.withColumn("lot", F.shiftrightunsigned(F.xxhash64("id"), 11) / float(1 << 53))
-        .join(populations, "label")
+        .withColumn("population", population)
         .where(F.col("lot") * F.col("population") < 2 * bound.rows)
         .withColumn("place", F.row_number().over(in_lot_order))
         .where(F.col("place") <= bound.rows)
