@@ -6,22 +6,23 @@ from tablesync.plans.sync import page_tables, sync_warehouse
 from tablesync.storage.warehouse import Warehouse
 
 # An organization counts under each group and each plan that it has a row for, once however often that is repeated.
+# The salt spreads the members of a very large organization over many tasks.
 MEMBERS_BY_GROUP_AND_PLAN = """
     WITH grouped AS (SELECT DISTINCT id, group_id FROM synced_organizations WHERE id IS NOT NULL),
     planned AS (SELECT DISTINCT id, valor_atributo AS plan FROM synced_org_extra_fields WHERE nombre_atributo = 'plan'),
     members AS (
-        SELECT organization_id AS id, user_id, count(*) AS memberships, max(updated_at) AS updated_at
+        SELECT organization_id AS id, pmod(hash(coalesce(user_id, id)), 1024) AS salt, user_id, updated_at
         FROM synced_org_memberships
-        GROUP BY organization_id, user_id
-    )
+    ),
+    salts AS (SELECT DISTINCT id, salt FROM members)
     SELECT
         group_id,
         plan,
         count(DISTINCT id) AS organizations,
-        coalesce(sum(memberships), 0) AS memberships,
+        count(salt) AS memberships,
         count(DISTINCT user_id) AS users,
         max(updated_at) AS last_updated_at
-    FROM grouped LEFT JOIN planned USING (id) LEFT JOIN members USING (id)
+    FROM grouped LEFT JOIN planned USING (id) LEFT JOIN salts USING (id) LEFT JOIN members USING (id, salt)
     GROUP BY group_id, plan
 """
 

@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, these timestamps have statistics by which a scan skips row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a skewed join even if that costs another shuffle. SQL over the synced tables has no salting of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One sync compiles more code than the default of 100 entries holds, and every further day or batch reuses it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down the building of wide plans.

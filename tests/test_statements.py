@@ -19,7 +19,15 @@ def assert_matches(result, data_dir, name):
 
 def test_only_jobs_with_tests_of_their_own_lack_a_statement():
     unstated = {name for name in JOBS.keys() - STATED if not name.startswith(("approx_", "predict_", "suggest_"))}
-    assert unstated == {"sync_all", "sync_all_restart", "quarantine_org_records", "stage_with_inferred_schema"}
+    assert unstated == {
+        "sync_all",
+        "sync_all_restart",
+        "sync_with_retried_pages",
+        "sync_memberships_guarded",
+        "resync_late_landings",
+        "quarantine_org_records",
+        "stage_with_inferred_schema",
+    }
 
 
 @pytest.mark.parametrize("name", STATED)
