@@ -12,31 +12,25 @@ but every id comes from the fold. Texts are never shuffled.
 import base64
 import os
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import filterfalse, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.literals import let, table_literal
 from tablesync.llm.texts import unused_name, utf8
+from tablesync.llm.word_split import WordSplitter
 from tablesync.storage.folders import Scratch
 
-# The split pattern that goes with the published byte-level rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A word is short up to this many bytes. The table holds only short words, so an entry stays below 200 bytes.
 SHORT_WORD_BYTES = 32
 FREQUENT_WORDS = 1 << 20
-_WORDS_COUNTED_AT_ONCE = 600_000
-_GAP = np.int32(-1).tobytes()
 
 # Spark searches a map from its start, so a large one is kept as an array of small ones, indexed by a hash of the key.
 _KEYS_PER_BUCKET = 2
@@ -49,18 +43,17 @@ class ByteVocabulary:
     """The pieces of a trained byte-level BPE, in the order of their ranks. All 256 single bytes are among them."""
 
     pieces: list[bytes]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if len({piece for piece in self.pieces if len(piece) == 1}) != 256:
             raise ValueError("a byte-level vocabulary needs a piece for each of the 256 bytes")
 
     @classmethod
-    def from_rank_file(cls, path: str | os.PathLike, pattern: str = SPLIT_PATTERN) -> "ByteVocabulary":
+    def from_rank_file(cls, path: str | os.PathLike) -> "ByteVocabulary":
         """Read lines of a Base64 piece and its rank, as in a ``.tiktoken`` file. Executors do not need the file."""
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         by_rank = {int(rank): base64.b64decode(piece) for piece, rank in filter(None, lines)}
-        return cls([by_rank[rank] for rank in range(len(by_rank))], pattern)
+        return cls([by_rank[rank] for rank in range(len(by_rank))])
 
     def encode_word(self, word: Column) -> Column:
         """The ids of one word that is not empty."""
@@ -174,15 +167,13 @@ def encode(
     Texts and words may be of any length. ``frequent_words`` bounds the table of words that are folded once for the
     whole corpus; it trades memory for time and has no effect on the ids.
     """
-    pattern = vocabulary.pattern
-    frequent = _fold_frequent_words(_word_counts(docs.select(utf8(text)), pattern), vocabulary, frequent_words)
+    splitter = WordSplitter()
+    frequent = _fold_frequent_words(_word_counts(docs.select(utf8(text)), splitter), vocabulary, frequent_words)
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
     @F.arrow_udf("known_runs array<array<int>>, rare_words array<string>")
-    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _packed_ids_by_word(table.value)
-        for texts in batches:
-            yield _split_at_rare_words(texts, pattern, known)
+    def look_up(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(_look_up(list(splitter.split_all(texts)), table.value))
 
     def with_folded_word(run: Column, word: Column) -> Column:
         return F.array(run, F.when(word.isNull(), F.array()).otherwise(vocabulary.encode_word(word)))
@@ -197,16 +188,13 @@ def decode(encoded: DataFrame, vocabulary: ByteVocabulary, ids: str = "token_ids
     return encoded.withColumn("decoded", vocabulary.decode(F.col(ids)))
 
 
-def _word_counts(texts: DataFrame, pattern: str) -> DataFrame:
+def _word_counts(texts: DataFrame, splitter: WordSplitter) -> DataFrame:
     """How often each short word occurs in all texts. Tasks count their own words before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contents = (content for batch in batches for content in batch.column(0))
-        for first in contents:
-            counts = Counter(_words(first, pattern))
-            while len(counts) < _WORDS_COUNTED_AT_ONCE and (content := next(contents, None)) is not None:
-                counts.update(_words(content, pattern))
-            yield pa.record_batch({"word": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64())})
+        for batch in batches:
+            words = pa.chunked_array([part.values for part in splitter.split_all(batch.column(0))], pa.string())
+            yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
 
     counted = texts.mapInArrow(count, "word string, n bigint").where(F.octet_length("word") <= SHORT_WORD_BYTES)
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
@@ -223,34 +211,21 @@ def _fold_frequent_words(counts: DataFrame, vocabulary: ByteVocabulary, limit: i
         (least,) = histogram.agg(F.min(F.when(F.col("so_far") <= limit, F.col("priority")))).first()
         cores = counts.sparkSession.sparkContext.defaultParallelism
         chosen = repeated.where(F.col("priority") >= least).repartition(cores)
-        return chosen.select("word", vocabulary.encode_word(F.col("word")).alias("ids")).toArrow()
-
-
-def _packed_ids_by_word(table: pa.Table) -> dict[str, bytes]:
-    """The ids of each word as the bytes of 32-bit integers, which are joined much faster than lists."""
-    ids = table["ids"].combine_chunks()
-    buffers = [None, pa.py_buffer(4 * ids.offsets.to_numpy()), pa.py_buffer(ids.values.to_numpy())]
-    packed = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
-    return dict(zip(table["word"].to_numpy(), packed.to_numpy(zero_copy_only=False)))
+        return chosen.select("word", vocabulary.encode_word(F.col("word")).alias("ids")).toArrow().combine_chunks()
 
 
-def _split_at_rare_words(texts: pa.Array, pattern: str, known: dict[str, bytes]) -> pa.Array:
+def _look_up(parts: list[pa.ListArray], known: pa.Table) -> Iterator[pa.StructArray]:
     """For each text the words that are not known, and the ids of the known ones before each and after the last."""
-    packed, rare_words = bytearray(), []
-    for content in texts:
-        words = _words(content, pattern)
-        packed += b"".join(map(known.get, words, repeat(_GAP))) + _GAP
-        rare_words.append(list(filterfalse(known.__contains__, words)))
-    ids = np.frombuffer(packed, np.int32)
-    gaps = np.flatnonzero(ids < 0)
-    runs = pa.ListArray.from_arrays(np.append(0, gaps - np.arange(len(gaps))), ids[ids >= 0])
-    runs_by_text = pa.ListArray.from_arrays(np.cumsum([0, *(len(words) + 1 for words in rare_words)]), runs)
-    columns = [runs_by_text, pa.array(rare_words, pa.list_(pa.string()))]
-    return pa.StructArray.from_arrays(columns, ["known_runs", "rare_words"])
-
-
-def _words(content: pa.Scalar, pattern: str) -> list[str]:
-    return regex.findall(pattern, content.as_py().decode(errors="replace"), concurrent=False)
+    entries = pc.index_in(pa.chunked_array([texts.values for texts in parts]), known["word"])
+    for texts in parts:
+        ids = known["ids"].take(entries[: len(texts.values)]).combine_chunks()
+        entries = entries[len(texts.values) :]
+        rare, first_words = np.flatnonzero(ids.is_null()), texts.offsets.to_numpy()
+        runs = pa.ListArray.from_arrays(ids.offsets.take(np.sort(np.append(rare, first_words))), ids.values)
+        rare_before = rare.searchsorted(first_words)
+        known_runs = pa.ListArray.from_arrays(rare_before + np.arange(len(first_words)), runs)
+        rare_words = pa.ListArray.from_arrays(rare_before, texts.values.take(rare))
+        yield pa.StructArray.from_arrays([known_runs, rare_words], ["known_runs", "rare_words"])
 
 
 def _number(content: Column) -> Column:

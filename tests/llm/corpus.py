@@ -9,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tablesync.llm.byte_bpe import SPLIT_PATTERN
+from tablesync.llm.word_split import SPLIT_PATTERN
 from tablesync.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
 from tablesync.sources.inputs import small_frame
 

@@ -5,19 +5,36 @@ import string
 from hashlib import sha256
 
 import pytest
+import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablesync.llm import queries
 from tablesync.llm.byte_bpe import ByteVocabulary, decode, encode
+from tablesync.llm.word_split import SPLIT_PATTERN, WordSplitter
 from tests.llm.corpus import ODD_TEXTS, documents, library_encoding, prose, with_clashing_columns
 from tests.support import dicts, read_rows, values
 
+FRAGMENTS = [*"''strevmldS  \n\t\u00a0\x1c7½!é語😀\u0301", "'re", "'ll", "'s", "  "]
+
 
 @pytest.fixture(scope="module")
 def vocabulary(tokenizer_dir):
     return queries.byte_vocabulary(tokenizer_dir)
 
 
+@pytest.fixture(scope="module")
+def splitter():
+    return WordSplitter()
+
+
+@settings(max_examples=1_500, deadline=None, database=None, derandomize=True)
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=10).map("".join) | st.text(), max_size=4))
+def test_the_words_are_the_matches_of_the_split_pattern(splitter, texts):
+    assert splitter.split(texts).to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_odd_long_and_repeated_texts_get_the_ids_of_the_library_and_decode_to_themselves(spark, tokenizer_dir, file):
     chance = random.Random(1)
