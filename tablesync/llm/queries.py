@@ -20,7 +20,7 @@ from tablesync.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxi
 from tablesync.llm.training import in_fold
 from tablesync.operators.skew import spread
 from tablesync.sources.inputs import input_path
-from tablesync.storage.folders import materialize, work_folder
+from tablesync.storage.folders import work_folder
 
 # The held-out fold of each classifier, as (number of folds, fold).
 Fold = tuple[int, int]
@@ -93,10 +93,10 @@ def sharded_documents(spark: SparkSession, data_dir: str, map_dir: str | None =
     """
     size, checksum = F.length(utf8("text")).cast("bigint") + RECORD_HEADER_BYTES, F.crc32(utf8("text"))
     records = _texts(spark, data_dir).select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
-    records = materialize(records, "records")
-    loads = sharding.measure_slots(records)
+    keyed = sharding.with_slot_keys(records)
+    loads = sharding.measure_slots(keyed, "slot_key")
     slot_map = sharding.SlotMapStore(spark, map_dir or work_folder(spark, "slot-map")).rebalance(loads, SHARDS)
-    return sharding.number_within_shards(records, slot_map, loads).selectExpr(
+    return sharding.number_within_shards(keyed, slot_map, loads, "slot_key").selectExpr(
         *records.columns, "'bytes' AS law", "shard", "position AS slot", "CAST(NULL AS int) AS grown_shard"
     )
 

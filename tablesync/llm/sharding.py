@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.literals import table_literal
 from tablesync.llm.texts import unused_name
-from tablesync.storage.folders import Folder
+from tablesync.operators.skew import hot_keys
+from tablesync.storage.folders import Folder, materialize
 
 VIRTUAL_SLOTS = 8_192
 
@@ -73,6 +74,18 @@ class SlotMapStore:
         return new
 
 
+def with_slot_keys(records: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Add a ``slot_key`` to shard by where ``key`` may not be unique, and write the records to the shared folder.
+
+    It is a hash of the key, so a record keeps its slot from run to run. Only the rows of a hot or null key
+    are salted with their place in the input, since together they would overfill a slot.
+    """
+    # A key with that many larger ones before it is smaller than an average slot.
+    hot = [row[0] for row in hot_keys(records, key).orderBy(F.desc("count")).take(VIRTUAL_SLOTS)]
+    salt = F.when(F.col(key).isin(hot) | F.isnull(key), F.monotonically_increasing_id())
+    return materialize(records.withColumn("slot_key", F.xxhash64(key, salt)), "records")
+
+
 def virtual_slot(key: str, slots: int) -> Column:
     """The slot of each record. Records with equal keys, null included, share one."""
     return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
@@ -90,8 +103,8 @@ def measure_slots(records: DataFrame, key: str = "doc_id", size: str = "size", s
 def assign_shards(records: DataFrame, slot_map: SlotMap, key: str = "doc_id") -> DataFrame:
     """Add ``shard`` by a lookup in the map, without a shuffle. A column of that name is replaced.
 
-    The key should identify a record: rows with equal or null keys are all kept, but in one shard. Equal or very
-    long texts and hot sources make no difference, since only the key is hashed. An empty table stays empty.
+    Rows with equal or null keys are all kept, in one shard; see :func:`with_slot_keys` if they may be many. Null,
+    equal or very long texts and hot sources make no difference, as only the key is hashed. An empty table stays empty.
     """
     shard_of_slot = table_literal(slot_map.shard_of_slot, "array<int>")
     return records.withColumn("shard", shard_of_slot[virtual_slot(key, len(slot_map.shard_of_slot))])

@@ -85,6 +85,14 @@ def test_odd_rows_all_get_a_place_and_a_huge_text_a_shard_of_its_own(spark, stor
     assert Counter(written) == Counter((row[0], row[2]) for row in placed)
 
 
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_all_shards(spark, tmp_path):
+    docs = spark.range(90_000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'same' AS text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    places = values(queries.sharded_documents(spark, str(tmp_path)), "shard", "slot")
+    assert_gapless(places)
+    assert len(places) == 90_000 and max(position for _, position in places) < 1.01 * 90_000 / 24
+
+
 def test_an_empty_table_gets_a_map_that_spreads_future_records(spark, store):
     records = documents(spark, []).withColumn("size", F.lit(1))
     loads = measure_slots(records, slots=12)
