@@ -27,7 +27,7 @@ GRID_DIMENSIONS = 16
 PARTS_PER_SPLIT = 32
 LEAF_ROWS = 256
 
-# More than the rounding error of a projection or a dot product of unit vectors.
+# More than the rounding error of a projection of a unit vector.
 _ROUNDING = 1e-9
 # monotonically_increasing_id() holds the partition above this many bits, and the row's place in it below.
 _PLACE_BITS = 33
@@ -37,7 +37,7 @@ def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.98,
     *,
-    block_rows: int = 4_096,
+    block_values: int = 1 << 21,
     id_col: str = "vec_id",
     vector: str = "embedding",
     label: str | None = "label",
@@ -48,7 +48,8 @@ def near_duplicate_vectors(
     A vector links with nothing if its label is null, or if it is null, empty, zero or holds a null or non-finite
     component. Vectors of different lengths never link. With ``label=None`` all vectors are compared. Rows with a null
     id are left out, and of rows with the same id the greatest counts. Other columns are ignored, and an empty table
-    gives an empty result. The result is written to the shared folder.
+    gives an empty result. The result is written to the shared folder. A task holds two blocks, each of vectors with
+    about ``block_values`` components in all.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -58,8 +59,9 @@ def near_duplicate_vectors(
         originals = scratch.keep(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
         epsilon = math.sqrt(2 - 2 * threshold + _ROUNDING)
-        sequence = scratch.keep(_in_grid_order(originals, _principal_axes(originals), epsilon))
-        blocks, last_block = _cut_into_blocks(sequence, block_rows)
+        axes = _principal_axes(originals)
+        sequence = scratch.keep(_in_grid_order(originals, axes, epsilon))
+        blocks, last_block = _cut_into_blocks(sequence, math.ceil(block_values / max(axes, default=1)))
         tiles = _adjacent_blocks(blocks, last_block, scratch)
 
         def join_tile(tile: pa.Table) -> pa.Table:
@@ -169,20 +171,24 @@ def _adjacent_blocks(blocks: DataFrame, last_block: int, scratch: Scratch) -> Da
 
 
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Leaves are compared in single precision. A pair that this leaves in doubt is decided in double precision."""
     tile = tile.sort_by("place")
     matrix = as_matrix(tile["vector"])
-    units = unit_rows(matrix)
+    units = unit_rows(matrix).astype(np.float32)
+    error = (matrix.shape[1] + 4) * float(np.finfo(np.float32).eps)
     cells = pc.list_flatten(tile["cell"]).to_numpy().reshape(len(tile), -1)
     first = range(pc.sum(pc.equal(tile["block"], tile["left"])).as_py())
     tally = LinkTally(tile["id"].to_numpy(), tile["copies"].to_numpy())
     for left, right in _adjacent_leaves(cells, first, range(first.stop, len(tile)) or first):
         products = units[left.start : left.stop] @ units[right.start : right.stop].T
-        is_near = products >= threshold - _ROUNDING
+        if products.max() < threshold - error:
+            continue
+        is_near = products >= threshold - error
         rows, columns = np.nonzero(np.triu(is_near, 1) if left == right else is_near)
-        scores, a, b = products[rows, columns], rows + left.start, columns + right.start
-        doubtful = scores < threshold + _ROUNDING
-        scores[doubtful] = cosines(matrix, a[doubtful], matrix, b[doubtful])
-        tally.add(a[scores >= threshold], b[scores >= threshold])
+        a, b = rows + left.start, columns + right.start
+        is_link = products[rows, columns] > threshold + error
+        is_link[~is_link] = cosines(matrix, a[~is_link], matrix, b[~is_link]) >= threshold
+        tally.add(a[is_link], b[is_link])
     return tally.rows()
 
 

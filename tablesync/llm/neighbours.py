@@ -65,7 +65,7 @@ def search(
     queries: DataFrame,
     k: int,
     *,
-    beam: int = 160,
+    beam: int | None = 160,
     block_rows: int = 8_192,
     id_col: str = "vec_id",
     vector: str = "embedding",
@@ -74,7 +74,8 @@ def search(
 
     ``score`` is the cosine of the original vectors in double precision, and ties go to the smaller id. A query gets
     fewer rows if there are fewer candidates, and none if :func:`build_index` would leave it out. It meets only vectors
-    of its own length. A wider ``beam`` raises the recall. Other columns of the inputs are ignored.
+    of its own length. A wider ``beam`` raises the recall, and None scans every shard in full. Other columns of the
+    inputs are ignored.
     """
     blocks, links = _parts(queries, block_rows), index.links
     asked = _searchable(queries, id_col, vector).withColumn("block", _part_of_id(blocks))
@@ -82,7 +83,7 @@ def search(
     graphs = index.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, links, k, max(beam, 2 * k + 2))
+        return _search_shard(shard, block, links, k, beam and max(beam, 2 * k + 2))
 
     keys, tasks = ("dims", "shard", "block"), _tasks(asked, index.shards * blocks)
     meetings = graphs.repartition(tasks, *keys).groupBy(*keys).cogroup(asked.repartition(tasks, *keys).groupBy(*keys))
@@ -91,6 +92,13 @@ def search(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def measure_recall(index: ShardedIndex, queries: DataFrame, k: int, **options) -> float:
+    """The share of the true ``k`` nearest rows that :func:`search` finds with these options; 1 if there are none."""
+    found = search(index, queries, k, **options).select("query_id", "vec_id", F.lit(1).alias("hit"))
+    compared = search(index, queries, k, **options | {"beam": None}).join(found, ["query_id", "vec_id"], "left")
+    return compared.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
+
+
 def _searchable(vectors: DataFrame, id_col: str, vector: str) -> DataFrame:
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector).alias("vector"))
     once = rows.where(F.isnotnull("id") & has_direction("vector")).groupBy("id").agg(F.max("vector").alias("vector"))
@@ -130,20 +138,22 @@ def _build_shard(shard: pa.Table, links: int, beam: int) -> pa.Table:
     )
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, links: int, k: int, beam: int) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, links: int, k: int, beam: int | None) -> pa.Table:
     """The best ``k`` rows of one shard for each query of one block."""
     if not (len(shard) and len(block)):
         return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
     shard, block = shard.sort_by("node"), block.sort_by("id")
     points, queries = as_matrix(shard["vector"]), as_matrix(block["vector"])
-    flat = shard["neighbours"].combine_chunks()
-    offsets, neighbours = flat.offsets.to_numpy(), flat.values.to_numpy()
-    graph = Graph.from_flat(unit_rows(points).astype(np.float32), offsets, neighbours, links)
-    found, rough_scores = graph.search(unit_rows(queries).astype(np.float32), beam)
-
-    # The graph works in single precision. Whatever might be among the best in double precision is scored again.
-    is_contender = (found >= 0) & (rough_scores >= rough_scores[:, k, None] - 1e-5)
-    asking, nodes = np.nonzero(is_contender)[0], found[is_contender]
+    units, unit_queries = unit_rows(points).astype(np.float32), unit_rows(queries).astype(np.float32)
+    if beam:
+        flat = shard["neighbours"].combine_chunks()
+        graph = Graph.from_flat(units, flat.offsets.to_numpy(), flat.values.to_numpy(), links)
+        reached = zip(*graph.search(unit_queries, beam))
+    else:
+        reached = ((np.arange(len(units)), units @ query) for query in unit_queries)
+
+    contenders = [_contenders(nodes, rough_scores, k + 1) for nodes, rough_scores in reached]
+    asking, nodes = np.repeat(np.arange(len(block)), list(map(len, contenders))), np.concatenate(contenders)
     ids = pc.list_slice(shard["ids"], 0, k + 1).take(nodes)
     pair = pc.list_parent_indices(ids).to_numpy()
     query_ids, ids = block["id"].to_numpy()[asking][pair], pc.list_flatten(ids).to_numpy()
@@ -153,3 +163,9 @@ def _search_shard(shard: pa.Table, block: pa.Table, links: int, k: int, beam: in
     order = order[(ids != query_ids)[order]]
     best = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
     return pa.table({"query_id": query_ids[best], "vec_id": ids[best], "score": scores[best]})
+
+
+def _contenders(nodes: np.ndarray, rough_scores: np.ndarray, places: int) -> np.ndarray:
+    """The nodes that, going by scores in single precision, might take one of the first places in double precision."""
+    last_place = max(len(nodes) - places, 0)
+    return nodes[(nodes >= 0) & (rough_scores >= np.partition(rough_scores, last_place)[last_place] - 1e-5)]

@@ -8,7 +8,7 @@ import pytest
 from tablesync.llm import embedding_dedup, queries
 from tablesync.llm.embedding_dedup import near_duplicate_vectors
 from tablesync.llm.hnsw import Graph, draw_levels
-from tablesync.llm.neighbours import build_index, search
+from tablesync.llm.neighbours import build_index, measure_recall, search
 from tablesync.llm.vectors import unit_rows
 from tests.llm.corpus import classes_by_hand, cosine, embeddings, with_clashing_columns
 from tests.support import read_rows, values
@@ -63,14 +63,23 @@ def test_shards_are_merged_exactly_with_ties_copies_and_unusable_vectors(spark):
     assert found == expected
 
 
+def test_the_measured_recall_is_that_of_a_full_scan_and_rises_with_the_beam(spark):
+    units = unit_rows(np.random.default_rng(20).normal(size=(1_500, 48)))
+    table = embeddings(spark, enumerate(units.tolist()))
+    index, asked = build_index(table, links=4, beam=16), table.where("vec_id < 40")
+    nearest = {(query, key) for query in range(40) for key in np.argsort(-units @ units[query])[1:6]}
+    hits = nearest & set(values(search(index, asked, 5, beam=12), "query_id", "vec_id"))
+    assert len(hits) / len(nearest) == measure_recall(index, asked, 5, beam=12) < measure_recall(index, asked, 5)
+
+
 def test_empty_tables_stay_empty(spark):
     nothing = embeddings(spark, [])
     assert search(build_index(nothing), embeddings(spark, [(1, [1.0])]), 5).collect() == []
     assert near_duplicate_vectors(nothing).collect() == []
 
 
-@pytest.mark.parametrize(("label", "block_rows"), [("label", 7), (None, 4_096)])
-def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, label, block_rows):
+@pytest.mark.parametrize(("label", "block_values"), [("label", 28), (None, 4_096)])
+def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, label, block_values):
     monkeypatch.setattr(embedding_dedup, "PARTS_PER_SPLIT", 8)
     monkeypatch.setattr(embedding_dedup, "LEAF_ROWS", 3)
     chance = np.random.default_rng(17)
@@ -88,7 +97,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, label
     links = [(a, b) for a, b in combinations(by_id, 2) if is_link(by_id[a], by_id[b])]
     listed = [(key, *row) for key, row in by_id.items()]
     table = with_clashing_columns(embeddings(spark, [*listed, *listed[:30], (None, *rows[0])]), "cell", "block", "kept")
-    assert values(near_duplicate_vectors(table, block_rows=block_rows, label=label)) == [
+    assert values(near_duplicate_vectors(table, block_values=block_values, label=label)) == [
         (key, partners, least, key == least) for key, least, partners in classes_by_hand(by_id, links)
     ]
 
