@@ -2,33 +2,25 @@
 
 Exact copies are reduced to one original first. An LSH forest then groups the originals that might be similar, and
 only their texts are shuffled, into tiles of bounded size in which the similarity is computed exactly. Tasks return
-counts and least ids instead of pairs, so a large group of near copies costs computation but no rows.
+counts and least ids instead of pairs, and the close core of a large group of near copies is linked without comparing.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.links import TALLY_SCHEMA, LinkTally, expand_to_copies, linked_classes
+from tablesync.llm.links import expand_to_copies, linked_classes
 from tablesync.llm.lsh_forest import Forest, candidate_groups
-from tablesync.llm.shingles import MinHasher, overlaps, shingle_hashes
+from tablesync.llm.shingles import MinHasher, shingle_hashes
 from tablesync.llm.texts import unused_name, utf8
-from tablesync.llm.tiles import map_tiles
+from tablesync.llm.verification import verified_links
+from tablesync.operators.skew import split_by_keys, without_keys
 from tablesync.storage.folders import Scratch, materialize
 
 DEFAULT_FOREST = Forest()
 
-# A block holds about this many shingles. Each text counts for some more, which bounds the texts of a block too.
-BLOCK_SHINGLES = 600_000
-_SHINGLES_PER_TEXT = 400
-
-# This many 64-bit ids make a hash table of about 50 MB. More are joined by a shuffle.
-MAX_BROADCAST_IDS = 1_000_000
-
 
 def jaccard_classes(
     docs: DataFrame,
@@ -67,7 +59,7 @@ def drop_near_duplicates(
     """
     classes = _classify(docs, threshold, words_per_shingle, forest, id_col, text)
     surplus, repeated = classes.where("id != class_id OR rows > 1"), classes.where("id = class_id AND rows > 1")
-    single = _join_ids(docs, id_col, surplus, "left_anti")
+    single = without_keys(docs, surplus.select(F.col("id").alias(id_col)), id_col)
     if repeated.isEmpty():
         return single
     judged = unused_name()
@@ -79,25 +71,15 @@ def drop_near_duplicates(
 def _classify(docs: DataFrame, threshold: float, words: int, forest: Forest, id_col: str, text: str) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    columns = F.col(id_col).cast("bigint").alias("id"), _digest(text).alias("digest"), utf8(text).alias("text")
-    texts = docs.select(*columns).where("id IS NOT NULL")
-
-    def verify(rows: pa.Table, starts: np.ndarray) -> pa.Table:
-        tiles = (rows.slice(start, end - start) for start, end in pairwise(starts))
-        return pa.concat_tables(_verify_tile(tile, threshold, words) for tile in tiles)
-
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), utf8(text).alias("text")).where("id IS NOT NULL")
     with Scratch(docs.sparkSession) as scratch:
         items = scratch.keep(_sketches(texts, words, MinHasher(forest.signature_length)))
         copies = items.where("shingles > 0").groupBy("digest", "shingles", "signature")
         originals = scratch.keep(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
         groups = scratch.keep(candidate_groups(originals, forest, threshold, scratch))
-        visits = scratch.keep(_plan_visits(groups, originals, scratch))
-        visiting = _join_ids(texts, "id", visits, "left_semi").distinct().join(visits, ["id", "digest"])
-        tiles = visiting.withColumn("other", F.explode("meets")).selectExpr(
-            "least(block, other) AS left", "greatest(block, other) AS right", "block", "id", "copies", "text"
-        )
-        classes = linked_classes(map_tiles(tiles, ["left", "right"], ["block"], verify, TALLY_SCHEMA), scratch)
+        candidates = _texts_of(groups, texts).join(originals.select("id", "copies", "shingles"), "id")
+        classes = linked_classes(verified_links(groups, candidates, threshold, words, scratch), scratch)
         result = expand_to_copies(items.select("id", "digest", "rows"), originals, classes, scratch)
         return materialize(result, "text-classes")
 
@@ -106,6 +88,13 @@ def _digest(text: str) -> Column:
     return F.unhex(F.sha2(utf8(text), 256))
 
 
+def _texts_of(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text that was sketched for each candidate id and a few others. The rest are dropped before the shuffle."""
+    suspects, _ = split_by_keys(texts, candidates, "id")
+    rows = texts.limit(0) if suspects is None else suspects
+    return rows.groupBy("id").agg(F.max_by("text", _digest("text")).alias("text"))
+
+
 def _sketches(texts: DataFrame, words: int, hasher: MinHasher) -> DataFrame:
     """For each id its number of ``rows``, and the ``digest``, ``shingles`` and ``signature`` of its text."""
 
@@ -119,47 +108,7 @@ def _sketches(texts: DataFrame, words: int, hasher: MinHasher) -> DataFrame:
             sketched = {"shingles": pa.array(sizes, pa.int64()), "signature": pa.array(signatures, pa.binary())}
             yield pa.record_batch({"id": batch["id"], "digest": batch["digest"], **sketched})
 
-    rows = texts.mapInArrow(sketch, "id bigint, digest binary, shingles bigint, signature binary")
+    digested = texts.withColumn("digest", _digest("text"))
+    rows = digested.mapInArrow(sketch, "id bigint, digest binary, shingles bigint, signature binary")
     one_text = F.max(F.struct("digest", "shingles", "signature")).alias("sketch")
     return rows.groupBy("id").agg(F.count("*").alias("rows"), one_text).select("id", "rows", "sketch.*")
-
-
-def _plan_visits(groups: DataFrame, originals: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each candidate its ``block``, and the blocks that it ``meets`` because they share a group with it.
-
-    A tile is a pair of blocks, so two texts are together in at most one, however many trees matched them. Candidates
-    with the same least partner are mostly in the same groups; they share blocks, and so each visits few tiles.
-    """
-    homes = groups.groupBy("id").agg(F.min("least_id").alias("home"))
-    homes = scratch.keep(homes.join(originals.drop("signature"), "id"))
-    parts = F.ceil(F.sum(F.col("shingles") + _SHINGLES_PER_TEXT) / BLOCK_SHINGLES).alias("parts")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts")).alias("block")
-    blocks = homes.join(scratch.keep(homes.groupBy("home").agg(parts)), "home").select("id", "digest", "copies", block)
-
-    members = scratch.keep(groups.join(blocks, "id").select("group", "id", "block"))
-    blocks_of_groups = scratch.keep(members.select("group", F.col("block").alias("other")).distinct())
-    meets = members.join(blocks_of_groups, "group").groupBy("id").agg(F.collect_set("other").alias("meets"))
-    return blocks.join(meets, "id")
-
-
-def _verify_tile(tile: pa.Table, threshold: float, words: int) -> pa.Table:
-    """Link the texts of two blocks with each other, or those of a single block among themselves."""
-    sets = [np.unique(shingle_hashes(content.as_py(), words)) for content in tile["text"]]
-    sizes, blocks = np.array([len(shingles) for shingles in sets], np.int32), tile["block"].to_numpy()
-    in_first_block = int((blocks == blocks[0]).sum())
-    left, right = slice(0, in_first_block), slice(in_first_block % len(sets), None)
-    common = overlaps(sets, left, right)
-    is_link = common / (sizes[left, None] + sizes[right] - common) >= threshold
-    rows, columns = np.nonzero(is_link if right.start else np.triu(is_link, 1))
-    tally = LinkTally(tile["id"].to_numpy(), tile["copies"].to_numpy())
-    tally.add(rows, columns + right.start)
-    return tally.rows()
-
-
-def _join_ids(rows: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join that spares the texts a shuffle if the ids, counted first, are few enough to broadcast."""
-    name = unused_name()
-    listed = ids.select(F.col("id").alias(name))
-    if listed.count() <= MAX_BROADCAST_IDS:
-        listed = F.broadcast(listed)
-    return rows.join(listed, F.col(id_col) == F.col(name), how)

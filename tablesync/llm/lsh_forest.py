@@ -5,7 +5,9 @@ document walks outwards through that order, and the prefix that it shares with t
 stops at the prefix length that gives the target recall, or as soon as everything under that prefix is one group. So a
 crowd of near copies is settled in a few steps, and only a mixed subtree is searched to the end.
 
-Spark cuts the tries at the shortest prefix, drops the subtrees with a single leaf, and tiles the crowded ones.
+Spark cuts the tries at the shortest prefix and drops the subtrees with a single leaf. In a subtree that is too crowded
+for one task, the leaves that resemble its least one are its core, a group as they stand. Only the fringe has to meet
+the other leaves, part by part, so even a third of the corpus in near copies is shuffled about once per tree.
 """
 
 import math
@@ -68,28 +70,57 @@ def candidate_groups(signatures: DataFrame, forest: Forest, threshold: float, sc
     # The remainder of a subtree's number is its tree, which saves a column in the largest shuffle.
     subtree = F.shiftrightunsigned(F.xxhash64(path(prefix_length)), 12) * forest.trees + F.col("tree")
     leaves = trees.select(subtree.alias("subtree"), "id")
-    shared = scratch.keep(leaves.groupBy("subtree").agg(F.count("*").alias("leaves")).where("leaves > 1"))
-
-    parts = F.ceil(F.col("leaves") / forest.part_rows)
-    tiles = (
-        leaves.join(shared, "subtree")
-        .join(signatures.select("id", "signature"), "id")
-        .withColumns({"tree": F.col("subtree") % forest.trees, "part": F.pmod(F.xxhash64("id"), parts)})
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumn("tile", F.least("part", "other") * parts + F.greatest("part", "other"))
-        .select("subtree", "tile", path(forest.depth).alias("path"), "id", "signature")
-    )
+    sizes = leaves.groupBy("subtree").agg(F.count("*").alias("leaves"), F.min("id").alias("least_id"))
+    is_crowded = F.col("leaves") > forest.part_rows
+    shared, crowds = scratch.keep_and_count(sizes.where("leaves > 1"), is_crowded)
+    members = leaves.join(shared, "subtree").join(signatures.select("id", "signature"), "id")
 
     def walk(rows: pa.Table, starts: np.ndarray) -> pa.Table:
         return _walk_outwards(rows, starts, least_agreement)
 
-    return map_tiles(tiles, ["subtree", "tile"], ["path"], walk, "group bigint, least_id bigint, id bigint").distinct()
+    def groups_in(tiles: DataFrame) -> DataFrame:
+        in_tree = tiles.withColumn("tree", F.col("subtree") % forest.trees)
+        paths = in_tree.select("subtree", "tile", path(forest.depth).alias("path"), "id", "signature")
+        return map_tiles(paths, ["subtree", "tile"], ["path"], walk, "group bigint, least_id bigint, id bigint")
+
+    groups = groups_in(members.where(~is_crowded).withColumn("tile", F.lit(0)))
+    if crowds:
+        crowded = scratch.keep(_with_cores(members.where(is_crowded), signatures, least_agreement))
+        cores = crowded.where("is_core").select(F.xxhash64("subtree"), "least_id", "id")
+        groups = groups.union(cores).union(groups_in(_fringe_tiles(crowded, forest.part_rows, scratch)))
+    return groups.distinct()
+
+
+def _with_cores(leaves: DataFrame, signatures: DataFrame, least_agreement: int) -> DataFrame:
+    @F.arrow_udf("boolean")
+    def are_alike(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array((_as_matrix(left) == _as_matrix(right)).sum(axis=1) >= least_agreement)
+
+    compared = leaves.join(signatures.selectExpr("id AS least_id", "signature AS of_least"), "least_id")
+    return compared.withColumn("is_core", are_alike("signature", "of_least")).drop("of_least")
+
+
+def _fringe_tiles(leaves: DataFrame, part_rows: int, scratch: Scratch) -> DataFrame:
+    """Deal each subtree into parts, those of the fringe first, and make a tile of every pair with a fringe part."""
+    parts = leaves.groupBy("subtree").agg(
+        F.ceil(F.count_if(~F.col("is_core")) / part_rows).alias("fringe"),
+        F.ceil(F.count_if("is_core") / part_rows).alias("core"),
+    )
+    return (
+        leaves.join(scratch.keep(parts.where("fringe > 0")), "subtree")
+        .withColumn("part", F.expr("if(is_core, fringe + pmod(xxhash64(id), core), pmod(xxhash64(id), fringe))"))
+        .withColumn("other", F.expr("explode(sequence(0, fringe + if(is_core, 0, core) - 1))"))
+        .withColumn("tile", F.expr("least(part, other) * (fringe + core) + greatest(part, other)"))
+    )
+
+
+def _as_matrix(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(signatures), -1)
 
 
 def _walk_outwards(leaves: pa.Table, starts: np.ndarray, least_agreement: int) -> pa.Table:
     """Group the sorted leaves of many subtrees at once. A group's name depends on its members alone."""
-    ids = leaves["id"].to_numpy()
-    signatures = np.frombuffer(b"".join(leaves["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
+    ids, signatures = leaves["id"].to_numpy(), _as_matrix(leaves["signature"])
     first, end = np.repeat(starts[:-1], np.diff(starts)), np.repeat(starts[1:], np.diff(starts))
     sets, walking, distance = DisjointSets(len(ids)), np.arange(len(ids)), 1
     while len(walking := walking[walking + distance < end[walking]]):

@@ -6,9 +6,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tablesync.llm import jaccard_join, queries, shingles
+from tablesync.llm import lsh_forest, queries, shingles, verification
 from tablesync.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from tablesync.llm.lsh_forest import Forest
+from tablesync.llm.tiles import map_tiles
 from tests.llm.corpus import ODD_TEXTS, classes_by_hand, documents, prose, with_clashing_columns
 from tests.support import read_rows, settings, values
 
@@ -49,15 +50,31 @@ def test_the_sample_documents(spark, sample_dir):
     assert values(queries.similar_documents(spark, sample_dir)) == expected
 
 
-def test_crowds_cut_into_many_tiles_count_each_link_once(spark, texts, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 8_000)
-    monkeypatch.setattr(jaccard_join, "MAX_BROADCAST_IDS", 5)
+def test_crowds_cut_into_many_tiles_count_each_link_once(spark, texts, as_if_large, monkeypatch):
+    monkeypatch.setattr(verification, "BLOCK_SHINGLES", 8_000)
     unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "17"}
     with settings(spark, unaided):
         found = jaccard_classes(documents(spark, texts.items()), forest=Forest(part_rows=10))
     assert values(found) == classes_of_all_pairs(texts)
 
 
+def test_a_crowd_of_close_copies_is_not_shuffled_once_per_block(spark, monkeypatch):
+    chance, shuffled = random.Random(19), []
+    base = prose(chance, 200)
+    crowd = dict(enumerate([base, *(edited(chance, base, 1) for _ in range(200)), edited(chance, base, 4)]))
+
+    def counted(rows, *arguments):
+        shuffled.append(rows.count())
+        return map_tiles(rows, *arguments)
+
+    monkeypatch.setattr(verification, "BLOCK_SHINGLES", 6_000)
+    monkeypatch.setattr(verification, "map_tiles", counted)
+    monkeypatch.setattr(lsh_forest, "map_tiles", counted)
+    found = jaccard_classes(documents(spark, crowd.items()), forest=Forest(part_rows=10))
+    assert values(found) == classes_of_all_pairs(crowd)
+    assert max(shuffled) < 5 * len(crowd)
+
+
 def test_one_row_of_each_class_stays_whatever_is_repeated(spark):
     text = prose(random.Random(13), 100)
     rows = [*2 * [(1, text)], (2, text), (3, f"{text} more"), *2 * [(4, None)], (5, "")]
