@@ -36,6 +36,8 @@ _MIN_CONTRAST, _MIN_EVIDENCE = 6, 6
 # A text counts for this much less each time that a chosen segment covers it, so copies cannot fill a dictionary.
 _COVERED_DISCOUNT = 0.7
 _RIDGE = 0.05
+# The index is built in parts, so that sorting it needs little memory.
+_INDEX_PARTS = 11
 
 # Literals stay uncoded, so that a length reflects the matches with the dictionary and not the mix of letters.
 _COMPRESSION = {
@@ -131,24 +133,33 @@ class _DictionaryTrainer:
     """An index from each segment of the sample to the texts that hold it, from which any subset can be trained."""
 
     def __init__(self, texts: Sequence[bytes], is_toxic: np.ndarray):
-        none = np.empty(0, np.uint64)
-        segments = [np.unique(np.concatenate([none, *byte_grams(text, SEGMENT_BYTES)])) for text in texts]
         self._is_toxic = is_toxic
-        self._sizes = np.array([len(of_text) for of_text in segments])
-        segments = np.concatenate(segments)
-        holders = np.repeat(np.arange(len(texts), dtype=np.int32), self._sizes)[segments.argsort(kind="stable")]
-        segments, counts = np.unique_counts(segments)
-        self._segments, self._holders = segments[counts > 1], holders[np.repeat(counts > 1, counts)]
-        self._offsets = np.cumulative_sum(counts[counts > 1], include_initial=True)
+        self._sizes = np.zeros(len(texts), np.int64)
+        parts = [self._index(texts, part) for part in range(_INDEX_PARTS)]
+        self._segments, counts, self._holders = map(np.concatenate, zip(*parts))
+        self._offsets = np.cumulative_sum(counts, include_initial=True)
 
     def train(self, used: np.ndarray) -> DictionaryPair:
         """Both dictionaries, from the texts that a mask selects."""
         ordinary, toxic = used & ~self._is_toxic, used & self._is_toxic
         return DictionaryPair(_content(self._cover(ordinary, toxic)), _content(self._cover(toxic, ordinary)))
 
+    def _index(self, texts: Sequence[bytes], part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of one part of the segments, those that several texts hold, with the number of these texts and the texts."""
+        held = []
+        for text in texts:
+            segments = np.concatenate([np.empty(0, np.uint64), *byte_grams(text, SEGMENT_BYTES)])
+            held.append(np.unique(segments[segments % _INDEX_PARTS == part]))
+        sizes, segments = list(map(len, held)), np.concatenate(held)
+        self._sizes += sizes
+        holders = np.repeat(np.arange(len(texts), dtype=np.min_scalar_type(len(texts))), sizes)[segments.argsort()]
+        segments, counts = np.unique_counts(segments)
+        return segments[counts > 1], counts[counts > 1], holders[np.repeat(counts > 1, counts)]
+
     def _cover(self, own: np.ndarray, other: np.ndarray) -> list[bytes]:
         """Lazy greedy cover of one class: always take the segment with the most evidence in what is least covered."""
-        seen, seen_in_other = (np.add.reduceat(of[self._holders], self._offsets[:-1], dtype=int) for of in (own, other))
+        starts = self._offsets[:-1]
+        seen, seen_in_other = (np.add.reduceat(of[self._holders], starts, dtype=np.int32) for of in (own, other))
         expected = (seen_in_other + 0.5) * (self._sizes[own].sum() + 1) / (self._sizes[other].sum() + 1)
         candidates = np.flatnonzero((seen > 1) & (seen >= _MIN_CONTRAST * expected))
         contrasts = np.log(seen[candidates] / expected[candidates])
@@ -185,10 +196,9 @@ def _train(sample: BinarySample) -> ToxicityModel:
     trained_without = [trainer.train(folds != fold) for fold in range(CALIBRATION_FOLDS)]
     savings = [trained_without[fold].savings(text) for fold, text in zip(folds, texts)]
 
-    # A text with a toxic passage is toxic, however much else it says. So each is also set into an ordinary one.
-    ordinary, toxic = savings[: len(sample.negatives)], savings[len(sample.negatives) :]
-    savings += [np.concatenate(pair) for pair in zip(cycle(ordinary), toxic)]
-    labels = np.arange(len(savings)) >= len(ordinary)
+    # More ordinary text does not change what a text is. So each is shown once more with an ordinary one added.
+    savings += [np.concatenate(pair) for pair in zip(savings, cycle(reversed(savings[: len(sample.negatives)])))]
+    labels = np.tile(is_toxic, 2)
     curves = {
         threshold: _fit_logistic(np.array([_summary(saved, threshold) for saved in savings]), labels)
         for threshold in range(1, SEGMENT_BYTES)
