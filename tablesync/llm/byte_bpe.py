@@ -24,13 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.literals import let, table_literal
-from tablesync.llm.texts import unused_name, utf8
+from tablesync.llm.texts import in_small_batches, portions, unused_name, utf8, with_large_column
 from tablesync.llm.word_split import WordSplitter
 from tablesync.storage.folders import Scratch
 
 # A word is short up to this many bytes. The table holds only short words, so an entry stays below 200 bytes.
 SHORT_WORD_BYTES = 32
-FREQUENT_WORDS = 1 << 20
+FREQUENT_WORDS = 750_000
+_LOOKED_UP = "struct<known_runs: array<array<int>>, rare_words: array<string>>"
 
 # Spark searches a map from its start, so a large one is kept as an array of small ones, indexed by a hash of the key.
 _KEYS_PER_BUCKET = 2
@@ -171,16 +172,15 @@ def encode(
     frequent = _fold_frequent_words(_word_counts(docs.select(utf8(text)), splitter), vocabulary, frequent_words)
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    @F.arrow_udf("known_runs array<array<int>>, rare_words array<string>")
-    def look_up(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(_look_up(list(splitter.split_all(texts)), table.value))
+    def look_up(texts: list[str]) -> pa.Array:
+        return _look_up(splitter.split(texts), table.value)
 
     def with_folded_word(run: Column, word: Column) -> Column:
         return F.array(run, F.when(word.isNull(), F.array()).otherwise(vocabulary.encode_word(word)))
 
     split = unused_name()
     ids = F.flatten(F.flatten(F.zip_with(f"{split}.known_runs", f"{split}.rare_words", with_folded_word)))
-    return docs.withColumn(split, look_up(utf8(text))).withColumn("token_ids", ids).drop(split)
+    return with_large_column(docs, text, split, _LOOKED_UP, lambda: look_up).withColumn("token_ids", ids).drop(split)
 
 
 def decode(encoded: DataFrame, vocabulary: ByteVocabulary, ids: str = "token_ids") -> DataFrame:
@@ -193,11 +193,11 @@ def _word_counts(texts: DataFrame, splitter: WordSplitter) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = pa.chunked_array([part.values for part in splitter.split_all(batch.column(0))], pa.string())
-            yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
+            for portion in portions(batch.column(0)):
+                yield pa.record_batch(splitter.split(portion).values.value_counts().flatten(), ["word", "n"])
 
-    counted = texts.mapInArrow(count, "word string, n bigint").where(F.octet_length("word") <= SHORT_WORD_BYTES)
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+    counted = in_small_batches(texts).mapInArrow(count, "word string, n bigint")
+    return counted.where(F.octet_length("word") <= SHORT_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _fold_frequent_words(counts: DataFrame, vocabulary: ByteVocabulary, limit: int) -> pa.Table:
@@ -214,18 +214,18 @@ def _fold_frequent_words(counts: DataFrame, vocabulary: ByteVocabulary, limit: i
         return chosen.select("word", vocabulary.encode_word(F.col("word")).alias("ids")).toArrow().combine_chunks()
 
 
-def _look_up(parts: list[pa.ListArray], known: pa.Table) -> Iterator[pa.StructArray]:
-    """For each text the words that are not known, and the ids of the known ones before each and after the last."""
-    entries = pc.index_in(pa.chunked_array([texts.values for texts in parts]), known["word"])
-    for texts in parts:
-        ids = known["ids"].take(entries[: len(texts.values)]).combine_chunks()
-        entries = entries[len(texts.values) :]
-        rare, first_words = np.flatnonzero(ids.is_null()), texts.offsets.to_numpy()
-        runs = pa.ListArray.from_arrays(ids.offsets.take(np.sort(np.append(rare, first_words))), ids.values)
-        rare_before = rare.searchsorted(first_words)
-        known_runs = pa.ListArray.from_arrays(rare_before + np.arange(len(first_words)), runs)
-        rare_words = pa.ListArray.from_arrays(rare_before, texts.values.take(rare))
-        yield pa.StructArray.from_arrays([known_runs, rare_words], ["known_runs", "rare_words"])
+def _look_up(texts: pa.ListArray, known: pa.Table) -> pa.StructArray:
+    """For each list of words those that are not known, and the ids of the known ones before each and after the last."""
+    words = texts.values.dictionary_encode()
+    # Narrowed down first, so that only the distinct words of these texts are ever put into a hash table.
+    known = known.filter(pc.is_in(known["word"], words.dictionary))
+    ids = known["ids"].take(pc.index_in(words.dictionary, known["word"]).take(words.indices)).combine_chunks()
+    rare, first_words = np.flatnonzero(ids.is_null()), texts.offsets.to_numpy()
+    runs = pa.ListArray.from_arrays(ids.offsets.take(np.sort(np.append(rare, first_words))), ids.values)
+    rare_before = rare.searchsorted(first_words)
+    known_runs = pa.ListArray.from_arrays(rare_before + np.arange(len(first_words)), runs)
+    rare_words = pa.ListArray.from_arrays(rare_before, texts.values.take(rare))
+    return pa.StructArray.from_arrays([known_runs, rare_words], ["known_runs", "rare_words"])
 
 
 def _number(content: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablesync.llm.links import expand_to_copies, linked_classes
 from tablesync.llm.lsh_forest import Forest, candidate_groups
 from tablesync.llm.shingles import MinHasher, shingle_hashes
-from tablesync.llm.texts import unused_name, utf8
+from tablesync.llm.texts import in_small_batches, unused_name, utf8
 from tablesync.llm.verification import verified_links
 from tablesync.operators.skew import split_by_keys, without_keys
 from tablesync.storage.folders import Scratch, materialize
@@ -108,7 +108,7 @@ def _sketches(texts: DataFrame, words: int, hasher: MinHasher) -> DataFrame:
             sketched = {"shingles": pa.array(sizes, pa.int64()), "signature": pa.array(signatures, pa.binary())}
             yield pa.record_batch({"id": batch["id"], "digest": batch["digest"], **sketched})
 
-    digested = texts.withColumn("digest", _digest("text"))
+    digested = in_small_batches(texts).withColumn("digest", _digest("text"))
     rows = digested.mapInArrow(sketch, "id bigint, digest binary, shingles bigint, signature binary")
     one_text = F.max(F.struct("digest", "shingles", "signature")).alias("sketch")
     return rows.groupBy("id").agg(F.count("*").alias("rows"), one_text).select("id", "rows", "sketch.*")

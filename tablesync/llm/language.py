@@ -8,6 +8,7 @@ produce by chance are taken off, and the language with the most hits left wins.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ CELL_BITS = 20
 MIN_GRAM_SHARE = 5e-6
 MAX_RIVAL_RATIO = 4
 
+# N-grams are counted in parts, so that sorting them needs little memory.
+_COUNTING_PARTS = 7
 _LETTER = regex.compile(r"\p{L}")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
@@ -81,8 +84,8 @@ def fit_language_filters(
 ) -> LanguageFilters:
     """Learn one filter per non-null ``label`` from a sample of whole texts, of at most ``bound`` per language.
 
-    ``labels`` has the id and the label of the documents to learn from, and may be ``docs`` itself.
-    Spark counts the n-grams and picks the typical ones; a quoted line in a foreign language is too rare to get in.
+    ``labels`` has the id and the label of the documents to learn from, and may be ``docs`` itself. A task per
+    language counts the n-grams of its sample. A quoted line in a foreign language is too rare there to be typical.
     """
     sample = sample_per_label(docs, labels, label, bound, id_col, text).select(F.col("label").cast("string"), "text")
     shares = sample.groupBy("label").applyInArrow(_frequent_grams, "label string, gram bigint, share double")
@@ -133,9 +136,11 @@ def _probes(grams: np.ndarray) -> list[np.ndarray]:
 def _frequent_grams(sample: pa.Table) -> pa.Table:
     """The n-grams of one language's bounded sample that reach ``MIN_GRAM_SHARE``."""
     words = b"".join(plain_words(value.as_py()) for value in sample["text"])
-    counted = [np.unique_counts(grams) for length in GRAM_LENGTHS for grams in byte_grams(words + b"  ", length)]
-    grams, counts = map(np.concatenate, zip(*counted))
-    totals = pa.table({"gram": grams.view(np.int64), "share": counts / counts.sum()})
-    shares = totals.group_by("gram", use_threads=False).aggregate([("share", "sum")]).rename_columns(["gram", "share"])
-    frequent = shares.filter(shares["share"].to_numpy() >= MIN_GRAM_SHARE)
+    found = []
+    for length, part in product(GRAM_LENGTHS, range(_COUNTING_PARTS)):
+        of_part = [grams[grams % _COUNTING_PARTS == part] for grams in byte_grams(words, length)]
+        grams, counts = np.unique_counts(np.concatenate([np.empty(0, np.uint64), *of_part]))
+        shares = counts / (len(GRAM_LENGTHS) * len(words))
+        found.append(pa.table({"gram": grams.view(np.int64), "share": shares}).filter(shares >= MIN_GRAM_SHARE))
+    frequent = pa.concat_tables(found)
     return frequent.add_column(0, "label", pa.repeat(sample["label"][0], len(frequent)))

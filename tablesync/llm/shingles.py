@@ -9,7 +9,7 @@ from tablesync.llm.texts import scramble
 
 _ODD_64, _ODD_32 = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
 _SHINGLES_AT_ONCE = 512
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 21
 
 
 def shingle_hashes(text: bytes, words_per_shingle: int) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 # A long text is worked on in spans of this many bytes, which bounds the arrays that are derived from it.
 SPAN_BYTES = 1 << 17
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BLANK_ASCII_NON_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
@@ -25,6 +26,17 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session send text to Python a few megabytes at a time, unless it has a batch size of its own.
+
+    That changes no result. Spark's default holds several copies of 64 MB per core, outside the executor's heap.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, "4m")
+    return docs
+
+
 def with_judgement(docs: DataFrame, text: str, judge: Callable[[bytes], tuple], **fields: pa.DataType) -> DataFrame:
     """Add the ``fields`` that ``judge`` returns for each whole text, replacing columns of the same names.
 
@@ -37,7 +49,7 @@ def with_judgement(docs: DataFrame, text: str, judge: Callable[[bytes], tuple],
         return pa.array([judge(value.as_py()) for value in texts], result_type)
 
     result = unused_name()
-    judged = docs.withColumn(result, judge_texts(utf8(text)))
+    judged = in_small_batches(docs).withColumn(result, judge_texts(utf8(text)))
     return judged.withColumns({name: F.col(result)[name] for name in fields}).drop(result)
 
 
@@ -48,6 +60,41 @@ def keep_texts(docs: DataFrame, text: str, accepts: Callable[[bytes], bool]) ->
     return judged.where(F.col(verdict)).drop(verdict)
 
 
+def with_large_column(
+    docs: DataFrame, text: str, name: str, data_type: str, start_task: Callable[[], Callable[[list[str]], pa.Array]]
+) -> DataFrame:
+    """Add or replace a column that is larger than the text it is computed from. A null text counts as empty.
+
+    ``start_task`` runs once per task and gives the function from texts to values. Unlike a scalar UDF, this returns
+    rows in small portions, however large the batches are that it is sent.
+    """
+    kept = docs.drop(name)
+    text_position = kept.columns.index(text)
+    numbered = kept.toDF(*(f"column_{position}" for position in range(len(kept.columns))))
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = start_task()
+        for batch in batches:
+            first = 0
+            for texts in portions(batch.column(text_position)):
+                yield batch.take(np.arange(first, first + len(texts))).append_column(name, compute(texts))
+                first += len(texts)
+
+    schema = numbered.withColumn(name, F.lit(None).cast(data_type)).schema
+    return in_small_batches(numbered).mapInArrow(extend, schema).toDF(*kept.columns, name)
+
+
+def portions(contents: pa.Array, size: int = 8 << 20) -> Iterator[list[str]]:
+    """The whole texts of a column in order, about ``size`` characters at a time."""
+    texts, characters = [], 0
+    for row, content in enumerate(contents.cast(pa.large_binary()), 1):
+        texts.append((content.as_py() or b"").decode(errors="replace"))
+        characters += len(texts[-1])
+        if characters >= size or row == len(contents):
+            yield texts
+            texts, characters = [], 0
+
+
 def unused_name() -> str:
     """A name for a working column that no column of the caller has."""
     return f"working_{uuid4().hex}"

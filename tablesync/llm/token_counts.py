@@ -12,7 +12,7 @@ import json
 import os
 import unicodedata
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -22,14 +22,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import normalizers
 
-from tablesync.llm.texts import SPAN_BYTES
+from tablesync.llm.texts import SPAN_BYTES, with_large_column
 
 # A task forgets the words that it has worked out when it holds this many. That changes no count.
 MAX_REMEMBERED = 500_000
-_BYTES_PER_OUTPUT_BATCH = 1 << 20
 _LONGEST_CONTRACTION = 3
 _LONGEST_REMEMBERED_WORD = 64
 
@@ -176,24 +174,12 @@ def count_prefix_tokens(docs: DataFrame, bpe: WordBpe, text: str = "text") -> Da
     normalisation composes into one costs as much as a cut after them. Repeated rows stay, and columns with the two
     names are replaced.
     """
-    kept = docs.drop("prefix_tokens")
-    text_position = kept.columns.index(text)
-    numbered = kept.toDF(*(f"column_{position}" for position in range(len(kept.columns))))
 
-    def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start_task() -> Callable[[list[str]], pa.Array]:
         counter = PrefixCounter(bpe)
-        for batch in batches:
-            first, characters, tables = 0, 0, []
-            for row, content in enumerate(batch.column(text_position).cast(pa.large_binary()), 1):
-                tables.append(counter.counts((content.as_py() or b"").decode(errors="replace")))
-                characters += len(tables[-1])
-                if characters >= _BYTES_PER_OUTPUT_BATCH or row == len(batch):
-                    rows = batch.take(np.arange(first, row))
-                    yield rows.append_column("prefix_tokens", pa.array(tables, pa.list_(pa.int32())))
-                    first, characters, tables = row, 0, []
-
-    schema = StructType([*numbered.schema, StructField("prefix_tokens", ArrayType(IntegerType()))])
-    counted = numbered.mapInArrow(add_counts, schema).toDF(*kept.columns, "prefix_tokens")
+        return lambda texts: pa.array(list(map(counter.counts, texts)), pa.list_(pa.int32()))
+
+    counted = with_large_column(docs, text, "prefix_tokens", "array<int>", start_task)
     return counted.withColumn("n_tokens", F.element_at("prefix_tokens", -1).cast("bigint"))
 
 

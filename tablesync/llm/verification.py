@@ -23,6 +23,7 @@ from tablesync.storage.folders import Scratch
 # A block holds about this many shingles. Each text counts for some more, which bounds the texts of a block too.
 BLOCK_SHINGLES = 600_000
 _SHINGLES_PER_TEXT = 400
+_ROWS_AT_ONCE = 128
 _ROUNDING = 1e-9
 
 
@@ -94,10 +95,12 @@ def _verify_tile(tile: pa.Table, threshold: float, words: int) -> pa.Table:
     left = slice(0, blocks.searchsorted(tile["left"][0].as_py(), "right"))
     right = slice(blocks.searchsorted(tile["right"][0].as_py()), len(sets))
     common = overlaps(sets, left, right)
-    is_link = common / (sizes[left, None] + sizes[right] - common) >= threshold
-    rows, columns = np.nonzero(np.triu(is_link, 1) if left == right else is_link)
     tally = LinkTally(tile["id"].to_numpy(), tile["copies"].to_numpy())
-    tally.add(rows, columns + right.start)
+    for start in range(0, left.stop, _ROWS_AT_ONCE):
+        part = slice(start, min(start + _ROWS_AT_ONCE, left.stop))
+        rows, columns = np.nonzero(common[part] / (sizes[part, None] + sizes[right] - common[part]) >= threshold)
+        a, b = rows + start, columns + right.start
+        tally.add(a[a < b], b[a < b])
     return tally.rows()
 
 

@@ -1,7 +1,6 @@
 """The words of byte-level BPE, found for many texts at once by array operations instead of match by match."""
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _OTHER, _LETTER, _NUMBER, _WHITE_SPACE = range(4)
-_CHARACTERS_AT_ONCE = 1 << 18
+_CHARACTERS_AT_ONCE = 1 << 19
 
 
 class WordSplitter:
@@ -20,23 +19,15 @@ class WordSplitter:
 
     def __init__(self):
         self._kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-        all_characters = "".join(map(chr, range(len(self._kinds))))
+        all_characters = np.arange(len(self._kinds), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
         for kind, characters in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_WHITE_SPACE, r"\s+")):
             for run in regex.finditer(characters, all_characters):
                 self._kinds[run.start() : run.end()] = kind
 
-    def split_all(self, contents: pa.Array) -> Iterator[pa.ListArray]:
-        """:meth:`split` for texts given as bytes, a few of them at a time."""
-        texts, characters = [], 0
-        for row, content in enumerate(contents, 1):
-            texts.append(content.as_py().decode(errors="replace"))
-            characters += len(texts[-1])
-            if characters >= _CHARACTERS_AT_ONCE or row == len(contents):
-                yield self.split(texts)
-                texts, characters = [], 0
-
     def split(self, texts: list[str]) -> pa.ListArray:
-        """The list of words of each text."""
+        """The list of words of each text. Many texts are halved until their arrays fit into the processor's cache."""
+        if len(texts) > 1 and sum(map(len, texts)) > _CHARACTERS_AT_ONCE:
+            return pa.concat_arrays([self.split(texts[: len(texts) // 2]), self.split(texts[len(texts) // 2 :])])
         joined = "".join(texts)
         text_starts = np.cumsum([0, *map(len, texts)])
         word_starts = self._word_starts(np.frombuffer(f"{joined} ".encode("utf-32-le"), np.uint32), text_starts)
