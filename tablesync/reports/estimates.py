@@ -48,8 +48,9 @@ def dominant_values(rows: DataFrame, column: str, share: float = HOT_SHARE) -> D
     tracked, wanted = math.ceil(16 / share), math.ceil(2 / share)
     dealt = values.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
     partial = dealt.groupBy("merger").agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"))
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "count(*) AS parts")
-    (candidates,) = merged.selectExpr(f"if(parts > 0, approx_top_k_estimate(sketch, {wanted}).item, array())").first()
+    # Spark cannot combine no sketches, and with a grouping an empty partition is not asked to.
+    merged = partial.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    candidates = [row.item for row in merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {wanted}))").collect()]
     candidate = F.when(F.col("value").isin(candidates), F.col("value"))
     counts = values.groupBy(candidate.alias("value")).agg(F.count("*").alias("records"))
     totalled = counts.withColumn("total_records", F.sum("records").over(Window.partitionBy()))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesync.reports import estimates
-from tests.support import day, dicts, read_rows, values
+from tests.support import day, dicts, read_rows, settings, values
 
 
 @pytest.fixture(params=["rough_dir", "large_sample_dir"])
@@ -78,3 +78,9 @@ def test_sketches_keep_their_bounds_when_they_are_full(spark):
     assert counts == pytest.approx([700_000, 300_000, 100_000], abs=0.02 * 1_100_000)
     runs = estimates.distinct_ids_by_run(listings.withColumnRenamed("snapshot_date", "run_date"))
     assert values(runs)[1][1:] == pytest.approx((900_000, 800_000, 1_100_000), rel=0.05)
+
+
+def test_dominant_values_of_no_rows_and_beside_empty_partitions(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert values(estimates.dominant_values(spark.range(0), "id")) == []
+        assert values(estimates.dominant_values(spark.range(1, numPartitions=4), "id")) == [(0, 1, 1)]
