@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +32,7 @@ from tablesync.storage.folders import Scratch
 # A word is short up to this many bytes. The table holds only short words, so an entry stays below 200 bytes.
 SHORT_WORD_BYTES = 32
 FREQUENT_WORDS = 750_000
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 _LOOKED_UP = "struct<known_runs: array<array<int>>, rare_words: array<string>>"
 
 # Spark searches a map from its start, so a large one is kept as an array of small ones, indexed by a hash of the key.
@@ -172,15 +174,16 @@ def encode(
     frequent = _fold_frequent_words(_word_counts(docs.select(utf8(text)), splitter), vocabulary, frequent_words)
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def look_up(texts: list[str]) -> pa.Array:
-        return _look_up(splitter.split(texts), table.value)
+    def start_task() -> Callable[[list[str]], pa.Array]:
+        known = pa.Table.from_batches(chain.from_iterable(map(pa.ipc.open_stream, table.value)), _KNOWN_WORDS)
+        return lambda texts: _look_up(splitter.split(texts), known)
 
     def with_folded_word(run: Column, word: Column) -> Column:
         return F.array(run, F.when(word.isNull(), F.array()).otherwise(vocabulary.encode_word(word)))
 
     split = unused_name()
     ids = F.flatten(F.flatten(F.zip_with(f"{split}.known_runs", f"{split}.rare_words", with_folded_word)))
-    return with_large_column(docs, text, split, _LOOKED_UP, lambda: look_up).withColumn("token_ids", ids).drop(split)
+    return with_large_column(docs, text, split, _LOOKED_UP, start_task).withColumn("token_ids", ids).drop(split)
 
 
 def decode(encoded: DataFrame, vocabulary: ByteVocabulary, ids: str = "token_ids") -> DataFrame:
@@ -200,8 +203,16 @@ def _word_counts(texts: DataFrame, splitter: WordSplitter) -> DataFrame:
     return counted.where(F.octet_length("word") <= SHORT_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _fold_frequent_words(counts: DataFrame, vocabulary: ByteVocabulary, limit: int) -> pa.Table:
-    """``(word, ids)`` for at most ``limit`` of the most frequent words, chosen by a histogram instead of a sort."""
+def _fold_frequent_words(counts: DataFrame, vocabulary: ByteVocabulary, limit: int) -> list[bytes]:
+    """At most ``limit`` of the most frequent words with their ids, as compressed Arrow streams."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stream = pa.BufferOutputStream()
+            with pa.ipc.new_stream(stream, _KNOWN_WORDS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write(batch.sort_by("word").cast(_KNOWN_WORDS))
+            yield pa.record_batch({"stream": [stream.getvalue().to_pybytes()]})
+
     # The fraction breaks ties, so that the many words of a low count do not stand or fall together.
     priority = (F.col("n") + F.pmod(F.hash("word"), F.lit(8)) / 8).alias("priority")
     words_so_far = F.sum("count").over(Window.orderBy(F.desc("priority")))
@@ -211,7 +222,8 @@ def _fold_frequent_words(counts: DataFrame, vocabulary: ByteVocabulary, limit: i
         (least,) = histogram.agg(F.min(F.when(F.col("so_far") <= limit, F.col("priority")))).first()
         cores = counts.sparkSession.sparkContext.defaultParallelism
         chosen = repeated.where(F.col("priority") >= least).repartition(cores)
-        return chosen.select("word", vocabulary.encode_word(F.col("word")).alias("ids")).toArrow().combine_chunks()
+        folded = chosen.select("word", vocabulary.encode_word(F.col("word")).alias("ids"))
+        return [bytes(stream) for (stream,) in folded.mapInArrow(compress, "stream binary").collect()]
 
 
 def _look_up(texts: pa.ListArray, known: pa.Table) -> pa.StructArray:

@@ -6,6 +6,7 @@ bytes, gives the text's probability.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tablesync.llm.texts import with_judgement
-from tablesync.llm.training import BinarySample, SampleBound, binary_sample, sigmoid
+from tablesync.llm.training import BinarySample, SampleBound, fit_on_binary_sample, sigmoid
 
 DEFAULT_SAMPLE = SampleBound(rows=3_000, text_bytes=12 << 20)
 
@@ -93,7 +94,8 @@ def fit_quality_network(
     Rows with a null label or an empty text teach nothing. Without texts of both labels, the network gives the share
     of label 1 to every text that is not empty.
     """
-    return _train(binary_sample(docs, labels, label, bound, id_col, text), steps)
+    train = partial(_train, steps=steps)
+    return QualityNetwork(*fit_on_binary_sample(train, docs, labels, label, bound, id_col, text))
 
 
 def score_quality(docs: DataFrame, network: QualityNetwork, text: str = "text") -> DataFrame:
@@ -114,15 +116,15 @@ def _chunks(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return sliding_window_view(padded, CHUNK_BYTES)[::CHUNK_STRIDE], fills
 
 
-def _train(sample: BinarySample, steps: int) -> QualityNetwork:
-    """Adam on balanced batches. Chunks drawn by their bytes estimate a text's weighted mean without bias."""
+def _train(sample: BinarySample, steps: int) -> tuple:
+    """The fields of a network, by Adam on balanced batches. Chunks drawn by their bytes estimate a text's mean."""
     random = np.random.default_rng(0)
     shapes = [(FILTER_WIDTH, _PADDING + 1, FILTERS), (FILTERS + 2, HIDDEN_UNITS), HIDDEN_UNITS]
     weights = [random.normal(0, scale, shape).astype(np.float32) for shape, scale in zip(shapes, (0.1, 0.2, 0))]
     network = QualityNetwork(*weights, sample.prior_log_odds)
     negatives, positives = list(filter(None, sample.negatives)), list(filter(None, sample.positives))
     if not (negatives and positives):
-        return network
+        return (*weights, sample.prior_log_odds)
 
     lengths = np.array([len(text) for text in negatives + positives])
     chunks, fills = map(np.concatenate, zip(*map(_chunks, negatives + positives)))
@@ -139,4 +141,4 @@ def _train(sample: BinarySample, steps: int) -> QualityNetwork:
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             weight -= rate * mean / (np.sqrt(square) + 1e-6)
-    return network
+    return (*weights, sample.prior_log_odds)

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from tablesync.llm.texts import byte_grams, keep_texts, plain_words, with_judgement
-from tablesync.llm.training import BinarySample, SampleBound, binary_sample, sigmoid
+from tablesync.llm.training import BinarySample, SampleBound, fit_on_binary_sample, sigmoid
 
 DEFAULT_SAMPLE = SampleBound(rows=3_000, text_bytes=5 << 20)
 
@@ -112,7 +112,8 @@ def fit_toxicity_model(
     Rows with a null label teach nothing. Without texts of both labels, the model gives the share of label 1 to every
     text that has words. The same rows give the same model.
     """
-    return _train(binary_sample(docs, labels, label, bound, id_col, text))
+    contents, *calibration = fit_on_binary_sample(_train, docs, labels, label, bound, id_col, text)
+    return ToxicityModel(DictionaryPair(*contents), *calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -185,9 +186,10 @@ def _content(segments: list[bytes]) -> bytes:
     return margin + b"\n".join(reversed(segments)) + margin
 
 
-def _train(sample: BinarySample) -> ToxicityModel:
+def _train(sample: BinarySample) -> tuple:
+    """The fields of a model, with the dictionaries as their contents."""
     if not (sample.negatives and sample.positives):
-        return ToxicityModel(DictionaryPair(_content([]), _content([])), 1, np.zeros(4), sample.prior_log_odds)
+        return (_content([]), _content([])), 1, np.zeros(4), sample.prior_log_odds
     texts = [plain_words(text) for text in sample.negatives + sample.positives]
     is_toxic = np.arange(len(texts)) >= len(sample.negatives)
     trainer = _DictionaryTrainer(texts, is_toxic)
@@ -204,7 +206,8 @@ def _train(sample: BinarySample) -> ToxicityModel:
         for threshold in range(1, SEGMENT_BYTES)
     }
     min_saving = min(curves, key=lambda threshold: curves[threshold][1])
-    return ToxicityModel(trainer.train(folds >= 0), min_saving, curves[min_saving][0], sample.prior_log_odds)
+    final = trainer.train(folds >= 0)
+    return (final.ordinary, final.toxic), min_saving, curves[min_saving][0], sample.prior_log_odds
 
 
 def _summary(savings: np.ndarray, min_saving: int) -> list[float]:

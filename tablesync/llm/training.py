@@ -1,9 +1,12 @@
 """Bounded, repeatable samples of labelled texts, on which the classifiers are fitted."""
 
 import math
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +42,7 @@ def in_fold(id_col: str, folds: int, fold: int) -> Column:
 def sample_per_label(
     docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound, id_col: str, text: str
 ) -> DataFrame:
-    """``(label, text, population)``: distinct whole texts of each label, first in the order of a hash of their ids.
+    """``(label, text, population, lot)``: the distinct whole texts of each label whose ids hash to the least lots.
 
     ``population`` counts all ids of the label. Rows with a null id or label are never drawn, nor is a text that
     alone exceeds the bound. The ids are chosen without reading a text, and only the chosen texts are shuffled.
@@ -67,20 +70,36 @@ def sample_per_label(
         .agg(F.min("lot").alias("lot"))
         .withColumn("bytes_so_far", F.sum(F.length("text")).over(in_lot_order))
         .where(F.col("bytes_so_far") <= bound.text_bytes)
-        .select("label", "text", "population")
+        .select("label", "text", "population", "lot")
     )
 
 
-def binary_sample(
-    docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound, id_col: str, text: str
-) -> BinarySample:
-    """Fetch :func:`sample_per_label` for the labels 0 and 1. Rows with any other label are ignored."""
+def fit_on_binary_sample(
+    train: Callable[[BinarySample], tuple],
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str,
+    bound: SampleBound,
+    id_col: str,
+    text: str,
+) -> tuple:
+    """Run ``train`` in a task on :func:`sample_per_label` for the labels 0 and 1. Any other label is ignored.
+
+    Only the parameters that it returns, which must be plain values and arrays, are collected.
+    """
+
+    def fit(sample: pa.Table) -> pa.Table:
+        texts, populations = ([], []), [0, 0]
+        for row in sample.sort_by("lot").to_pylist():
+            texts[row["label"]].append(row["text"])
+            populations[row["label"]] = row["population"]
+        parameters = train(BinarySample(*texts, math.log((populations[1] + 0.5) / (populations[0] + 0.5))))
+        return pa.table({"parameters": [pickle.dumps(parameters)]})
+
     binary = labels.withColumn(label, F.col(label).cast("int")).where(F.col(label).isin(0, 1))
-    texts, populations = ([], []), [0, 0]
-    for row in sample_per_label(docs, binary, label, bound, id_col, text).collect():
-        texts[row.label].append(bytes(row.text))
-        populations[row.label] = row.population
-    return BinarySample(*texts, math.log((populations[1] + 0.5) / (populations[0] + 0.5)))
+    sample = sample_per_label(docs, binary, label, bound, id_col, text)
+    fitted = sample.groupBy().applyInArrow(fit, "parameters binary").collect()
+    return pickle.loads(fitted[0].parameters) if fitted else train(BinarySample([], [], 0.0))
 
 
 def sigmoid(log_odds: np.ndarray | float) -> np.ndarray | float:

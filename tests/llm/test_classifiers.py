@@ -44,7 +44,7 @@ def test_a_sample_is_bounded_per_label_and_does_not_depend_on_partitioning(spark
     docs = documents(spark, [*rows, *rows[:100], (None, "no id", None, None, 1), (2_000, "x" * 999, None, None, 1)])
 
     def drawn(table, bound):
-        return values(sample_per_label(table, table, "label", bound, "doc_id", "text"))
+        return values(sample_per_label(table, table, "label", bound, "doc_id", "text").drop("lot"))
 
     by_rows = drawn(docs, SampleBound(rows=30, text_bytes=900))
     assert [(label, population) for label, _, population in by_rows] == 30 * [(0, 980)] + 20 * [(1, 21)]
