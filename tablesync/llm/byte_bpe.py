@@ -14,7 +14,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
 
@@ -36,7 +36,8 @@ _KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 _LOOKED_UP = "struct<known_runs: array<array<int>>, rare_words: array<string>>"
 
 # Spark searches a map from its start, so a large one is kept as an array of small ones, indexed by a hash of the key.
-_KEYS_PER_BUCKET = 2
+_KEYS_PER_BUCKET = 3
+_RANK_DIGITS = 8
 
 RankOf = Callable[[Column], Column]
 
@@ -116,10 +117,12 @@ class ByteVocabulary:
         of a lower rank, so one sweep in the order of the ranks is enough.
         """
 
-        def ranks_from(start: Column) -> Column:
+        def ranked(piece: Column) -> Column:
+            return F.concat(F.lpad(rank_of(piece).cast("string"), _RANK_DIGITS, "0"), F.hex(piece))
+
+        def pieces_from(start: Column) -> Column:
             longest = F.coalesce(F.get(self._longest_pieces, _number(word.substr(start, F.lit(2)))), F.lit(2))
-            found = F.transform(F.sequence(F.lit(2), longest), lambda length: rank_of(word.substr(start, length)))
-            return F.array_compact(found)
+            return F.array_compact(F.transform(F.sequence(F.lit(2), longest), lambda n: ranked(word.substr(start, n))))
 
         def merge_everywhere(state: Column, digits: Column) -> Column:
             def join_at(spelled: Column, cut: Column) -> Column:
@@ -130,9 +133,9 @@ class ByteVocabulary:
 
         starts = F.sequence(F.lit(1), F.length(word) - 1)
         merged = F.aggregate(
-            F.sort_array(F.array_distinct(F.flatten(F.transform(starts, ranks_from)))),
+            F.sort_array(F.array_distinct(F.flatten(F.transform(starts, pieces_from)))),
             F.regexp_replace(F.hex(word), "..", "<$0>"),
-            lambda state, rank: let(F.hex(self._pieces[rank]), lambda digits: merge_everywhere(state, digits)),
+            lambda state, piece: let(F.substr(piece, F.lit(_RANK_DIGITS + 1)), partial(merge_everywhere, state)),
         )
         return F.transform(F.regexp_extract_all(merged, F.lit(r"\w+"), 0), lambda digits: rank_of(F.unhex(digits)))
 
@@ -170,11 +173,11 @@ def encode(
     Texts and words may be of any length. ``frequent_words`` bounds the table of words that are folded once for the
     whole corpus; it trades memory for time and has no effect on the ids.
     """
-    splitter = WordSplitter()
-    frequent = _fold_frequent_words(_word_counts(docs.select(utf8(text)), splitter), vocabulary, frequent_words)
+    frequent = _fold_frequent_words(_word_counts(docs.select(utf8(text))), vocabulary, frequent_words)
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def start_task() -> Callable[[list[str]], pa.Array]:
+        splitter = WordSplitter()
         known = pa.Table.from_batches(chain.from_iterable(map(pa.ipc.open_stream, table.value)), _KNOWN_WORDS)
         return lambda texts: _look_up(splitter.split(texts), known)
 
@@ -191,10 +194,11 @@ def decode(encoded: DataFrame, vocabulary: ByteVocabulary, ids: str = "token_ids
     return encoded.withColumn("decoded", vocabulary.decode(F.col(ids)))
 
 
-def _word_counts(texts: DataFrame, splitter: WordSplitter) -> DataFrame:
+def _word_counts(texts: DataFrame) -> DataFrame:
     """How often each short word occurs in all texts. Tasks count their own words before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = WordSplitter()
         for batch in batches:
             for portion in portions(batch.column(0)):
                 yield pa.record_batch(splitter.split(portion).values.value_counts().flatten(), ["word", "n"])
@@ -221,7 +225,8 @@ def _fold_frequent_words(counts: DataFrame, vocabulary: ByteVocabulary, limit: i
         histogram = repeated.groupBy("priority").count().withColumn("so_far", words_so_far)
         (least,) = histogram.agg(F.min(F.when(F.col("so_far") <= limit, F.col("priority")))).first()
         cores = counts.sparkSession.sparkContext.defaultParallelism
-        chosen = repeated.where(F.col("priority") >= least).repartition(cores)
+        # Written out, so that the plan with the rank map has no shuffle and is not described anew after each stage.
+        chosen = scratch.keep(repeated.where(F.col("priority") >= least).select("word").repartition(cores))
         folded = chosen.select("word", vocabulary.encode_word(F.col("word")).alias("ids"))
         return [bytes(stream) for (stream,) in folded.mapInArrow(compress, "stream binary").collect()]
 

@@ -18,4 +18,4 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     The value is the start of a fold over nothing. Indexing a transformed array would do too, but Spark then works out
     the type of the whole body again for every row.
     """
-    return F.aggregate(F.array(), value, lambda unchanged, _: unchanged, body)
+    return F.aggregate(F.array(), value, lambda unchanged, _: unchanged, lambda bound: body(bound))
