@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.literals import let, table_literal
-from tablesync.llm.texts import in_small_batches, portions, unused_name, utf8, with_large_column
+from tablesync.llm.texts import in_small_batches, portions, release_memory, unused_name, utf8, with_large_column
 from tablesync.llm.word_split import WordSplitter
 from tablesync.storage.folders import Scratch
 
@@ -202,6 +202,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for portion in portions(batch.column(0)):
                 yield pa.record_batch(splitter.split(portion).values.value_counts().flatten(), ["word", "n"])
+                release_memory()
 
     counted = in_small_batches(texts).mapInArrow(count, "word string, n bigint")
     return counted.where(F.octet_length("word") <= SHORT_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.llm.texts import byte_grams, keep_texts, plain_words, scramble, with_judgement
+from tablesync.llm.texts import byte_grams, keep_texts, plain_words, release_memory, scramble, with_judgement
 from tablesync.llm.training import SampleBound, sample_per_label
 
 UNDETERMINED = "und"
@@ -142,5 +142,6 @@ def _frequent_grams(sample: pa.Table) -> pa.Table:
         grams, counts = np.unique_counts(np.concatenate([np.empty(0, np.uint64), *of_part]))
         shares = counts / (len(GRAM_LENGTHS) * len(words))
         found.append(pa.table({"gram": grams.view(np.int64), "share": shares}).filter(shares >= MIN_GRAM_SHARE))
+    release_memory()
     frequent = pa.concat_tables(found)
     return frequent.add_column(0, "label", pa.repeat(sample["label"][0], len(frequent)))

@@ -37,6 +37,12 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and numpy have freed. Their allocators keep it apart, and a worker outlives its tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def with_judgement(docs: DataFrame, text: str, judge: Callable[[bytes], tuple], **fields: pa.DataType) -> DataFrame:
     """Add the ``fields`` that ``judge`` returns for each whole text, replacing columns of the same names.
 
@@ -79,6 +85,9 @@ def with_large_column(
             for texts in portions(batch.column(text_position)):
                 yield batch.take(np.arange(first, first + len(texts))).append_column(name, compute(texts))
                 first += len(texts)
+                release_memory()
+        del compute
+        release_memory()
 
     schema = numbered.withColumn(name, F.lit(None).cast(data_type)).schema
     return in_small_batches(numbered).mapInArrow(extend, schema).toDF(*kept.columns, name)

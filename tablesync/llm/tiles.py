@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tablesync.llm.texts import release_memory
 from tablesync.operators.skew import shuffle_width
 
 # Takes rows and the positions at which their tiles begin, followed by the number of rows.
@@ -19,6 +20,7 @@ def map_tiles(rows: DataFrame, keys: Sequence[str], order: Sequence[str], work:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         unfinished = []
         for batch in batches:
             table = pa.Table.from_batches([*unfinished, batch])
@@ -30,5 +32,6 @@ def map_tiles(rows: DataFrame, keys: Sequence[str], order: Sequence[str], work:
         if unfinished:
             table = pa.Table.from_batches(unfinished)
             yield from work(table, np.array([0, len(table)])).combine_chunks().to_batches()
+        release_memory()
 
     return rows.repartition(shuffle_width(rows), *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.literals import table_literal
-from tablesync.llm.texts import utf8
+from tablesync.llm.texts import release_memory, utf8
 
 # Together with the bound per label, this bounds the whole sample.
 MAX_LABELS = 1_000
@@ -94,6 +94,7 @@ def fit_on_binary_sample(
             texts[row["label"]].append(row["text"])
             populations[row["label"]] = row["population"]
         parameters = train(BinarySample(*texts, math.log((populations[1] + 0.5) / (populations[0] + 0.5))))
+        release_memory()
         return pa.table({"parameters": [pickle.dumps(parameters)]})
 
     binary = labels.withColumn(label, F.col(label).cast("int")).where(F.col(label).isin(0, 1))
